@@ -14,6 +14,10 @@ from smearlab.kernels.architecture import CHANNELS
 
 # Spark bounds the bytes of a batch going in, but decoding or resizing may grow a row a hundredfold.
 ROWS_PER_CALL = 64
+BYTES_PER_PARTITION = 2**24
+
+# The column in which warp settings travel to a task; it is never sent back.
+WARP = "_warp"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -40,7 +44,7 @@ def map_batches(
     """
     new_fields = StructType.fromDDL(added)
     new_types = to_arrow_schema(new_fields)
-    kept = [name for name in rows.columns if name not in (*drop, *new_fields.names)]
+    kept = [name for name in rows.columns if name not in (*drop, WARP, *new_fields.names)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,6 +57,18 @@ def map_batches(
     return rows.mapInArrow(run, StructType([*(rows.schema[name] for name in kept), *new_fields]))
 
 
+def distribute(spark: SparkSession, table: pa.Table, schema: str) -> DataFrame:
+    """A DataFrame of a local table whose size the model bounds. It is broadcast, since it may not fit in a task."""
+    shared = spark.sparkContext.broadcast(table.cast(to_arrow_schema(StructType.fromDDL(schema))))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch["id"].to_pylist():
+                yield from shared.value.take([row]).to_batches()
+
+    return spark.range(table.num_rows, numPartitions=1 + table.nbytes // BYTES_PER_PARTITION).mapInArrow(fetch, schema)
+
+
 def to_pictures(images: pa.StructArray) -> list[np.ndarray | None]:
     """Sound or null images as height x width x 3 arrays."""
     return [
@@ -66,6 +82,6 @@ def to_image(picture: np.ndarray) -> tuple:
     return (*picture.shape, picture.tobytes())
 
 
-def to_matrices(batch: pa.RecordBatch | pa.Table) -> Sequence[np.ndarray | None]:
-    """Each row's warp matrix, or None for all if the batch has no ``matrix`` column."""
-    return np.array(batch["matrix"].to_pylist()) if "matrix" in batch.column_names else [None] * batch.num_rows
+def to_warps(batch: pa.RecordBatch) -> list[list[float] | None]:
+    """Each row's warp settings, or None for all if the batch has no such column."""
+    return batch[WARP].to_pylist() if WARP in batch.column_names else [None] * batch.num_rows

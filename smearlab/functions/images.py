@@ -1,4 +1,4 @@
-"""Expressions on the ``image`` column, and the geometry of warps.
+"""Expressions on the ``image`` column, and the settings of warps.
 
 An image is a struct of height, width, channels and data: unsigned bytes by row, column, then red, green, blue.
 """
@@ -15,15 +15,13 @@ from smearlab.kernels.architecture import CHANNELS
 
 IMAGE_TYPE = "struct<height: int, width: int, channels: int, data: binary>"
 
-# Settings beyond this size read nothing but the edge anyway; holding them here keeps their products finite.
-_LARGEST_SETTING = 1e100
-
 
 def is_sound() -> Column:
     """Whether the image has positive sides, three channels and exactly the bytes that they call for."""
-    height, width = F.col("image.height"), F.col("image.width")
-    complete = F.octet_length("image.data") / CHANNELS == height.cast("long") * width
-    return (height > 0) & (width > 0) & (F.col("image.channels") == CHANNELS) & complete
+    return F.expr(
+        f"image.height > 0 AND image.width > 0 AND image.channels = {CHANNELS} "
+        f"AND octet_length(image.data) / {CHANNELS} = bigint(image.height) * image.width"
+    )
 
 
 @dataclass(frozen=True)
@@ -41,34 +39,20 @@ class Warp:
     zoom_cols: ColumnOrName | None = None
     flip: ColumnOrName | None = None
 
-    def matrix(self, height: Column | int, width: Column | int) -> Column:
-        """Zoom, shear, shift, rotation and flip as one 2x3 matrix from output to source offsets, by rows."""
-        angle, shear = F.radians(_setting(self.rotation, 0.0)), F.radians(_setting(self.shear, 0.0))
-        mirror = F.lit(1.0) if self.flip is None else F.when(column(self.flip), -1.0).otherwise(1.0)
-        across = _length(self.zoom_cols, 1.0) * mirror
-        unrotated = [
-            (_length(self.zoom_rows, 1.0), F.lit(0.0)),
-            (-across * F.sin(shear), across * F.cos(shear)),
-            (_length(self.shift_rows, 0.0) * height, _length(self.shift_cols, 0.0) * width),
-        ]
-        cos, sin = F.cos(angle), F.sin(angle)
-        return F.array(*(u * cos - v * sin for u, v in unrotated), *(u * sin + v * cos for u, v in unrotated))
+    def settings(self) -> Column:
+        """The seven settings as one array of finite doubles."""
+        given = {name: value for name, value in vars(self).items() if value is not None}
+        usable = {name: finite(column(value).cast("double")) for name, value in given.items()}
+        return F.array(*(F.nvl(usable.get(name, F.lit(None)), F.lit(value)) for name, value in _NO_CHANGE.items()))
 
 
-WARP_SETTINGS = tuple(field.name for field in fields(Warp))
+_NO_CHANGE = {field.name: 1.0 if field.name.startswith("zoom") else 0.0 for field in fields(Warp)}
+WARP_SETTINGS = tuple(_NO_CHANGE)
 
 # The warp whose settings stand in columns of their own names.
 ROW_WARP = Warp(*WARP_SETTINGS)
 
 
-def _setting(value: ColumnOrName | None, neutral: float) -> Column:
-    return F.lit(neutral) if value is None else F.coalesce(finite(value), F.lit(neutral))
-
-
-def _length(value: ColumnOrName | None, neutral: float) -> Column:
-    return F.least(F.greatest(_setting(value, neutral), F.lit(-_LARGEST_SETTING)), F.lit(_LARGEST_SETTING))
-
-
 @dataclass(frozen=True)
 class Augmentation:
     """How far each random setting may stray from no change, in the units of :class:`Warp`."""
@@ -81,7 +65,8 @@ class Augmentation:
 
     def draw(self, seed: int, epoch: Column, image_id: ColumnOrName) -> dict[str, Column]:
         """Uniform, independent settings that depend on nothing but the seed, the epoch and the image."""
-        draws = {name: uniform(seed, name, epoch.cast("long"), image_id) for name in WARP_SETTINGS}
+        keys = (epoch.cast("long"), column(image_id))
+        draws = {name: uniform(seed, name, *keys) for name in WARP_SETTINGS}
         return {
             "rotation": draws["rotation"] * self.rotation,
             "shift_rows": draws["shift_rows"] * self.shift,

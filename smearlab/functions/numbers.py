@@ -20,11 +20,6 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, column(value))
 
 
-def ratio_or_zero(dividend: Column, divisor: Column) -> Column:
-    """The quotient, or 0 where the divisor is 0."""
-    return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))
-
-
 def random_key(seed: int, purpose: str, *keys: ColumnOrName) -> Column:
     """A pseudo-random long that depends only on its arguments, so partitioning and task retries cannot change it."""
     return F.xxhash64(F.lit(f"{seed}:{purpose}"), *keys)

@@ -10,38 +10,46 @@ from smearlab.constants import LABELS, POSITIVE, THRESHOLD
 PROBABILITY_CLIP = 1e-7
 GRID_THRESHOLDS = 200
 
+# The conditions as SQL, for use inside larger formulas. NaN lies above every number, so it is not a score.
+LABELLED = f"label IN {LABELS}"
+SCORED = "score >= 0 AND score <= 1"
+
 
 def is_labelled() -> Column:
     """Whether the label is one of the two classes."""
-    return F.col("label").isin(*LABELS)
+    return F.expr(LABELLED)
 
 
 def is_scored() -> Column:
-    """Whether the score is a probability; NaN is not."""
-    return F.col("score").between(0.0, 1.0)
+    """Whether the score is a probability."""
+    return F.expr(SCORED)
 
 
 def is_usable() -> Column:
     """Whether the row can be graded."""
-    return is_labelled() & is_scored()
+    return F.expr(f"{LABELLED} AND {SCORED}")
 
 
 def prediction(threshold: float = THRESHOLD) -> Column:
     """1 for a score strictly above the threshold, 0 for any other probability, and null without one."""
-    return F.when(is_scored(), (F.col("score") > threshold).cast("int"))
+    return F.expr(f"IF({SCORED}, int(score > {float(threshold)}D), NULL)")
 
 
 def cross_entropy() -> Column:
     """The row's loss, with the score clipped away from 0 and 1."""
-    clipped = F.least(F.greatest("score", F.lit(PROBABILITY_CLIP)), F.lit(1 - PROBABILITY_CLIP))
-    return -F.log(F.when(F.col("label") == POSITIVE, clipped).otherwise(1 - clipped))
+    clipped = f"least(greatest(score, {PROBABILITY_CLIP}D), 1 - {PROBABILITY_CLIP}D)"
+    return F.expr(f"-ln(IF(label = {POSITIVE}, {clipped}, 1 - {clipped}))")
 
 
-def grid_bucket(thresholds: int = GRID_THRESHOLDS) -> Column:
-    """How many inner thresholds of an even grid on [0, 1] the score strictly exceeds.
+def steps_exceeded(steps: int) -> Column:
+    """The largest i for which the score is strictly above i / steps; -1 for a score of 0.
 
-    Comparing with the nearest threshold itself keeps scores that lie exactly on the grid in the right bucket.
+    Comparing with the nearest threshold itself is exact for scores that lie on the grid, where a product is not.
     """
-    steps = thresholds - 1
-    nearest = F.rint(F.col("score") * steps)
-    return F.greatest(nearest.cast("int") - (F.col("score") <= nearest / steps).cast("int"), F.lit(0))
+    nearest = f"rint(score * {steps})"
+    return F.expr(f"int({nearest}) - int(score <= {nearest} / {steps})")
+
+
+def grid_bucket(thresholds: int = GRID_THRESHOLDS) -> Column:
+    """How many inner thresholds of an even grid on [0, 1] the score strictly exceeds."""
+    return F.greatest(steps_exceeded(thresholds - 1), F.lit(0))

@@ -10,7 +10,10 @@ import numpy as np
 CHANNELS = 3
 KERNEL_SIDE = 3
 NORM_TENSORS = ("gamma", "beta", "mean", "variance")
-LAST_BLOCK_GAIN = 0.1
+
+# The most that an input of the dense layer is scaled by at the start, and the most that these gains add up to.
+DENSE_GAIN = 0.1
+TOTAL_DENSE_GAIN = 500
 
 # Weights are broadcast, in training together with two Adam moments: 384 MiB at this bound.
 MAX_PARAMETERS = 2**25
@@ -75,7 +78,8 @@ class Architecture:
         """Glorot-uniform kernels and zero biases, with two changes that save several epochs.
 
         Half of the first filters start blind to brightness, so they respond to the colour of the stain. The last
-        block starts with a small gain, or Adam's first steps switch off most units of the wide dense layer.
+        block starts with a small gain: Adam moves every weight about equally far, so with many strong inputs its
+        first steps would switch off most units of the dense layer.
         """
         random = np.random.default_rng(seed)
         weights = np.zeros(self.parameter_count, np.float32)
@@ -88,5 +92,5 @@ class Architecture:
                 tensor[...] = 1
         colour_filters = tensors["conv1/kernel"][..., 1::2]
         colour_filters -= colour_filters.mean(axis=2, keepdims=True)
-        tensors[f"bn{len(self.conv_filters)}/gamma"] *= LAST_BLOCK_GAIN
+        tensors[f"bn{len(self.conv_filters)}/gamma"] *= min(DENSE_GAIN, TOTAL_DENSE_GAIN / len(tensors["dense1/kernel"]))
         return weights

@@ -7,6 +7,8 @@ of the values. Images pass through a block in strips of tiles, which keeps the t
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -16,7 +18,7 @@ from smearlab.kernels.architecture import NORM_TENSORS, Architecture
 BLOCK_DROPOUT = 0.25
 NORM_EPSILON = 1e-3
 
-_STRIP_VALUES = 100_000
+_STRIP_VALUES = 160_000
 
 # Winograd's F(2x2, 3x3) turns a 4x4 input tile into one pooling tile with 16 products instead of 36
 # (Lavin and Gray, "Fast Algorithms for Convolutional Neural Networks", 2016).
@@ -49,43 +51,51 @@ class _Block:
         self.bias = self._per_tile(tensors[f"conv{number}/bias"])
         self.zeros = np.zeros_like(self.bias)
         self.falling = np.flatnonzero(self._per_tile(self.gamma < 0))
-        strips = -(-self.tiles * self.bias.size * (4 if self.direct else 16) // _STRIP_VALUES)
-        rows = -(-self.tiles // strips)
-        self.strips = [slice(first, first + rows) for first in range(0, self.tiles, rows)]
         self._fold_statistics()
 
     def _per_tile(self, per_filter: np.ndarray) -> np.ndarray:
         return np.tile(per_filter.astype(self.gamma.dtype), self.tiles)
 
-    def _per_filter(self, per_tile: np.ndarray) -> np.ndarray:
-        return per_tile.reshape(-1, self.filters).sum(axis=0, dtype=np.float64)
+    def _per_filter(self, values: np.ndarray) -> np.ndarray:
+        values = values.reshape(-1, self.filters)
+        return np.ones(len(values), values.dtype) @ values
 
     def _fold_statistics(self) -> None:
         self.deviation = np.sqrt(self.variance + NORM_EPSILON)
         self.scale = self._per_tile(self.gamma / self.deviation)
         self.shift = self._per_tile(self.beta - self.mean * self.gamma / self.deviation)
 
+    def _strips(self, images: int) -> Iterator[tuple[tuple, tuple]]:
+        """Indexes of a few rows of tiles, or of a few whole images, and of the pixels that they read."""
+        rows = max(1, _STRIP_VALUES // (self.bias.size * (4 if self.direct else 16)))
+        together, rows = max(1, rows // self.tiles), math.ceil(self.tiles / math.ceil(self.tiles / rows))
+        for image, row in product(range(0, images, together), range(0, self.tiles, rows)):
+            some = slice(image, image + together)
+            yield np.s_[some, row : row + rows], np.s_[some, 2 * row : 2 * (row + rows) + 3]
+
     def _patches(self, pixels: np.ndarray) -> np.ndarray:
-        (row, column, channel), tiles = pixels.strides, (len(pixels) // 2 - 1, self.tiles)
+        """What the kernel multiplies. Runs of adjacent values are gathered as single items, which is faster."""
+        image, row, column, _ = pixels.strides
+        tiles, steps = (len(pixels), pixels.shape[1] // 2 - 1, self.tiles), (image, 2 * row, 2 * column)
+        if self.direct:
+            shape, strides, run = (2, 2, *tiles, 3), (row, column, *steps, row), 3 * column
+        else:
+            shape, strides, run = (4, 4, *tiles), (row, column, *steps), column
+        patches = np.ndarray(shape, f"V{run}", pixels, 0, strides).copy().view(pixels.dtype)
         if self.direct:
-            shape, strides = (2, 2, *tiles, 3, 3 * self.channels), (row, column, 2 * row, 2 * column, row, channel)
-            return np.ndarray(shape, pixels.dtype, pixels, 0, strides).reshape(4, -1, 9 * self.channels)
-        shape, strides = (4, 4, *tiles, self.channels), (row, column, 2 * row, 2 * column, channel)
-        patches = np.ndarray(shape, pixels.dtype, pixels, 0, strides).reshape(16, -1)
-        return (_INPUT_TRANSFORM @ patches).reshape(16, -1, self.channels)
-
-    def _activate(self, pixels: np.ndarray) -> np.ndarray:
-        products = self._patches(pixels) @ self.kernel
-        active = products if self.direct else _OUTPUT_TRANSFORM @ products.reshape(16, -1)
-        active = active.reshape(4, -1, self.bias.size)
+            return patches.reshape(4, -1, 9 * self.channels)
+        return (_INPUT_TRANSFORM @ patches.reshape(16, -1)).reshape(16, -1, self.channels)
+
+    def _activate(self, patches: np.ndarray, pooled: np.ndarray) -> np.ndarray:
+        """Pool into ``pooled`` what will be largest once normalised: the smallest value where gamma is negative."""
+        active = patches @ self.kernel
+        active = active if self.direct else _OUTPUT_TRANSFORM @ active.reshape(16, -1)
+        active = active.reshape(4, *pooled.shape)
         active += self.bias
-        return np.maximum(active, self.zeros, out=active)
-
-    def _pool(self, active: np.ndarray, pooled: np.ndarray) -> None:
-        """Keep the value of each tile that is largest once normalised: the smallest where gamma is negative."""
-        active.max(axis=0, out=pooled)
+        np.maximum(active, self.zeros, out=active).max(axis=0, out=pooled)
         if self.falling.size:
-            pooled[:, self.falling] = active[..., self.falling].min(axis=0)
+            pooled[..., self.falling] = active[..., self.falling].min(axis=0)
+        return active
 
     def _normalised(self, pooled: np.ndarray) -> np.ndarray:
         output = pooled * self.scale
@@ -94,74 +104,67 @@ class _Block:
 
     def infer(self, images: np.ndarray) -> np.ndarray:
         pooled = np.empty((len(images), self.tiles, self.bias.size), self.bias.dtype)
-        for index, strip in product(range(len(images)), self.strips):
-            self._pool(self._activate(_under(strip, images[index])), pooled[index, strip])
+        for tiles, pixels in self._strips(len(images)):
+            self._activate(self._patches(images[pixels]), pooled[tiles])
         return self._normalised(pooled)
 
     def forward(self, images: np.ndarray) -> np.ndarray:
         """Normalise by the statistics of these images, and store them."""
-        self.images, self.kept = images, []
+        self.images, self.kept, self.count = images, [], 4 * self.tiles**2 * len(images)
         self.pooled = np.empty((len(images), self.tiles, self.bias.size), self.bias.dtype)
-        sums, squares = self.zeros.copy(), self.zeros.copy()
-        for index, strip in product(range(len(images)), self.strips):
-            active = self._activate(_under(strip, images[index]))
-            sums += active.sum(axis=(0, 1))
-            squares += np.einsum("crt,crt->t", active, active)
-            self._pool(active, self.pooled[index, strip])
-            self.kept.append((index, strip, active))
-        self.count = 4 * self.tiles**2 * len(images)
-        self.mean[:] = self._per_filter(sums) / self.count
-        self.variance[:] = np.maximum(self._per_filter(squares) / self.count - self.mean**2, 0)
+        sums, squares = np.zeros((2, self.filters))
+        for tiles, pixels in self._strips(len(images)):
+            patches = self._patches(images[pixels])
+            active = self._activate(patches, self.pooled[tiles])
+            sums += self._per_filter(active)
+            squares += self._per_filter(active * active)
+            self.kept.append((tiles, pixels, patches, active))
+        self.mean[:] = sums / self.count
+        self.variance[:] = np.maximum(squares / self.count - (sums / self.count) ** 2, 0)
         self._fold_statistics()
         return self._normalised(self.pooled)
 
     def backward(self, d_output: np.ndarray, gradients: dict[str, np.ndarray]) -> np.ndarray:
         """Fill in this block's gradients and return the gradient of its input."""
         d_output = d_output.reshape(self.pooled.shape)
-        d_beta = self._per_filter(d_output.sum(axis=(0, 1)))
+        d_beta = self._per_filter(d_output)
         d_gamma = self._per_filter(np.einsum("nrt,nrt->t", d_output, self.pooled)) - self.mean * d_beta
         d_gamma /= self.deviation
         slope = -self.gamma * d_gamma / self.deviation**2 / self.count
         offset = -self.gamma * d_beta / self.deviation / self.count - slope * self.mean
         slope, offset = self._per_tile(slope), self._per_tile(offset)
-        d_kernel, d_bias, d_images = np.zeros_like(self.kernel), self.zeros.copy(), np.zeros_like(self.images)
+        d_kernel, d_images = np.zeros_like(self.kernel), np.zeros_like(self.images)
         kernel_back = self.kernel.swapaxes(-1, -2).copy()
-        for index, strip, active in self.kept:
-            d_active = _first_match(active, self.pooled[index, strip]) * (d_output[index, strip] * self.scale)
-            alive = active > 0
-            d_active += np.multiply(active, slope, out=active)
+        while self.kept:
+            tiles, pixels, patches, active = self.kept.pop()
+            d_active = _first_match(active, self.pooled[tiles]).astype(active.dtype)
+            d_active *= d_output[tiles] * self.scale
             d_active += offset
-            d_active *= alive
-            d_bias += d_active.sum(axis=(0, 1))
-            patches = self._patches(_under(strip, self.images[index])).swapaxes(1, 2)
+            d_active *= (active > 0).astype(active.dtype)
+            d_active += np.multiply(active, slope, out=active)
+            gradients[f"conv{self.number}/bias"] += self._per_filter(d_active)
             if self.direct:
-                d_kernel += (patches @ d_active.reshape(4, -1, self.filters)).sum(axis=0)
+                d_kernel += (patches.swapaxes(1, 2) @ d_active.reshape(4, -1, self.filters)).sum(axis=0)
                 continue
             d_products = (_OUTPUT_TRANSFORM.T @ d_active.reshape(4, -1)).reshape(16, -1, self.filters)
-            d_kernel += patches @ d_products
+            d_kernel += patches.swapaxes(1, 2) @ d_products
             d_patches = _INPUT_TRANSFORM.T @ (d_products @ kernel_back).reshape(16, -1)
-            self._add_overlapping(d_patches, _under(strip, d_images[index]))
+            self._add_overlapping(d_patches, d_images[pixels])
         if not self.direct:
             d_kernel = _KERNEL_TRANSFORM.T @ d_kernel.reshape(16, -1)
         gradients[f"conv{self.number}/kernel"][...] = d_kernel.reshape(3, 3, self.channels, self.filters)
-        gradients[f"conv{self.number}/bias"][...] = self._per_filter(d_bias)
         gradients[f"bn{self.number}/gamma"][...] = d_gamma
         gradients[f"bn{self.number}/beta"][...] = d_beta
         return d_images
 
     def _add_overlapping(self, d_patches: np.ndarray, d_pixels: np.ndarray) -> None:
-        rows, columns = len(d_pixels) // 2 - 1, self.tiles
-        quarters = d_patches.reshape(2, 2, 2, 2, rows, columns, -1)
-        total = np.zeros((2, 2, rows + 1, columns + 1, self.channels), d_pixels.dtype)
+        images, rows, columns = len(d_pixels), d_pixels.shape[1] // 2 - 1, self.tiles
+        quarters = d_patches.reshape(2, 2, 2, 2, images, rows, columns, -1)
+        total = np.zeros((2, 2, images, rows + 1, columns + 1, self.channels), d_pixels.dtype)
         for row, column in product(range(2), repeat=2):
-            total[:, :, row : row + rows, column : column + columns] += quarters[row, :, column]
-        covered = d_pixels[: 2 * rows + 2, : 2 * columns + 2]
-        covered += total.transpose(2, 0, 3, 1, 4).reshape(covered.shape)
-
-
-def _under(strip: slice, image: np.ndarray) -> np.ndarray:
-    """The rows of pixels that a strip of tiles reads."""
-    return image[2 * strip.start : 2 * strip.stop + 2]
+            total[..., row : row + rows, column : column + columns, :] += quarters[row, :, column]
+        covered = d_pixels[:, : 2 * rows + 2, : 2 * columns + 2]
+        covered += total.transpose(2, 3, 0, 4, 1, 5).reshape(covered.shape)
 
 
 def _first_match(active: np.ndarray, pooled: np.ndarray) -> np.ndarray:
@@ -221,7 +224,7 @@ def scores_and_gradient(
     random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Training-mode scores and the gradient of the cross-entropy summed with ``loss_weights``."""
-    tensors, gradient = architecture.tensors(weights), np.zeros_like(weights)
+    tensors, gradient = architecture.tensors(weights), np.zeros(weights.shape, weights.dtype)
     gradients, blocks, masks = architecture.tensors(gradient), _blocks(architecture, tensors), []
     features = np.ascontiguousarray(images, weights.dtype)
     for block in blocks:

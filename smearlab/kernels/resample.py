@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 import numpy as np
 
 
@@ -12,16 +15,21 @@ def resize(image: np.ndarray, height: int, width: int) -> np.ndarray:
     return image.take(rows, axis=0).take(columns, axis=1)
 
 
-def warp(image: np.ndarray, matrix: np.ndarray, dtype: type = np.float64) -> np.ndarray:
-    """Read the picture bilinearly, repeating its edge, at the positions given by a 2x3 matrix.
-
-    The first two columns of the matrix map an offset from the centre; the third is a shift in pixels.
-    """
+def warp(image: np.ndarray, settings: Sequence[float], dtype: type = np.float64) -> np.ndarray:
+    """Zoom, shear, shift, rotate and flip in one bilinear reading that repeats the picture's edge."""
     height, width, channels = image.shape
-    rows = np.arange(height)[:, None] - (height - 1) / 2
-    columns = np.arange(width) - (width - 1) / 2
+    rotation, shift_rows, shift_cols, shear, zoom_rows, zoom_cols, flip = settings
+    turn, shear, across = math.radians(rotation), math.radians(shear), -zoom_cols if flip else zoom_cols
+    # Lengths beyond the clip read nothing but the edge anyway, and it keeps their products finite.
+    unturned = np.clip(
+        [[zoom_rows, -across * math.sin(shear), shift_rows * height], [0, across * math.cos(shear), shift_cols * width]],
+        -1e100,
+        1e100,
+    )
+    matrix = [[math.cos(turn), -math.sin(turn)], [math.sin(turn), math.cos(turn)]] @ unturned
+    rows, columns = np.arange(height)[:, None] - (height - 1) / 2, np.arange(width) - (width - 1) / 2
     corners, fractions = [], []
-    for (per_row, per_column, shift), side in zip(matrix.reshape(2, 3), (height, width)):
+    for (per_row, per_column, shift), side in zip(matrix, (height, width)):
         position = ((per_row * rows + (shift + (side - 1) / 2)) + per_column * columns).ravel()
         position = position.clip(0, side - 1, out=position)
         corners.append(position.astype(np.intp))
@@ -42,10 +50,10 @@ def _blend(start: np.ndarray, end: np.ndarray, fraction: np.ndarray) -> np.ndarr
     return end
 
 
-def to_tensor(image: np.ndarray, size: int, matrix: np.ndarray | None, dtype: type = np.float32) -> np.ndarray:
-    """The network's input: resize, warp if a matrix is given, and scale to [0, 1]."""
+def to_tensor(image: np.ndarray, size: int, settings: Sequence[float] | None, dtype: type = np.float32) -> np.ndarray:
+    """The network's input: resize, warp if settings are given, and scale to [0, 1]."""
     if image.shape[:2] != (size, size):
         image = resize(image, size, size)
-    values = image.astype(dtype) if matrix is None else warp(image, matrix, dtype)
+    values = image.astype(dtype) if settings is None else warp(image, settings, dtype)
     values /= 255
     return values

@@ -14,7 +14,7 @@ from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smearlab.batches import map_batches, to_matrices, to_pictures
+from smearlab.batches import WARP, distribute, map_batches, to_pictures, to_warps
 from smearlab.functions.images import Warp, is_sound
 from smearlab.functions.scores import prediction
 from smearlab.kernels.architecture import Architecture
@@ -42,7 +42,7 @@ class CellClassifierModel(Model, MLReadable, MLWritable):
     def from_table(cls, tensors: DataFrame, architecture: Architecture) -> CellClassifierModel:
         """Load rows of ``tensor``, ``shape`` and ``weights``, failing on a missing, repeated or misshapen tensor."""
         shapes = architecture.shapes
-        sizes = F.create_map(*(F.lit(part) for name, shape in shapes.items() for part in (name, math.prod(shape))))
+        sizes = F.map_from_arrays(F.lit(list(shapes)), F.lit([math.prod(shape) for shape in shapes.values()]))
         # Only arrays of the right size are fetched, and one row more than is due is enough to show a repeat.
         fitting = F.when(F.size("weights") == F.try_element_at(sizes, "tensor"), F.col("weights")).alias("weights")
         wanted = tensors.where(F.col("tensor").isin(*shapes)).select("tensor", "shape", fitting)
@@ -65,7 +65,7 @@ class CellClassifierModel(Model, MLReadable, MLWritable):
             "shape": [tensor.shape for tensor in tensors.values()],
             "weights": [tensor.ravel() for tensor in tensors.values()],
         }
-        return spark.createDataFrame(pa.table(columns), SCHEMAS["model_weights"])
+        return distribute(spark, pa.table(columns), SCHEMAS["model_weights"])
 
     def score(self, images: DataFrame, warp: Warp | None = None, keep_image: bool = False) -> DataFrame:
         """Add ``score``, null where the image is not sound. A ``warp`` is applied after resizing."""
@@ -92,16 +92,16 @@ def score_images(
     def score(batch: pa.RecordBatch) -> dict:
         nonlocal scorer
         scorer = scorer or Scorer(architecture, weights.value)
-        pairs = list(zip(to_pictures(batch["_sound"]), to_matrices(batch)))
-        tensors = [to_tensor(picture, size, matrix) for picture, matrix in pairs if picture is not None]
+        pairs = list(zip(to_pictures(batch["_sound"]), to_warps(batch)))
+        tensors = [to_tensor(picture, size, settings) for picture, settings in pairs if picture is not None]
         scores = iter(scorer(np.array(tensors)) if tensors else ())
         return {"score": [None if picture is None else next(scores) for picture, _ in pairs]}
 
     inputs = images.withColumn("_sound", F.when(is_sound(), F.col("image")))
     if warp:
-        inputs = inputs.withColumn("matrix", warp.matrix(size, size))
+        inputs = inputs.withColumn(WARP, warp.settings())
     inputs = inputs if keep_image else inputs.drop("image")
-    return map_batches(inputs, score, "score double", ["_sound", "matrix"], max(1, PIXELS_PER_CALL // size**2))
+    return map_batches(inputs, score, "score double", ["_sound"], max(1, PIXELS_PER_CALL // size**2))
 
 
 def saved_tensors(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +112,7 @@ def saved_tensors(spark: SparkSession, folder: str) -> DataFrame:
 def save_model(model: CellClassifierModel, table: OutputTable) -> None:
     """Write weights and architecture in one step, so that no reader meets half a model."""
     architecture = F.lit(json.dumps(asdict(model.architecture)))
-    table.replace(model.to_table(table.spark).withColumn("architecture", architecture).coalesce(1))
+    table.replace(model.to_table(table.spark).withColumn("architecture", architecture))
 
 
 class _ModelWriter(MLWriter):

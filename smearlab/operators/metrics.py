@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smearlab.constants import CLASS_NAMES, NEGATIVE, POSITIVE, THRESHOLD
-from smearlab.functions.numbers import ratio_or_zero
-from smearlab.functions.scores import cross_entropy, is_scored, is_usable, prediction
+from smearlab.functions.scores import SCORED, cross_entropy, is_scored, is_usable, prediction, steps_exceeded
 from smearlab.operators.classes import balanced_weight, dataset_counts
 
 # Actual and predicted label of each cell of the confusion matrix.
@@ -23,8 +22,18 @@ CELLS = {
     "fn": (POSITIVE, NEGATIVE),
     "tp": (POSITIVE, POSITIVE),
 }
+
+# Accuracy, error rate and miss rate are null where they are undefined; the others are 0.
+RATIOS = {
+    "accuracy": "try_divide(tp + tn, tn + fp + fn + tp)",
+    "precision": "tp / greatest(tp + fp, 1)",
+    "recall": "tp / greatest(tp + fn, 1)",
+    "specificity": "tn / greatest(tn + fp, 1)",
+    "f1_score": "2 * tp / greatest(2 * tp + fp + fn, 1)",
+    "error_rate": "try_divide(fp + fn, tn + fp + fn + tp)",
+    "miss_rate": "try_divide(fn, tp + fn)",
+}
 MAIN_RATIOS = ("accuracy", "precision", "recall", "specificity", "f1_score")
-RATIOS = (*MAIN_RATIOS, "error_rate", "miss_rate")
 
 
 def apply_threshold(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -34,27 +43,21 @@ def apply_threshold(scored: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
 def cell_counts(threshold: float = THRESHOLD) -> list[Column]:
     """Aggregates for ``tn``, ``fp``, ``fn`` and ``tp``."""
-    predicted = prediction(threshold)
+    called = f"int(score > {float(threshold)}D)"
     return [
-        F.count_if((F.col("label") == actual) & (predicted == called)).alias(name)
-        for name, (actual, called) in CELLS.items()
+        F.expr(f"count_if(label = {actual} AND {SCORED} AND {called} = {predicted}) AS {name}")
+        for name, (actual, predicted) in CELLS.items()
     ]
 
 
+def class_counts() -> list[Column]:
+    """Aggregates for the ``positives`` and ``negatives``."""
+    return [F.expr(f"count_if(label = {POSITIVE}) AS positives"), F.expr(f"count_if(label = {NEGATIVE}) AS negatives")]
+
+
 def ratios(*names: str) -> list[Column]:
-    """The named ratios of the four cell columns. Accuracy, error rate and miss rate are null if undefined, others 0."""
-    tn, fp, fn, tp = map(F.col, CELLS)
-    total = tn + fp + fn + tp
-    formulas = {
-        "accuracy": F.try_divide(tp + tn, total),
-        "precision": ratio_or_zero(tp, tp + fp),
-        "recall": ratio_or_zero(tp, tp + fn),
-        "specificity": ratio_or_zero(tn, tn + fp),
-        "f1_score": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
-        "error_rate": F.try_divide(fp + fn, total),
-        "miss_rate": F.try_divide(fn, tp + fn),
-    }
-    return [formulas[name].alias(name) for name in names]
+    """The named ratios of the four cell columns."""
+    return [F.expr(f"{RATIOS[name]} AS {name}") for name in names]
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str] = (), threshold: float = THRESHOLD) -> DataFrame:
@@ -81,24 +84,21 @@ def classification_report(
     scored: DataFrame, by: Sequence[str] = (), threshold: float = THRESHOLD, classes: Sequence[str] = CLASS_NAMES
 ) -> DataFrame:
     """Five rows per group: precision, recall, F1 and support of each class, the accuracy, and two averages."""
-    tn, fp, fn, tp = map(F.col, CELLS)
-    negatives, positives, total = tn + fp, tp + fn, tn + fp + fn + tp
+    negatives, positives, total = "(tn + fp)", "(tp + fn)", "(tn + fp + fn + tp)"
+    names = ("precision", "recall", "f1_score")
+    infected = [RATIOS[name] for name in names]
+    healthy = ["tn / greatest(tn + fn, 1)", RATIOS["specificity"], "2 * tn / greatest(2 * tn + fp + fn, 1)"]
+    weighted = [f"({a} * {negatives} + {b} * {positives}) / greatest({total}, 1)" for a, b in zip(healthy, infected)]
 
-    def of_class(hits: Column, false_alarms: Column, misses: Column) -> list[Column]:
-        return [ratio_or_zero(hits, hits + errors) for errors in (false_alarms, misses, (false_alarms + misses) / 2)]
+    def entry(title: str, formulas: Sequence[str], support: str) -> Column:
+        values = (F.expr(f"double({formula}) AS {name}") for name, formula in zip(names, formulas))
+        return F.struct(F.lit(title).alias("entry"), *values, F.expr(f"{support} AS support"))
 
-    def entry(name: str, values: Sequence[Column | None], support: Column) -> Column:
-        names = ("precision", "recall", "f1_score")
-        named = (F.lit(value).cast("double").alias(metric) for metric, value in zip(names, values))
-        return F.struct(F.lit(name).alias("entry"), *named, support.alias("support"))
-
-    healthy, infected = of_class(tn, fn, fp), of_class(tp, fp, fn)
-    weighted = [ratio_or_zero(a * negatives + b * positives, total) for a, b in zip(healthy, infected)]
     entries = F.array(
         entry(classes[NEGATIVE], healthy, negatives),
         entry(classes[POSITIVE], infected, positives),
-        entry("accuracy", [None, None, F.try_divide(tp + tn, total)], total),
-        entry("macro avg", [(a + b) / 2 for a, b in zip(healthy, infected)], total),
+        entry("accuracy", ["NULL", "NULL", RATIOS["accuracy"]], total),
+        entry("macro avg", [f"({a} + {b}) / 2" for a, b in zip(healthy, infected)], total),
         entry("weighted avg", weighted, total),
     )
     return confusion_counts(scored, by, threshold).select(*by, F.inline(entries))
@@ -128,9 +128,7 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str] = (), percents: Iterabl
 
     Rows are first counted by the whole percent that they exceed, so a group shrinks to at most 101 counts.
     """
-    nearest = F.rint(F.col("score") * 100)
-    exceeded = (nearest.cast("int") - (F.col("score") <= nearest / 100).cast("int")).alias("exceeded")
-    counts = scored.where(is_usable()).groupBy(*by, exceeded).agg(*class_counts())
+    counts = scored.where(is_usable()).groupBy(*by, steps_exceeded(100).alias("exceeded")).agg(*class_counts())
     histograms = counts.groupBy(*by).agg(
         F.collect_list(F.struct("exceeded", "positives", "negatives")).alias("histogram"),
         *(F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in ("positives", "negatives")),
@@ -146,11 +144,3 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str] = (), percents: Iterabl
     swept = swept.withColumns({"fp": called("negatives"), "tp": called("positives")})
     swept = swept.withColumns({"tn": F.col("negatives") - F.col("fp"), "fn": F.col("positives") - F.col("tp")})
     return swept.select(*by, "percent", *CELLS, *ratios("precision", "recall", "specificity"))
-
-
-def class_counts() -> list[Column]:
-    """Aggregates for the scored ``positives`` and ``negatives``."""
-    return [
-        F.count_if((F.col("label") == POSITIVE) & is_scored()).alias("positives"),
-        F.count_if((F.col("label") == NEGATIVE) & is_scored()).alias("negatives"),
-    ]

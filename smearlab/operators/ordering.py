@@ -18,7 +18,7 @@ from smearlab.functions.numbers import ColumnOrName, column
 
 RANGE = "_range"
 
-MIN_RANGE_ROWS = 1_000
+MIN_RANGE_ROWS = 4_000
 TARGET_RANGE_ROWS = 1_000_000
 RANGES_PER_CORE = 4
 MAX_RANGES = 2**15

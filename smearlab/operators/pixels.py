@@ -1,6 +1,6 @@
 """Resizing, rescaling and warping the ``image`` column.
 
-Each operator leaves out images that are not sound and passes other columns through. Settings and geometry are Spark
+Each operator leaves out images that are not sound and passes other columns through. Checks and settings are Spark
 expressions; only the sampling of pixels runs in NumPy, in one narrow stage.
 """
 
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smearlab.batches import map_batches, to_image, to_matrices, to_pictures
+from smearlab.batches import WARP, map_batches, to_image, to_pictures, to_warps
 from smearlab.constants import IMAGE_SIZE, SEED
 from smearlab.functions.images import IMAGE_TYPE, ROW_WARP, Augmentation, Warp, is_sound
 from smearlab.functions.numbers import ColumnOrName, column
@@ -60,13 +60,13 @@ def warp_images(images: DataFrame, warp: Warp) -> DataFrame:
 
     def apply(batch: pa.RecordBatch) -> dict:
         columns = {"image": [], "moments": []}
-        for values in map(resample.warp, to_pictures(batch["image"]), to_matrices(batch)):
+        for values in map(resample.warp, to_pictures(batch["image"]), to_warps(batch)):
             columns["moments"].append(_moments(values))
             columns["image"].append(to_image((values + 0.5).astype(np.uint8)))
         return columns
 
-    placed = images.where(is_sound()).withColumn("matrix", warp.matrix(F.col("image.height"), F.col("image.width")))
-    return map_batches(placed, apply, f"image {IMAGE_TYPE}, moments {MOMENTS_TYPE}", drop=["matrix"])
+    placed = images.where(is_sound()).withColumn(WARP, warp.settings())
+    return map_batches(placed, apply, f"image {IMAGE_TYPE}, moments {MOMENTS_TYPE}")
 
 
 def rotate_images(images: DataFrame, degrees: ColumnOrName) -> DataFrame:
@@ -111,15 +111,15 @@ def to_tensors(images: DataFrame, size: int = IMAGE_SIZE, warp: Warp | None = No
 
     def convert(batch: pa.RecordBatch) -> dict:
         columns = {"tensor": [], "moments": []}
-        for picture, matrix in zip(to_pictures(batch["image"]), to_matrices(batch)):
-            values = resample.to_tensor(picture, size, matrix, np.float64)
+        for picture, settings in zip(to_pictures(batch["image"]), to_warps(batch)):
+            values = resample.to_tensor(picture, size, settings, np.float64)
             columns["moments"].append(_moments(values))
             columns["tensor"].append(values.astype("<f4").tobytes())
         return columns
 
     sound = images.where(is_sound())
-    placed = sound.withColumn("matrix", warp.matrix(size, size)) if warp else sound
-    return map_batches(placed, convert, f"tensor binary, moments {MOMENTS_TYPE}", drop=["image", "matrix"])
+    placed = sound.withColumn(WARP, warp.settings()) if warp else sound
+    return map_batches(placed, convert, f"tensor binary, moments {MOMENTS_TYPE}", drop=["image"])
 
 
 def _moments(values: np.ndarray) -> tuple[float, float, float, float]:

@@ -6,6 +6,7 @@ without both classes. Inputs are filtered as in :mod:`smearlab.operators.metrics
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,10 @@ HISTORY_METRICS = ("loss", "accuracy", "precision", "recall", "auc")
 SKETCH_QUANTILES = 2_000
 SKETCH_ACCURACY = 5_000
 
-_SUMS = ("images", "loss_sum", *CELLS)
+_SUMS = ("images", "loss_sum", *CELLS, "half_tied")
+
+# Pairs are counted in doubles, because a few billion rows per class would overflow a long.
+_PAIRS = "double(tp + fn) * (tn + fp)"
 
 
 def evaluate(
@@ -39,7 +43,7 @@ def evaluate(
         totals = _count_pairs(_count_pairs(points, [*by, RANGE], "score"), by, RANGE)
     else:
         totals = _count_pairs(points, by, "score")
-    return totals.select(*by, *_summary(), _share_of_pairs("won").alias("roc_auc"))
+    return totals.select(*by, *_summary(), _share_of_pairs("won", "roc_auc"))
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +61,7 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = (), drop_intermediate: bool
     ranges = SortRanges(usable, by, [-F.col("score")])
     points = ranges.assign(usable.groupBy(*by, "score").agg(*class_counts()))
     step = F.struct("positives", "negatives")
-    is_first = F.col("tp") + F.col("fp") == F.col("positives") + F.col("negatives")
+    is_first = F.expr("tp + fp = positives + negatives")
     sums = {"tp": F.col("positives"), "fp": F.col("negatives")}
     points = ranges.accumulate(points, sums, leads={"next_step": step})
     if drop_intermediate:
@@ -79,8 +83,7 @@ def grid_tallies(scored: DataFrame, by: Sequence[str] = (), thresholds: int = GR
 def grid_metrics(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """As :func:`evaluate`, from grid tallies: the grid's ``auc`` is within ``max_error`` of the exact area."""
     totals = _count_pairs(_with_tied_pairs(tallies), by, "bucket")
-    areas = (_share_of_pairs("won").alias("auc"), _share_of_pairs("half_tied").alias("max_error"))
-    return totals.select(*by, *_summary(), *areas)
+    return totals.select(*by, *_summary(), _share_of_pairs("won", "auc"), _share_of_pairs("half_tied", "max_error"))
 
 
 def bucketed_auc(scored: DataFrame, by: Sequence[str] = (), thresholds: int = GRID_THRESHOLDS) -> DataFrame:
@@ -94,7 +97,7 @@ def epoch_metrics(scored: DataFrame, by: Sequence[str] = ("run_id", "epoch")) ->
     per_subset = [*by, "subset"]
     tallies = grid_tallies(scored.where(F.col("subset").isin(*HISTORY_PREFIXES)), per_subset)
     columns = (
-        F.max(F.when(F.col("subset") == subset, F.col(metric))).alias(f"{prefix}_{metric}")
+        F.expr(f"max({metric}) FILTER (WHERE subset = '{subset}') AS {prefix}_{metric}")
         for subset, prefix in HISTORY_PREFIXES.items()
         for metric in HISTORY_METRICS
     )
@@ -107,7 +110,8 @@ def approx_roc_curve(scored: DataFrame) -> DataFrame:
     Each ``threshold`` is the score of a negative, and both rates are within 0.002. There are no points without both
     classes.
     """
-    shares = F.expr(f"array({', '.join(f'{(i + 0.5) / SKETCH_QUANTILES}D' for i in range(SKETCH_QUANTILES))})")
+    midpoints = [(index + 0.5) / SKETCH_QUANTILES for index in range(SKETCH_QUANTILES)]
+    shares = F.from_json(F.lit(json.dumps(midpoints)), "array<double>")
     sketches = scored.where(is_usable()).agg(
         *(
             F.percentile_approx(F.when(F.col("label") == label, F.col("score")), shares, SKETCH_ACCURACY).alias(side)
@@ -128,36 +132,22 @@ def _tallies(threshold: float) -> list[Column]:
     return [F.count("*").alias("images"), loss.alias("loss_sum"), *cell_counts(threshold)]
 
 
-def _positives() -> Column:
-    return F.col("tp") + F.col("fn")
-
-
-def _negatives() -> Column:
-    return F.col("tn") + F.col("fp")
-
-
-def _pairs() -> Column:
-    """Pair counts are doubles, because a few billion rows per class would overflow a long."""
-    return _positives().cast("double") * _negatives()
-
-
-def _share_of_pairs(name: str) -> Column:
-    return F.try_divide(name, _pairs())
+def _share_of_pairs(count: str, name: str) -> Column:
+    return F.expr(f"try_divide({count}, {_PAIRS}) AS {name}")
 
 
 def _with_tied_pairs(tallies: DataFrame) -> DataFrame:
-    return tallies.withColumns(dict.fromkeys(("won", "half_tied"), _pairs() / 2))
+    return tallies.withColumns(dict.fromkeys(("won", "half_tied"), F.expr(f"{_PAIRS} / 2")))
 
 
 def _count_pairs(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Merge the ordered parts of each group; a part's positives win against the negatives of all lower parts."""
     lower = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    beaten = F.coalesce(F.sum(_negatives()).over(lower), F.lit(0)).cast("double")
-    parts = parts.withColumn("won", F.col("won") + _positives() * beaten)
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*_SUMS, "won", "half_tied"))
-    return parts.groupBy(*by).agg(*sums)
+    parts = parts.withColumn("beaten", F.expr("sum(tn + fp)").over(lower))
+    sums = {name: name for name in _SUMS} | {"won": "won + double(tp + fn) * coalesce(beaten, 0)"}
+    return parts.groupBy(*by).agg(*(F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in sums.items()))
 
 
-def _summary() -> list[Column | str]:
-    sizes = ("images", _positives().alias("positives"), _negatives().alias("negatives"))
-    return [*sizes, *CELLS, *ratios(*RATIOS), F.try_divide("loss_sum", _positives() + _negatives()).alias("loss")]
+def _summary() -> list[Column]:
+    sizes = ("images", "tp + fn AS positives", "tn + fp AS negatives", *CELLS)
+    return [*map(F.expr, sizes), *ratios(*RATIOS), F.expr("try_divide(loss_sum, tn + fp + fn + tp) AS loss")]

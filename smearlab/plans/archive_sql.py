@@ -1,6 +1,6 @@
 """The queries of :mod:`smearlab.plans.archive` that draw nothing at random, as DuckDB SQL."""
 
-SPLIT_MANIFEST = """
+RANKED_MANIFEST = """
     SELECT *, count(*) OVER () AS total, count(*) OVER (PARTITION BY label) AS n,
            row_number() OVER (PARTITION BY label ORDER BY image_path, image_id) AS place,
            CASE WHEN place <= n // 5 THEN 'validation' ELSE 'training' END AS subset
@@ -25,26 +25,26 @@ CLASS_WEIGHTS = """
     FROM image_manifest WHERE label IN (0, 1) GROUP BY label
 """
 
-STRATIFIED_SPLIT = f"SELECT image_id, image_path, label, subset FROM ({SPLIT_MANIFEST})"
+STRATIFIED_SPLIT = f"SELECT image_id, image_path, label, subset FROM ({RANKED_MANIFEST})"
 
 THREE_WAY_SPLIT = f"""
     SELECT image_id, label, CASE WHEN place - n // 5 BETWEEN 1 AND 3 * n // 20 THEN 'test' ELSE subset END AS subset
-    FROM ({SPLIT_MANIFEST})
+    FROM ({RANKED_MANIFEST})
 """
 
-SELECT_SUBSET = f"SELECT image_id, image_path, label, slide_id FROM ({SPLIT_MANIFEST}) WHERE subset = 'validation'"
+SELECT_SUBSET = f"SELECT image_id, image_path, label, slide_id FROM ({RANKED_MANIFEST}) WHERE subset = 'validation'"
 
 SPLIT_SUMMARY = f"""
     SELECT subset, count(label) AS images, count(*) FILTER (label = 1) AS positives,
            count(*) FILTER (label = 0) AS negatives, CAST(ceil(images / 32) AS BIGINT) AS steps
-    FROM (VALUES ('training'), ('validation')) subsets(subset) LEFT JOIN ({SPLIT_MANIFEST}) USING (subset)
+    FROM (VALUES ('training'), ('validation')) subsets(subset) LEFT JOIN ({RANKED_MANIFEST}) USING (subset)
     GROUP BY subset
 """
 
-ATTACH_WEIGHTS = f"SELECT image_id, label, total / (2 * n) AS weight FROM ({SPLIT_MANIFEST}) WHERE subset = 'training'"
+ATTACH_WEIGHTS = f"SELECT image_id, label, total / (2 * n) AS weight FROM ({RANKED_MANIFEST}) WHERE subset = 'training'"
 
 ASSIGN_BATCHES = f"""
     SELECT image_id, subset, row_number() OVER (PARTITION BY subset ORDER BY image_path, image_id) - 1 AS position,
            position // 32 AS batch_id
-    FROM ({SPLIT_MANIFEST})
+    FROM ({RANKED_MANIFEST})
 """

@@ -1,6 +1,6 @@
 """The exact queries of :mod:`smearlab.plans.grading` as DuckDB SQL. Areas come from rank sums."""
 
-from smearlab.plans.archive_sql import CLASS_WEIGHTS, SPLIT_MANIFEST
+from smearlab.plans.archive_sql import CLASS_WEIGHTS, RANKED_MANIFEST
 
 USABLE = "label IN (0, 1) AND score BETWEEN 0 AND 1"
 
@@ -167,7 +167,7 @@ ALIGN_PREDICTIONS = f"""
 """
 
 EVALUATE_OUTSIDE_SCORES = f"""
-    WITH paired AS (SELECT subset, label, score FROM ({SPLIT_MANIFEST}) LEFT JOIN {_LATEST_SCORES} USING (image_id)),
+    WITH paired AS (SELECT subset, label, score FROM ({RANKED_MANIFEST}) LEFT JOIN {_LATEST_SCORES} USING (image_id)),
     counts AS (
         SELECT subset, count(*) AS images, count(score) AS scored, {CELLS}, {MAIN_RATIOS} FROM paired GROUP BY subset
     ),

@@ -29,7 +29,8 @@ def scan_files(
     """List files without opening them: ``file_path`` below the root, ``root``, ``size_bytes`` and ``modified_at``.
 
     The listing covers the given top folders, or else the root itself, and their sub-folders only if ``recursive``.
-    A missing folder has no files; a missing root is an error.
+    A missing folder has no files; a missing root is an error. The listing is taken once and stored, so later steps and
+    retried tasks all see the same files.
     """
     filesystem, base = open_root(root)
     root = root if "://" in root else base
@@ -45,7 +46,7 @@ def scan_files(
         return {"size_bytes": [file.size for file in found], "modified_at": [file.mtime for file in found]}
 
     described = map_batches(paths.repartition(task_count(spark)), describe, "size_bytes bigint, modified_at timestamp")
-    return described.where(F.col("size_bytes").isNotNull()).withColumn("root", F.lit(root))
+    return materialize(described.where(F.col("size_bytes").isNotNull())).withColumn("root", F.lit(root))
 
 
 def with_content(files: DataFrame) -> DataFrame:

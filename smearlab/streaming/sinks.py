@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from smearlab.sources.outputs import OutputTable
+from smearlab.sources.workspace import locate
 
 # Work off what has arrived, then stop. Pass for instance {"processingTime": "1 minute"} to keep running.
 CATCH_UP = {"availableNow": True}
@@ -65,10 +66,12 @@ def _start(
     aggregate: DataFrame, table: OutputTable, store: Callable[[DataFrame, int], object], output: str, trigger: Trigger
 ) -> StreamingQuery:
     """Batch n becomes version n + 1 of the table, so a batch that is replayed after a stop is recognised."""
+    checkpoint = f"{output}/checkpoint"
+    filesystem, path = locate(table.spark, checkpoint)
+    if table.version and not filesystem.exists(path):
+        raise RuntimeError(f"{table.folder} has lost its checkpoint; start again in a new output folder")
 
     def store_once(changed: DataFrame, batch_id: int) -> None:
-        if table.version > batch_id + 1:
-            raise RuntimeError(f"{table.folder} is ahead of its checkpoint; start again in a new output folder")
         if table.version <= batch_id:
             store(changed, batch_id + 1)
         else:
@@ -76,7 +79,7 @@ def _start(
             changed.write.format("noop").mode("append").save()
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(store_once)
-    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def _rows_so_far(table: OutputTable) -> DataFrame:
