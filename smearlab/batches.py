@@ -14,6 +14,7 @@ from smearlab.kernels.architecture import CHANNELS
 
 # Spark bounds the bytes of a batch going in, but decoding or resizing may grow a row a hundredfold.
 ROWS_PER_CALL = 64
+PIXELS_PER_CALL = 2**17
 BYTES_PER_PARTITION = 2**24
 
 # The column in which warp settings travel to a task; it is never sent back.
@@ -31,6 +32,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.isStreaming or rows.rdd.getNumPartitions() <= cores else rows
 
 
+def images_per_call(size: int) -> int:
+    """How many square images of this side to turn into floats at once; more would only spill out of the cache."""
+    return max(1, PIXELS_PER_CALL // size**2)
+
+
 def map_batches(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Mapping[str, Sequence | pa.Array]],

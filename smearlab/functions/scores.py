@@ -41,15 +41,10 @@ def cross_entropy() -> Column:
     return F.expr(f"-ln(IF(label = {POSITIVE}, {clipped}, 1 - {clipped}))")
 
 
-def steps_exceeded(steps: int) -> Column:
-    """The largest i for which the score is strictly above i / steps; -1 for a score of 0.
+def grid_bucket(thresholds: int = GRID_THRESHOLDS) -> Column:
+    """How many inner thresholds of an even grid on [0, 1] the score strictly exceeds.
 
     Comparing with the nearest threshold itself is exact for scores that lie on the grid, where a product is not.
     """
-    nearest = f"rint(score * {steps})"
-    return F.expr(f"int({nearest}) - int(score <= {nearest} / {steps})")
-
-
-def grid_bucket(thresholds: int = GRID_THRESHOLDS) -> Column:
-    """How many inner thresholds of an even grid on [0, 1] the score strictly exceeds."""
-    return F.greatest(steps_exceeded(thresholds - 1), F.lit(0))
+    nearest = f"rint(score * {thresholds - 1})"
+    return F.expr(f"greatest(int({nearest}) - int(score <= {nearest} / {thresholds - 1}), 0)")

@@ -39,5 +39,6 @@ def screen_files(
     if table.version:
         pending = pending.join(table.read(), "file_path", "anti")
     for instalment in range(instalments):
-        table.upsert(verdicts(pending.where(F.pmod(F.xxhash64("file_path"), F.lit(instalments)) == instalment), model))
+        due = pending.where(F.pmod(F.xxhash64("file_path"), F.lit(instalments)) == instalment)
+        table.upsert(verdicts(due, model), is_new=F.lit(True))
     return table.read()

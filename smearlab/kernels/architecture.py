@@ -92,5 +92,6 @@ class Architecture:
                 tensor[...] = 1
         colour_filters = tensors["conv1/kernel"][..., 1::2]
         colour_filters -= colour_filters.mean(axis=2, keepdims=True)
-        tensors[f"bn{len(self.conv_filters)}/gamma"] *= min(DENSE_GAIN, TOTAL_DENSE_GAIN / len(tensors["dense1/kernel"]))
+        dense_inputs = len(tensors["dense1/kernel"])
+        tensors[f"bn{len(self.conv_filters)}/gamma"] *= min(DENSE_GAIN, TOTAL_DENSE_GAIN / dense_inputs)
         return weights

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
+# Lengths beyond this read nothing but the edge anyway; holding them here keeps their products finite.
+_LONGEST = 1e100
+
 
 def resize(image: np.ndarray, height: int, width: int) -> np.ndarray:
     """Copy the source pixel that lies under the centre of each output pixel."""
@@ -17,30 +20,27 @@ def resize(image: np.ndarray, height: int, width: int) -> np.ndarray:
 
 def warp(image: np.ndarray, settings: Sequence[float], dtype: type = np.float64) -> np.ndarray:
     """Zoom, shear, shift, rotate and flip in one bilinear reading that repeats the picture's edge."""
-    height, width, channels = image.shape
+    height, width, _ = image.shape
     rotation, shift_rows, shift_cols, shear, zoom_rows, zoom_cols, flip = settings
     turn, shear, across = math.radians(rotation), math.radians(shear), -zoom_cols if flip else zoom_cols
-    # Lengths beyond the clip read nothing but the edge anyway, and it keeps their products finite.
-    unturned = np.clip(
-        [[zoom_rows, -across * math.sin(shear), shift_rows * height], [0, across * math.cos(shear), shift_cols * width]],
-        -1e100,
-        1e100,
-    )
+    source_row = (zoom_rows, -across * math.sin(shear), shift_rows * height)
+    source_column = (0, across * math.cos(shear), shift_cols * width)
+    unturned = np.clip([source_row, source_column], -_LONGEST, _LONGEST)
     matrix = [[math.cos(turn), -math.sin(turn)], [math.sin(turn), math.cos(turn)]] @ unturned
     rows, columns = np.arange(height)[:, None] - (height - 1) / 2, np.arange(width) - (width - 1) / 2
     corners, fractions = [], []
     for (per_row, per_column, shift), side in zip(matrix, (height, width)):
         position = ((per_row * rows + (shift + (side - 1) / 2)) + per_column * columns).ravel()
-        position = position.clip(0, side - 1, out=position)
-        corners.append(position.astype(np.intp))
+        corners.append(np.floor(position.clip(0, side - 1, out=position)))
         fractions.append((position - corners[-1]).astype(dtype, copy=False))
-    # A neighbour past the edge always has weight 0, so it only needs to be some pixel.
-    planes, corner = image.reshape(-1, channels).T.astype(dtype, order="C"), corners[0] * width + corners[1]
-    upper, lower = (
-        _blend(planes.take(left, axis=1, mode="clip"), planes.take(left + 1, axis=1, mode="clip"), fractions[1])
-        for left in (corner, corner + width)
-    )
-    return np.stack(_blend(upper, lower, fractions[0]), axis=1).reshape(image.shape)
+    corner = (corners[0] * width + corners[1]).astype(np.intp)
+    # One 8-byte read fetches a pixel and its right neighbour. A neighbour past the edge always has weight 0.
+    pairs = np.ndarray((height + 1) * width, np.uint64, image.tobytes() + bytes(3 * width + 8), 0, (3,)).copy()
+    lines = []
+    for start in (0, width):
+        values = pairs[start:].take(corner).view(np.uint8).reshape(-1, 8).T[:6].astype(dtype, order="C")
+        lines.append(_blend(values[:3], values[3:], fractions[1]))
+    return np.stack(_blend(*lines, fractions[0]), axis=1).reshape(image.shape)
 
 
 def _blend(start: np.ndarray, end: np.ndarray, fraction: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smearlab.batches import WARP, distribute, map_batches, to_pictures, to_warps
+from smearlab.batches import WARP, distribute, images_per_call, map_batches, to_pictures, to_warps
 from smearlab.functions.images import Warp, is_sound
 from smearlab.functions.scores import prediction
 from smearlab.kernels.architecture import Architecture
@@ -23,9 +23,6 @@ from smearlab.kernels.resample import to_tensor
 from smearlab.sources.outputs import OutputTable
 from smearlab.sources.tables import SCHEMAS
 
-# Pixels that pass through the network together; more would only push its activations out of the cache.
-PIXELS_PER_CALL = 2**17
-
 _SAVED_SCHEMA = f"{SCHEMAS['model_weights']}, architecture string"
 
 
@@ -84,7 +81,11 @@ class CellClassifierModel(Model, MLReadable, MLWritable):
 
 
 def score_images(
-    images: DataFrame, architecture: Architecture, weights: Broadcast, warp: Warp | None = None, keep_image: bool = False
+    images: DataFrame,
+    architecture: Architecture,
+    weights: Broadcast,
+    warp: Warp | None = None,
+    keep_image: bool = False,
 ) -> DataFrame:
     """Score with weights that the caller has broadcast. Resizing, warping and the network share one narrow stage."""
     size, scorer = architecture.image_size, None
@@ -101,7 +102,7 @@ def score_images(
     if warp:
         inputs = inputs.withColumn(WARP, warp.settings())
     inputs = inputs if keep_image else inputs.drop("image")
-    return map_batches(inputs, score, "score double", ["_sound"], max(1, PIXELS_PER_CALL // size**2))
+    return map_batches(inputs, score, "score double", ["_sound"], images_per_call(size))
 
 
 def saved_tensors(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from smearlab.batches import task_count
 
 ROWS_PER_COPY = 16
-COPIES_PER_TASK = 4
 
 
 def salted_join(requests: DataFrame, items: DataFrame, key: str, request_id: str) -> DataFrame:
@@ -20,13 +19,16 @@ def salted_join(requests: DataFrame, items: DataFrame, key: str, request_id: str
     than one task's share. Items are shuffled once and never broadcast.
     """
     tasks = task_count(requests.sparkSession)
-    requests = requests.where(F.col(key).isNotNull())
-    demand = requests.groupBy(key).count()
-    fair_copies = F.col("count") / demand.agg(F.sum("count")).scalar() * (COPIES_PER_TASK * tasks)
-    wanted = F.ceil(F.least(fair_copies, F.col("count") / ROWS_PER_COPY)).alias("_copies")
-    hottest = F.broadcast(demand.orderBy(F.desc("count"), key).limit(tasks).select(key, wanted))
-    copies = F.coalesce("_copies", F.lit(1))
-    dealt = requests.join(hottest, key, "left").withColumn("_salt", F.pmod(F.xxhash64(request_id), copies))
-    copied = items.join(hottest, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    dealt, copied = (side.drop("_copies").repartition(tasks, key, "_salt") for side in (dealt, copied))
-    return dealt.hint("merge").join(copied, [key, "_salt"]).drop("_salt")
+    requests = requests.withColumn(key, F.col(key).cast(items.schema[key].dataType)).dropna(subset=key)
+    wanted = F.expr(f"least(ceil(count(*) / {ROWS_PER_COPY}), {tasks}) AS _copies")
+    hottest = F.broadcast(requests.groupBy(key).agg(wanted).orderBy(F.desc("_copies"), key).limit(tasks))
+
+    def place(rows: DataFrame, copy: str) -> DataFrame:
+        """The copies of an item lie in consecutive tasks."""
+        salted = rows.join(hottest, key, "left").withColumn("_copy", F.expr(copy))
+        placed = salted.withColumn("_task", F.expr(f"int(pmod(hash(`{key}`) + _copy, {tasks}))"))
+        return placed.drop("_copies", "_copy").repartitionById(tasks, "_task")
+
+    dealt = place(requests, f"pmod(xxhash64(`{request_id}`), coalesce(_copies, 1))")
+    copied = place(items, "explode(sequence(0, coalesce(_copies, 1) - 1))")
+    return dealt.hint("merge").join(copied, [key, "_task"]).drop("_task")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smearlab.constants import CLASS_NAMES, NEGATIVE, POSITIVE, THRESHOLD
-from smearlab.functions.scores import SCORED, cross_entropy, is_scored, is_usable, prediction, steps_exceeded
+from smearlab.functions.scores import SCORED, cross_entropy, is_scored, is_usable, prediction
 from smearlab.operators.classes import balanced_weight, dataset_counts
 
 # Actual and predicted label of each cell of the confusion matrix.
@@ -124,23 +124,13 @@ def log_loss(scored: DataFrame, by: Sequence[str] = (), population: DataFrame |
 
 
 def threshold_sweep(scored: DataFrame, by: Sequence[str] = (), percents: Iterable[int] = range(5, 100, 5)) -> DataFrame:
-    """Cells, precision, recall and specificity of each group at each threshold of ``percent`` / 100.
-
-    Rows are first counted by the whole percent that they exceed, so a group shrinks to at most 101 counts.
-    """
-    counts = scored.where(is_usable()).groupBy(*by, steps_exceeded(100).alias("exceeded")).agg(*class_counts())
-    histograms = counts.groupBy(*by).agg(
-        F.collect_list(F.struct("exceeded", "positives", "negatives")).alias("histogram"),
-        *(F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in ("positives", "negatives")),
+    """Cells, precision, recall and specificity of each group at each threshold of ``percent`` / 100."""
+    points = (
+        f"struct({percent:d} AS percent, count_if(label = {NEGATIVE} AND score > {percent} / 100) AS fp, "
+        f"count_if(label = {POSITIVE} AND score > {percent} / 100) AS tp)"
+        for percent in percents
     )
-
-    def called(side: str) -> Column:
-        def add(total: Column, count: Column) -> Column:
-            return F.when(count["exceeded"] >= F.col("percent"), total + count[side]).otherwise(total)
-
-        return F.aggregate("histogram", F.lit(0).cast("long"), add)
-
-    swept = histograms.withColumn("percent", F.explode(F.lit(list(percents))))
-    swept = swept.withColumns({"fp": called("negatives"), "tp": called("positives")})
-    swept = swept.withColumns({"tn": F.col("negatives") - F.col("fp"), "fn": F.col("positives") - F.col("tp")})
-    return swept.select(*by, "percent", *CELLS, *ratios("precision", "recall", "specificity"))
+    swept = F.expr(f"array({', '.join(points)}) AS points")
+    rows = scored.where(is_usable()).groupBy(*by).agg(swept, *class_counts()).select("*", F.inline("points"))
+    rows = rows.selectExpr("*", "negatives - fp AS tn", "positives - tp AS fn")
+    return rows.select(*by, "percent", *CELLS, *ratios("precision", "recall", "specificity"))

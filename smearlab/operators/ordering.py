@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,9 +22,10 @@ RANGE = "_range"
 
 MIN_RANGE_ROWS = 4_000
 TARGET_RANGE_ROWS = 1_000_000
-RANGES_PER_CORE = 4
+RANGES_PER_CORE = 2
 MAX_RANGES = 2**15
-SAMPLES_PER_RANGE = 20
+SAMPLES_PER_RANGE = 100
+MAX_SAMPLES = 2**19
 
 
 class SortRanges:
@@ -44,13 +47,22 @@ class SortRanges:
         self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema["key"].dataType)))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's range, the number of cuts below its key, found by binary search."""
+        """Add each row's range: the number of cuts below its key.
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(self._cuts, passed + step) < self._key, passed + step).otherwise(passed)
+        The binary search is one projection per step, which stays in generated code. The final explode keeps the
+        optimiser from inlining all steps into a later filter.
+        """
+        if self.count == 1:
+            return rows.withColumn(RANGE, F.lit(0))
+        rows = rows.withColumns({"_cuts": self._cuts, "_key": self._key, RANGE: F.lit(0)})
+        for power in reversed(range((self.count - 1).bit_length())):
+            further = f"{RANGE} + {2**power}"
+            rows = rows.withColumn(RANGE, F.expr(f"IF(try_element_at(_cuts, {further}) < _key, {further}, {RANGE})"))
+        return rows.drop("_cuts", "_key").withColumn(RANGE, F.explode(F.array(RANGE)))
 
-        steps = [2**power for power in reversed(range(max(self.count - 1, 1).bit_length()))]
-        return rows.withColumn(RANGE, F.aggregate(F.lit(steps), F.lit(0), advance))
+    def partition(self, rows: DataFrame) -> DataFrame:
+        """Give each range of assigned rows a task of its own."""
+        return rows.repartitionById(self.count, RANGE)
 
     def accumulate(
         self, rows: DataFrame, sums: Mapping[str, Column], leads: Mapping[str, Column] | None = None
@@ -118,15 +130,16 @@ class SortRanges:
         """
         if self.count == 1:
             return rows.withColumns(dict.fromkeys(carried, F.lit(None)))
-        edges = rows.where(self._shares_group_with_cut(-1) | self._shares_group_with_cut(0)) if self.by else rows
-        edges = edges.groupBy(*self.by, RANGE).agg(*(value.alias(name) for name, value in per_range.items()))
-        part = sort_key([*self.by, RANGE])
-        edges = edges.select(part.alias("_part"), *(value.alias(name) for name, value in carried.items()))
-        return rows.join(F.broadcast(edges), part == F.col("_part"), "left").drop("_part")
+        keys = {name: f"_edge{index}" for index, name in enumerate([*self.by, RANGE])}
+        edges = rows.where(self._shares_group_with_cut(-1) | self._shares_group_with_cut(0))
+        edges = edges.groupBy(*keys).agg(*(value.alias(name) for name, value in per_range.items()))
+        edges = edges.withColumns(carried).drop(*per_range).withColumnsRenamed(keys)
+        same_part = [F.equal_null(name, renamed) for name, renamed in keys.items()]
+        return self.partition(rows).join(F.broadcast(edges), same_part, "left").drop(*keys.values())
 
     def _shares_group_with_cut(self, offset: int) -> Column:
         cut = F.get(self._cuts, F.col(RANGE) + offset)
-        return sort_key([cut[f"k{index}"] for index in range(len(self.by))]) == sort_key(self.by)
+        return reduce(and_, (F.equal_null(cut[f"k{index}"], name) for index, name in enumerate(self.by)), F.lit(True))
 
 
 def number_rows(
@@ -157,7 +170,7 @@ def _sample_cuts(keys: DataFrame, row_count: int) -> list[str]:
     ranges = min(max(RANGES_PER_CORE * cores, row_count // TARGET_RANGE_ROWS), row_count // MIN_RANGE_ROWS, MAX_RANGES)
     if ranges < 2:
         return []
-    size = ranges * SAMPLES_PER_RANGE
+    size = min(ranges * SAMPLES_PER_RANGE, MAX_SAMPLES)
     sampled = keys.sample(min(1.0, size / row_count), seed=0).orderBy("key").limit(2 * size)
     sample = [row[0] for row in sampled.select(F.to_json("key")).collect()]
     return [sample[len(sample) * index // ranges] for index in range(1, ranges)] if sample else []

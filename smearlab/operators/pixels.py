@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smearlab.batches import WARP, map_batches, to_image, to_pictures, to_warps
+from smearlab.batches import WARP, images_per_call, map_batches, to_image, to_pictures, to_warps
 from smearlab.constants import IMAGE_SIZE, SEED
 from smearlab.functions.images import IMAGE_TYPE, ROW_WARP, Augmentation, Warp, is_sound
 from smearlab.functions.numbers import ColumnOrName, column
@@ -119,7 +119,7 @@ def to_tensors(images: DataFrame, size: int = IMAGE_SIZE, warp: Warp | None = No
 
     sound = images.where(is_sound())
     placed = sound.withColumn(WARP, warp.settings()) if warp else sound
-    return map_batches(placed, convert, f"tensor binary, moments {MOMENTS_TYPE}", drop=["image"])
+    return map_batches(placed, convert, f"tensor binary, moments {MOMENTS_TYPE}", ["image"], images_per_call(size))
 
 
 def _moments(values: np.ndarray) -> tuple[float, float, float, float]:

@@ -38,11 +38,12 @@ def evaluate(
     counted inside ranges of scores and then across the ranges, so a large group is spread over many tasks.
     """
     ranges = SortRanges(scored, by, ["score"], row_count)
-    points = _with_tied_pairs(ranges.assign(scored.groupBy(*by, "score").agg(*_tallies(threshold))))
+    points = scored.groupBy(*by, "score").agg(*_tallies(threshold))
     if ranges.count > 1:
-        totals = _count_pairs(_count_pairs(points, [*by, RANGE], "score"), by, RANGE)
+        parts = _count_pairs(_with_tied_pairs(ranges.partition(ranges.assign(points))), [*by, RANGE], "score")
+        totals = _count_pairs(parts, by, RANGE)
     else:
-        totals = _count_pairs(points, by, "score")
+        totals = _count_pairs(_with_tied_pairs(points), by, "score")
     return totals.select(*by, *_summary(), _share_of_pairs("won", "roc_auc"))
 
 

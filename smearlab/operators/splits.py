@@ -63,7 +63,9 @@ def shuffled_split(
     return stratified_split(rows, [random_key(seed, "split", id_column), id_column], validation, test)
 
 
-def split_images(images: DataFrame, id_column: str, validation: float = VALIDATION_SHARE, test: float = 0.0) -> DataFrame:
+def split_images(
+    images: DataFrame, id_column: str, validation: float = VALIDATION_SHARE, test: float = 0.0
+) -> DataFrame:
     """The sound, labelled images, split in the order of their ids.
 
     Telling whether an image is sound means reading it, so the ids that pass are kept while the rule is worked out.
@@ -86,7 +88,7 @@ def select_subset(rows: DataFrame, subset: str) -> DataFrame:
 def split_summary(rows: DataFrame, validation: float = VALIDATION_SHARE, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Size, class balance and steps per epoch of both subsets. They follow from the class sizes; nothing is sorted."""
     share, classes = _exact(validation), ("positives", "negatives")
-    held_out = {name: _quotient(F.col(name).cast("decimal(19)") * share.numerator, share.denominator) for name in classes}
+    held_out = {name: _quotient(F.col(name) * share.numerator, share.denominator) for name in classes}
     sizes = {VALIDATION: held_out, TRAINING: {name: F.col(name) - held_out[name] for name in classes}}
     entries = (
         F.struct(F.lit(subset).alias("subset"), *(size.alias(name) for name, size in by_class.items()))
@@ -141,7 +143,7 @@ def epoch_order(
 
 def _exact(share: float) -> Fraction:
     """The fraction that a share stands for: 3/20, not the double nearest to it."""
-    return Fraction(share).limit_denominator(10**9)
+    return Fraction(share).limit_denominator(10**6)
 
 
 def _quotient(dividend: Column, divisor: int) -> Column:

@@ -10,20 +10,23 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from smearlab.sources.workspace import locate
 
-# A read merges at most this many folders; the upsert that would exceed it writes the whole table instead.
+# A read merges at most this many folders; the upsert that exceeds it is followed by a write of the whole table.
 MAX_LIVE_WRITES = 16
 
+# Up to this many replaced keys are broadcast, which spares the table a shuffle; more are joined by shuffling.
+MAX_BROADCAST_KEYS = 500_000
+
 _FULL, _CHANGES = "full", "changes"
 _WRITE_NAME = re.compile(rf"v(\d+)-({_FULL}|{_CHANGES})-[0-9a-f]+")
+_TAGS = StructType([StructField("_version", LongType()), StructField("_is_new", BooleanType())])
 
 
 class _Write(NamedTuple):
@@ -43,7 +46,9 @@ class OutputTable:
         schema: StructType | str | None = None,
         file_format: str = "parquet",
     ) -> None:
-        self.spark, self.folder, self.keys = spark, folder.rstrip("/"), list(keys)
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
         self._own_writes: list[_Write] = []
@@ -58,32 +63,43 @@ class OutputTable:
         writes = self._live_writes()
         if not writes:
             raise FileNotFoundError(f"no finished table in {self.folder}")
-        reader = self.spark.read.format(self.file_format)
-        parts = [reader.load(write.folder, schema=self.schema) for write in writes]
-        if len(parts) == 1:
-            return parts[0]
-        parts = [part.withColumn("_version", F.lit(write.version)) for part, write in zip(parts, writes)]
-        changed = reduce(DataFrame.unionByName, parts[1:]).select(*self.keys, "_version").alias("new")
-        superseded = [*self._same_key(), F.col("old._version") < F.col("new._version")]
-        return reduce(DataFrame.unionByName, parts).alias("old").join(changed, superseded, "anti").drop("_version")
+        full, *upserts = (write.folder for write in writes)
+        rows = self.spark.read.load(full, self.file_format, self.schema)
+        if not upserts:
+            return rows
+        changes = self.spark.read.load(upserts, self.file_format, StructType([*rows.schema, *_TAGS]))
+        replaced = changes.where(~F.col("_is_new")).select(*self.keys, "_version")
+        merged = rows.unionByName(changes, allowMissingColumns=True)
+        if count := replaced.count():
+            replaced = F.broadcast(replaced) if count <= MAX_BROADCAST_KEYS else replaced
+            is_older = F.expr("coalesce(old._version, 0) < new._version")
+            merged = merged.alias("old").join(replaced.alias("new"), [*self._same_key(), is_older], "anti")
+        return merged.select(*rows.columns)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> OutputTable:
         """Make ``rows`` the whole table."""
         self._write(rows, self.version + 1, _FULL, partition_by)
         return self
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> OutputTable:
-        """Insert or replace rows by key. Only these rows are written, apart from an occasional compaction."""
-        version, live = version or self.version + 1, len(self._live_writes())
-        if live >= MAX_LIVE_WRITES:
-            rows = self.read().alias("old").join(rows.alias("new"), self._same_key(), "anti").unionByName(rows)
-        self._write(rows, version, _CHANGES if 0 < live < MAX_LIVE_WRITES else _FULL)
+    def upsert(self, rows: DataFrame, version: int | None = None, is_new: Column | None = None) -> OutputTable:
+        """Insert or replace rows by key. Only these rows are written, apart from an occasional compaction.
+
+        ``is_new`` marks rows whose key is known not to be in the table, which readers then need not look for.
+        """
+        version = version or self.version + 1
+        if not self.version:
+            self._write(rows, version, _FULL)
+            return self
+        tags = {"_version": F.lit(version), "_is_new": F.lit(False) if is_new is None else is_new}
+        self._write(rows.withColumns(tags), version, _CHANGES)
+        if len(self._live_writes()) > MAX_LIVE_WRITES:
+            self._write(self.read(), version, _FULL)
         return self
 
-    def _same_key(self) -> list:
+    def _same_key(self) -> list[Column]:
         if not self.keys:
             raise ValueError(f"{self.folder} holds upserts, so its keys must be given")
-        return [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
+        return [F.equal_null(f"old.{key}", f"new.{key}") for key in self.keys]
 
     def _live_writes(self) -> list[_Write]:
         """The last finished full write and the finished upserts after it, oldest first."""
@@ -91,7 +107,7 @@ class OutputTable:
         entries = filesystem.listStatus(path) if filesystem.exists(path) else []
         names = (_WRITE_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
         live = []
-        for name in sorted(filter(None, names), key=lambda name: int(name[1]), reverse=True):
+        for name in sorted(filter(None, names), key=lambda name: (int(name[1]), name[2] == _FULL), reverse=True):
             if filesystem.exists(path.suffix(f"/{name[0]}/_SUCCESS")):
                 live.insert(0, _Write(int(name[1]), name[2], f"{self.folder}/{name[0]}"))
                 if name[2] == _FULL:
@@ -101,8 +117,9 @@ class OutputTable:
     def _write(self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()) -> None:
         self._remove_own_superseded()
         write = _Write(version, kind, f"{self.folder}/v{version:06d}-{kind}-{uuid.uuid4().hex[:8]}")
-        self.schema = self.schema or rows.schema.toNullable()
-        writer = rows.to(self.schema).write.format(self.file_format).partitionBy(*partition_by)
+        self.schema = (self.schema or rows.drop(*_TAGS.names).schema).toNullable()
+        stored_schema = self.schema if kind == _FULL else StructType([*self.schema, *_TAGS])
+        writer = rows.to(stored_schema).write.format(self.file_format).partitionBy(*partition_by)
         writer.option("ignoreNullFields", False).save(write.folder)
         filesystem, marker = locate(self.spark, f"{write.folder}/_SUCCESS")
         filesystem.createNewFile(marker)

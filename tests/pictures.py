@@ -31,7 +31,8 @@ def as_picture(row):
 def cell_table(spark, count, seed=0):
     """``count`` cells, two in five of them infected."""
     random = np.random.default_rng(seed)
-    rows = [(index, int(index % 5 < 2), as_image(cell(random, index % 5 < 2, 20 + index % 9))) for index in range(count)]
+    labels = [int(index % 5 < 2) for index in range(count)]
+    rows = [(index, label, as_image(cell(random, label, 20 + index % 9))) for index, label in enumerate(labels)]
     return spark.createDataFrame(rows, SCHEMAS["image_pixels"])
 
 

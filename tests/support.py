@@ -1,6 +1,6 @@
 """Reading tables without Spark, and comparing results."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 import duckdb
 import numpy as np
@@ -59,14 +59,18 @@ def pair_share(labels, scores):
 def assert_same_rows(found, expected):
     """Equal as bags of rows, with doubles equal up to the order of summing."""
 
-    def ordered(rows):
-        plain = [{k: v.replace(tzinfo=None) if isinstance(v, datetime) else v for k, v in row.items()} for row in rows]
-        return sorted(plain, key=lambda row: [f"{v + 0:.6g}" if isinstance(v, float) else repr(v) for v in row.values()])
+    def in_utc(row):
+        return {name: value.replace(tzinfo=UTC) if type(value) is datetime else value for name, value in row.items()}
+
+    def rough(row):
+        return [f"{value + 0:.6g}" if isinstance(value, float) else repr(value) for value in row.values()]
+
+    def near(value):
+        return pytest.approx(value, rel=1e-9, abs=1e-14, nan_ok=True) if isinstance(value, float) else value
 
     assert len(found) == len(expected)
-    for got, wanted in zip(ordered(found), ordered(expected)):
-        near = {k: pytest.approx(v, rel=1e-9, abs=1e-14, nan_ok=True) for k, v in wanted.items() if isinstance(v, float)}
-        assert got == wanted | near
+    for got, wanted in zip(sorted(map(in_utc, found), key=rough), sorted(map(in_utc, expected), key=rough)):
+        assert got == {name: near(value) for name, value in wanted.items()}
 
 
 def assert_matches_sql(frame, sql, folder):

@@ -30,7 +30,8 @@ def test_parameter_count(size, parameters):
 
 
 @pytest.mark.parametrize(
-    "settings", [{"image_size": 21}, {"image_size": 2048}, {"conv_filters": ()}, {"dense_units": 0}, {"dropout_rate": 1}]
+    "settings",
+    [{"image_size": 21}, {"image_size": 2048}, {"conv_filters": ()}, {"dense_units": 0}, {"dropout_rate": 1}],
 )
 def test_impossible_and_oversized_networks_are_rejected(settings):
     with pytest.raises(ValueError):
@@ -59,8 +60,8 @@ def test_gradient_equals_finite_differences(any_strips):
         scores, gradient = network.scores_and_gradient(architecture, at.copy(), images, labels, loss_weights, random)
         return -loss_weights @ np.log(np.where(labels, scores, 1 - scores)), gradient
 
-    nudges = 1e-6 * np.eye(len(weights))
-    slopes = [(loss_and_gradient(weights + nudge)[0] - loss_and_gradient(weights - nudge)[0]) / 2e-6 for nudge in nudges]
+    steps = 1e-6 * np.eye(len(weights))
+    slopes = [(loss_and_gradient(weights + step)[0] - loss_and_gradient(weights - step)[0]) / 2e-6 for step in steps]
     gradient = loss_and_gradient(weights)[1]
     assert np.abs(architecture.tensors(gradient)["conv1/kernel"]).max() > 1e-3
     assert gradient == pytest.approx(slopes, abs=1e-7)

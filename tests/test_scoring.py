@@ -99,7 +99,8 @@ def test_screening_of_files(spark, any_dir):
     assert found.keys() == {path for path in decoded if path.endswith((".png", ".jpg", ".jpeg"))}
     for path, row in found.items():
         if image := decoded[path]["image"]:
-            assert row["score"] == pytest.approx(plain_score(tensors, plain_resize(as_picture(image), 64, 64)), abs=1e-5)
+            expected = plain_score(tensors, plain_resize(as_picture(image), 64, 64))
+            assert row["score"] == pytest.approx(expected, abs=1e-5)
             assert (row["decoded"], row["prediction"]) == (True, row["score"] > 0.5)
         else:
             assert (row["decoded"], row["score"], row["prediction"]) == (False, None, None)

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from smearlab.constants import CLASS_NAMES
 from smearlab.plans.corpus import profile_folder
@@ -30,7 +29,7 @@ def test_a_failed_write_leaves_the_last_result_and_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     OutputTable(spark, str(tmp_path)).replace(pairs(spark, {1: "a", 2: "b"}))
     with pytest.raises(PySparkException):
-        OutputTable(spark, str(tmp_path)).replace(pairs(spark, {3: "c"}).where(F.assert_true(F.col("key") < 0).isNull()))
+        OutputTable(spark, str(tmp_path)).replace(pairs(spark, {3: "c"}).where("assert_true(key < 0) IS NULL"))
     assert contents(spark, tmp_path) == {1: "a", 2: "b"}
 
     earlier = set(tmp_path.iterdir())
@@ -51,7 +50,8 @@ def test_upserts_merge_by_key_through_compactions(spark, tmp_path, monkeypatch):
         expected |= changes
         assert contents(spark, tmp_path) == expected
     assert table.version == 11
-    assert len(list(tmp_path.iterdir())) <= 7
+    assert len(list(tmp_path.glob("*-full-*"))) == 2
+    assert min(tmp_path.iterdir()).name.startswith("v000007")
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_are_removed(spark):
@@ -80,7 +80,8 @@ def test_listing_keeps_hidden_empty_and_oddly_named_files(spark, tmp_path, schem
 
 
 def test_profile_of_a_folder_with_one_class_and_of_none(spark, tmp_path):
-    root = write_tree(tmp_path / "a b%20", {"Uninfected/a.png": b"", "Uninfected/.b.jpg": b"x", "Uninfected/c.PNG": b"x"})
-    assert sorted(profile_folder(spark, root).collect()) == [(0, "Uninfected", 2, 2, 0.5), (1, "Parasitized", 0, 2, None)]
+    root = write_tree(tmp_path / "a b%20", {f"Uninfected/{name}": b"" for name in ("a.png", ".b.jpg", "c.PNG")})
+    profile = sorted(profile_folder(spark, root).collect())
+    assert profile == [(0, "Uninfected", 2, 2, 0.5), (1, "Parasitized", 0, 2, None)]
     with pytest.raises(FileNotFoundError):
         profile_folder(spark, f"{root}/missing")

@@ -151,8 +151,8 @@ def test_the_routine_resumes_after_two_epochs_on_odd_rows(spark, odd_dir):
     history = rows_of(training.resume_training(spark, odd_dir).orderBy("epoch"))
     assert [row["epoch"] for row in history] == list(range(1, len(history) + 1))
     assert [row["attempt"] for row in history] == [1, 1] + [2] * (len(history) - 2)
-    accuracies = [row["val_accuracy"] for row in history]
-    assert [row["saved"] for row in history] == [now > max(accuracies[:i], default=-1) for i, now in enumerate(accuracies)]
+    for index, row in enumerate(history):
+        assert row["saved"] == all(row["val_accuracy"] > earlier["val_accuracy"] for earlier in history[:index])
 
 
 @pytest.mark.parametrize(
@@ -163,7 +163,8 @@ def test_searches_rank_every_candidate_on_one_split(spark, odd_dir, query, candi
     held_out = len(first_fifths(labels))
     ranked = rows_of(query(spark, odd_dir).orderBy("val_loss"))
     assert [row["place"] for row in ranked] == list(range(1, candidates + 1))
-    assert {(row["training_images"], row["validation_images"]) for row in ranked} == {(len(labels) - held_out, held_out)}
+    for row in ranked:
+        assert (row["training_images"], row["validation_images"]) == (len(labels) - held_out, held_out)
 
 
 def test_input_sizes_are_compared_with_their_model_sizes(spark, tiny_dir):
