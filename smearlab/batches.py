@@ -23,7 +23,8 @@ WARP = "_warp"
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a shuffle that feeds heavy work, which adaptive execution would merge by bytes alone."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def screen_files(
     Files that already have one are skipped, so a restart loses at most the instalment that was under way. Each
     instalment scans ``files`` again, which is why their number is bounded and their size is not.
     """
-    table = OutputTable(files.sparkSession, f"{output}/verdicts", keys=["file_path"])
+    table = OutputTable(files.sparkSession, f"{output}/verdicts")
     pictures = filter_extensions(files)
     instalments = min(max(1, math.ceil(pictures.count() / files_per_instalment)), MAX_LIVE_WRITES)
     pending = spread(pictures)
@@ -40,5 +40,5 @@ def screen_files(
         pending = pending.join(table.read(), "file_path", "anti")
     for instalment in range(instalments):
         due = pending.where(F.pmod(F.xxhash64("file_path"), F.lit(instalments)) == instalment)
-        table.upsert(verdicts(due, model), is_new=F.lit(True))
+        table.append(verdicts(due, model))
     return table.read()

@@ -20,8 +20,9 @@ from smearlab.functions.numbers import ColumnOrName, column
 
 RANGE = "_range"
 
-MIN_RANGE_ROWS = 4_000
-TARGET_RANGE_ROWS = 1_000_000
+# Below the minimum, a task sorts its rows faster than they can be sampled and cut.
+MIN_RANGE_ROWS = 2**16
+TARGET_RANGE_ROWS = 2**20
 RANGES_PER_CORE = 2
 MAX_RANGES = 2**15
 SAMPLES_PER_RANGE = 100
@@ -52,8 +53,6 @@ class SortRanges:
         The binary search is one projection per step, which stays in generated code. The final explode keeps the
         optimiser from inlining all steps into a later filter.
         """
-        if self.count == 1:
-            return rows.withColumn(RANGE, F.lit(0))
         rows = rows.withColumns({"_cuts": self._cuts, "_key": self._key, RANGE: F.lit(0)})
         for power in reversed(range((self.count - 1).bit_length())):
             further = f"{RANGE} + {2**power}"

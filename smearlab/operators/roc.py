@@ -38,12 +38,12 @@ def evaluate(
     counted inside ranges of scores and then across the ranges, so a large group is spread over many tasks.
     """
     ranges = SortRanges(scored, by, ["score"], row_count)
-    points = scored.groupBy(*by, "score").agg(*_tallies(threshold))
+    points = ranges.assign(scored.groupBy(*by, "score").agg(*_tallies(threshold)))
     if ranges.count > 1:
-        parts = _count_pairs(_with_tied_pairs(ranges.partition(ranges.assign(points))), [*by, RANGE], "score")
+        parts = _count_pairs(_with_tied_pairs(ranges.partition(points)), [*by, RANGE], "score")
         totals = _count_pairs(parts, by, RANGE)
     else:
-        totals = _count_pairs(_with_tied_pairs(points), by, "score")
+        totals = _count_pairs(_with_tied_pairs(points), by, "score", within=by or [RANGE])
     return totals.select(*by, *_summary(), _share_of_pairs("won", "roc_auc"))
 
 
@@ -76,33 +76,49 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = (), drop_intermediate: bool
     return curve.select(*by, *names, *rates)
 
 
-def grid_tallies(scored: DataFrame, by: Sequence[str] = (), thresholds: int = GRID_THRESHOLDS) -> DataFrame:
-    """Counts and loss per group and ``bucket`` of a fixed grid: all that the grid metrics need. Works on streams."""
-    return scored.where(is_usable()).groupBy(*by, grid_bucket(thresholds).alias("bucket")).agg(*_tallies(THRESHOLD))
+def bucketed_auc(scored: DataFrame, by: Sequence[str] = (), thresholds: int = GRID_THRESHOLDS) -> DataFrame:
+    """The area on a fixed grid of thresholds, which needs no sort, and the bound of its error."""
+    metrics = _grid_metrics(_grid_tallies(scored, by, thresholds), by)
+    return metrics.select(*by, F.col("auc").alias("bucketed_auc"), "max_error")
 
 
-def grid_metrics(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """As :func:`evaluate`, from grid tallies: the grid's ``auc`` is within ``max_error`` of the exact area."""
-    totals = _count_pairs(_with_tied_pairs(tallies), by, "bucket")
-    return totals.select(*by, *_summary(), _share_of_pairs("won", "auc"), _share_of_pairs("half_tied", "max_error"))
+def grid_auc(thresholds: int = GRID_THRESHOLDS) -> Column:
+    """The grid's area as a single aggregate over usable rows, for streams, which cannot run a window.
 
+    Its state is a count per bucket and label. The frequent-items aggregate that keeps them is exact here, because it
+    has room for every value that can occur. In ascending order, a bucket's negatives come just before its positives.
+    """
+    values = 2 * (thresholds - 1)
+    counts = F.call_function("approx_top_k", 2 * grid_bucket(thresholds) + F.col("label"), F.lit(values), F.lit(values))
+
+    def add(so_far: Column, entry: Column) -> Column:
+        size = entry["count"].cast("double")
+        tied = F.when(entry["item"] == so_far["item"] + 1, so_far["size"]).otherwise(0.0)
+        positives = size * (entry["item"] % 2)
+        return F.struct(
+            (so_far["won"] + positives * (so_far["negatives"] - tied / 2)).alias("won"),
+            (so_far["positives"] + positives).alias("positives"),
+            (so_far["negatives"] + size - positives).alias("negatives"),
+            entry["item"].alias("item"),
+            size.alias("size"),
+        )
 
-def bucketed_auc(scored: DataFrame, by: Sequence[str] = (), thresholds: int = GRID_THRESHOLDS) -> DataFrame:
-    """The area on a fixed grid of thresholds, which needs no sort, and the bound of its error."""
-    metrics = grid_metrics(grid_tallies(scored, by, thresholds), by)
-    return metrics.select(*by, F.col("auc").alias("bucketed_auc"), "max_error")
+    start = F.expr("named_struct('won', 0D, 'positives', 0D, 'negatives', 0D, 'item', 0, 'size', 0D)")
+    return F.aggregate(
+        F.sort_array(counts), start, add, lambda end: F.try_divide(end["won"], end["positives"] * end["negatives"])
+    )
 
 
 def epoch_metrics(scored: DataFrame, by: Sequence[str] = ("run_id", "epoch")) -> DataFrame:
     """A training history from scores with a ``subset``: loss, accuracy, precision, recall and grid AUC of both."""
     per_subset = [*by, "subset"]
-    tallies = grid_tallies(scored.where(F.col("subset").isin(*HISTORY_PREFIXES)), per_subset)
+    tallies = _grid_tallies(scored.where(F.col("subset").isin(*HISTORY_PREFIXES)), per_subset)
     columns = (
         F.expr(f"max({metric}) FILTER (WHERE subset = '{subset}') AS {prefix}_{metric}")
         for subset, prefix in HISTORY_PREFIXES.items()
         for metric in HISTORY_METRICS
     )
-    return grid_metrics(tallies.repartition(*by), per_subset).groupBy(*by).agg(*columns)
+    return _grid_metrics(tallies.repartition(*by), per_subset).groupBy(*by).agg(*columns)
 
 
 def approx_roc_curve(scored: DataFrame) -> DataFrame:
@@ -128,6 +144,16 @@ def approx_roc_curve(scored: DataFrame) -> DataFrame:
     return points.select("percent", "threshold", rate("negatives").alias("fpr"), rate("positives").alias("tpr"))
 
 
+def _grid_tallies(scored: DataFrame, by: Sequence[str], thresholds: int = GRID_THRESHOLDS) -> DataFrame:
+    return scored.where(is_usable()).groupBy(*by, grid_bucket(thresholds).alias("bucket")).agg(*_tallies(THRESHOLD))
+
+
+def _grid_metrics(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """As :func:`evaluate`, from at most one row per bucket: ``auc`` is within ``max_error`` of the exact area."""
+    totals = _count_pairs(_with_tied_pairs(tallies), by, "bucket")
+    return totals.select(*by, *_summary(), _share_of_pairs("won", "auc"), _share_of_pairs("half_tied", "max_error"))
+
+
 def _tallies(threshold: float) -> list[Column]:
     loss = F.sum(F.when(is_usable(), cross_entropy()))
     return [F.count("*").alias("images"), loss.alias("loss_sum"), *cell_counts(threshold)]
@@ -141,9 +167,9 @@ def _with_tied_pairs(tallies: DataFrame) -> DataFrame:
     return tallies.withColumns(dict.fromkeys(("won", "half_tied"), F.expr(f"{_PAIRS} / 2")))
 
 
-def _count_pairs(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+def _count_pairs(parts: DataFrame, by: Sequence[str], order: str, within: Sequence[str] = ()) -> DataFrame:
     """Merge the ordered parts of each group; a part's positives win against the negatives of all lower parts."""
-    lower = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    lower = Window.partitionBy(*(within or by)).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("beaten", F.expr("sum(tn + fp)").over(lower))
     sums = {name: name for name in _SUMS} | {"won": "won + double(tp + fn) * coalesce(beaten, 0)"}
     return parts.groupBy(*by).agg(*(F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in sums.items()))

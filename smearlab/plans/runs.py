@@ -62,6 +62,11 @@ def setting_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.setting_effects(_runs(spark, data_dir), _history(spark, data_dir))
 
 
+def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output shape, parameters and memory of every layer of each run's network."""
+    return runs.network_summary(_runs(spark, data_dir))
+
+
 def write_run_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each finished run's nested JSON report, and return the written reports with one column per field."""
     performance = evaluate(read_table(spark, data_dir, "run_scores").where(is_usable()), ["run_id"])

@@ -50,15 +50,18 @@ def scan_files(
 
 
 def with_content(files: DataFrame) -> DataFrame:
-    """Add the bytes of listed files as ``content``. Rows of a table that has its own are returned as they are."""
+    """Add the bytes of listed files as ``content``, null if a file has since gone. A table with its own is kept."""
     if "content" in files.columns:
         return files
     opened = {}
 
-    def read(root: str, path: str) -> bytes:
+    def read(root: str, path: str) -> bytes | None:
         filesystem, base = opened.get(root) or opened.setdefault(root, open_root(root))
-        with filesystem.open_input_file(f"{base}/{path}") as file:
-            return file.read()
+        try:
+            with filesystem.open_input_file(f"{base}/{path}") as file:
+                return file.read()
+        except FileNotFoundError:
+            return None
 
     def read_all(batch: pa.RecordBatch) -> dict:
         return {"content": list(map(read, batch["root"].to_pylist(), batch["file_path"].to_pylist()))}

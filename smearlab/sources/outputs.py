@@ -36,7 +36,7 @@ class _Write(NamedTuple):
 
 
 class OutputTable:
-    """A table in ``folder`` with one writer at a time. ``keys`` are needed only to upsert and to read upserts."""
+    """A table in ``folder`` with one writer at a time. ``keys`` are needed only once rows have been replaced."""
 
     def __init__(
         self,
@@ -96,6 +96,10 @@ class OutputTable:
             self._write(self.read(), version, _FULL)
         return self
 
+    def append(self, rows: DataFrame, version: int | None = None) -> OutputTable:
+        """Add rows that replace none."""
+        return self.upsert(rows, version, is_new=F.lit(True))
+
     def _same_key(self) -> list[Column]:
         if not self.keys:
             raise ValueError(f"{self.folder} holds upserts, so its keys must be given")

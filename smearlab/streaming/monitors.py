@@ -1,8 +1,8 @@
 """Live class weights, metrics and training decisions.
 
-Each monitor is a streaming aggregate with a few numbers of state per key, pre-aggregated before the shuffle. None has a
-watermark, because a late row must still count; the state therefore grows with the keys, and a large deployment should
-use the RocksDB state store. Each takes a stream and an output folder, and goes on from that folder when restarted.
+Each monitor takes a stream and an output folder, and goes on from that folder when restarted. Rows are pre-aggregated
+before every shuffle, and the state per key is bounded. There is no watermark, because a late row must still count; the
+state therefore grows with the keys, and a large deployment should use the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from smearlab.constants import HISTORY_PREFIXES, LABELS, STOP_PATIENCE
 from smearlab.functions.numbers import finite
+from smearlab.functions.scores import cross_entropy, is_usable, prediction
 from smearlab.functions.times import utc_date
 from smearlab.operators.classes import balanced_weight
 from smearlab.operators.history import latest_epochs, stop_decisions
 from smearlab.operators.listing import build_manifest
 from smearlab.operators.metrics import confusion_counts, ratios
-from smearlab.operators.roc import grid_metrics, grid_tallies
+from smearlab.operators.roc import grid_auc
 from smearlab.streaming.sinks import CATCH_UP, LiveTable, Trigger, upsert_changes, upsert_rollups
 
 
@@ -48,12 +49,14 @@ def watch_daily_metrics(scores: DataFrame, output: str, trigger: Trigger = CATCH
 def watch_epoch_metrics(scores: DataFrame, output: str, trigger: Trigger = CATCH_UP) -> LiveTable:
     """Size ``n``, loss, accuracy and grid AUC of each run, epoch and subset, while its scores are still coming."""
     keys = ["run_id", "epoch", "subset"]
-
-    def metrics(tallies: DataFrame) -> DataFrame:
-        return grid_metrics(tallies, keys).select(*keys, F.col("images").alias("n"), "loss", "accuracy", "auc")
-
-    buckets = grid_tallies(scores.where(F.col("subset").isin(*HISTORY_PREFIXES)), keys)
-    return upsert_rollups(buckets, [*keys, "bucket"], metrics, keys, output, trigger)
+    usable = scores.where(is_usable() & F.col("subset").isin(*HISTORY_PREFIXES))
+    metrics = usable.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        F.avg(cross_entropy()).alias("loss"),
+        F.avg((prediction() == F.col("label")).cast("int")).alias("accuracy"),
+        grid_auc().alias("auc"),
+    )
+    return upsert_changes(metrics, keys, output, trigger)
 
 
 def watch_best_checkpoint(history: DataFrame, output: str, trigger: Trigger = CATCH_UP) -> LiveTable:
@@ -72,7 +75,13 @@ def watch_early_stopping(
 ) -> LiveTable:
     """Each run's epochs so far, its stopping epoch and its current misses. Late and corrected epochs revise them."""
 
-    def decide(epochs: DataFrame) -> DataFrame:
-        return stop_decisions(epochs, patience).select("run_id", "epochs_seen", "stop_epoch", "misses")
+    def condense(batch: DataFrame) -> DataFrame:
+        latest = (F.max_by("val_loss", "logged_at").alias("val_loss"), F.max("logged_at").alias("logged_at"))
+        return batch.groupBy("run_id", "epoch").agg(*latest)
+
+    def decide(log: DataFrame) -> DataFrame:
+        decisions = stop_decisions(latest_epochs(log, "val_loss"), patience)
+        return decisions.select("run_id", "epochs_seen", "stop_epoch", "misses")
 
-    return upsert_rollups(latest_epochs(history, "val_loss"), ["run_id", "epoch"], decide, ["run_id"], output, trigger)
+    losses = history.select("run_id", "epoch", "val_loss", "logged_at")
+    return upsert_rollups(losses, "run_id", condense, decide, output, trigger)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smearlab.sources.outputs import OutputTable
@@ -15,6 +16,7 @@ from smearlab.sources.workspace import locate
 CATCH_UP = {"availableNow": True}
 
 Trigger = Mapping[str, object]
+Operator = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -28,59 +30,51 @@ class LiveTable:
 def upsert_changes(aggregate: DataFrame, keys: Sequence[str], output: str, trigger: Trigger = CATCH_UP) -> LiveTable:
     """Upsert the rows of a streaming aggregate that each batch changes into ``<output>/table``."""
     table = OutputTable(aggregate.sparkSession, f"{output}/table", keys, aggregate.schema)
-    query = _start(aggregate, table, table.upsert, output, trigger)
-    return LiveTable(query, lambda: _rows_so_far(table))
+    return _start(aggregate, table, table.upsert, output, trigger)
 
 
 def upsert_rollups(
-    details: DataFrame,
-    detail_keys: Sequence[str],
-    rollup: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    output: str,
-    trigger: Trigger = CATCH_UP,
+    stream: DataFrame, group: str, condense: Operator, rollup: Operator, output: str, trigger: Trigger = CATCH_UP
 ) -> LiveTable:
-    """Keep a result current that a stream cannot aggregate itself, such as a window over a group.
+    """Keep a result current that a stream cannot aggregate itself, such as a window over each never-null ``group``.
 
-    The streaming aggregate ``details`` is upserted into ``<output>/details``. The batch operator ``rollup`` then runs
-    on the details of just the groups that changed, and its rows are upserted by ``keys`` into ``<output>/table``.
+    ``condense`` reduces each batch to what matters of it, which is appended to ``<output>/details``. ``rollup`` then
+    runs on all details of the groups in that batch, and its one row per group is upserted into ``<output>/table``.
     """
-    spark = details.sparkSession
-    stored = OutputTable(spark, f"{output}/details", detail_keys, details.schema)
-    table = OutputTable(spark, f"{output}/table", keys)
+    spark = stream.sparkSession
+    no_details = condense(spark.createDataFrame([], stream.schema))
+    details = OutputTable(spark, f"{output}/details", schema=no_details.schema)
+    table = OutputTable(spark, f"{output}/table", [group], rollup(no_details).schema)
 
-    def store(changed: DataFrame, version: int) -> None:
-        changed.persist()
-        try:
-            if stored.version < version:
-                stored.upsert(changed, version)
-            table.upsert(rollup(stored.read().join(changed.select(*keys), list(keys), "semi")), version)
-        finally:
-            changed.unpersist()
+    def store(batch: DataFrame, version: int) -> None:
+        if details.version < version:
+            details.append(condense(batch), version)
+        # Groups that are still active tend to be the newest, so their span lets the scan skip older files.
+        span = batch.agg(F.min(group), F.max(group)).first()
+        nearby = details.read().where(F.col(group).between(*span))
+        table.upsert(rollup(nearby.join(batch.select(group).distinct(), group, "semi")), version)
 
-    query = _start(details, table, store, output, trigger)
-    return LiveTable(query, lambda: table.read() if table.version else rollup(_rows_so_far(stored)))
+    return _start(stream, table, store, output, trigger)
 
 
 def _start(
-    aggregate: DataFrame, table: OutputTable, store: Callable[[DataFrame, int], object], output: str, trigger: Trigger
-) -> StreamingQuery:
+    stream: DataFrame, table: OutputTable, store: Callable[[DataFrame, int], object], output: str, trigger: Trigger
+) -> LiveTable:
     """Batch n becomes version n + 1 of the table, so a batch that is replayed after a stop is recognised."""
     checkpoint = f"{output}/checkpoint"
     filesystem, path = locate(table.spark, checkpoint)
     if table.version and not filesystem.exists(path):
         raise RuntimeError(f"{table.folder} has lost its checkpoint; start again in a new output folder")
 
-    def store_once(changed: DataFrame, batch_id: int) -> None:
+    def store_once(batch: DataFrame, batch_id: int) -> None:
         if table.version <= batch_id:
-            store(changed, batch_id + 1)
+            store(batch, batch_id + 1)
         else:
             # The rows are stored already, but the state store only commits a batch that was read to its end.
-            changed.write.format("noop").mode("append").save()
-
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(store_once)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+            batch.write.format("noop").mode("append").save()
 
+    def read() -> DataFrame:
+        return table.read() if table.version else table.spark.createDataFrame([], table.schema)
 
-def _rows_so_far(table: OutputTable) -> DataFrame:
-    return table.read() if table.version else table.spark.createDataFrame([], table.schema)
+    writer = stream.writeStream.outputMode("update").foreachBatch(store_once)
+    return LiveTable(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start(), read)

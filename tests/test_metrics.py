@@ -67,7 +67,7 @@ def test_undefined_metrics_of_one_class_and_of_no_rows(tied):
     assert metrics.log_loss(tied.where("label = 1"), population=tied.where("label = 1")).first().weighted_loss is None
 
 
-def test_exact_area_equals_mllib_and_the_grid_is_within_its_bound(many):
+def test_exact_area_equals_mllib_and_the_grid_is_within_its_bound(many, small_ranges):
     exact = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(many)
     assert roc.roc_auc(many).first().roc_auc == pytest.approx(exact, abs=1e-12)
     grid = roc.bucketed_auc(many).first()
@@ -76,6 +76,13 @@ def test_exact_area_equals_mllib_and_the_grid_is_within_its_bound(many):
     assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(exact, abs=1e-12)
 
 
+def test_the_single_aggregate_is_exact_with_every_bucket_filled(spark):
+    rows = spark.range(200_000, numPartitions=20).selectExpr("int(id % 2) AS label", "pmod(xxhash64(id), 1001) AS n")
+    rows = rows.selectExpr("label", "pow(n / 1000, 1.5 - label / 2) AS score")
+    assert rows.select("label", grid_bucket()).distinct().count() == 2 * 199
+    assert rows.agg(roc.grid_auc()).first()[0] == roc.bucketed_auc(rows).first().bucketed_auc
+
+
 def test_scores_on_and_beside_every_grid_threshold(spark):
     scores = [math.nextafter(step / 199, towards) for step in range(200) for towards in (0, step / 199, 1)]
     for score, bucket in scored(spark, [0] * len(scores), scores).select("score", grid_bucket()).collect():

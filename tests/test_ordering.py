@@ -65,11 +65,11 @@ def test_keys_at_ranks(spark, rows, small_ranges):
 
 
 def test_ranges_stay_even_when_one_group_has_nearly_equal_scores(spark):
-    scores = spark.range(200_000).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS run", "0.5 + id * 1e-15 AS score")
+    scores = spark.range(600_000).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS run", "0.5 + id * 1e-15 AS score")
     ranges = SortRanges(scores, ["run"], ["score"])
     largest = ranges.assign(scores).groupBy(RANGE).count().agg(F.max("count")).first()[0]
     assert ranges.count >= 4
-    assert largest < 2.5 * 200_000 / ranges.count
+    assert largest < 2.5 * 600_000 / ranges.count
 
 
 def test_salted_join_is_a_plain_join_with_the_hot_key_spread(spark):
