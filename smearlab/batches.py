@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -38,6 +40,15 @@ def images_per_call(size: int) -> int:
     return max(1, PIXELS_PER_CALL // size**2)
 
 
+def keep_freed_memory() -> None:
+    """Have a worker's allocator reuse NumPy's temporaries; faulting them in anew takes up to a third of the time."""
+    if platform.libc_ver()[0] == "glibc":
+        trim_threshold, mmap_threshold = -1, -3
+        mallopt = ctypes.CDLL(None).mallopt
+        mallopt(trim_threshold, 2**28)
+        mallopt(mmap_threshold, 2**25)
+
+
 def map_batches(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Mapping[str, Sequence | pa.Array]],
@@ -54,6 +65,7 @@ def map_batches(
     kept = [name for name in rows.columns if name not in (*drop, WARP, *new_fields.names)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         for batch in batches:
             for start in range(0, batch.num_rows, rows_per_call):
                 part = batch.slice(start, rows_per_call)

@@ -178,8 +178,6 @@ def _first_match(active: np.ndarray, pooled: np.ndarray) -> np.ndarray:
 
 
 def _blocks(architecture: Architecture, tensors: dict[str, np.ndarray]) -> list[_Block]:
-    # Freeing one large array makes the C allocator keep freed memory, which saves a page fault per temporary page.
-    np.empty(31 * 2**20, np.uint8)
     blocks = []
     for number in range(1, len(architecture.conv_filters) + 1):
         blocks.append(_Block(tensors, number, blocks[-1].tiles if blocks else architecture.image_size))
