@@ -1,7 +1,7 @@
 """Matching scores with the manifest by ``image_id``.
 
-The rows are narrow and little work follows these joins, so an image with very many scores is left to the skew handling
-of adaptive execution.
+Scores are reduced to one row per image, or per run and image, before each join, so an image that is scored very often
+makes no hot key. One that very many runs have scored is left to the skew handling of adaptive execution.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ def align_predictions(scores: DataFrame, manifest: DataFrame) -> DataFrame:
 def metrics_by_slide(scores: DataFrame, manifest: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each run's errors per slide. Unknown images and images without a slide form one null slide."""
     keys = ["run_id", "slide_id"]
-    counts = confusion_counts(scores.join(manifest.select("image_id", "slide_id"), "image_id", "left"), keys, threshold)
+    per_image = confusion_counts(scores, ["run_id", "image_id"], threshold)
+    located = per_image.join(manifest.select("image_id", "slide_id"), "image_id", "left")
+    counts = located.groupBy(*keys).agg(*(F.sum(cell).alias(cell) for cell in CELLS))
     images = sum(map(F.col, CELLS)).alias("images")
     return counts.select(*keys, images, *CELLS, *ratios("accuracy", "recall", "specificity"))
 

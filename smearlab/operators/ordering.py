@@ -12,11 +12,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from smearlab.functions.numbers import ColumnOrName, column
+from smearlab.sources.workspace import materialize
 
 RANGE = "_range"
 
@@ -45,7 +47,9 @@ class SortRanges:
         keys = rows.select(self._key.alias("key"))
         cuts = _sample_cuts(keys, rows.count() if row_count is None else row_count)
         self.count = len(cuts) + 1
-        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema["key"].dataType)))
+        # A one-row subquery keeps the cuts out of the text of the plan, where a literal would be repeated.
+        schema = StructType().add("cuts", ArrayType(keys.schema["key"].dataType))
+        self._cuts = rows.sparkSession.createDataFrame(_one_row(cuts), schema).scalar() if cuts else None
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's range: the number of cuts below its key.
@@ -53,16 +57,22 @@ class SortRanges:
         The binary search is one projection per step, which stays in generated code. The final explode keeps the
         optimiser from inlining all steps into a later filter.
         """
-        rows = rows.withColumns({"_cuts": self._cuts, "_key": self._key, RANGE: F.lit(0)})
+        passed, key = F.col(RANGE), F.col("_key")
+        rows = rows.withColumns({"_key": self._key, RANGE: F.lit(0)})
         for power in reversed(range((self.count - 1).bit_length())):
-            further = f"{RANGE} + {2**power}"
-            rows = rows.withColumn(RANGE, F.expr(f"IF(try_element_at(_cuts, {further}) < _key, {further}, {RANGE})"))
-        return rows.drop("_cuts", "_key").withColumn(RANGE, F.explode(F.array(RANGE)))
+            further = passed + 2**power
+            is_beyond = F.try_element_at(self._cuts, further) < key
+            rows = rows.withColumn(RANGE, F.when(is_beyond, further).otherwise(passed))
+        return rows.drop("_key").withColumn(RANGE, F.explode(F.array(RANGE)))
 
     def partition(self, rows: DataFrame) -> DataFrame:
         """Give each range of assigned rows a task of its own."""
         return rows.repartitionById(self.count, RANGE)
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store costly rows before they are ranked, if there are cuts: carrying totals across them is a second read."""
+        return materialize(rows) if self.count > 1 else rows
+
     def accumulate(
         self, rows: DataFrame, sums: Mapping[str, Column], leads: Mapping[str, Column] | None = None
     ) -> DataFrame:
@@ -163,13 +173,17 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _sample_cuts(keys: DataFrame, row_count: int) -> list[str]:
-    """Evenly spaced keys, as JSON, out of a sample whose size is set by the number of ranges."""
+def _one_row(cuts: pa.Array) -> pa.Table:
+    return pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts)})
+
+
+def _sample_cuts(keys: DataFrame, row_count: int) -> pa.Array:
+    """Evenly spaced keys out of a sample whose size is set by the number of ranges."""
     cores = keys.sparkSession.sparkContext.defaultParallelism
     ranges = min(max(RANGES_PER_CORE * cores, row_count // TARGET_RANGE_ROWS), row_count // MIN_RANGE_ROWS, MAX_RANGES)
     if ranges < 2:
-        return []
+        return pa.array([])
     size = min(ranges * SAMPLES_PER_RANGE, MAX_SAMPLES)
     sampled = keys.sample(min(1.0, size / row_count), seed=0).orderBy("key").limit(2 * size)
-    sample = [row[0] for row in sampled.select(F.to_json("key")).collect()]
-    return [sample[len(sample) * index // ranges] for index in range(1, ranges)] if sample else []
+    sample = sampled.toArrow()["key"].combine_chunks()
+    return sample.take([len(sample) * index // ranges for index in range(1, ranges)]) if sample else sample

@@ -60,13 +60,13 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = (), drop_intermediate: bool
     """
     usable = scored.where(is_usable())
     ranges = SortRanges(usable, by, [-F.col("score")])
-    points = ranges.assign(usable.groupBy(*by, "score").agg(*class_counts()))
+    points = ranges.keep(ranges.assign(usable.groupBy(*by, "score").agg(*class_counts())))
     step = F.struct("positives", "negatives")
     is_first = F.expr("tp + fp = positives + negatives")
     sums = {"tp": F.col("positives"), "fp": F.col("negatives")}
     points = ranges.accumulate(points, sums, leads={"next_step": step})
     if drop_intermediate:
-        points = points.where(is_first | ~step.eqNullSafe(F.col("next_step")))
+        points = ranges.keep(points.where(is_first | ~step.eqNullSafe(F.col("next_step"))).drop("next_step"))
     names = ("point_no", "threshold", "fp", "tp")
     point = F.struct("point_no", F.col("score").alias("threshold"), "fp", "tp")
     origin = F.struct(*(F.lit(value).alias(name) for name, value in zip(names, (0, None, 0, 0))))
