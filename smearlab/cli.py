@@ -58,14 +58,16 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _screen(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    model, files = CellClassifierModel.load(options.model), scan_files(spark, options.root, recursive=True)
+    model = CellClassifierModel.load(options.model)
+    files = scan_files(spark, options.root, recursive=True)
     return screen_files(files, model, options.output).groupBy("decoded", "prediction").count()
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="smearlab", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    subparsers, commands = parser.add_subparsers(required=True, metavar="COMMAND"), {}
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = {}
     for name, run, purpose in (
         ("profile", _profile, "count the pictures of both classes and derive their weights"),
         ("validate", _validate, "find the picture files that do not decode"),
@@ -82,7 +84,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--classes", nargs=2, default=CLASS_NAMES, metavar=("NEGATIVE", "POSITIVE"))
     commands["screen"].add_argument("--model", required=True, help="folder of a saved model")
 
-    train, settings = commands["train"], TrainingSettings()
+    train = commands["train"]
+    settings = TrainingSettings()
     defaults = vars(settings) | vars(settings.architecture)
     for name in _SETTINGS:
         flag = f"--{name.replace('_', '-')}"

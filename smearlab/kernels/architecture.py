@@ -50,7 +50,8 @@ class Architecture:
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """Shape of every tensor, in the order of the flat weight vector."""
-        shapes, channels = {}, CHANNELS
+        shapes = {}
+        channels = CHANNELS
         for block, filters in enumerate(self.conv_filters, start=1):
             shapes[f"conv{block}/kernel"] = (KERNEL_SIDE, KERNEL_SIDE, channels, filters)
             shapes[f"conv{block}/bias"] = (filters,)

@@ -41,7 +41,9 @@ class _Block:
     """Convolution, ReLU, normalisation and pooling. The first block has too few channels to gain from Winograd."""
 
     def __init__(self, tensors: dict[str, np.ndarray], number: int, side: int) -> None:
-        self.number, self.direct, self.tiles = number, number == 1, (side - 2) // 2
+        self.number = number
+        self.direct = number == 1
+        self.tiles = (side - 2) // 2
         self.gamma, self.beta, self.mean, self.variance = (tensors[f"bn{number}/{name}"] for name in NORM_TENSORS)
         kernel = tensors[f"conv{number}/kernel"]
         self.channels, self.filters = kernel.shape[2:]
@@ -68,7 +70,8 @@ class _Block:
     def _strips(self, images: int) -> Iterator[tuple[tuple, tuple]]:
         """Indexes of a few rows of tiles, or of a few whole images, and of the pixels that they read."""
         rows = max(1, _STRIP_VALUES // (self.bias.size * (4 if self.direct else 16)))
-        together, rows = max(1, rows // self.tiles), math.ceil(self.tiles / math.ceil(self.tiles / rows))
+        together = max(1, rows // self.tiles)
+        rows = math.ceil(self.tiles / math.ceil(self.tiles / rows))
         for image, row in product(range(0, images, together), range(0, self.tiles, rows)):
             some = slice(image, image + together)
             yield np.s_[some, row : row + rows], np.s_[some, 2 * row : 2 * (row + rows) + 3]
@@ -76,11 +79,16 @@ class _Block:
     def _patches(self, pixels: np.ndarray) -> np.ndarray:
         """What the kernel multiplies. Runs of adjacent values are gathered as single items, which is faster."""
         image, row, column, _ = pixels.strides
-        tiles, steps = (len(pixels), pixels.shape[1] // 2 - 1, self.tiles), (image, 2 * row, 2 * column)
+        tiles = (len(pixels), pixels.shape[1] // 2 - 1, self.tiles)
+        steps = (image, 2 * row, 2 * column)
         if self.direct:
-            shape, strides, run = (2, 2, *tiles, 3), (row, column, *steps, row), 3 * column
+            shape = (2, 2, *tiles, 3)
+            strides = (row, column, *steps, row)
+            run = 3 * column
         else:
-            shape, strides, run = (4, 4, *tiles), (row, column, *steps), column
+            shape = (4, 4, *tiles)
+            strides = (row, column, *steps)
+            run = column
         patches = np.ndarray(shape, f"V{run}", pixels, 0, strides).copy().view(pixels.dtype)
         if self.direct:
             return patches.reshape(4, -1, 9 * self.channels)
@@ -110,7 +118,9 @@ class _Block:
 
     def forward(self, images: np.ndarray) -> np.ndarray:
         """Normalise by the statistics of these images, and store them."""
-        self.images, self.kept, self.count = images, [], 4 * self.tiles**2 * len(images)
+        self.images = images
+        self.kept = []
+        self.count = 4 * self.tiles**2 * len(images)
         self.pooled = np.empty((len(images), self.tiles, self.bias.size), self.bias.dtype)
         sums, squares = np.zeros((2, self.filters))
         for tiles, pixels in self._strips(len(images)):
@@ -130,10 +140,12 @@ class _Block:
         d_beta = self._per_filter(d_output)
         d_gamma = self._per_filter(np.einsum("nrt,nrt->t", d_output, self.pooled)) - self.mean * d_beta
         d_gamma /= self.deviation
+        # Through the batch statistics every activation has a gradient, which is linear in its own value.
         slope = -self.gamma * d_gamma / self.deviation**2 / self.count
         offset = -self.gamma * d_beta / self.deviation / self.count - slope * self.mean
         slope, offset = self._per_tile(slope), self._per_tile(offset)
-        d_kernel, d_images = np.zeros_like(self.kernel), np.zeros_like(self.images)
+        d_kernel = np.zeros_like(self.kernel)
+        d_images = np.zeros_like(self.images)
         kernel_back = self.kernel.swapaxes(-1, -2).copy()
         while self.kept:
             tiles, pixels, patches, active = self.kept.pop()
@@ -158,7 +170,10 @@ class _Block:
         return d_images
 
     def _add_overlapping(self, d_patches: np.ndarray, d_pixels: np.ndarray) -> None:
-        images, rows, columns = len(d_pixels), d_pixels.shape[1] // 2 - 1, self.tiles
+        """Add the gradients of 4x4 patches, which overlap by half, to those of the pixels."""
+        images = len(d_pixels)
+        rows = d_pixels.shape[1] // 2 - 1
+        columns = self.tiles
         quarters = d_patches.reshape(2, 2, 2, 2, images, rows, columns, -1)
         total = np.zeros((2, 2, images, rows + 1, columns + 1, self.channels), d_pixels.dtype)
         for row, column in product(range(2), repeat=2):
@@ -222,8 +237,11 @@ def scores_and_gradient(
     random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Training-mode scores and the gradient of the cross-entropy summed with ``loss_weights``."""
-    tensors, gradient = architecture.tensors(weights), np.zeros(weights.shape, weights.dtype)
-    gradients, blocks, masks = architecture.tensors(gradient), _blocks(architecture, tensors), []
+    tensors = architecture.tensors(weights)
+    gradient = np.zeros(weights.shape, weights.dtype)
+    gradients = architecture.tensors(gradient)
+    blocks = _blocks(architecture, tensors)
+    masks = []
     features = np.ascontiguousarray(images, weights.dtype)
     for block in blocks:
         features = block.forward(features)

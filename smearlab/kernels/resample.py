@@ -22,12 +22,15 @@ def warp(image: np.ndarray, settings: Sequence[float], dtype: type = np.float64)
     """Zoom, shear, shift, rotate and flip in one bilinear reading that repeats the picture's edge."""
     height, width, _ = image.shape
     rotation, shift_rows, shift_cols, shear, zoom_rows, zoom_cols, flip = settings
-    turn, shear, across = math.radians(rotation), math.radians(shear), -zoom_cols if flip else zoom_cols
+    turn = math.radians(rotation)
+    shear = math.radians(shear)
+    across = -zoom_cols if flip else zoom_cols
     source_row = (zoom_rows, -across * math.sin(shear), shift_rows * height)
     source_column = (0, across * math.cos(shear), shift_cols * width)
     unturned = np.clip([source_row, source_column], -_LONGEST, _LONGEST)
     matrix = [[math.cos(turn), -math.sin(turn)], [math.sin(turn), math.cos(turn)]] @ unturned
-    rows, columns = np.arange(height)[:, None] - (height - 1) / 2, np.arange(width) - (width - 1) / 2
+    rows = np.arange(height)[:, None] - (height - 1) / 2
+    columns = np.arange(width) - (width - 1) / 2
     corners, fractions = [], []
     for (per_row, per_column, shift), side in zip(matrix, (height, width)):
         position = ((per_row * rows + (shift + (side - 1) / 2)) + per_column * columns).ravel()

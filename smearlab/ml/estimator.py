@@ -36,6 +36,7 @@ class CellClassifier(Estimator):
 
     def _fit(self, dataset: DataFrame) -> CellClassifierModel:
         values = {param.name: value for param, value in self.extractParamMap().items()}
-        id_column, output = values.pop("id_column"), values.pop("output", None)
+        id_column = values.pop("id_column")
+        output = values.pop("output", None)
         split = dataset if "subset" in dataset.columns else split_images(dataset, id_column)
         return fit_classifier(split, id_column, TrainingSettings().changed(**values), output).model

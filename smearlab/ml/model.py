@@ -33,7 +33,8 @@ class CellClassifierModel(Model, MLReadable, MLWritable):
         super().__init__()
         if weights.shape != (architecture.parameter_count,):
             raise ValueError(f"{architecture} has {architecture.parameter_count} weights, not {weights.shape}")
-        self.architecture, self.weights = architecture, weights.astype(np.float32, copy=False)
+        self.architecture = architecture
+        self.weights = weights.astype(np.float32, copy=False)
 
     @classmethod
     def from_table(cls, tensors: DataFrame, architecture: Architecture) -> CellClassifierModel:
@@ -44,7 +45,8 @@ class CellClassifierModel(Model, MLReadable, MLWritable):
         fitting = F.when(F.size("weights") == F.try_element_at(sizes, "tensor"), F.col("weights")).alias("weights")
         wanted = tensors.where(F.col("tensor").isin(*shapes)).select("tensor", "shape", fitting)
         table = wanted.limit(len(shapes) + 1).toArrow()
-        names, parts = table["tensor"].to_pylist(), []
+        names = table["tensor"].to_pylist()
+        parts = []
         for name, shape in shapes.items():
             if names.count(name) != 1:
                 raise ValueError(f"tensor {name} is {'repeated' if name in names else 'missing'}")
@@ -88,7 +90,8 @@ def score_images(
     keep_image: bool = False,
 ) -> DataFrame:
     """Score with weights that the caller has broadcast. Resizing, warping and the network share one narrow stage."""
-    size, scorer = architecture.image_size, None
+    size = architecture.image_size
+    scorer = None
 
     def score(batch: pa.RecordBatch) -> dict:
         nonlocal scorer

@@ -8,14 +8,13 @@ constants of the plan, so a retried task sees the same ranges; the sample decide
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from smearlab.functions.numbers import ColumnOrName, column
 from smearlab.sources.workspace import materialize
@@ -30,6 +29,9 @@ MAX_RANGES = 2**15
 SAMPLES_PER_RANGE = 100
 MAX_SAMPLES = 2**19
 
+# A group, and a rank from 1 in it.
+Rank = tuple[object, int]
+
 
 class SortRanges:
     """Ranges of about equal size over the ascending order of ``by``, then ``order``.
@@ -42,14 +44,13 @@ class SortRanges:
     def __init__(
         self, rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], row_count: int | None = None
     ) -> None:
-        self.by, self.order = list(by), [column(key) for key in order]
+        self.by = list(by)
+        self.order = [column(key) for key in order]
         self._key = sort_key([*self.by, *self.order])
         keys = rows.select(self._key.alias("key"))
         cuts = _sample_cuts(keys, rows.count() if row_count is None else row_count)
         self.count = len(cuts) + 1
-        # A one-row subquery keeps the cuts out of the text of the plan, where a literal would be repeated.
-        schema = StructType().add("cuts", ArrayType(keys.schema["key"].dataType))
-        self._cuts = rows.sparkSession.createDataFrame(_one_row(cuts), schema).scalar() if cuts else None
+        self._cuts = _as_constant(cuts, keys) if cuts else None
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's range: the number of cuts below its key.
@@ -57,7 +58,8 @@ class SortRanges:
         The binary search is one projection per step, which stays in generated code. The final explode keeps the
         optimiser from inlining all steps into a later filter.
         """
-        passed, key = F.col(RANGE), F.col("_key")
+        passed = F.col(RANGE)
+        key = F.col("_key")
         rows = rows.withColumns({"_key": self._key, RANGE: F.lit(0)})
         for power in reversed(range((self.count - 1).bit_length())):
             further = passed + 2**power
@@ -81,7 +83,8 @@ class SortRanges:
         Each of ``sums`` gives a running sum as ``<name>`` and the group's sum as ``<name>_total``. Each of ``leads``,
         which must never be null, gives its value in the group's next row, and null in the last.
         """
-        within, across = self._within_range(), Window.partitionBy(*self.by).orderBy(RANGE)
+        within = self._within_range()
+        across = Window.partitionBy(*self.by).orderBy(RANGE)
         per_range, carried, columns = {}, {}, {}
         for name, value in sums.items():
             per_range[name] = F.sum(value)
@@ -101,32 +104,34 @@ class SortRanges:
         counted = self.accumulate(rows if RANGE in rows.columns else self.assign(rows), {"_rank": F.lit(1)})
         return counted.withColumn(name, F.col("_rank") + (start - 1)).drop(RANGE, "_rank", "_rank_total")
 
-    def keys_at(self, rows: DataFrame, ranks: Iterable[tuple]) -> dict[tuple, Row]:
-        """The ``order`` values at a few ranks, each given as ``(*group, rank from 1)``.
+    def keys_at(self, rows: DataFrame, ranks: Collection[Rank]) -> dict[Rank, Row]:
+        """The ``order`` values at a few ranks, for a single ``by`` column.
 
         Rows are counted per range, and only the ranges that hold a wanted rank are shuffled and sorted.
         """
-        ranks = set(ranks)
         if not ranks:
             return {}
-        rows = self.assign(rows.where(_is_one_of(self.by, {rank[:-1] for rank in ranks})))
-        places = {(*rank[:-1], 0, rank[-1]): rank for rank in ranks} if self.count == 1 else self._place(rows, ranks)
-        candidates = rows.where(_is_one_of([*self.by, RANGE], {place[:-1] for place in places}))
-        ranked = candidates.select(
-            *self.by, RANGE, F.row_number().over(self._within_range()).alias("_rank"), sort_key(self.order)
-        )
-        found = ranked.where(_is_one_of([*self.by, RANGE, "_rank"], places)).collect()
-        return {places[row[:-1]]: row[-1] for row in found}
-
-    def _place(self, rows: DataFrame, ranks: set[tuple]) -> dict[tuple, tuple]:
-        """Map ``(*group, range, rank in the range)`` to the rank in the group, from one count per group and range."""
-        places, passed = {}, Counter()
-        for *group, index, size in sorted(rows.groupBy(*self.by, RANGE).count().collect(), key=lambda row: row[RANGE]):
-            before = passed[tuple(group)]
-            for rank in ranks:
-                if rank[:-1] == tuple(group) and before < rank[-1] <= before + size:
-                    places[(*group, index, rank[-1] - before)] = rank
-            passed[tuple(group)] += size
+        rows = self.assign(rows.where(_is_one_of(self.by, {(group,) for group, _ in ranks})))
+        places = self._locate(rows, ranks)
+        part = [*self.by, RANGE]
+        candidates = rows.where(_is_one_of(part, {(group, index) for group, index, _ in places}))
+        number = F.row_number().over(self._within_range()).alias("_rank")
+        ranked = candidates.select(*part, number, sort_key(self.order))
+        found = ranked.where(_is_one_of([*part, "_rank"], places)).collect()
+        return {places[group, index, rank]: key for group, index, rank, key in found}
+
+    def _locate(self, rows: DataFrame, ranks: Collection[Rank]) -> dict[tuple[object, int, int], Rank]:
+        """Each rank under its group, range and rank in that range, from one count per wanted group and range."""
+        if self.count == 1:
+            return {(group, 0, rank): (group, rank) for group, rank in ranks}
+        sizes = rows.groupBy(*self.by, RANGE).count().collect()
+        places = {}
+        passed = Counter()
+        for group, index, size in sorted(sizes, key=lambda row: row[RANGE]):
+            for wanted_group, rank in ranks:
+                if wanted_group == group and 0 < rank - passed[group] <= size:
+                    places[group, index, rank - passed[group]] = (group, rank)
+            passed[group] += size
         return places
 
     def _within_range(self) -> WindowSpec:
@@ -164,8 +169,6 @@ def sort_key(parts: Sequence[ColumnOrName]) -> Column:
 
 
 def _is_one_of(names: Sequence[str], choices: Iterable[tuple]) -> Column:
-    if not names:
-        return F.lit(True)
     return sort_key(names).isin(*(sort_key([F.lit(value) for value in choice]) for choice in choices))
 
 
@@ -173,8 +176,10 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _one_row(cuts: pa.Array) -> pa.Table:
-    return pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts)})
+def _as_constant(cuts: pa.Array, keys: DataFrame) -> Column:
+    """A one-row subquery keeps the cuts out of the text of the plan, where a literal would be repeated."""
+    row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts)})
+    return keys.sparkSession.createDataFrame(row, keys.select(F.array("key").alias("cuts")).schema).scalar()
 
 
 def _sample_cuts(keys: DataFrame, row_count: int) -> pa.Array:

@@ -123,6 +123,7 @@ def to_tensors(images: DataFrame, size: int = IMAGE_SIZE, warp: Warp | None = No
 
 
 def _moments(values: np.ndarray) -> tuple[float, float, float, float]:
-    by_row, by_column = values.reshape(len(values), -1).sum(axis=1), values.sum(axis=0)
+    by_row = values.reshape(len(values), -1).sum(axis=1)
+    by_column = values.sum(axis=0)
     weighted = (sums @ np.arange(1, len(sums) + 1) for sums in (by_row, by_column.sum(axis=1)))
     return by_row.sum(), by_column[:, 0].sum(), *weighted

@@ -87,7 +87,8 @@ def select_subset(rows: DataFrame, subset: str) -> DataFrame:
 
 def split_summary(rows: DataFrame, validation: float = VALIDATION_SHARE, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Size, class balance and steps per epoch of both subsets. They follow from the class sizes; nothing is sorted."""
-    share, classes = _exact(validation), ("positives", "negatives")
+    share = _exact(validation)
+    classes = ("positives", "negatives")
     held_out = {name: _quotient(F.col(name) * share.numerator, share.denominator) for name in classes}
     sizes = {VALIDATION: held_out, TRAINING: {name: F.col(name) - held_out[name] for name in classes}}
     entries = (

@@ -21,7 +21,8 @@ def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_class_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of the actual and the predicted class of every scored image."""
-    names, rows = read_table(spark, data_dir, "class_names"), _scores(spark, data_dir)
+    names = read_table(spark, data_dir, "class_names")
+    rows = _scores(spark, data_dir)
     rows = classes.attach_class_names(rows.withColumn("prediction", prediction()), names, "label", "actual_name")
     rows = classes.attach_class_names(rows, names, "prediction", "predicted_name")
     return rows.select("run_id", "image_id", "actual_name", "predicted_name")
