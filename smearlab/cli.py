@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from smearlab.constants import CLASS_NAMES
-from smearlab.jobs import ingest
+from smearlab.jobs.ingest import refresh_images, validate_files
 from smearlab.jobs.screen import screen_files
 from smearlab.jobs.train import train_on_folder
 from smearlab.ml.model import CellClassifierModel
 from smearlab.ml.settings import TrainingSettings
+from smearlab.operators.listing import ClassFolders
 from smearlab.plans.corpus import profile_folder
 from smearlab.session import get_session
 from smearlab.sources.folders import scan_files
@@ -37,24 +38,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return profile_folder(spark, options.root, options.classes)
+    return profile_folder(spark, options.root, _folders(options))
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    files = scan_files(spark, options.root, options.classes)
-    return ingest.validate_files(files, options.output, options.classes).groupBy("status").count()
+    folders = _folders(options)
+    return validate_files(folders.scan(spark, options.root), options.output, folders).groupBy("status").count()
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    files = scan_files(spark, options.root, options.classes)
-    return ingest.refresh_images(files, options.output, options.classes).groupBy("class_name").count()
+    folders = _folders(options)
+    return refresh_images(folders.scan(spark, options.root), options.output, folders).groupBy("class_name").count()
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = TrainingSettings().changed(**{name: getattr(options, name) for name in (*_SETTINGS, "conv_filters")})
-    return train_on_folder(
-        spark, options.root, options.output, settings, options.classes, options.test_share, options.resume
-    )
+    folders = _folders(options)
+    return train_on_folder(spark, options.root, options.output, settings, folders, options.test_share, options.resume)
 
 
 def _screen(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -63,6 +63,10 @@ def _screen(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return screen_files(files, model, options.output).groupBy("decoded", "prediction").count()
 
 
+def _folders(options: argparse.Namespace) -> ClassFolders:
+    return ClassFolders(tuple(options.classes), options.lenient)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="smearlab", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -82,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("output", help="folder for the results")
         if name != "screen":
             command.add_argument("--classes", nargs=2, default=CLASS_NAMES, metavar=("NEGATIVE", "POSITIVE"))
+            command.add_argument("--lenient", action="store_true", help="also take sub-folders and upper-case suffixes")
     commands["screen"].add_argument("--model", required=True, help="folder of a saved model")
 
     train = commands["train"]

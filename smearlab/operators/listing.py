@@ -3,17 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smearlab.constants import CLASS_NAMES
 from smearlab.functions import paths
 from smearlab.operators.ordering import number_rows
+from smearlab.sources.folders import scan_files
 from smearlab.sources.workspace import materialize
 
 
+@dataclass(frozen=True)
+class ClassFolders:
+    """Which files are labelled pictures. ``names`` are the top folders of the negative and the positive class.
+
+    By default a picture lies directly in its folder and has a lower-case suffix; ``lenient`` drops both conditions.
+    """
+
+    names: tuple[str, str] = CLASS_NAMES
+    lenient: bool = False
+
+    def scan(self, spark: SparkSession, root: str) -> DataFrame:
+        """List these folders below a real root."""
+        return scan_files(spark, root, self.names, recursive=self.lenient)
+
+
 def filter_extensions(
     files: DataFrame, suffixes: Sequence[str] = paths.MANIFEST_SUFFIXES, case_sensitive: bool = True
 ) -> DataFrame:
@@ -21,16 +38,17 @@ def filter_extensions(
     return files.where(paths.has_suffix(F.col("file_path"), suffixes, case_sensitive))
 
 
-def class_files(files: DataFrame, classes: Sequence[str] = CLASS_NAMES) -> DataFrame:
-    """The files directly inside a class folder, with the folder as ``class_name``."""
+def class_files(files: DataFrame, classes: Sequence[str] = CLASS_NAMES, nested: bool = False) -> DataFrame:
+    """The files directly inside a class folder, or at any depth if ``nested``, with the folder as ``class_name``."""
     path = F.col("file_path")
-    inside = files.where(paths.is_under(path, classes) & ~paths.is_nested(path))
-    return inside.withColumn("class_name", paths.top_folder(path))
+    below = files.where(paths.is_under(path, classes)).withColumn("class_name", paths.top_folder(path))
+    return below if nested else below.where(~paths.is_nested(path))
 
 
-def build_manifest(files: DataFrame, classes: Sequence[str] = CLASS_NAMES) -> DataFrame:
-    """The picture files of the class folders, with ``class_name`` and ``label``, the folder's index in ``classes``."""
-    return class_files(filter_extensions(files), classes).withColumn("label", _label(classes))
+def build_manifest(files: DataFrame, folders: ClassFolders = ClassFolders()) -> DataFrame:
+    """The picture files of the class folders, with ``class_name`` and ``label``."""
+    pictures = filter_extensions(files, case_sensitive=not folders.lenient)
+    return class_files(pictures, folders.names, nested=folders.lenient).withColumn("label", _label(folders.names))
 
 
 def union_classes(files_by_label: Mapping[int, DataFrame]) -> DataFrame:
