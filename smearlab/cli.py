@@ -31,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("smearlab").setLevel(logging.INFO)
     try:
         summary = options.run(SparkSession.getActiveSession() or get_session(options.master), options).collect()
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, ValueError, ArithmeticError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
     for row in summary:
         print(json.dumps(row.asDict()))

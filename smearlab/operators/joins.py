@@ -20,8 +20,9 @@ def salted_join(requests: DataFrame, items: DataFrame, key: str, request_id: str
     """
     tasks = task_count(requests.sparkSession)
     requests = requests.withColumn(key, F.col(key).cast(items.schema[key].dataType)).dropna(subset=key)
-    wanted = F.expr(f"least(ceil(count(*) / {ROWS_PER_COPY}), {tasks}) AS _copies")
-    hottest = F.broadcast(requests.groupBy(key).agg(wanted).orderBy(F.desc("_copies"), key).limit(tasks))
+    most_requested = requests.groupBy(key).count().orderBy(F.desc("count"), key).limit(tasks)
+    copies = F.expr(f"least(ceil(count / {ROWS_PER_COPY}), {tasks}) AS _copies")
+    hottest = F.broadcast(most_requested.select(key, copies))
 
     def place(rows: DataFrame, copy: str) -> DataFrame:
         """The copies of an item lie in consecutive tasks."""

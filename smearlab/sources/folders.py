@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import batched
 
@@ -22,6 +23,9 @@ from smearlab.sources.workspace import materialize
 
 _NAMES_PER_BATCH = 10_000
 
+# Fetching a small file from remote storage is mostly waiting, so a task fetches several at a time.
+_PARALLEL_READS = 8
+
 
 def scan_files(
     spark: SparkSession, root: str, folders: Sequence[str] | None = None, recursive: bool = False
@@ -45,7 +49,8 @@ def scan_files(
         found = filesystem.get_file_info([f"{base}/{path}" for path in batch["file_path"].to_pylist()])
         return {"size_bytes": [file.size for file in found], "modified_at": [file.mtime for file in found]}
 
-    described = map_batches(paths.repartition(task_count(spark)), describe, "size_bytes bigint, modified_at timestamp")
+    paths = paths.repartition(task_count(spark), "file_path")
+    described = map_batches(paths, describe, "size_bytes bigint, modified_at timestamp")
     return materialize(described.where(F.col("size_bytes").isNotNull())).withColumn("root", F.lit(root))
 
 
@@ -56,7 +61,7 @@ def with_content(files: DataFrame) -> DataFrame:
     opened = {}
 
     def read(root: str, path: str) -> bytes | None:
-        filesystem, base = opened.get(root) or opened.setdefault(root, open_root(root))
+        filesystem, base = opened[root]
         try:
             with filesystem.open_input_file(f"{base}/{path}") as file:
                 return file.read()
@@ -64,7 +69,10 @@ def with_content(files: DataFrame) -> DataFrame:
             return None
 
     def read_all(batch: pa.RecordBatch) -> dict:
-        return {"content": list(map(read, batch["root"].to_pylist(), batch["file_path"].to_pylist()))}
+        roots = batch["root"].to_pylist()
+        opened.update({root: open_root(root) for root in set(roots) - opened.keys()})
+        with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+            return {"content": list(pool.map(read, roots, batch["file_path"].to_pylist()))}
 
     return map_batches(files, read_all, "content binary", drop=["root"])
 

@@ -72,8 +72,10 @@ def test_ranges_stay_even_when_one_group_has_nearly_equal_scores(spark):
     assert largest < 2.5 * 600_000 / ranges.count
 
 
-def test_salted_join_is_a_plain_join_with_the_hot_key_spread(spark):
-    requests = spark.range(6000).selectExpr("id AS request", "IF(id % 3 = 0, 7, nullif(id % 500, 1)) AS item")
+@pytest.mark.parametrize("other_items", [500, 20], ids=["among cold keys", "among warm keys"])
+def test_salted_join_is_a_plain_join_with_the_hot_key_spread(spark, other_items):
+    item = f"IF(id % 3 = 0, 449, nullif(id % {other_items}, 1)) AS item"
+    requests = spark.range(6000).selectExpr("id AS request", item)
     items = spark.range(450).selectExpr("id AS item", "id * 2 AS value")
     joined = salted_join(requests, items, "item", "request")
     assert sorted(joined.collect()) == sorted(requests.join(items, "item").collect())
