@@ -113,6 +113,7 @@ def plain_score(tensors, values):
         gamma, beta, mean, variance = (tensors[f"bn{block}/{name}"] for name in ("gamma", "beta", "mean", "variance"))
         x = gamma * (x - mean) / np.sqrt(variance + 0.001) + beta
         half = side // 2
-        x, block = x[: 2 * half, : 2 * half].reshape(half, 2, half, 2, -1).max(axis=(1, 3)), block + 1
+        x = x[: 2 * half, : 2 * half].reshape(half, 2, half, 2, -1).max(axis=(1, 3))
+        block = block + 1
     hidden = np.maximum(x.ravel() @ tensors["dense1/kernel"] + tensors["dense1/bias"], 0)
     return 1 / (1 + math.exp(-(hidden @ tensors["output/kernel"] + tensors["output/bias"])[0]))

@@ -51,7 +51,9 @@ def test_scores_equal_the_plain_network(size, filters, any_strips):
 
 def test_gradient_equals_finite_differences(any_strips):
     architecture = Architecture(25, (2, 3, 2), 5)
-    weights, labels, loss_weights = scattered_weights(architecture), np.array([0, 1, 1]), np.array([0.3, 0.5, 0.2])
+    weights = scattered_weights(architecture)
+    labels = np.array([0, 1, 1])
+    loss_weights = np.array([0.3, 0.5, 0.2])
     images = np.random.default_rng(3).random((3, 25, 25, 3))
     images[:, :9] = 0.5
 
@@ -68,7 +70,8 @@ def test_gradient_equals_finite_differences(any_strips):
 
 
 def test_adam_moves_by_the_learning_rate_under_a_steady_gradient():
-    state, gradient = np.zeros((3, 70_000), np.float32), np.resize(np.float32([3, -0.5, 0]), 70_000)
+    state = np.zeros((3, 70_000), np.float32)
+    gradient = np.resize(np.float32([3, -0.5, 0]), 70_000)
     for step in range(1, 6):
         adam_step(state, gradient, step, 0.01)
     assert np.allclose(state[0], -0.05 * np.sign(gradient), atol=1e-5)

@@ -35,7 +35,8 @@ def test_running_totals_and_leads_cross_the_cuts(spark, rows, small_ranges):
 
     assert len({row[RANGE] for row in found.values() if row["part"] == "hot"}) > 1
     for group in sorted_groups(rows):
-        sums, following = list(accumulate(row[3] for row in group)), [row[2] for row in group[1:]] + [None]
+        sums = list(accumulate(row[3] for row in group))
+        following = [row[2] for row in group[1:]] + [None]
         assert [found[row[2]]["sum"] for row in group] == sums
         assert [found[row[2]]["next"] for row in group] == following
         assert {found[row[2]]["sum_total"] for row in group} == {sums[-1]}

@@ -32,14 +32,16 @@ def cells(pairs):
 
 
 def test_scores(spark, any_dir):
-    found, expected = by_key(scoring.predict_scores(spark, any_dir), "image_id"), plain_scores(any_dir)
+    found = by_key(scoring.predict_scores(spark, any_dir), "image_id")
+    expected = plain_scores(any_dir)
     assert {key: (row["label"], row["score"]) for key, row in found.items()} == {
         key: (label, pytest.approx(score, abs=1e-5)) for key, (label, score) in expected.items()
     }
 
 
 def test_a_score_does_not_depend_on_other_rows(spark, data_dir):
-    model, images = scoring.stored_model(spark, data_dir), read_table(spark, data_dir, "image_pixels")
+    model = scoring.stored_model(spark, data_dir)
+    images = read_table(spark, data_dir, "image_pixels")
     together = by_key(model.score(images), "image_id")
     apart = by_key(model.score(images.where("label = 1").repartition(13)), "image_id")
     assert apart == {key: together[key] for key in apart}
@@ -79,7 +81,9 @@ def test_evaluation_and_its_written_reports(spark, any_dir, tmp_path):
 
 
 def test_evaluation_under_augmentation(spark, any_dir):
-    pictures, tensors, variants = sound_pictures(any_dir), stored_tensors(any_dir), {"plain": [], "warped": []}
+    pictures = sound_pictures(any_dir)
+    tensors = stored_tensors(any_dir)
+    variants = {"plain": [], "warped": []}
     for request in table_rows(any_dir, "warp_settings"):
         label, picture = pictures.get(request["image_id"], (None, None))
         if label in (0, 1):
@@ -94,7 +98,8 @@ def test_evaluation_under_augmentation(spark, any_dir):
 
 
 def test_screening_of_files(spark, any_dir):
-    found, tensors = by_key(scoring.screen_image_files(spark, any_dir), "file_path"), stored_tensors(any_dir)
+    found = by_key(scoring.screen_image_files(spark, any_dir), "file_path")
+    tensors = stored_tensors(any_dir)
     decoded = by_key(decode_files(read_table(spark, any_dir, "image_files")), "file_path")
     assert found.keys() == {path for path in decoded if path.endswith((".png", ".jpg", ".jpeg"))}
     for path, row in found.items():
