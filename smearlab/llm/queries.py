@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smearlab.llm.decontamination import measure_contamination
+from smearlab.llm.extraction import extract_main_text
 from smearlab.llm.jaccard import near_duplicate_components
 from smearlab.llm.language import fit_language_model
+from smearlab.llm.licenses import scan_licenses
 from smearlab.llm.mixing import fit_domain_classifier, fit_mixture
+from smearlab.llm.quality import cotrain_quality
 from smearlab.llm.toxicity import fit_toxicity_chain
 
 
@@ -23,6 +26,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_toxicity_chain(documents, read_text_table(spark, data_dir, "labels")).score(documents)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-train on the labelled and unlabelled documents and give every document its probability of being good."""
+    documents = read_text_table(spark, data_dir, "documents")
+    return cotrain_quality(documents, read_text_table(spark, data_dir, "labels")).score(documents)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words inside ten-word passages of the benchmark, with a digest of the items quoted."""
     found = measure_contamination(*(read_text_table(spark, data_dir, name) for name in ("documents", "benchmark")))
@@ -42,6 +51,16 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_mixture(documents, fit_domain_classifier(documents, "lang")).plan()
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_main_text(read_text_table(spark, data_dir, "pages"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that each document declares."""
+    return scan_licenses(read_text_table(spark, data_dir, "documents"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's language. A fifth of the documents is held out of training, to judge the model by."""
     documents = read_text_table(spark, data_dir, "documents")
