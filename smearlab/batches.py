@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import ctypes
-import platform
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +13,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from smearlab.kernels.architecture import CHANNELS
+from smearlab.kernels.resample import Size, sides_of
 
 # Spark bounds the bytes of a batch going in, but decoding or resizing may grow a row a hundredfold.
 ROWS_PER_CALL = 64
 PIXELS_PER_CALL = 2**17
 BYTES_PER_PARTITION = 2**24
+IMAGES_PER_TASK = 20_000
+MAX_TASKS = 2**19
 
 # The column in which warp settings travel to a task; it is never sent back.
 WARP = "_warp"
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle that feeds heavy work, which adaptive execution would merge by bytes alone."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
+def task_count(spark: SparkSession, rows: int, rows_per_task: int = IMAGES_PER_TASK) -> int:
+    """Partitions for a shuffle that feeds heavy work per row, which adaptive execution would merge by bytes alone."""
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(rows / rows_per_task), MAX_TASKS))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -35,18 +37,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.isStreaming or rows.rdd.getNumPartitions() <= cores else rows
 
 
-def images_per_call(size: int) -> int:
-    """How many square images of this side to turn into floats at once; more would only spill out of the cache."""
-    return max(1, PIXELS_PER_CALL // size**2)
-
-
-def keep_freed_memory() -> None:
-    """Have a worker's allocator reuse NumPy's temporaries; faulting them in anew takes up to a third of the time."""
-    if platform.libc_ver()[0] == "glibc":
-        trim_threshold, mmap_threshold = -1, -3
-        mallopt = ctypes.CDLL(None).mallopt
-        mallopt(trim_threshold, 2**28)
-        mallopt(mmap_threshold, 2**25)
+def images_per_call(size: Size) -> int:
+    """How many images of this size to turn into floats at once; more would only spill out of the cache."""
+    return max(1, PIXELS_PER_CALL // math.prod(sides_of(size)))
 
 
 def map_batches(
@@ -55,20 +48,21 @@ def map_batches(
     added: str,
     drop: Sequence[str] = (),
     rows_per_call: int = ROWS_PER_CALL,
+    also_cut_at: Callable[[pa.RecordBatch], Iterable[int]] = lambda batch: (),
 ) -> DataFrame:
     """Add or replace the columns declared in ``added`` with what ``compute`` returns for each slice of the rows.
 
-    The columns in ``drop`` are shown to ``compute`` but not sent back.
+    The columns in ``drop`` are shown to ``compute`` but not sent back. ``also_cut_at`` names further rows of a batch
+    at which a slice has to start.
     """
     new_fields = StructType.fromDDL(added)
     new_types = to_arrow_schema(new_fields)
     kept = [name for name in rows.columns if name not in (*drop, WARP, *new_fields.names)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep_freed_memory()
         for batch in batches:
-            for start in range(0, batch.num_rows, rows_per_call):
-                part = batch.slice(start, rows_per_call)
+            for start, end in pairwise(sorted({*range(0, len(batch), rows_per_call), *also_cut_at(batch), len(batch)})):
+                part = batch[start:end]
                 values = compute(part)
                 new_columns = [pa.array(values[field.name], field.type) for field in new_types]
                 yield pa.record_batch([*part.select(kept).columns, *new_columns], [*kept, *new_types.names])

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from smearlab.constants import CLASS_NAMES
-from smearlab.jobs.ingest import refresh_images, validate_files
+from smearlab.jobs.ingest import refresh_folder, validate_files
 from smearlab.jobs.screen import screen_files
 from smearlab.jobs.train import train_on_folder
 from smearlab.ml.model import CellClassifierModel
@@ -20,8 +20,6 @@ from smearlab.plans.corpus import profile_folder
 from smearlab.session import get_session
 from smearlab.sources.folders import scan_files
 
-_SETTINGS = ("image_size", "dense_units", "dropout_rate", "batch_size", "epochs", "learning_rate", "seed")
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its few summary rows as JSON lines."""
@@ -48,13 +46,12 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     folders = _folders(options)
-    return refresh_images(folders.scan(spark, options.root), options.output, folders).groupBy("class_name").count()
+    return refresh_folder(spark, options.root, options.output, folders).groupBy("class_name").count()
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    settings = TrainingSettings().changed(**{name: getattr(options, name) for name in (*_SETTINGS, "conv_filters")})
-    folders = _folders(options)
-    return train_on_folder(spark, options.root, options.output, settings, folders, options.test_share, options.resume)
+    settings = TrainingSettings().changed(**{name: getattr(options, name) for name in TrainingSettings().flat()})
+    return train_on_folder(spark, options.root, options.output, settings, _folders(options), options.resume)
 
 
 def _screen(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -90,12 +87,11 @@ def _parser() -> argparse.ArgumentParser:
     commands["screen"].add_argument("--model", required=True, help="folder of a saved model")
 
     train = commands["train"]
-    settings = TrainingSettings()
-    defaults = vars(settings) | vars(settings.architecture)
-    for name in _SETTINGS:
-        flag = f"--{name.replace('_', '-')}"
-        train.add_argument(flag, type=type(defaults[name]), default=defaults[name], help="default: %(default)s")
-    train.add_argument("--conv-filters", type=int, nargs="+", default=defaults["conv_filters"], help="one per block")
-    train.add_argument("--test-share", type=float, default=0.0, help="grade on a share that selects nothing")
+    for name, default in TrainingSettings().flat().items():
+        if isinstance(default, bool):
+            kind = {"action": argparse.BooleanOptionalAction}
+        else:
+            kind = {"type": float if isinstance(default, float) else int, "nargs": "+" if isinstance(default, tuple) else None}
+        train.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **kind)
     train.add_argument("--resume", action="store_true", help="go on from the state saved in the output folder")
     return parser

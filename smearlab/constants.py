@@ -12,6 +12,9 @@ SUBSETS = (TRAINING, VALIDATION, TEST)
 # Prefix of each subset's columns in a training history.
 HISTORY_PREFIXES = {TRAINING: "train", VALIDATION: "val"}
 
+VALIDATION_SHARE = 0.2
+TEST_SHARE = 0.15
+
 SEED = 42
 THRESHOLD = 0.5
 IMAGE_SIZE = 128

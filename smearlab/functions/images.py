@@ -5,6 +5,7 @@ An image is a struct of height, width, channels and data: unsigned bytes by row,
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column
@@ -58,19 +59,24 @@ class Augmentation:
     """How far each random setting may stray from no change, in the units of :class:`Warp`."""
 
     rotation: float = 20.0
-    shift: float = 0.2
+    shift_rows: float = 0.2
+    shift_cols: float = 0.2
     shear: float = 0.2
     zoom: float = 0.15
     flip: bool = True
 
+    def __post_init__(self) -> None:
+        if not all(0 <= reach < math.inf for reach in vars(self).values()) or self.zoom >= 1:
+            raise ValueError("augmentation ranges must be finite and not negative, and the zoom must be below 1")
+
     def draw(self, seed: int, epoch: Column, image_id: ColumnOrName) -> dict[str, Column]:
         """Uniform, independent settings that depend on nothing but the seed, the epoch and the image."""
         keys = (epoch.cast("long"), column(image_id))
         draws = {name: uniform(seed, name, *keys) for name in WARP_SETTINGS}
         return {
             "rotation": draws["rotation"] * self.rotation,
-            "shift_rows": draws["shift_rows"] * self.shift,
-            "shift_cols": draws["shift_cols"] * self.shift,
+            "shift_rows": draws["shift_rows"] * self.shift_rows,
+            "shift_cols": draws["shift_cols"] * self.shift_cols,
             "shear": draws["shear"] * self.shear,
             "zoom_rows": 1 + draws["zoom_rows"] * self.zoom,
             "zoom_cols": 1 + draws["zoom_cols"] * self.zoom,

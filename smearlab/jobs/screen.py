@@ -4,41 +4,81 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smearlab.batches import spread
 from smearlab.functions.scores import prediction
 from smearlab.ml.model import CellClassifierModel
-from smearlab.operators.decoding import decode_files, is_decoded
+from smearlab.operators.decoding import decode_files, is_decoded, rejected_files
+from smearlab.operators.joins import broadcast_if_small
 from smearlab.operators.listing import filter_extensions
-from smearlab.sources.outputs import MAX_LIVE_WRITES, OutputTable
+from smearlab.sources.outputs import OutputTable
+from smearlab.sources.workspace import materialize, scratch_folder
 
 FILES_PER_INSTALMENT = 10_000_000
 
 
 def verdicts(files: DataFrame, model: CellClassifierModel) -> DataFrame:
-    """Whether each file ``decoded`` and, if so, its ``score`` and ``prediction``."""
-    images = decode_files(files, model.architecture.image_size)
-    scored = model.score(images.select("file_path", is_decoded().alias("decoded"), "image"))
-    return scored.withColumn("prediction", prediction())
+    """Each file's ``status``, whether it ``decoded`` and, if so, its ``score`` and ``prediction``, for its bytes."""
+    images = decode_files(files, model.architecture.sides).drop("image_format", "height", "width")
+    return model.score(images.withColumn("decoded", is_decoded())).withColumn("prediction", prediction())
 
 
 def screen_files(
     files: DataFrame, model: CellClassifierModel, output: str, files_per_instalment: int = FILES_PER_INSTALMENT
 ) -> DataFrame:
-    """Store a verdict on every picture file, in any folder, in ``<output>/verdicts`` and return them all.
+    """Make ``<output>/verdicts`` hold this model's verdict on every picture file, in any folder, and return it.
 
-    Files that already have one are skipped, so a restart loses at most the instalment that was under way. Each
-    instalment scans ``files`` again, which is why their number is bounded and their size is not.
+    A stored verdict stands only if path, ``modified_at`` and the model's fingerprint all match, so a restart loses at
+    most the instalment that was under way. Verdicts on files that have gone are dropped.
     """
-    table = OutputTable(files.sparkSession, f"{output}/verdicts")
-    pictures = filter_extensions(files)
-    instalments = min(max(1, math.ceil(pictures.count() / files_per_instalment)), MAX_LIVE_WRITES)
-    pending = spread(pictures)
-    if table.version:
-        pending = pending.join(table.read(), "file_path", "anti")
-    for instalment in range(instalments):
-        due = pending.where(F.pmod(F.xxhash64("file_path"), F.lit(instalments)) == instalment)
-        table.append(verdicts(due, model))
+    table = OutputTable(files.sparkSession, f"{output}/verdicts", ["file_path"])
+    pictures = filter_extensions(files).withColumns({"_part": _part(files), "model": F.lit(model.fingerprint)})
+    stamp = F.struct("file_path", "modified_at", "model").alias("stamp")
+    due = pictures.select(stamp, "_part")
+    with scratch_folder(files.sparkSession, "screening") as folder:
+        if resumed := table.exists():
+            stored = table.read()
+            due = materialize(due.join(stored.select(stamp), "stamp", "anti"), f"{folder}/due")
+            stale = stored.select(stamp).join(pictures.select(stamp), "stamp", "anti").select("stamp.file_path")
+            if not (stale := materialize(stale, f"{folder}/stale")).isEmpty():
+                table.upsert(stored.limit(0), removed=stale)
+        instalments = max(math.ceil(due.count() / files_per_instalment), not resumed)
+        for instalment in range(instalments):
+            is_current = F.pmod("_part", F.lit(instalments)) == instalment
+            current = pictures.where(is_current)
+            if resumed:
+                current = current.join(broadcast_if_small(due.where(is_current).select("stamp.file_path")), "file_path", "semi")
+            table.append(verdicts(spread(current.drop("_part")), model))
     return table.read()
+
+
+def screen_slides(files: DataFrame, model: CellClassifierModel, output: str) -> DataFrame:
+    """Screen files that have a ``slide_id``; return each slide's share of infected cells and its most suspicious cell.
+
+    ``output`` receives the ``verdicts``, the ``rejected`` files and the returned ``slides``. Files without a slide form
+    one group, and a slide on which nothing decodes has no share and no top cell.
+    """
+    spark = files.sparkSession
+    screened = screen_files(files, model, output)
+    OutputTable(spark, f"{output}/rejected").replace(rejected_files(screened))
+    suspicion = F.when(F.col("decoded"), F.struct((-F.col("score")).alias("rank"), "file_path", "score"))
+    slides = screened.groupBy("slide_id").agg(
+        F.count("*").alias("files"),
+        F.count_if("decoded").alias("cells"),
+        F.count_if(F.col("prediction") == 1).alias("infected"),
+        F.avg("prediction").alias("infected_share"),
+        F.min(suspicion)["score"].alias("top_score"),
+        F.min(suspicion)["file_path"].alias("top_file_path"),
+    )
+    return OutputTable(spark, f"{output}/slides").replace(slides).read()
+
+
+def _part(files: DataFrame) -> Column:
+    """What deals rows to instalments: the stored file that they come from, so that each scan skips all other files."""
+    try:
+        return F.xxhash64(files.metadataColumn("_metadata")["file_path"])
+    except AnalysisException:
+        return F.xxhash64("file_path")

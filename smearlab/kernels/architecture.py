@@ -21,12 +21,17 @@ MAX_PARAMETERS = 2**25
 
 @dataclass(frozen=True)
 class Architecture:
-    """Blocks of 3x3 convolution, ReLU, batch normalisation and 2x2 pooling, then a dense layer and a logit."""
+    """Blocks of 3x3 convolution, ReLU, batch normalisation and 2x2 pooling, then a dense layer and a logit.
+
+    The input is a square of ``image_size``, unless ``image_height`` or ``image_width`` says otherwise.
+    """
 
     image_size: int = 128
     conv_filters: tuple[int, ...] = (32, 64, 128)
     dense_units: int = 128
     dropout_rate: float = 0.5
+    image_height: int | None = None
+    image_width: int | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "conv_filters", tuple(self.conv_filters))
@@ -34,18 +39,23 @@ class Architecture:
             raise ValueError("the network needs at least one block, and positive filter and unit counts")
         if not 0 <= self.dropout_rate < 1:
             raise ValueError(f"dropout_rate must be in [0, 1), not {self.dropout_rate}")
-        if self.final_side < 1:
-            raise ValueError(f"an input side of {self.image_size} is too small for {len(self.conv_filters)} blocks")
+        if min(self.final_sides) < 1:
+            raise ValueError(f"an input of {self.sides} is too small for {len(self.conv_filters)} blocks")
         if self.parameter_count > MAX_PARAMETERS:
             raise ValueError(f"{self.parameter_count} parameters exceed the broadcast limit of {MAX_PARAMETERS}")
 
     @property
-    def final_side(self) -> int:
-        """Side of the feature map that reaches the dense layer."""
-        side = self.image_size
+    def sides(self) -> tuple[int, int]:
+        """Height and width of the input."""
+        return tuple(self.image_size if side is None else side for side in (self.image_height, self.image_width))
+
+    @property
+    def final_sides(self) -> tuple[int, int]:
+        """Height and width of the feature map that reaches the dense layer."""
+        sides = self.sides
         for _ in self.conv_filters:
-            side = (side - KERNEL_SIDE + 1) // 2
-        return side
+            sides = tuple((side - KERNEL_SIDE + 1) // 2 for side in sides)
+        return sides
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
@@ -58,7 +68,7 @@ class Architecture:
             shapes.update({f"bn{block}/{name}": (filters,) for name in NORM_TENSORS})
             channels = filters
         return shapes | {
-            "dense1/kernel": (self.final_side**2 * channels, self.dense_units),
+            "dense1/kernel": (math.prod(self.final_sides) * channels, self.dense_units),
             "dense1/bias": (self.dense_units,),
             "output/kernel": (self.dense_units, 1),
             "output/bias": (1,),

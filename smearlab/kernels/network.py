@@ -40,10 +40,10 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 class _Block:
     """Convolution, ReLU, normalisation and pooling. The first block has too few channels to gain from Winograd."""
 
-    def __init__(self, tensors: dict[str, np.ndarray], number: int, side: int) -> None:
+    def __init__(self, tensors: dict[str, np.ndarray], number: int, sides: tuple[int, int]) -> None:
         self.number = number
         self.direct = number == 1
-        self.tiles = (side - 2) // 2
+        self.rows, self.columns = ((side - 2) // 2 for side in sides)
         self.gamma, self.beta, self.mean, self.variance = (tensors[f"bn{number}/{name}"] for name in NORM_TENSORS)
         kernel = tensors[f"conv{number}/kernel"]
         self.channels, self.filters = kernel.shape[2:]
@@ -56,7 +56,7 @@ class _Block:
         self._fold_statistics()
 
     def _per_tile(self, per_filter: np.ndarray) -> np.ndarray:
-        return np.tile(per_filter.astype(self.gamma.dtype), self.tiles)
+        return np.tile(per_filter.astype(self.gamma.dtype), self.columns)
 
     def _per_filter(self, values: np.ndarray) -> np.ndarray:
         values = values.reshape(-1, self.filters)
@@ -70,16 +70,16 @@ class _Block:
     def _strips(self, images: int) -> Iterator[tuple[tuple, tuple]]:
         """Indexes of a few rows of tiles, or of a few whole images, and of the pixels that they read."""
         rows = max(1, _STRIP_VALUES // (self.bias.size * (4 if self.direct else 16)))
-        together = max(1, rows // self.tiles)
-        rows = math.ceil(self.tiles / math.ceil(self.tiles / rows))
-        for image, row in product(range(0, images, together), range(0, self.tiles, rows)):
+        together = max(1, rows // self.rows)
+        rows = math.ceil(self.rows / math.ceil(self.rows / rows))
+        for image, row in product(range(0, images, together), range(0, self.rows, rows)):
             some = slice(image, image + together)
             yield np.s_[some, row : row + rows], np.s_[some, 2 * row : 2 * (row + rows) + 3]
 
     def _patches(self, pixels: np.ndarray) -> np.ndarray:
         """What the kernel multiplies. Runs of adjacent values are gathered as single items, which is faster."""
         image, row, column, _ = pixels.strides
-        tiles = (len(pixels), pixels.shape[1] // 2 - 1, self.tiles)
+        tiles = (len(pixels), pixels.shape[1] // 2 - 1, self.columns)
         steps = (image, 2 * row, 2 * column)
         if self.direct:
             shape = (2, 2, *tiles, 3)
@@ -108,10 +108,10 @@ class _Block:
     def _normalised(self, pooled: np.ndarray) -> np.ndarray:
         output = pooled * self.scale
         output += self.shift
-        return output.reshape(-1, self.tiles, self.tiles, self.filters)
+        return output.reshape(-1, self.rows, self.columns, self.filters)
 
     def infer(self, images: np.ndarray) -> np.ndarray:
-        pooled = np.empty((len(images), self.tiles, self.bias.size), self.bias.dtype)
+        pooled = np.empty((len(images), self.rows, self.bias.size), self.bias.dtype)
         for tiles, pixels in self._strips(len(images)):
             self._activate(self._patches(images[pixels]), pooled[tiles])
         return self._normalised(pooled)
@@ -120,8 +120,8 @@ class _Block:
         """Normalise by the statistics of these images, and store them."""
         self.images = images
         self.kept = []
-        self.count = 4 * self.tiles**2 * len(images)
-        self.pooled = np.empty((len(images), self.tiles, self.bias.size), self.bias.dtype)
+        self.count = 4 * self.rows * self.columns * len(images)
+        self.pooled = np.empty((len(images), self.rows, self.bias.size), self.bias.dtype)
         sums, squares = np.zeros((2, self.filters))
         for tiles, pixels in self._strips(len(images)):
             patches = self._patches(images[pixels])
@@ -173,7 +173,7 @@ class _Block:
         """Add the gradients of 4x4 patches, which overlap by half, to those of the pixels."""
         images = len(d_pixels)
         rows = d_pixels.shape[1] // 2 - 1
-        columns = self.tiles
+        columns = self.columns
         quarters = d_patches.reshape(2, 2, 2, 2, images, rows, columns, -1)
         total = np.zeros((2, 2, images, rows + 1, columns + 1, self.channels), d_pixels.dtype)
         for row, column in product(range(2), repeat=2):
@@ -195,7 +195,7 @@ def _first_match(active: np.ndarray, pooled: np.ndarray) -> np.ndarray:
 def _blocks(architecture: Architecture, tensors: dict[str, np.ndarray]) -> list[_Block]:
     blocks = []
     for number in range(1, len(architecture.conv_filters) + 1):
-        blocks.append(_Block(tensors, number, blocks[-1].tiles if blocks else architecture.image_size))
+        blocks.append(_Block(tensors, number, (blocks[-1].rows, blocks[-1].columns) if blocks else architecture.sides))
     return blocks
 
 

@@ -10,6 +10,14 @@ import numpy as np
 # Lengths beyond this read nothing but the edge anyway; holding them here keeps their products finite.
 _LONGEST = 1e100
 
+# The side of a square, or a height and a width.
+Size = int | tuple[int, int]
+
+
+def sides_of(size: Size) -> tuple[int, int]:
+    """Height and width."""
+    return size if isinstance(size, tuple) else (size, size)
+
 
 def resize(image: np.ndarray, height: int, width: int) -> np.ndarray:
     """Copy the source pixel that lies under the centre of each output pixel."""
@@ -53,10 +61,10 @@ def _blend(start: np.ndarray, end: np.ndarray, fraction: np.ndarray) -> np.ndarr
     return end
 
 
-def to_tensor(image: np.ndarray, size: int, settings: Sequence[float] | None, dtype: type = np.float32) -> np.ndarray:
+def to_tensor(image: np.ndarray, size: Size, settings: Sequence[float] | None, dtype: type = np.float32) -> np.ndarray:
     """The network's input: resize, warp if settings are given, and scale to [0, 1]."""
-    if image.shape[:2] != (size, size):
-        image = resize(image, size, size)
+    if image.shape[:2] != sides_of(size):
+        image = resize(image, *sides_of(size))
     values = image.astype(dtype) if settings is None else warp(image, settings, dtype)
     values /= 255
     return values

@@ -4,33 +4,32 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
+from smearlab.functions.images import is_sound
 from smearlab.ml.model import CellClassifierModel
 from smearlab.ml.settings import TrainingSettings
 from smearlab.ml.training import fit_classifier
 from smearlab.operators.splits import split_images
 
+_CONVERTERS = {bool: TypeConverters.toBoolean, float: TypeConverters.toFloat, tuple: TypeConverters.toListInt}
 
-class CellClassifier(Estimator):
+
+class CellClassifier(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Fits rows of an id, a ``label`` and an ``image``. Without a ``subset`` column it makes the split itself.
 
-    Parameters that are not set take the defaults of :class:`TrainingSettings`.
+    Every name in ``TrainingSettings().flat()`` is a parameter too, and has that default.
     """
 
     id_column = Param(Params._dummy(), "id_column", "column that identifies an image", TypeConverters.toString)
     output = Param(Params._dummy(), "output", "folder for states, models and the history", TypeConverters.toString)
-    image_size = Param(Params._dummy(), "image_size", "side of the network's input", TypeConverters.toInt)
-    conv_filters = Param(Params._dummy(), "conv_filters", "filters of each block", TypeConverters.toListInt)
-    dense_units = Param(Params._dummy(), "dense_units", "width of the dense layer", TypeConverters.toInt)
-    dropout_rate = Param(Params._dummy(), "dropout_rate", "dropout after the dense layer", TypeConverters.toFloat)
-    batch_size = Param(Params._dummy(), "batch_size", "images per optimiser step", TypeConverters.toInt)
-    epochs = Param(Params._dummy(), "epochs", "most passes over the training images", TypeConverters.toInt)
-    learning_rate = Param(Params._dummy(), "learning_rate", "Adam's starting rate", TypeConverters.toFloat)
-    seed = Param(Params._dummy(), "seed", "seed of all random draws", TypeConverters.toInt)
 
     def __init__(self, **params: object) -> None:
         super().__init__()
+        for name, default in TrainingSettings().flat().items():
+            converter = _CONVERTERS.get(type(default), TypeConverters.toInt)
+            setattr(self, name, Param(self, name, f"see TrainingSettings (default: {default})", converter))
         self._setDefault(id_column="image_id")
         self._set(**params)
 
@@ -38,5 +37,9 @@ class CellClassifier(Estimator):
         values = {param.name: value for param, value in self.extractParamMap().items()}
         id_column = values.pop("id_column")
         output = values.pop("output", None)
-        split = dataset if "subset" in dataset.columns else split_images(dataset, id_column)
-        return fit_classifier(split, id_column, TrainingSettings().changed(**values), output).model
+        settings = TrainingSettings().changed(**values)
+        if "subset" in dataset.columns:
+            split = dataset.where(is_sound())
+        else:
+            split = split_images(dataset, id_column, settings.validation_share, settings.test_share)
+        return fit_classifier(split, id_column, settings, output).model

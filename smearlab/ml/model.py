@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
-import math
+import time
 from dataclasses import asdict
 
 import numpy as np
@@ -35,26 +36,19 @@ class CellClassifierModel(Model, MLReadable, MLWritable):
             raise ValueError(f"{architecture} has {architecture.parameter_count} weights, not {weights.shape}")
         self.architecture = architecture
         self.weights = weights.astype(np.float32, copy=False)
+        self._shared: dict[str, Broadcast] = {}
+
+    @property
+    def fingerprint(self) -> str:
+        """A digest that changes with the input size or any weight, and so tells which model made a stored score."""
+        return hashlib.sha256(repr(self.architecture.sides).encode() + self.weights.tobytes()).hexdigest()[:16]
 
     @classmethod
     def from_table(cls, tensors: DataFrame, architecture: Architecture) -> CellClassifierModel:
         """Load rows of ``tensor``, ``shape`` and ``weights``, failing on a missing, repeated or misshapen tensor."""
-        shapes = architecture.shapes
-        sizes = F.map_from_arrays(F.lit(list(shapes)), F.lit([math.prod(shape) for shape in shapes.values()]))
-        # Only arrays of the right size are fetched, and one row more than is due is enough to show a repeat.
-        fitting = F.when(F.size("weights") == F.try_element_at(sizes, "tensor"), F.col("weights")).alias("weights")
-        wanted = tensors.where(F.col("tensor").isin(*shapes)).select("tensor", "shape", fitting)
-        table = wanted.limit(len(shapes) + 1).toArrow()
-        names = table["tensor"].to_pylist()
-        parts = []
-        for name, shape in shapes.items():
-            if names.count(name) != 1:
-                raise ValueError(f"tensor {name} is {'repeated' if name in names else 'missing'}")
-            found_shape, values = (table[part][names.index(name)] for part in ("shape", "weights"))
-            if found_shape.as_py() != list(shape) or not values.is_valid or values.values.null_count:
-                raise ValueError(f"tensor {name} is misshapen: it must hold {math.prod(shape)} values as {shape}")
-            parts.append(values.values.to_numpy())
-        return cls(architecture, np.concatenate(parts))
+        table = checked_tensors(tensors, architecture).toArrow()
+        values = dict(zip(table["tensor"].to_pylist(), table["weights"]))
+        return cls(architecture, np.concatenate([values[name].values.to_numpy() for name in architecture.shapes]))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per tensor, its values with the last index fastest."""
@@ -68,8 +62,10 @@ class CellClassifierModel(Model, MLReadable, MLWritable):
 
     def score(self, images: DataFrame, warp: Warp | None = None, keep_image: bool = False) -> DataFrame:
         """Add ``score``, null where the image is not sound. A ``warp`` is applied after resizing."""
-        weights = images.sparkSession.sparkContext.broadcast(self.weights)
-        return score_images(images, self.architecture, weights, warp, keep_image)
+        context = images.sparkSession.sparkContext
+        if context.applicationId not in self._shared:
+            self._shared = {context.applicationId: context.broadcast(self.weights)}
+        return score_images(images, self.architecture, self._shared[context.applicationId], warp, keep_image)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.score(dataset, keep_image=True).withColumn("prediction", prediction())
@@ -90,7 +86,7 @@ def score_images(
     keep_image: bool = False,
 ) -> DataFrame:
     """Score with weights that the caller has broadcast. Resizing, warping and the network share one narrow stage."""
-    size = architecture.image_size
+    size = architecture.sides
     scorer = None
 
     def score(batch: pa.RecordBatch) -> dict:
@@ -108,15 +104,55 @@ def score_images(
     return map_batches(inputs, score, "score double", ["_sound"], images_per_call(size))
 
 
-def saved_tensors(spark: SparkSession, folder: str) -> DataFrame:
-    """The tensors of a saved model, each beside the ``architecture`` as JSON."""
-    return OutputTable(spark, folder, schema=_SAVED_SCHEMA).read()
-
-
-def save_model(model: CellClassifierModel, table: OutputTable) -> None:
-    """Write weights and architecture in one step, so that no reader meets half a model."""
-    architecture = F.lit(json.dumps(asdict(model.architecture)))
-    table.replace(model.to_table(table.spark).withColumn("architecture", architecture))
+def checked_tensors(tensors: DataFrame, architecture: Architecture) -> DataFrame:
+    """The architecture's rows of a table of tensors. One that is missing, repeated or misshapen is a ValueError."""
+    shapes = architecture.shapes
+    wanted = tensors.where(F.col("tensor").isin(*shapes)).select("tensor", "shape", "weights")
+    due = F.from_json(F.lit(json.dumps(shapes)), "map<string, array<int>>")[F.col("tensor")]
+    size = F.aggregate(due, F.lit(1), lambda product, side: product * side)
+    fits = (F.col("shape") == due) & (F.size("weights") == size) & F.forall("weights", lambda value: value.isNotNull())
+    verdicts = wanted.groupBy("tensor").agg(F.count("*"), F.count_if(fits)).collect()
+    found = {name: (rows, fitting) for name, rows, fitting in verdicts}
+    for name, shape in shapes.items():
+        rows, fitting = found.get(name, (0, 0))
+        if rows != 1:
+            raise ValueError(f"tensor {name} is {'repeated' if rows else 'missing'}")
+        if not fitting:
+            raise ValueError(f"tensor {name} is misshapen: it must hold all values of {shape}")
+    return wanted
+
+
+class ModelFolder:
+    """A saved model: MLlib's ``metadata``, and in ``data`` the tensors, each beside the architecture as JSON."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.data = OutputTable(spark, f"{folder}/data", schema=_SAVED_SCHEMA)
+        self.metadata = OutputTable(spark, f"{folder}/metadata", file_format="text")
+
+    def save(self, model: CellClassifierModel) -> None:
+        """Put a model in place of any earlier one."""
+        self.save_tensors(model.to_table(self.spark), model.architecture, model.uid)
+
+    def save_tensors(self, tensors: DataFrame, architecture: Architecture, uid: str = "CellClassifierModel") -> None:
+        """The same for a model that is a table already. Weights and architecture change in one step."""
+        self.data.replace(tensors.withColumn("architecture", F.lit(json.dumps(asdict(architecture)))))
+        if not self.metadata.exists():
+            metadata = {
+                "class": f"{CellClassifierModel.__module__}.{CellClassifierModel.__name__}",
+                "timestamp": int(time.time() * 1000),
+                "sparkVersion": self.spark.version,
+                "uid": uid,
+                "paramMap": {},
+                "defaultParamMap": {},
+            }
+            self.metadata.replace(self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(metadata)).alias("value")))
+
+    def load(self) -> CellClassifierModel:
+        """The model saved last."""
+        tensors = self.data.read()
+        architecture = Architecture(**json.loads(tensors.select("architecture").first()[0]))
+        return CellClassifierModel.from_table(tensors, architecture)
 
 
 class _ModelWriter(MLWriter):
@@ -125,15 +161,13 @@ class _ModelWriter(MLWriter):
         self.model = model
 
     def save(self, path: str) -> None:
-        """A save supersedes an earlier one, so there is never a folder to clear first."""
-        self.saveImpl(path)
-
-    def saveImpl(self, path: str) -> None:
-        save_model(self.model, OutputTable(self.sparkSession, path))
+        """Unlike MLlib's own writers, overwriting supersedes the earlier model instead of deleting the folder."""
+        folder = ModelFolder(self.sparkSession, path)
+        if folder.data.exists() and not self.shouldOverwrite:
+            raise FileExistsError(f"{path} holds a model already; use write().overwrite().save(path)")
+        folder.save(self.model)
 
 
 class _ModelReader(MLReader):
     def load(self, path: str) -> CellClassifierModel:
-        tensors = saved_tensors(self.sparkSession, path)
-        architecture = Architecture(**json.loads(tensors.select("architecture").first()[0]))
-        return CellClassifierModel.from_table(tensors, architecture)
+        return ModelFolder(self.sparkSession, path).load()

@@ -1,4 +1,4 @@
-"""A join that shares out the rows of hot keys, for when heavy work per row follows it."""
+"""Joins whose sides may be of any size: a checked broadcast, and a join that shares out the rows of hot keys."""
 
 from __future__ import annotations
 
@@ -7,19 +7,33 @@ from pyspark.sql import functions as F
 
 from smearlab.batches import task_count
 
+MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_COPY = 16
 
 
+def is_small(narrow: DataFrame) -> bool:
+    """Whether a table of narrow rows may be broadcast. It is counted, so it should be cheap to read."""
+    return narrow.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """A table of narrow rows as the side of a join. If it is large it is shuffled, and Spark splits the hot keys."""
+    return F.broadcast(narrow) if is_small(narrow) else narrow
+
+
 def salted_join(requests: DataFrame, items: DataFrame, key: str, request_id: str) -> DataFrame:
     """Inner join of narrow requests with the wide items that they name, evenly spread over the tasks.
 
     Adaptive execution splits a skewed join by bytes, so it would leave a million small requests for one picture in one
     task. Here the most requested items are copied, and their requests dealt out among the copies by ``request_id``.
     As many keys are treated this way as there are tasks. That bounds the broadcast, and no other key can hold more
-    than one task's share. Items are shuffled once and never broadcast.
+    than one task's share. Items are shuffled once and never broadcast; if requests are few, only the items asked for.
     """
-    tasks = task_count(requests.sparkSession)
     requests = requests.withColumn(key, F.col(key).cast(items.schema[key].dataType)).dropna(subset=key)
+    request_count = requests.count()
+    if request_count <= MAX_BROADCAST_ROWS:
+        items = items.join(F.broadcast(requests.select(key)), key, "semi")
+    tasks = task_count(requests.sparkSession, request_count)
     most_requested = requests.groupBy(key).count().orderBy(F.desc("count"), key).limit(tasks)
     copies = F.expr(f"least(ceil(count / {ROWS_PER_COPY}), {tasks}) AS _copies")
     hottest = F.broadcast(most_requested.select(key, copies))

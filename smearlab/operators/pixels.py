@@ -33,6 +33,16 @@ def resize_images(images: DataFrame, height: int = IMAGE_SIZE, width: int = IMAG
     return map_batches(images.where(is_sound()), resize, f"image {IMAGE_TYPE}")
 
 
+def shrink_images(images: DataFrame, height: int, width: int) -> DataFrame:
+    """Resize only the axes that are too long. Resizing the result gives exactly what resizing the original does."""
+
+    def shrink(batch: pa.RecordBatch) -> dict:
+        pictures = to_pictures(batch["image"])
+        return {"image": [to_image(resample.resize(each, *map(min, each.shape, (height, width)))) for each in pictures]}
+
+    return map_batches(images.where(is_sound()), shrink, f"image {IMAGE_TYPE}")
+
+
 def rescale_pixels(images: DataFrame, factor: float = 1 / 255) -> DataFrame:
     """Replace the image by its ``height``, ``width`` and ``pixels``: each byte times the factor."""
     levels = (np.arange(256) * factor).astype(np.float32)

@@ -9,16 +9,23 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smearlab.constants import BATCH_SIZE, NEGATIVE, POSITIVE, SEED, SUBSETS, TEST, TRAINING, VALIDATION
+from smearlab.constants import (
+    BATCH_SIZE,
+    NEGATIVE,
+    POSITIVE,
+    SEED,
+    SUBSETS,
+    TEST,
+    TRAINING,
+    VALIDATION,
+    VALIDATION_SHARE,
+)
 from smearlab.functions.images import is_sound
 from smearlab.functions.numbers import ColumnOrName, random_key
 from smearlab.functions.scores import is_labelled
 from smearlab.operators.classes import dataset_counts
 from smearlab.operators.ordering import SortRanges, number_rows, sort_key
 
-VALIDATION_SHARE = 0.2
-TEST_SHARE = 0.15
-
 
 def subset_rule(
     rows: DataFrame, order: Sequence[ColumnOrName], validation: float = VALIDATION_SHARE, test: float = 0.0

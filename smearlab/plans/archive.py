@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smearlab.constants import POSITIVE, SEED, TRAINING, VALIDATION
+from smearlab.constants import POSITIVE, SEED, TEST_SHARE, TRAINING, VALIDATION
 from smearlab.operators import classes, pixels, splits
 from smearlab.sources.outputs import OutputTable
 from smearlab.sources.tables import read_table
@@ -41,7 +41,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Also keep a test share, so that other images grade a model than select it."""
-    split = splits.stratified_split(_manifest(spark, data_dir), FILE_ORDER, test=splits.TEST_SHARE)
+    split = splits.stratified_split(_manifest(spark, data_dir), FILE_ORDER, test=TEST_SHARE)
     return split.select("image_id", "label", "subset")
 
 
@@ -52,8 +52,8 @@ def shuffled_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
 
 def select_subset(spark: SparkSession, data_dir: str, output: str | None = None, subset: str = VALIDATION) -> DataFrame:
     """Store the split with one folder per subset, and read one subset back without opening the others."""
-    table = OutputTable(spark, f"{output or fresh_folder(spark, 'archive')}/split")
-    stored = table.replace(split_manifest(spark, data_dir), partition_by=["subset"]).read()
+    table = OutputTable(spark, f"{output or fresh_folder(spark, 'archive')}/split", partition_by="subset")
+    stored = table.replace(split_manifest(spark, data_dir)).read()
     return splits.select_subset(stored, subset).drop("subset")
 
 

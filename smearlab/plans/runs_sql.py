@@ -139,16 +139,17 @@ NETWORK_SUMMARY = f"""
         FROM blocks JOIN train_runs USING (run_id) JOIN sizes USING (run_id)
     ),
     layers AS (
-        SELECT *, unnest([1, 2, 3]) AS step, unnest(['conv', 'bn', 'pool']) || (block + 1) AS layer,
-               unnest([[s, s, filters] FOR s IN [side - 2, side - 2, (side - 2) // 2]]) AS output_shape,
-               unnest([(9 * channels + 1) * filters, 4 * filters, 0]) AS size
+        SELECT *, unnest([1, 2, 3, 4]) AS step, unnest(['conv', 'bn', 'pool', 'dropout']) || (block + 1) AS layer,
+               unnest([[s, s, filters] FOR s IN [side - 2, side - 2, (side - 2) // 2, (side - 2) // 2]]) AS output_shape,
+               unnest([(9 * channels + 1) * filters, 4 * filters, 0, 0]) AS size
         FROM inputs WHERE filters IS NOT NULL
         UNION ALL
-        SELECT *, unnest([1, 2, 3]), unnest(['flatten', 'dense1', 'output']), unnest([[features], [dense_units], [1]]),
-               unnest([0, (features + 1) * dense_units, dense_units + 1])
+        SELECT *, unnest([1, 2, 3, 4]), unnest(['flatten', 'dense1', 'dense_dropout', 'output']),
+               unnest([[features], [dense_units], [dense_units], [1]]),
+               unnest([0, (features + 1) * dense_units, 0, dense_units + 1])
         FROM inputs WHERE filters IS NULL
     )
-    SELECT run_id, 3 * block + step AS layer_no, layer, output_shape, size AS parameters,
+    SELECT run_id, 4 * block + step AS layer_no, layer, output_shape, size AS parameters,
            size / total_parameters AS share, 4 * size / 1024 / 1024 AS megabytes
     FROM layers
 """

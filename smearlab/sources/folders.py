@@ -22,6 +22,8 @@ from smearlab.batches import map_batches, task_count
 from smearlab.sources.workspace import materialize
 
 _NAMES_PER_BATCH = 10_000
+_FOLDERS_PER_TASK = 100
+_FACTS = "size_bytes bigint, modified_ms bigint"
 
 # Fetching a small file from remote storage is mostly waiting, so a task fetches several at a time.
 _PARALLEL_READS = 8
@@ -42,16 +44,19 @@ def scan_files(
         raise FileNotFoundError(f"no picture folder at {root}")
     starts = [""] if folders is None else [f"{folder}/" for folder in folders]
     start = F.get(F.lit(starts), F.col("id").cast("int")).alias("file_path")
-    entries = _entries(spark.range(len(starts), numPartitions=len(starts)).select(start), root)
+    entries = materialize(_entries(spark.range(len(starts), numPartitions=len(starts)).select(start), root))
     paths = (_descend(entries, root) if recursive else entries).where(~F.col("file_path").endswith("/"))
 
     def describe(batch: pa.RecordBatch) -> dict:
         found = filesystem.get_file_info([f"{base}/{path}" for path in batch["file_path"].to_pylist()])
-        return {"size_bytes": [file.size for file in found], "modified_at": [file.mtime for file in found]}
+        return dict(zip(("size_bytes", "modified_ms"), zip(*map(_facts, found))))
 
-    paths = paths.repartition(task_count(spark), "file_path")
-    described = map_batches(paths, describe, "size_bytes bigint, modified_at timestamp")
-    return materialize(described.where(F.col("size_bytes").isNotNull())).withColumn("root", F.lit(root))
+    # A remote listing comes with sizes and times. On a mounted folder each costs a call, so all tasks share them.
+    paths = paths.repartition(task_count(spark, paths.count()), "file_path")
+    described = paths if "://" in root else map_batches(paths, describe, _FACTS)
+    # Times are kept to the millisecond, as Spark's own file sources report them.
+    files = described.select("file_path", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at"))
+    return materialize(files.where(F.col("size_bytes").isNotNull())).withColumn("root", F.lit(root))
 
 
 def with_content(files: DataFrame) -> DataFrame:
@@ -85,33 +90,41 @@ def open_root(root: str) -> tuple[fs.FileSystem, str]:
     return filesystem, base.rstrip("/")
 
 
-def _names(root: str, folder: str) -> Iterator[str]:
-    """Names inside one folder, those of sub-folders ending in '/'. Mounted folders are streamed."""
+def _facts(file: fs.FileInfo) -> tuple[int | None, int | None]:
+    return file.size, file.mtime_ns and file.mtime_ns // 10**6
+
+
+def _names(root: str, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """Paths inside one folder, those of sub-folders ending in '/', with what the listing tells of their size and time."""
     filesystem, base = open_root(root)
     location = f"{base}/{folder}"
     if filesystem.get_file_info(location).type != fs.FileType.Directory:
         return
     if "://" in root:
         for entry in filesystem.get_file_info(fs.FileSelector(location)):
-            yield entry.base_name if entry.is_file else f"{entry.base_name}/"
+            yield folder + entry.base_name + ("" if entry.is_file else "/"), *_facts(entry)
     else:
         with os.scandir(location) as entries:
-            yield from (f"{entry.name}/" if entry.is_dir(follow_symlinks=False) else entry.name for entry in entries)
+            for entry in entries:
+                yield folder + entry.name + ("/" if entry.is_dir(follow_symlinks=False) else ""), None, None
 
 
 def _entries(folders: DataFrame, root: str) -> DataFrame:
+    schema = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_ms": pa.int64()})
+
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for folder in batch["file_path"].to_pylist():
-                for names in batched(_names(root, folder), _NAMES_PER_BATCH):
-                    yield pa.record_batch({"file_path": [folder + name for name in names]})
+                for entries in batched(_names(root, folder), _NAMES_PER_BATCH):
+                    yield pa.record_batch(list(zip(*entries)), schema=schema)
 
-    return folders.mapInArrow(list_folders, "file_path string")
+    return folders.mapInArrow(list_folders, f"file_path string, {_FACTS}")
 
 
 def _descend(entries: DataFrame, root: str) -> DataFrame:
     """Walk the tree one level per job, with each level's folders spread over the cluster."""
-    levels = [materialize(entries)]
-    while not (folders := levels[-1].where(F.col("file_path").endswith("/"))).isEmpty():
-        levels.append(materialize(_entries(folders.repartition(task_count(entries.sparkSession)), root)))
+    levels = [entries]
+    while count := (folders := levels[-1].where(F.col("file_path").endswith("/"))).count():
+        tasks = task_count(entries.sparkSession, count, _FOLDERS_PER_TASK)
+        levels.append(materialize(_entries(folders.repartition(tasks), root)))
     return reduce(DataFrame.unionByName, levels)

@@ -1,42 +1,33 @@
-"""Output tables that a job can write again, or stop writing, without harm to their readers.
+"""Output folders that any Spark reader can open, and that a job can write again or stop writing without harm.
 
-Every write goes to a new numbered sub-folder and counts once its ``_SUCCESS`` marker is there. A rerun therefore
-supersedes an earlier result in one step, a half-written one is never read, and nothing that an earlier run wrote is
-deleted.
+The current rows are ordinary files in the table's folder. New files are written out of sight and moved in once they
+are all there, and a move that was interrupted is finished by the next use of the table. Files of an earlier run are
+never deleted: those that a write replaces are kept below ``_superseded``, which readers skip.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from smearlab.operators.joins import broadcast_if_small
 from smearlab.sources.workspace import locate
 
-# A read merges at most this many folders; the upsert that exceeds it is followed by a write of the whole table.
-MAX_LIVE_WRITES = 16
-
-# Up to this many replaced keys are broadcast, which spares the table a shuffle; more are joined by shuffling.
-MAX_BROADCAST_KEYS = 500_000
-
-_FULL, _CHANGES = "full", "changes"
-_WRITE_NAME = re.compile(rf"v(\d+)-({_FULL}|{_CHANGES})-[0-9a-f]+")
-_TAGS = StructType([StructField("_version", LongType()), StructField("_is_new", BooleanType())])
-
-
-class _Write(NamedTuple):
-    version: int
-    kind: str
-    folder: str
+_PENDING = "_pending"
+# Parquet would otherwise buffer a hundred rows before it looks at their size, which is too many for tensors.
+_WRITE_OPTIONS = {"ignoreNullFields": "false", "parquet.page.size.row.check.min": "1", "parquet.block.size": 2**25}
 
 
 class OutputTable:
-    """A table in ``folder`` with one writer at a time. ``keys`` are needed only once rows have been replaced."""
+    """A table in ``folder`` with one writer at a time.
+
+    Upserts need ``keys``. If there is a ``partition_by`` column, a key must always fall in the same partition.
+    """
 
     def __init__(
         self,
@@ -45,93 +36,133 @@ class OutputTable:
         keys: Sequence[str] = (),
         schema: StructType | str | None = None,
         file_format: str = "parquet",
+        partition_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
-        self._own_writes: list[_Write] = []
+        self.partition_by = [partition_by] if partition_by else []
+        self._filesystem, self._root = locate(spark, self.folder)
+        self._own_files: set[str] = set()
 
-    @property
-    def version(self) -> int:
-        """Number of the last finished write; 0 before the first."""
-        return max((write.version for write in self._live_writes()), default=0)
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        if self._has(_PENDING):
+            self._publish()
+        return self._has("_SUCCESS")
 
     def read(self) -> DataFrame:
-        """The current rows: the last full write, with each key's latest upsert in place of its older rows."""
-        writes = self._live_writes()
-        if not writes:
+        """The current rows. The result is valid until the next write."""
+        if not self.exists():
             raise FileNotFoundError(f"no finished table in {self.folder}")
-        full, *upserts = (write.folder for write in writes)
-        rows = self.spark.read.load(full, self.file_format, self.schema)
-        if not upserts:
-            return rows
-        changes = self.spark.read.load(upserts, self.file_format, StructType([*rows.schema, *_TAGS]))
-        replaced = changes.where(~F.col("_is_new")).select(*self.keys, "_version")
-        merged = rows.unionByName(changes, allowMissingColumns=True)
-        if count := replaced.count():
-            replaced = F.broadcast(replaced) if count <= MAX_BROADCAST_KEYS else replaced
-            is_older = F.expr("coalesce(old._version, 0) < new._version")
-            merged = merged.alias("old").join(replaced.alias("new"), [*self._same_key(), is_older], "anti")
-        return merged.select(*rows.columns)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> OutputTable:
+        return self.spark.read.load(self.folder, self.file_format, self.schema)
+
+    def replace(self, rows: DataFrame) -> OutputTable:
         """Make ``rows`` the whole table."""
-        self._write(rows, self.version + 1, _FULL, partition_by)
+        staging = self._stage(rows)
+        self._commit(staging, self._data_files(".") if self.exists() else [])
         return self
 
-    def upsert(self, rows: DataFrame, version: int | None = None, is_new: Column | None = None) -> OutputTable:
-        """Insert or replace rows by key. Only these rows are written, apart from an occasional compaction.
-
-        ``is_new`` marks rows whose key is known not to be in the table, which readers then need not look for.
-        """
-        version = version or self.version + 1
-        if not self.version:
-            self._write(rows, version, _FULL)
-            return self
-        tags = {"_version": F.lit(version), "_is_new": F.lit(False) if is_new is None else is_new}
-        self._write(rows.withColumns(tags), version, _CHANGES)
-        if len(self._live_writes()) > MAX_LIVE_WRITES:
-            self._write(self.read(), version, _FULL)
+    def append(self, rows: DataFrame) -> OutputTable:
+        """Add rows that replace none."""
+        self._commit(self._stage(rows), [])
         return self
 
-    def append(self, rows: DataFrame, version: int | None = None) -> OutputTable:
-        """Add rows that replace none."""
-        return self.upsert(rows, version, is_new=F.lit(True))
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> OutputTable:
+        """Insert or replace rows by key, and delete the keys in ``removed``. Only files with such keys are rewritten."""
+        if not self.exists():
+            return self.append(rows)
+        staging = self._stage(rows)
+        staged = self._load([f"{staging}/{name}" for name in self._data_files(staging)], staging)
+        changed = staged if removed is None else staged.unionByName(removed, allowMissingColumns=True)
+        keys = self._keys_of(changed)
+        touched = self._files_holding(changed, keys)
+        if touched:
+            self._stage(self._load(touched).join(keys, F.struct(*self.keys) == keys["_key"], "anti"), staging)
+        self._commit(staging, touched)
+        return self
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``rows``. Other partitions than theirs are not opened."""
+        keys = self._keys_of(rows)
+        stored = self._load(self._files_near(rows) if self.exists() else [])
+        return stored.join(keys, F.struct(*self.keys) == keys["_key"], "semi")
 
-    def _same_key(self) -> list[Column]:
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
         if not self.keys:
-            raise ValueError(f"{self.folder} holds upserts, so its keys must be given")
-        return [F.equal_null(f"old.{key}", f"new.{key}") for key in self.keys]
-
-    def _live_writes(self) -> list[_Write]:
-        """The last finished full write and the finished upserts after it, oldest first."""
-        filesystem, path = locate(self.spark, self.folder)
-        entries = filesystem.listStatus(path) if filesystem.exists(path) else []
-        names = (_WRITE_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
-        live = []
-        for name in sorted(filter(None, names), key=lambda name: (int(name[1]), name[2] == _FULL), reverse=True):
-            if filesystem.exists(path.suffix(f"/{name[0]}/_SUCCESS")):
-                live.insert(0, _Write(int(name[1]), name[2], f"{self.folder}/{name[0]}"))
-                if name[2] == _FULL:
-                    break
-        return live
-
-    def _write(self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()) -> None:
-        self._remove_own_superseded()
-        write = _Write(version, kind, f"{self.folder}/v{version:06d}-{kind}-{uuid.uuid4().hex[:8]}")
-        self.schema = (self.schema or rows.drop(*_TAGS.names).schema).toNullable()
-        stored_schema = self.schema if kind == _FULL else StructType([*self.schema, *_TAGS])
-        writer = rows.to(stored_schema).write.format(self.file_format).partitionBy(*partition_by)
-        writer.option("ignoreNullFields", False).save(write.folder)
-        filesystem, marker = locate(self.spark, f"{write.folder}/_SUCCESS")
-        filesystem.createNewFile(marker)
-        self._own_writes.append(write)
-
-    def _remove_own_superseded(self) -> None:
-        """Keep long jobs from piling up versions: remove this object's writes from before its last two full ones."""
-        full_versions = [write.version for write in self._own_writes if write.kind == _FULL]
-        while len(full_versions) > 1 and self._own_writes[0].version < full_versions[-2]:
-            filesystem, path = locate(self.spark, self._own_writes.pop(0).folder)
-            filesystem.delete(path, True)
+            raise ValueError(f"the keys of {self.folder} must be given")
+        return broadcast_if_small(rows.select(F.struct(*self.keys).alias("_key")))
+
+    def _files_near(self, rows: DataFrame) -> list[str]:
+        if not self.partition_by:
+            return self._data_files(".")
+        (name,) = self.partition_by
+        values = rows.select(F.coalesce(F.col(name).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))).distinct()
+        return [file for (value,) in values.collect() for file in self._data_files(".", f"{name}={value}")]
+
+    def _files_holding(self, rows: DataFrame, keys: DataFrame) -> list[str]:
+        """The data files that have any of the keys, found by reading key columns alone."""
+        path = F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_by))
+        placed = self._load(self._files_near(rows)).select(F.struct(*self.keys).alias("_key"), path.alias("path"))
+        return [row.path for row in placed.join(keys, "_key", "semi").select("path").distinct().collect()]
+
+    def _load(self, files: Sequence[str], base: str = ".") -> DataFrame:
+        reader = self.spark.read.option("basePath", f"{self.folder}/{base}") if files else self.spark.read
+        return reader.load([f"{self.folder}/{name}" for name in files], self.file_format, self.schema)
+
+    def _stage(self, rows: DataFrame, staging: str | None = None) -> str:
+        staging = staging or f"_staging/{uuid.uuid4().hex}"
+        self.schema = (self.schema or rows.schema).toNullable()
+        writer = rows.to(self.schema).write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
+        writer.save(f"{self.folder}/{staging}", self.file_format, mode="append")
+        return staging
+
+    def _commit(self, staging: str, replaced: Collection[str]) -> None:
+        """One rename decides the write: from then on its files and the list of those it replaces are pending."""
+        self.exists()
+        stream = self._filesystem.create(self._path(f"{staging}/_replaces"))
+        stream.write("\n".join(replaced).encode())
+        stream.close()
+        self._move(staging, _PENDING)
+        self._own_files.update(self._publish(is_own=True))
+
+    def _publish(self, is_own: bool = False) -> list[str]:
+        """Carry out the pending write. Every step may be repeated."""
+        stream = self._filesystem.open(self._path(f"{_PENDING}/_replaces"))
+        replaced = set(stream.readAllBytes().decode().splitlines())
+        stream.close()
+        for name in replaced:
+            if name in self._own_files:
+                self._filesystem.delete(self._path(name), False)
+            elif self._has(name):
+                self._move(name, f"{_PENDING}/replaced/{name}")
+        added = self._data_files(_PENDING)
+        for name in added:
+            self._move(f"{_PENDING}/{name}", name)
+        self._filesystem.createNewFile(self._path("_SUCCESS"))
+        if is_own and replaced <= self._own_files:
+            self._filesystem.delete(self._path(_PENDING), True)
+        else:
+            self._move(_PENDING, f"_superseded/{uuid.uuid4().hex}")
+        self._own_files -= replaced
+        return added
+
+    def _data_files(self, base: str, partition: str = "*=*") -> list[str]:
+        """Paths below ``base`` of the files that Spark's writers have put there."""
+        pattern = f"{partition}/part-*" if self.partition_by else "part-*"
+        found = self._filesystem.globStatus(self._path(f"{base}/{pattern}")) or []
+        return ["/".join(file.getPath().toString().split("/")[-1 - len(self.partition_by) :]) for file in found]
+
+    def _move(self, source: str, target: str) -> None:
+        if "/" in target:
+            self._filesystem.mkdirs(self._path(target).getParent())
+        if not self._filesystem.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target} in {self.folder}")
+
+    def _has(self, name: str) -> bool:
+        return self._filesystem.exists(self._path(name))
+
+    def _path(self, name: str) -> JavaObject:
+        return self._root.suffix(f"/{name}")

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="smearlab-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """One folder for this process, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="smearlab-", ignore_cleanup_errors=True)
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
@@ -40,11 +46,17 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Cut the lineage: write the rows to a new folder, by default a fresh shared one, and read them from there."""
+    """Cut the lineage: write the rows to a new folder and read them from there.
+
+    By default that is a fresh shared folder, which is removed when the application ends.
+    """
     spark = rows.sparkSession
-    folder = folder or fresh_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    target = folder or fresh_folder(spark, "rows")
+    rows.write.parquet(target)
+    if not folder:
+        filesystem, path = locate(spark, target)
+        filesystem.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

@@ -15,6 +15,10 @@ from smearlab.sources.workspace import locate
 # Work off what has arrived, then stop. Pass for instance {"processingTime": "1 minute"} to keep running.
 CATCH_UP = {"availableNow": True}
 
+# Tables are partitioned by blocks of their first key. Active runs have neighbouring ids, so a batch touches few blocks.
+BLOCK = "key_block"
+KEYS_PER_BLOCK = 4096
+
 Trigger = Mapping[str, object]
 Operator = Callable[[DataFrame], DataFrame]
 
@@ -28,9 +32,12 @@ class LiveTable:
 
 
 def upsert_changes(aggregate: DataFrame, keys: Sequence[str], output: str, trigger: Trigger = CATCH_UP) -> LiveTable:
-    """Upsert the rows of a streaming aggregate that each batch changes into ``<output>/table``."""
-    table = OutputTable(aggregate.sparkSession, f"{output}/table", keys, aggregate.schema)
-    return _start(aggregate, table, table.upsert, output, trigger)
+    """Upsert the rows of a streaming aggregate that each batch changes into ``<output>/table``.
+
+    The first key is a number. Storing a batch again changes nothing, so a replay after a stop is harmless.
+    """
+    table = _keyed_table(aggregate, keys, f"{output}/table")
+    return _start(aggregate, table, lambda batch: table.upsert(_in_blocks(batch, keys[0])), output, trigger)
 
 
 def upsert_rollups(
@@ -38,43 +45,40 @@ def upsert_rollups(
 ) -> LiveTable:
     """Keep a result current that a stream cannot aggregate itself, such as a window over each never-null ``group``.
 
-    ``condense`` reduces each batch to what matters of it, which is appended to ``<output>/details``. ``rollup`` then
-    runs on all details of the groups in that batch, and its one row per group is upserted into ``<output>/table``.
+    ``condense`` reduces rows to what matters of them, and must give the same for rows that it has seen before. Its
+    result is kept in ``<output>/details``. ``rollup`` runs on the details of the groups in a batch, and its one row per
+    group is upserted into ``<output>/table``.
     """
-    spark = stream.sparkSession
-    no_details = condense(spark.createDataFrame([], stream.schema))
-    details = OutputTable(spark, f"{output}/details", schema=no_details.schema)
-    table = OutputTable(spark, f"{output}/table", [group], rollup(no_details).schema)
-
-    def store(batch: DataFrame, version: int) -> None:
-        if details.version < version:
-            details.append(condense(batch), version)
-        # Groups that are still active tend to be the newest, so their span lets the scan skip older files.
-        span = batch.agg(F.min(group), F.max(group)).first()
-        nearby = details.read().where(F.col(group).between(*span))
-        table.upsert(rollup(nearby.join(batch.select(group).distinct(), group, "semi")), version)
+    no_details = condense(stream.sparkSession.createDataFrame([], stream.schema))
+    details = _keyed_table(no_details, [group], f"{output}/details")
+    table = _keyed_table(rollup(no_details), [group], f"{output}/table")
+
+    def store(batch: DataFrame) -> None:
+        groups = _in_blocks(batch.select(group).distinct(), group)
+        details.upsert(_in_blocks(condense(batch.unionByName(details.matching(groups).drop(BLOCK))), group))
+        table.upsert(_in_blocks(rollup(details.matching(groups).drop(BLOCK)), group))
 
     return _start(stream, table, store, output, trigger)
 
 
+def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn(BLOCK, F.floor(F.col(key) / KEYS_PER_BLOCK)).hint("rebalance", BLOCK)
+
+
+def _keyed_table(rows: DataFrame, keys: Sequence[str], folder: str) -> OutputTable:
+    return OutputTable(rows.sparkSession, folder, keys, _in_blocks(rows, keys[0]).schema, partition_by=BLOCK)
+
+
 def _start(
-    stream: DataFrame, table: OutputTable, store: Callable[[DataFrame, int], object], output: str, trigger: Trigger
+    stream: DataFrame, table: OutputTable, store: Callable[[DataFrame], object], output: str, trigger: Trigger
 ) -> LiveTable:
-    """Batch n becomes version n + 1 of the table, so a batch that is replayed after a stop is recognised."""
     checkpoint = f"{output}/checkpoint"
     filesystem, path = locate(table.spark, checkpoint)
-    if table.version and not filesystem.exists(path):
+    if table.exists() and not filesystem.exists(path):
         raise RuntimeError(f"{table.folder} has lost its checkpoint; start again in a new output folder")
 
-    def store_once(batch: DataFrame, batch_id: int) -> None:
-        if table.version <= batch_id:
-            store(batch, batch_id + 1)
-        else:
-            # The rows are stored already, but the state store only commits a batch that was read to its end.
-            batch.write.format("noop").mode("append").save()
-
     def read() -> DataFrame:
-        return table.read() if table.version else table.spark.createDataFrame([], table.schema)
+        return (table.read() if table.exists() else table.spark.createDataFrame([], table.schema)).drop(BLOCK)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(store_once)
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
     return LiveTable(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start(), read)

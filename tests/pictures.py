@@ -53,6 +53,10 @@ def png(samples, filters=(0,), palette=None):
     chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0))]
     chunks += [] if palette is None else [(b"PLTE", palette.tobytes())]
     chunks += [(b"IDAT", packed[:7]), (b"IDAT", packed[7:]), (b"IEND", b"")]
+    return png_of_chunks(chunks)
+
+
+def png_of_chunks(chunks):
     return b"\x89PNG\r\n\x1a\n" + b"".join(
         struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body)) for kind, body in chunks
     )
@@ -107,13 +111,13 @@ def plain_score(tensors, values):
     """The network layer by layer, in doubles, on one picture of its input size with values up to 255."""
     x, block = values / 255, 1
     while f"conv{block}/kernel" in tensors:
-        side, kernel = len(x) - 2, tensors[f"conv{block}/kernel"].astype(float)
-        x = sum(x[i : i + side, j : j + side] @ kernel[i, j] for i in range(3) for j in range(3))
+        height, width, kernel = x.shape[0] - 2, x.shape[1] - 2, tensors[f"conv{block}/kernel"].astype(float)
+        x = sum(x[i : i + height, j : j + width] @ kernel[i, j] for i in range(3) for j in range(3))
         x = np.maximum(x + tensors[f"conv{block}/bias"], 0)
         gamma, beta, mean, variance = (tensors[f"bn{block}/{name}"] for name in ("gamma", "beta", "mean", "variance"))
         x = gamma * (x - mean) / np.sqrt(variance + 0.001) + beta
-        half = side // 2
-        x = x[: 2 * half, : 2 * half].reshape(half, 2, half, 2, -1).max(axis=(1, 3))
+        rows, columns = height // 2, width // 2
+        x = x[: 2 * rows, : 2 * columns].reshape(rows, 2, columns, 2, -1).max(axis=(1, 3))
         block = block + 1
     hidden = np.maximum(x.ravel() @ tensors["dense1/kernel"] + tensors["dense1/bias"], 0)
     return 1 / (1 + math.exp(-(hidden @ tensors["output/kernel"] + tensors["output/bias"])[0]))

@@ -38,23 +38,25 @@ def test_impossible_and_oversized_networks_are_rejected(settings):
         Architecture(**settings)
 
 
+@pytest.mark.parametrize("wider", [0, 7])
 @pytest.mark.parametrize(("size", "filters"), [(4, (3,)), (22, (2, 3, 4)), (29, (4, 3, 5)), (33, (3, 2))])
-def test_scores_equal_the_plain_network(size, filters, any_strips):
-    architecture = Architecture(size, filters, 6)
+def test_scores_equal_the_plain_network(size, wider, filters, any_strips):
+    architecture = Architecture(size, filters, 6, image_width=size + wider)
     weights = scattered_weights(architecture).astype(np.float32)
-    pictures = np.random.default_rng(2).integers(0, 256, (5, size, size, 3))
+    pictures = np.random.default_rng(2).integers(0, 256, (5, *architecture.sides, 3))
     scorer = network.Scorer(architecture, weights)
     scores = scorer(pictures / 255)
     assert scores == pytest.approx([plain_score(architecture.tensors(weights), each) for each in pictures], abs=1e-5)
     assert scorer(pictures[3:4] / 255)[0] == scores[3]
 
 
-def test_gradient_equals_finite_differences(any_strips):
-    architecture = Architecture(25, (2, 3, 2), 5)
+@pytest.mark.parametrize("height", [25, 31])
+def test_gradient_equals_finite_differences(any_strips, height):
+    architecture = Architecture(25, (2, 3, 2), 5, image_height=height)
     weights = scattered_weights(architecture)
     labels = np.array([0, 1, 1])
     loss_weights = np.array([0.3, 0.5, 0.2])
-    images = np.random.default_rng(3).random((3, 25, 25, 3))
+    images = np.random.default_rng(3).random((3, height, 25, 3))
     images[:, :9] = 0.5
 
     def loss_and_gradient(at):

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from smearlab.plans import archive, corpus, grading, runs, transforms
+from smearlab.plans import archive, corpus, grading, runs, scoring, transforms
 from tests.test_sql_specifications import SPECIFIED
 
 
@@ -55,6 +55,15 @@ def test_all_windows_of_a_history_share_one_shuffle_after_pre_aggregation(plan_o
 
 
 def test_pixels_are_never_broadcast_and_meet_one_python_stage(plan_of):
-    plan = plan_of(transforms.warp_images)
+    plan = plan_of(transforms.warp_tensors)
     assert len(re.findall(r"\) MapInArrow", plan)) == 1
     assert not any("image#" in inputs for inputs in re.findall(r"\) BroadcastExchange\n(.*)", plan))
+
+
+def test_pictures_that_nobody_asked_for_are_not_shuffled(plan_of):
+    assert "BroadcastHashJoin LeftSemi" in plan_of(transforms.rotate_images)
+
+
+def test_requests_are_counted_before_they_meet_the_plain_scores(plan_of):
+    plan = plan_of(scoring.evaluate_under_augmentation)
+    assert re.search(r"\) BroadcastExchange\nInput \[2\]: \[image_id#\d+L, count#", plan)

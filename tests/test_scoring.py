@@ -5,6 +5,7 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from smearlab.kernels.architecture import Architecture
@@ -131,11 +132,36 @@ def test_a_save_supersedes_the_last_and_a_broken_one_is_ignored(spark, tmp_path)
         weights[:3] = (-0.0, 1e-42, np.inf)
         CellClassifierModel(architecture, weights).write().overwrite().save(str(tmp_path))
     # A made-up save that stopped halfway.
-    (tmp_path / "v000003-full-0").mkdir()
-    (tmp_path / "v000003-full-0" / "part-0.parquet").write_bytes(b"PAR1")
+    (tmp_path / "data" / "_staging" / "0").mkdir()
+    (tmp_path / "data" / "_staging" / "0" / "part-0.parquet").write_bytes(b"PAR1")
+    with pytest.raises(FileExistsError):
+        CellClassifierModel(architecture, weights * 2).save(str(tmp_path))
 
     loaded = CellClassifierModel.load(str(tmp_path))
     assert loaded.architecture == architecture
     assert loaded.weights.tobytes() == weights.tobytes()
     with pytest.raises(FileNotFoundError):
         CellClassifierModel.load(f"{tmp_path}/elsewhere")
+
+
+def test_a_model_saved_from_its_table_loads_bit_for_bit_also_inside_a_pipeline(spark, tiny_dir, tmp_path):
+    scoring.save_load_model(spark, tiny_dir, str(tmp_path))
+    PipelineModel([CellClassifierModel.load(f"{tmp_path}/model")]).save(f"{tmp_path}/pipeline")
+    (loaded,) = PipelineModel.load(f"{tmp_path}/pipeline").stages
+    assert loaded.weights.tobytes() == scoring.stored_model(spark, tiny_dir).weights.tobytes()
+
+
+def test_slides_sum_up_the_verdicts_on_their_files(spark, any_dir, tmp_path):
+    slide_of = {row["file_path"]: row["slide_id"] for row in table_rows(any_dir, "image_files")}
+    verdicts = by_key(scoring.screen_image_files(spark, any_dir), "file_path")
+    found = by_key(scoring.screen_slides(spark, any_dir, str(tmp_path)), "slide_id")
+    assert found.keys() == {slide_of[path] for path in verdicts}
+    for slide, row in found.items():
+        paths = sorted(path for path in verdicts if slide_of[path] == slide)
+        scores = {path: verdicts[path]["score"] for path in paths if verdicts[path]["decoded"]}
+        infected = sum(score > 0.5 for score in scores.values())
+        top = max(scores, key=scores.get, default=None)
+        share = pytest.approx(infected / len(scores)) if scores else None
+        assert tuple(row.values()) == (slide, len(paths), len(scores), infected, share, scores.get(top), top)
+    rejected = by_key(spark.read.parquet(f"{tmp_path}/rejected"), "file_path")
+    assert rejected.keys() == {path for path, row in verdicts.items() if not row["decoded"]}

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from smearlab.constants import CLASS_NAMES
 from smearlab.plans.corpus import profile_folder
-from smearlab.sources import outputs, workspace
+from smearlab.sources import workspace
 from smearlab.sources.folders import scan_files, with_content
 from smearlab.sources.outputs import OutputTable
 from tests.odd_tables import NAMES
@@ -20,38 +20,62 @@ def pairs(spark, values):
 
 
 def contents(spark, folder):
-    rows = OutputTable(spark, str(folder), ["key"]).read().collect()
+    rows = spark.read.parquet(str(folder)).collect()
     assert len(rows) == len(dict(rows))
     return dict(rows)
 
 
 def test_a_failed_write_leaves_the_last_result_and_other_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("kept")
+    (tmp_path / "_notes.txt").write_text("kept")
     OutputTable(spark, str(tmp_path)).replace(pairs(spark, {1: "a", 2: "b"}))
     with pytest.raises(PySparkException):
         OutputTable(spark, str(tmp_path)).replace(pairs(spark, {3: "c"}).where("assert_true(key < 0) IS NULL"))
     assert contents(spark, tmp_path) == {1: "a", 2: "b"}
 
-    earlier = set(tmp_path.iterdir())
+    earlier = {file.name for file in tmp_path.glob("part-*")}
     table = OutputTable(spark, str(tmp_path))
-    for value in "vwxyz":
+    for value in "xyz":
         table.replace(pairs(spark, {4: value}))
+    assert (tmp_path / "_notes.txt").read_text() == "kept"
     assert contents(spark, tmp_path) == {4: "z"}
-    assert earlier < set(tmp_path.iterdir())
-    assert len(set(tmp_path.iterdir()) - earlier) == 3
+    assert {file.name for file in (tmp_path / "_superseded").rglob("part-*")} == earlier
 
 
-def test_upserts_merge_by_key_through_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_LIVE_WRITES", 3)
+@pytest.mark.parametrize("moves", [0, 1, 2, 3])
+def test_an_interrupted_write_is_finished_or_leaves_no_trace(spark, tmp_path, monkeypatch, moves):
+    OutputTable(spark, str(tmp_path)).replace(pairs(spark, {1: "a", 2: "b"}).coalesce(1))
+    table = OutputTable(spark, str(tmp_path), ["key"])
+    allowed = iter([table._move] * moves)
+    monkeypatch.setattr(table, "_move", lambda *names: next(allowed)(*names))
+    with pytest.raises(StopIteration):
+        table.upsert(pairs(spark, {2: "c"}).coalesce(1))
+    assert OutputTable(spark, str(tmp_path)).exists()
+    assert contents(spark, tmp_path) == {1: "a", 2: "c" if moves else "b"}
+
+
+def test_upserts_merge_and_remove_by_key(spark, tmp_path):
     table, expected = OutputTable(spark, str(tmp_path), ["key"]), {}
-    for step in range(11):
-        changes = {step: "new", step // 2: f"changed in {step}", None: str(step)} if step != 4 else {}
+    for step in range(5):
+        changes = {step: "new", step // 2: f"changed in {step}", None: str(step)} if step != 2 else {}
         table.upsert(pairs(spark, changes))
         expected |= changes
         assert contents(spark, tmp_path) == expected
-    assert table.version == 11
-    assert len(list(tmp_path.glob("*-full-*"))) == 2
-    assert min(tmp_path.iterdir()).name.startswith("v000007")
+    table.upsert(pairs(spark, {}), removed=pairs(spark, {None: "", 1: ""}).select("key"))
+    assert contents(spark, tmp_path).keys() == expected.keys() - {None, 1}
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    table = OutputTable(spark, str(tmp_path), ["key"], partition_by="block")
+
+    def upsert(values):
+        table.upsert(pairs(spark, values).selectExpr("*", "key div 10 AS block").coalesce(1))
+        return set(tmp_path.glob("block=*/part-*"))
+
+    first = upsert({1: "a", 2: "b", 11: "c"})
+    second = upsert({3: "d"})
+    (rewritten,) = second - upsert({2: "e"})
+    assert first < second and rewritten in first and rewritten.parent.name == "block=0"
+    assert dict(table.read().drop("block").collect()) == {1: "a", 2: "e", 3: "d", 11: "c"}
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_are_removed(spark):

@@ -1,25 +1,33 @@
 """Training: it learns, repeats under any partitioning, resumes exactly, and refuses unusable input."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from smearlab.batches import WARP
+from smearlab.ml import replicas
 from smearlab.ml.estimator import CellClassifier
 from smearlab.ml.model import CellClassifierModel
 from smearlab.ml.progress import Progress
-from smearlab.ml.replicas import MAX_SHARE_PIXELS, Layout, Leg, average_replicas, fetch_state, train_replicas
+from smearlab.ml.replicas import Round, average_replicas, fetch_state, train_replicas
 from smearlab.ml.settings import TrainingSettings
-from smearlab.ml.staging import stage_images
+from smearlab.ml.staging import Schedule, stage_images
 from smearlab.ml.training import fit_classifier
 from smearlab.ml.tuning import grid_search
 from smearlab.operators.roc import evaluate
 from smearlab.operators.splits import select_subset, split_images
-from smearlab.plans import training
+from smearlab.plans import scoring, training
 from smearlab.sources.outputs import OutputTable
+from smearlab.sources.tables import read_table
 from tests.pictures import cell_table
 from tests.support import by_key, first_fifths, pair_share, rows_of, sound_pictures
 
 SMALL = {"image_size": 16, "conv_filters": (16, 32), "dense_units": 64, "batch_size": 16, "learning_rate": 0.003}
+SMALL |= {"replicas": 2}
 SETTINGS = TrainingSettings().changed(**SMALL, epochs=4)
 
 
@@ -58,8 +66,8 @@ def test_saved_models_are_those_that_the_history_names(spark, split, finished):
 def test_a_resumed_run_equals_an_unbroken_one_under_another_partitioning(split, finished, tmp_path):
     fit_classifier(split.repartition(3), "image_id", SETTINGS.changed(epochs=2), str(tmp_path))
     # A made-up save that stopped halfway.
-    (tmp_path / "state" / "v000003-full-0").mkdir()
-    (tmp_path / "state" / "v000003-full-0" / "part-0.parquet").write_bytes(b"PAR1")
+    (tmp_path / "state" / "_staging" / "0").mkdir()
+    (tmp_path / "state" / "_staging" / "0" / "part-0.parquet").write_bytes(b"PAR1")
 
     resumed = fit_classifier(split.orderBy(F.desc("image_id")), "image_id", SETTINGS, str(tmp_path), resume=True)
     assert [row.attempt for row in resumed.history.orderBy("epoch").collect()] == [1, 1, 2, 2]
@@ -74,34 +82,68 @@ def test_other_settings_or_images_cannot_resume_a_run(split, finished):
         fit_classifier(split.where("image_id != 200"), "image_id", SETTINGS, finished[1], resume=True)
 
 
-def test_several_legs_and_teams_see_every_image_and_learn(split):
-    settings = SETTINGS.changed(images_per_leg=100, local_steps=3, epochs=5, augment_validation=True)
-    assert Layout.plan(80, settings).replicas == 4
+def test_several_rounds_see_every_image_in_full_batches_and_learn(split):
+    settings = SETTINGS.changed(local_steps=3, augment_validation=True)
+    assert Schedule.plan(240, settings) == Schedule(batches=15, shards=6, rounds=3)
     history = metrics_of(fit_classifier(split, "image_id", settings).history)
-    assert {row["training_images"] for row in history} == {240}
+    assert {(row["training_images"], row["batches"]) for row in history} == {(240, 15)}
     assert max(row["val_auc"] for row in history) > 0.95
 
 
-def test_replicas_repeat_their_work_and_are_averaged_by_size(spark, split):
-    leg = Leg(SETTINGS, Layout(replicas=3, share=8, steps=10), [1.0, 1.0], epoch=1, steps_done=0, learning_rate=0.01)
-    start = spark.sparkContext.broadcast(Progress.start(SETTINGS).state)
-    trained = train_replicas(split.withColumnRenamed("image_id", "id"), start, leg)
-    copies = rows_of(trained.where("chunk = 0"))
-    assert sum(copy["images"] for copy in copies) == 300
+def test_replicas_need_no_shuffle_repeat_their_work_and_are_averaged_by_size(spark, split, capsys):
+    settings = SETTINGS.changed(replicas=4)
+    start = spark.sparkContext.broadcast(Progress.start(settings).state)
+    with stage_images(split, "image_id", settings) as staged:
+        trained = train_replicas(staged.shards(range(4)), start, Round(settings, [1.0, 1.0], 1, 0, 0.01))
+        trained.explain()
+        assert "Exchange" not in capsys.readouterr().out and trained.rdd.getNumPartitions() == 4
+        copies = rows_of(trained.where("chunk = 0"))
+        averaged = fetch_state(average_replicas(trained))
+    assert sorted(copy["images"] for copy in copies) == [48, 64, 64, 64]
     states = [np.frombuffer(copy["data"], np.float32) for copy in copies]
     expected = np.average(states, axis=0, weights=[copy["images"] for copy in copies])
-    assert np.allclose(fetch_state(average_replicas(trained)).ravel(), expected, rtol=1e-6, atol=1e-12)
+    assert np.allclose(averaged.ravel(), expected, rtol=1e-6, atol=1e-12)
+
+
+@pytest.mark.parametrize("image_size", [64, 128, 224])
+@pytest.mark.parametrize("batch_size", [16, 32, 64, 128])
+def test_every_step_uses_the_gradient_of_a_whole_batch(monkeypatch, batch_size, image_size):
+    settings = TrainingSettings(batch_size=batch_size).changed(image_size=image_size, conv_filters=(1,), dense_units=1)
+    images = batch_size + 3
+    image = {"height": 1, "width": 1, "channels": 3, "data": b"abc"}
+    shard = pa.RecordBatch.from_pylist([{"image": image, "label": 1, "shard": 0, WARP: None}] * images)
+    steps = []
+
+    def counting(architecture, weights, tensors, labels, loss_weights, random):
+        assert tensors[..., 0].size <= replicas.MAX_SLICE_PIXELS
+        return labels / 2, np.array([len(tensors), loss_weights.sum()])
+
+    monkeypatch.setattr(replicas, "scores_and_gradient", counting)
+    monkeypatch.setattr(replicas, "adam_step", lambda state, gradient, step, rate: steps.append([step, *gradient]))
+    list(replicas._train_replica(iter([shard]), Progress.start(settings).state, Round(settings, [1.0, 1.0], 1, 0, 0.01)))
+    assert np.allclose(steps, [[1, batch_size, 1], [2, 3, 1]])
+
 
+@pytest.mark.parametrize("images", [2**13, 2**14, 2**15, 2**23])
+def test_twice_the_images_mean_twice_the_steps_and_no_more_replicas(images):
+    settings = TrainingSettings(batch_size=128)
+    steps = []
+    for schedule in (Schedule.plan(images, settings), Schedule.plan(2 * images, settings)):
+        rounds = schedule.deal(settings.seed, epoch=1)
+        assert {len(shards) for shards in rounds} == {settings.replicas}
+        assert sorted(shard for shards in rounds for shard in shards) == list(range(schedule.shards))
+        assert schedule.batches / schedule.shards <= settings.local_steps
+        steps.append(len(rounds) * schedule.batches / schedule.shards)
+    assert steps == [images / 128 / settings.replicas, 2 * images / 128 / settings.replicas]
 
-@pytest.mark.parametrize("images", [1, 1_000, 20_000, 2**23])
-@pytest.mark.parametrize(("batch_size", "image_size"), [(4, 64), (32, 64), (32, 224), (128, 64), (4096, 128)])
-def test_the_work_of_a_replica_is_bounded_at_any_size(images, batch_size, image_size):
-    settings = TrainingSettings().changed(batch_size=batch_size, image_size=image_size)
-    layout = Layout.plan(images, settings)
-    assert layout.steps <= settings.local_steps
-    assert layout.share * image_size**2 <= MAX_SHARE_PIXELS
-    assert layout.replicas * layout.share % batch_size == 0
-    assert layout.replicas * layout.share * layout.steps >= images
+
+@pytest.mark.parametrize(
+    "changes",
+    [{"replicas": 0}, {"rate_factor": 1}, {"validation_share": 0}, {"test_share": 0.8}, {"zoom": 1}, {"image_width": 9}],
+)
+def test_impossible_settings_are_rejected(changes):
+    with pytest.raises(ValueError):
+        TrainingSettings().changed(**changes)
 
 
 def test_the_rarer_positive_class_gets_the_larger_weight(split):
@@ -126,8 +168,9 @@ def test_a_run_that_only_gets_worse_cuts_its_rate_and_stops(split):
     assert [row["learning_rate"] for row in metrics_of(result.history)] == [0.003] * 4 + [0.0015] * 2
 
 
-def test_estimator_makes_the_same_model(split, finished):
-    estimator = CellClassifier(**SMALL, epochs=1)
+def test_a_saved_and_loaded_estimator_makes_the_same_model(split, finished, tmp_path):
+    Pipeline(stages=[CellClassifier(**SMALL, epochs=1, flip=True)]).save(f"{tmp_path}/pipeline")
+    (estimator,) = Pipeline.load(f"{tmp_path}/pipeline").getStages()
     model = estimator.fit(split.drop("subset"), {estimator.epochs: 4})
     assert model.weights.tobytes() == finished[0].model.weights.tobytes()
 
@@ -147,6 +190,45 @@ def test_the_routine_reaches_a_high_held_out_area(spark, large_dir):
     assert pair_share([labels[key] for key in scored], [row["score"] for row in scored.values()]) > 0.93
 
 
+@pytest.fixture(scope="module")
+def thousand_dir(spark, large_dir, tmp_path_factory):
+    """Tables with just over a thousand training images, from which a usable model must still come."""
+    folder = str(tmp_path_factory.mktemp("thousand"))
+    images = read_table(spark, large_dir, "image_pixels").orderBy("image_id").limit(1320)
+    images.write.parquet(f"{folder}/image_pixels.parquet")
+    read_table(spark, large_dir, "model_weights").write.parquet(f"{folder}/model_weights.parquet")
+    assert 1000 <= select_subset(split_images(images, "image_id"), "training").count() < 1025
+    return folder
+
+
+def test_a_thousand_images_are_enough_to_train_and_to_search(spark, thousand_dir):
+    assert evaluate(training.train_classifier(spark, thousand_dir)).first().roc_auc >= 0.85
+    assert training.tune_dropout(spark, thousand_dir).where("place = 1").first().val_auc >= 0.8
+
+
+def test_fine_tuning_starts_from_the_stored_model_and_saves_its_own(spark, thousand_dir, tmp_path):
+    rows = by_key(training.fine_tune_classifier(spark, thousand_dir, str(tmp_path)), "image_id")
+    images = read_table(spark, thousand_dir, "image_pixels").where(F.col("image_id").isin(*rows))
+    models = {"stored_score": scoring.stored_model(spark, thousand_dir), "score": CellClassifierModel.load(f"{tmp_path}/model")}
+    for column, model in models.items():
+        assert dict(model.score(images).drop("label").collect()) == {key: row[column] for key, row in rows.items()}
+    assert sum(row["score"] != row["stored_score"] for row in rows.values()) > len(rows) / 2
+    assert by_key(spark.read.parquet(f"{tmp_path}/comparison"), "model")["adapted"]["roc_auc"] >= 0.85
+
+
+def test_a_run_follows_the_callers_shape_and_rules(spark, data_dir, tmp_path):
+    history = training.train_from_settings(spark, data_dir, str(tmp_path)).orderBy("epoch").collect()
+    sizes = [sum(label == wanted for label, _ in sound_pictures(data_dir).values()) for wanted in (0, 1)]
+    rate, best = 0.001, math.inf
+    for row in history:
+        assert (row.validation_images, row.total_parameters) == (sum(size // 4 for size in sizes), 487_617)
+        assert (row.batches, row.learning_rate) == (math.ceil(row.training_images / 32), pytest.approx(rate))
+        assert sum(sizes) / 2 / max(sizes) < row.weighted_loss / row.train_loss < sum(sizes) / 2 / min(sizes)
+        rate, best = (rate, row.val_loss) if row.val_loss < best - 1e-4 else (max(0.2 * rate, 1e-4), best)
+    assert len(history) == min(10, min(history, key=lambda row: row.val_loss).epoch + 3)
+    assert CellClassifierModel.load(f"{tmp_path}/model").architecture.sides == (48, 64)
+
+
 def test_the_routine_resumes_after_two_epochs_on_odd_rows(spark, odd_dir):
     history = rows_of(training.resume_training(spark, odd_dir).orderBy("epoch"))
     assert [row["epoch"] for row in history] == list(range(1, len(history) + 1))
