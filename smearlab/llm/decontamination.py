@@ -13,7 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smearlab.llm.frames import broadcast_if_small, document_key, join_on_hash, unused_name
+from smearlab.llm.frames import document_key, join_on_hash, unused_name
+from smearlab.operators.joins import broadcast_if_small
 from smearlab.sources.workspace import materialize, scratch_folder
 
 # A run of ASCII letters, digits and anything beyond ASCII. Java matches named classes far faster than lists of ranges.

@@ -10,26 +10,28 @@ from __future__ import annotations
 
 import json
 import zlib
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smearlab.llm.frames import broadcast_if_small
-from smearlab.llm.markup import ARTICLE, CHROME, HEADING, LINK, MAIN, TITLE, WRAPPED, Page, parse_page
+from smearlab.llm.markup import ARTICLE, CHROME, LINK, LINKS, MAIN, TITLE, WRAPPED, Page, parse_page
 from smearlab.llm.suffix_array import repeat_support
 from smearlab.llm.tokens import BETWEEN_SPACES, hash_tokens, positions_within, text_function
+from smearlab.operators.joins import broadcast_if_small
 from smearlab.sources.workspace import materialize
 
 # A larger host is dealt at random into shards of about this size. Each is a fair sample of the host, so a template
 # has about the same share of the pages in every shard.
 SHARD_PAGES = 200
 SHARD_BYTES = 2**24
-# Articles quote and copy each other, so inside one a repeat needs far more pages to count as template than outside.
-MIN_PAGES_OUTSIDE, MIN_SHARE_OUTSIDE = 2, 0.1
-MIN_PAGES_INSIDE, MIN_SHARE_INSIDE = 4, 0.6
+# A word is a page's own unless it lies in a repeat on this many pages and this share of them.
+MIN_REPEAT_PAGES, MIN_REPEAT_SHARE = 2, 0.1
+# Articles quote and copy each other. So a repeat is cut out of one only if its share of the pages exceeds this by two
+# standard errors, which among n pages come to at most the square root of n.
+MIN_TEMPLATE_SHARE = 0.4
 # A block goes as a whole, with its changing dates and names, when less than this share of its words is unique.
 MIN_UNIQUE_SHARE = 0.3
 HOST = r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
@@ -46,7 +48,6 @@ def extract_main_text(pages: DataFrame, min_repeat_words: int = 8) -> DataFrame:
     rows = pages.select("page_id", "url", "html", host)
     load = F.greatest(F.lit(1 / SHARD_PAGES), F.octet_length("html") / SHARD_BYTES)
     large = materialize(rows.groupBy("host").agg(F.ceil(F.sum(load)).alias("shards")).where("shards > 1"))
-    draw = F.xxhash64("page_id", "url", "html")
 
     def pack(batch: pa.Array) -> pa.Array:
         parsed = (json.dumps(parse_page(html), ensure_ascii=False) for html in batch.to_pylist())
@@ -54,16 +55,21 @@ def extract_main_text(pages: DataFrame, min_repeat_words: int = 8) -> DataFrame:
 
     def extract(shard: pa.Table) -> pa.Table:
         parsed = [Page(*json.loads(zlib.decompress(page))) for page in shard["page"].to_pylist()]
-        texts, removed = zip(*main_texts(parsed, min_repeat_words))
-        return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": texts, "n_template_words": removed})
-
-    packed = rows.select("page_id", "url", "host", draw.alias("draw"), text_function(pack, "binary")("html").alias("page"))
-    sharded = packed.join(broadcast_if_small(large), "host", "left")
-    sharded = sharded.withColumn("shard", F.pmod("draw", F.coalesce("shards", F.lit(1)))).drop("draw", "shards")
+        texts, covered = zip(*main_texts(parsed, min_repeat_words))
+        carried = {name: shard[name] for name in ("page_id", "url", "count")}
+        return pa.table(carried | {"text": texts, "n_template_words": covered})
+
+    # Only the visible text is shuffled, compressed, and a repeated row enters its suffix array once.
+    page = text_function(pack, "binary")("html").alias("page")
+    packed = rows.select("page_id", "url", "host", page).join(broadcast_if_small(large), "host", "left")
+    shard = F.pmod(F.xxhash64("page_id", "url", "page"), F.coalesce("shards", F.lit(1)))
+    sharded = packed.withColumn("shard", shard).drop("shards").repartition("host", "shard")
+    distinct = sharded.groupBy(sharded.columns).count()
     id_type = pages.select("page_id").dtypes[0][1]
-    schema = f"page_id {id_type}, url string, text string, n_template_words bigint"
-    extracted = sharded.groupBy("host", "shard").applyInArrow(extract, schema)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_words")
+    schema = f"page_id {id_type}, url string, count bigint, text string, n_template_words bigint"
+    extracted = distinct.groupBy("host", "shard").applyInArrow(extract, schema)
+    repeated = extracted.withColumn("row", F.explode(F.sequence(F.lit(1), "count")))
+    return repeated.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_words")
 
 
 def main_texts(pages: list[Page], min_repeat_words: int) -> list[tuple[str, int]]:
@@ -84,60 +90,73 @@ def main_texts(pages: list[Page], min_repeat_words: int) -> list[tuple[str, int]
     stream[np.cumsum(room) - 1] = np.arange(1, len(room) + 1)
     support = repeat_support(stream, np.repeat(np.repeat(identities, block_counts), room), min_repeat_words)[places]
 
-    is_own = support < max(MIN_PAGES_OUTSIDE, MIN_SHARE_OUTSIDE * page_count)
-    is_kept = support < max(MIN_PAGES_INSIDE, MIN_SHARE_INSIDE * page_count)
+    is_own = support < max(MIN_REPEAT_PAGES, MIN_REPEAT_SHARE * page_count)
+    is_kept = support < max(MIN_REPEAT_PAGES, MIN_TEMPLATE_SHARE * page_count + page_count**0.5)
     edges = np.append(0, np.cumsum(sizes))
     own, kept = (np.diff(np.append(0, np.cumsum(flags))[edges]) for flags in (is_own, is_kept))
 
     results = []
     for page, (first, end) in zip(pages, pairwise(np.cumsum([0, *block_counts]))):
+        marks = np.array(page.marks, np.int64)
+        blocks = _article_blocks(marks, page.containers, own[first:end], kept[first:end])
+        is_copy = _is_near_copy(marks[blocks], sizes[first + blocks], kept[first + blocks])
         lines = []
-        for block in _article_blocks(page, own[first:end], kept[first:end]):
-            at = first + block
-            if kept[at] == sizes[at] or page.marks[block] & HEADING and page.marks[block] & ARTICLE:
+        for block, at in zip(blocks.tolist(), (first + blocks).tolist()):
+            if is_copy or kept[at] == sizes[at] or marks[block] & TITLE:
                 lines.append(page.texts[block])
             elif kept[at] >= MIN_UNIQUE_SHARE * sizes[at]:
-                flags = is_kept[edges[at] : edges[at + 1]]
-                lines.append(" ".join(word for word, stays in zip(page.texts[block].split(" "), flags) if stays))
+                lines.append(" ".join(compress(page.texts[block].split(" "), is_kept[edges[at] : edges[at + 1]])))
         results.append(("\n".join(lines), int((sizes[first:end] - own[first:end]).sum())))
     return results
 
 
-def _article_blocks(page: Page, own: np.ndarray, kept: np.ndarray) -> list[int]:
+def _article_blocks(marks: np.ndarray, containers: list[tuple[int, int]], own: np.ndarray, kept: np.ndarray) -> np.ndarray:
     """The blocks of the article, given each block's words outside rare repeats and outside common ones."""
-    marks = np.array(page.marks, np.int64)
+    is_link = marks & LINK > 0
     # A supposed menu or form that holds all the prose of a page is only a wrapper.
-    is_prose = (marks & (CHROME | LINK) == 0) & (kept > 0)
-    allowed = marks & (CHROME | WRAPPED if (is_prose & (marks & WRAPPED == 0)).any() else CHROME) == 0
+    allowed = marks & (CHROME | WRAPPED) == 0
+    if not (allowed & ~is_link & (kept > 0)).any():
+        allowed = marks & CHROME == 0
     if (allowed & (marks & MAIN > 0)).any():
         allowed &= marks & MAIN > 0
+    entries = np.pad(allowed & is_link & (marks & TITLE == 0), 1)
+    allowed &= ~(entries[1:-1] & (entries[:-2] | entries[2:] | (marks & LINKS > 0)))
     titles = np.flatnonzero(allowed & (marks & TITLE > 0) & (kept > 0))
 
     inside = allowed & (marks & ARTICLE > 0)
     if not inside.any():
-        allowed &= marks & LINK == 0
         # A near copy of another page has hardly any words of its own, and is placed by all that is not template.
-        weights = own * allowed if 10 * own[allowed].sum() >= kept[allowed].sum() else kept * allowed
-        first, end = _densest_container(page.containers, weights, titles[weights[titles] > 0][:1])
+        prose = allowed & ~is_link
+        weights = prose * (own if 10 * own[prose].sum() >= kept[prose].sum() else kept)
+        if not weights.any():
+            return np.flatnonzero(weights)
+        first, end = _densest_container(containers, weights, titles[weights[titles] > 0][:1])
         inside[first:end] = allowed[first:end]
-        # At its edges, the article may share its container with the template.
-        unique = np.flatnonzero(inside & (weights > 0))
-        if not len(unique):
-            return []
-        if (first, end) == (0, len(marks)):
-            inside[: unique[0]] = inside[unique[-1] + 1 :] = False
     if not inside[titles].any():
-        inside[titles[titles < inside.argmax()][-1:]] = True
-    return np.flatnonzero(inside).tolist()
-
-
-def _densest_container(containers: list[tuple[int, int, int]], weights: np.ndarray, titles: np.ndarray) -> tuple[int, int]:
-    """The innermost container with the title and a quarter of the other weight, or else with most of the weight."""
-    weights = weights.copy()
-    weights[titles] = 0
-    before = np.append(0, np.cumsum(weights))
-    for first, end, _ in containers:
-        held = before[end] - before[first]
-        if 4 * held >= before[-1] and first <= titles[0] < end if len(titles) else 5 * held >= 3 * before[-1]:
+        inside[titles[(titles < inside.argmax()) & ~is_link[titles]][-1:]] = True
+    return np.flatnonzero(inside)
+
+
+def _densest_container(containers: list[tuple[int, int]], weights: np.ndarray, titles: np.ndarray) -> tuple[int, int]:
+    """The innermost container with the title and a quarter of the other weight, or, untitled, with most of the weight.
+
+    If only the whole page will do, the article is taken to reach from its first to its last block with any weight.
+    """
+    body = weights.copy()
+    body[titles] = 0
+    before = np.append(0, np.cumsum(body))
+    needed = before[-1] * (0.25 if len(titles) else 0.6)
+    for first, end in containers:
+        is_part = end - first < len(weights)
+        if is_part and before[end] - before[first] >= needed and all(first <= title < end for title in titles):
             return first, end
-    return 0, len(weights)
+    weighty = np.flatnonzero(weights)
+    return weighty[0], weighty[-1] + 1
+
+
+def _is_near_copy(marks: np.ndarray, sizes: np.ndarray, kept: np.ndarray) -> bool:
+    """Whether a declared article only looks like template because most of the host's pages are versions of it."""
+    is_title = marks & TITLE > 0
+    survives = kept >= MIN_UNIQUE_SHARE * sizes
+    has_own_story = survives[is_title].any() and survives[~is_title].any()
+    return bool((marks & ARTICLE).any() and kept.sum() < MIN_UNIQUE_SHARE * sizes.sum() and not has_own_story)

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 500_000
+from smearlab.operators.joins import is_small
+
 MAX_CLASSES = 256
 SIEVE_WORDS = 2**19
 
@@ -35,16 +36,6 @@ def uniform_draw(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
 
 
-def is_small(stored: DataFrame) -> bool:
-    """Whether a stored table of narrow rows may be broadcast."""
-    return stored.count() <= MAX_BROADCAST_ROWS
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A stored table of narrow rows as the side of a join. If large it is shuffled, and Spark splits hot keys."""
-    return F.broadcast(stored) if is_small(stored) else stored
-
-
 def join_on_hash(rows: DataFrame, stored: DataFrame, column: str, how: str = "inner") -> DataFrame:
     """Inner or semi join on a 64-bit hash that most of ``rows`` do not find in the stored table.
 

@@ -6,6 +6,8 @@
    although no pair has been written down.
 3. Groups are cut into blocks of bounded size. A task takes a tile of one or two blocks and computes exact overlaps.
 
+The result is exact at any threshold, but signatures only keep unrelated texts apart at thresholds well above a half.
+
 Words are runs between ASCII white space, with A-Z lower-cased, and shingles are compared by their 64-bit hashes. A text
 with fewer words than a shingle is one shingle. A null or blank text, and a row without an id, links with nothing. Rows
 that share an id are one document, which has the links of all their texts. Other columns are ignored.
@@ -22,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smearlab.llm.components import connected_components
-from smearlab.llm.frames import broadcast_if_small, document_key, join_on_hash, unused_name
+from smearlab.llm.frames import document_key, join_on_hash, unused_name
 from smearlab.llm.shingle_sets import ShingleSets
 from smearlab.llm.tokens import text_function, to_lists, to_struct
+from smearlab.operators.joins import broadcast_if_small
 from smearlab.sources.workspace import materialize, scratch_folder
 
 BLOCK_DOCUMENTS = 512

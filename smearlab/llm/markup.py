@@ -7,8 +7,9 @@ from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
-# What the markup says about a block or an element, as bits.
-CHROME, ARTICLE, MAIN, LINK, TITLE, HEADING, WRAPPED = (1 << bit for bit in range(7))
+# What the markup says about a block or an element, as bits. CHROME is page furniture; WRAPPED is probably so, unless it
+# turns out to enclose the whole page. A LINK block is mostly link text, and LINKS says that there are several.
+CHROME, WRAPPED, ARTICLE, MAIN, LINK, LINKS, TITLE = (1 << bit for bit in range(7))
 
 # Elements whose content is not page text, elements that end a block, and those that can hold several blocks.
 RAW_ELEMENTS = ("script", "style", "title", "textarea", "noscript", "iframe", "template", "svg")
@@ -38,16 +39,15 @@ RAW_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name
 
 
 class Page(NamedTuple):
-    """The texts of the blocks, their bits, and the first block, end and bits of each container, inner ones first."""
+    """The texts of the blocks, their bits, and the range of blocks in each container, inner ones first."""
 
     texts: list[str]
     marks: list[int]
-    containers: list[tuple[int, int, int]]
+    containers: list[tuple[int, int]]
 
 
 class _Element(NamedTuple):
     name: str
-    own_marks: int
     marks: int
     first_block: int
     nearest_block_element: int
@@ -79,7 +79,7 @@ def parse_page(html: str) -> Page:
 class _Reader:
     def __init__(self) -> None:
         self.page = Page([], [], [])
-        self.stack = [_Element("html", 0, 0, 0, 0)]
+        self.stack = [_Element("html", 0, 0, 0)]
         self.depths: dict[str, list[int]] = defaultdict(list, html=[0])
         self.pieces: list[tuple[str, int]] = []
 
@@ -101,7 +101,7 @@ class _Reader:
             inherited = parent.marks & ~WRAPPED if own & MAIN else parent.marks
             nearest = len(self.stack) if is_block else parent.nearest_block_element
             self.depths[name].append(len(self.stack))
-            self.stack.append(_Element(name, own, own | inherited, len(self.page.texts), nearest))
+            self.stack.append(_Element(name, own | inherited, len(self.page.texts), nearest))
 
     def close(self, name: str) -> None:
         depth = self.depths[name][-1] if self.depths[name] else 0
@@ -117,7 +117,7 @@ class _Reader:
             if element.name in CONTAINERS:
                 self.end_block()
                 if element.first_block < len(self.page.texts):
-                    self.page.containers.append((element.first_block, len(self.page.texts), element.own_marks))
+                    self.page.containers.append((element.first_block, len(self.page.texts)))
 
     def end_block(self) -> None:
         pieces, self.pieces = self.pieces, []
@@ -128,9 +128,12 @@ class _Reader:
         if plain := [piece for piece in visible if not piece[1] & CHROME]:
             visible, pieces = plain, [piece for piece in pieces if not piece[1] & CHROME]
         if text := " ".join("".join(text for text, _ in pieces).split()):
-            linked = sum(len(text) for text, marks in visible if marks & LINK)
+            links = [len(piece) for piece, marks in visible if marks & LINK]
+            marks = visible[0][1] & ~LINK
+            if 3 * sum(links) > 2 * len(text):
+                marks |= LINK | LINKS if len(links) > 1 else LINK
             self.page.texts.append(text)
-            self.page.marks.append(visible[0][1] & ~LINK | (LINK if 3 * linked > 2 * len(text) else 0))
+            self.page.marks.append(marks)
 
 
 def _marks(name: str, attributes: str, around: int) -> int:
@@ -154,6 +157,6 @@ def _marks(name: str, attributes: str, around: int) -> int:
         words.discard("header")
     if name == "form" or words & WRAPPER_WORDS:
         return WRAPPED
-    if name in ("h1", "h2", "h3", "h4", "h5", "h6"):
-        return HEADING | (TITLE if name == "h1" else 0)
+    if name == "h1":
+        return TITLE
     return LINK if name == "a" and "href" in values else 0

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smearlab.llm.frames import bind, broadcast_if_small, document_key, sample_per_class, uniform_draw, unused_name
+from smearlab.llm.frames import bind, document_key, sample_per_class, uniform_draw, unused_name
+from smearlab.operators.joins import broadcast_if_small
 from smearlab.sources.workspace import materialize
 
 # Words are hashed into so many buckets that the classifier, which is broadcast, has at most this many weights.

@@ -21,6 +21,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,6 +38,7 @@ BLANK_LINE = b"\r\n\r\n"
 MAX_HEADER_BYTES = 2**16
 CHUNK_BYTES = 2**13
 ROWS_PER_BATCH = 4096
+BYTES_PER_TASK = 2**28
 
 
 class _Record(NamedTuple):
@@ -98,9 +100,9 @@ def format_record(page_id: int | None, url: str | None, html: str | None, date:
 
 
 def list_archives(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file`` names below a root that end in ``.warc`` or ``.warc.gz``."""
-    listed = scan_files(spark, root, recursive=True)
-    return listed.where(listed.file_path.rlike(r"\.warc(\.gz)?$")).select(listed.file_path.alias("file"))
+    """``file, size_bytes`` of all below a root that ends in ``.warc`` or ``.warc.gz``."""
+    listed = scan_files(spark, root, recursive=True).select(F.col("file_path").alias("file"), "size_bytes")
+    return listed.where(F.col("file").rlike(r"\.warc(\.gz)?$"))
 
 
 def scan_records(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +120,8 @@ def scan_records(spark: SparkSession, root: str) -> DataFrame:
                 buffered = io.BufferedReader(file, 2**22)
                 yield from ((name, *row) for row in split_records(buffered, file.size(), name.endswith(".gz")))
 
-    files = list_archives(spark, root).repartition(task_count(spark), "file")
+    files = list_archives(spark, root)
+    files = files.repartition(task_count(spark, files.agg(F.sum("size_bytes")).first()[0] or 0, BYTES_PER_TASK))
     return files.mapInArrow(lambda batches: _to_batches(read(batches), schema), RECORD_SCHEMA)
 
 
