@@ -91,7 +91,8 @@ def _parser() -> argparse.ArgumentParser:
         if isinstance(default, bool):
             kind = {"action": argparse.BooleanOptionalAction}
         else:
-            kind = {"type": float if isinstance(default, float) else int, "nargs": "+" if isinstance(default, tuple) else None}
+            kind = {"type": float if isinstance(default, float) else int}
+            kind["nargs"] = "+" if isinstance(default, tuple) else None
         train.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **kind)
     train.add_argument("--resume", action="store_true", help="go on from the state saved in the output folder")
     return parser

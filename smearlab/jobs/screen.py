@@ -45,12 +45,13 @@ def screen_files(
             stale = stored.select(stamp).join(pictures.select(stamp), "stamp", "anti").select("stamp.file_path")
             if not (stale := materialize(stale, f"{folder}/stale")).isEmpty():
                 table.upsert(stored.limit(0), removed=stale)
-        instalments = max(math.ceil(due.count() / files_per_instalment), not resumed)
+        instalments = max(math.ceil(due.count() / files_per_instalment), 0 if resumed else 1)
         for instalment in range(instalments):
             is_current = F.pmod("_part", F.lit(instalments)) == instalment
             current = pictures.where(is_current)
             if resumed:
-                current = current.join(broadcast_if_small(due.where(is_current).select("stamp.file_path")), "file_path", "semi")
+                paths = due.where(is_current).select("stamp.file_path")
+                current = current.join(broadcast_if_small(paths), "file_path", "semi")
             table.append(verdicts(spread(current.drop("_part")), model))
     return table.read()
 

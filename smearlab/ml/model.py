@@ -146,7 +146,8 @@ class ModelFolder:
                 "paramMap": {},
                 "defaultParamMap": {},
             }
-            self.metadata.replace(self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(metadata)).alias("value")))
+            line = F.lit(json.dumps(metadata)).alias("value")
+            self.metadata.replace(self.spark.range(1, numPartitions=1).select(line))
 
     def load(self) -> CellClassifierModel:
         """The model saved last."""

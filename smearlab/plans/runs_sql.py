@@ -140,7 +140,7 @@ NETWORK_SUMMARY = f"""
     ),
     layers AS (
         SELECT *, unnest([1, 2, 3, 4]) AS step, unnest(['conv', 'bn', 'pool', 'dropout']) || (block + 1) AS layer,
-               unnest([[s, s, filters] FOR s IN [side - 2, side - 2, (side - 2) // 2, (side - 2) // 2]]) AS output_shape,
+               unnest([[(side - 2) // pool, (side - 2) // pool, filters] FOR pool IN [1, 1, 2, 2]]) AS output_shape,
                unnest([(9 * channels + 1) * filters, 4 * filters, 0, 0]) AS size
         FROM inputs WHERE filters IS NOT NULL
         UNION ALL

@@ -95,7 +95,7 @@ def _facts(file: fs.FileInfo) -> tuple[int | None, int | None]:
 
 
 def _names(root: str, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
-    """Paths inside one folder, those of sub-folders ending in '/', with what the listing tells of their size and time."""
+    """Paths inside one folder, those of sub-folders ending in '/', with size and time if the listing tells them."""
     filesystem, base = open_root(root)
     location = f"{base}/{folder}"
     if filesystem.get_file_info(location).type != fs.FileType.Directory:

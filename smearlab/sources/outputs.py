@@ -71,7 +71,7 @@ class OutputTable:
         return self
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> OutputTable:
-        """Insert or replace rows by key, and delete the keys in ``removed``. Only files with such keys are rewritten."""
+        """Insert or replace rows by key, and drop the keys in ``removed``. Only files with such keys are rewritten."""
         if not self.exists():
             return self.append(rows)
         staging = self._stage(rows)

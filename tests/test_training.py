@@ -120,7 +120,8 @@ def test_every_step_uses_the_gradient_of_a_whole_batch(monkeypatch, batch_size,
 
     monkeypatch.setattr(replicas, "scores_and_gradient", counting)
     monkeypatch.setattr(replicas, "adam_step", lambda state, gradient, step, rate: steps.append([step, *gradient]))
-    list(replicas._train_replica(iter([shard]), Progress.start(settings).state, Round(settings, [1.0, 1.0], 1, 0, 0.01)))
+    work = Round(settings, [1.0, 1.0], 1, 0, 0.01)
+    list(replicas._train_replica(iter([shard]), Progress.start(settings).state, work))
     assert np.allclose(steps, [[1, batch_size, 1], [2, 3, 1]])
 
 
@@ -139,7 +140,7 @@ def test_twice_the_images_mean_twice_the_steps_and_no_more_replicas(images):
 
 @pytest.mark.parametrize(
     "changes",
-    [{"replicas": 0}, {"rate_factor": 1}, {"validation_share": 0}, {"test_share": 0.8}, {"zoom": 1}, {"image_width": 9}],
+    [{"replicas": 0}, {"rate_factor": 1}, {"validation_share": 0}, {"test_share": 1}, {"zoom": 1}, {"image_width": 9}],
 )
 def test_impossible_settings_are_rejected(changes):
     with pytest.raises(ValueError):
@@ -209,7 +210,10 @@ def test_a_thousand_images_are_enough_to_train_and_to_search(spark, thousand_dir
 def test_fine_tuning_starts_from_the_stored_model_and_saves_its_own(spark, thousand_dir, tmp_path):
     rows = by_key(training.fine_tune_classifier(spark, thousand_dir, str(tmp_path)), "image_id")
     images = read_table(spark, thousand_dir, "image_pixels").where(F.col("image_id").isin(*rows))
-    models = {"stored_score": scoring.stored_model(spark, thousand_dir), "score": CellClassifierModel.load(f"{tmp_path}/model")}
+    models = {
+        "stored_score": scoring.stored_model(spark, thousand_dir),
+        "score": CellClassifierModel.load(f"{tmp_path}/model"),
+    }
     for column, model in models.items():
         assert dict(model.score(images).drop("label").collect()) == {key: row[column] for key, row in rows.items()}
     assert sum(row["score"] != row["stored_score"] for row in rows.values()) > len(rows) / 2
