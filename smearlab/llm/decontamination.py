@@ -102,7 +102,8 @@ def _find_occurrences(documents: DataFrame, item_windows: DataFrame, longest: in
         start = F.col("position") - F.col("offset")
         fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
         contained = F.when(fits, F.slice("nearby", start - skipped + 1, length) == F.col("window"))
-        found = candidates.where(contained).select("key", "window", start.alias("start"), (start + length).alias("stop"))
+        stop = start + length
+        found = candidates.where(contained).select("key", "window", start.alias("start"), stop.alias("stop"))
         return materialize(found)
 
 

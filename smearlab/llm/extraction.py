@@ -110,7 +110,9 @@ def main_texts(pages: list[Page], min_repeat_words: int) -> list[tuple[str, int]
     return results
 
 
-def _article_blocks(marks: np.ndarray, containers: list[tuple[int, int]], own: np.ndarray, kept: np.ndarray) -> np.ndarray:
+def _article_blocks(
+    marks: np.ndarray, containers: list[tuple[int, int]], own: np.ndarray, kept: np.ndarray
+) -> np.ndarray:
     """The blocks of the article, given each block's words outside rare repeats and outside common ones."""
     is_link = marks & LINK > 0
     # A supposed menu or form that holds all the prose of a page is only a wrapper.

@@ -73,7 +73,7 @@ def paragraph_changes(old: Column, new: Column, cells: int = 48) -> Column:
 
 
 def compare_versions(versions: DataFrame, old: str, new: str, into: str = "comparison", cells: int = 48) -> DataFrame:
-    """Add, or replace, the struct ``into``: ``old_fingerprint``, ``new_fingerprint`` and ``changes`` of two text columns.
+    """Add or replace the struct ``into``: ``old_fingerprint, new_fingerprint, changes`` of two text columns.
 
     Every row, repeated or not, is compared on its own, and all other columns are kept.
     """
@@ -124,7 +124,8 @@ def _merge(entries: Column) -> Column:
 
     def runs(ordered: Column) -> Column:
         def total(start: Column, end: Column) -> Column:
-            summed = F.aggregate(F.sequence(start + 1, end - 1), ordered[start], lambda cell, at: add(cell, ordered[at]))
+            others = F.sequence(start + 1, end - 1)
+            summed = F.aggregate(others, ordered[start], lambda cell, at: add(cell, ordered[at]))
             return F.when(end > start + 1, summed).when(end.isNotNull(), ordered[start])
 
         def is_edge(at: Column) -> Column:
@@ -142,7 +143,8 @@ def _undecoded(cells: Column) -> Column:
 
 
 def _outcome(removed: Column, added: Column, cells: Column, decoded: Column) -> Column:
-    return F.struct(removed.alias("removed"), added.alias("added"), cells.cast("long").alias("cells"), decoded.alias("decoded"))
+    size = cells.cast("long").alias("cells")
+    return F.struct(removed.alias("removed"), added.alias("added"), size, decoded.alias("decoded"))
 
 
 def _peel(difference: Column, cells: Column) -> Column:
@@ -168,7 +170,8 @@ def _peel(difference: Column, cells: Column) -> Column:
         return _outcome(F.sort_array(last["removed"]), F.sort_array(last["added"]), cells, F.size(last["table"]) == 0)
 
     nothing = F.array().cast("array<bigint>")
-    return F.aggregate(F.array_repeat(F.lit(0), MAX_PEELS), state(difference, nothing, nothing, F.lit(True)), step, finish)
+    start = state(difference, nothing, nothing, F.lit(True))
+    return F.aggregate(F.array_repeat(F.lit(0), MAX_PEELS), start, step, finish)
 
 
 def _with_likeness(outcome: Column, old_paragraphs: Column) -> Column:

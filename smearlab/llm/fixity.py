@@ -24,7 +24,7 @@ SPAN_BITS = (15, 20, 25, 63)
 
 @dataclass(frozen=True)
 class MerkleForest:
-    """The trees of all files in all replicas: their records, and a table of ``replica, file, offset, digest`` per level."""
+    """The trees of all files in all replicas: their records, and ``replica, file, offset, digest`` for each level."""
 
     replicas: tuple[str, ...]
     records: DataFrame
@@ -46,7 +46,8 @@ class MerkleForest:
         branches = files.agg(holders, _digests_differ().alias("differs")).where("differs")
         for below, bits in zip(reversed([self.records, *self.levels[:-1]]), reversed(SPAN_BITS)):
             parents = materialize(branches.select("file", F.col("offset").alias("parent"), "holders"))
-            children = below.withColumn("parent", _range_start(bits)).join(broadcast_if_small(parents), ["file", "parent"])
+            placed = below.withColumn("parent", _range_start(bits))
+            children = placed.join(broadcast_if_small(parents), ["file", "parent"])
             differs = _digests_differ() | (F.count("*") < F.size("holders"))
             branches = children.groupBy("file", "offset", "holders").agg(differs.alias("differs")).where("differs")
         return children.join(branches.select("file", "offset"), ["file", "offset"], "semi").drop("parent")
@@ -81,7 +82,8 @@ class MerkleForest:
         judged = records.withColumn("replica", F.explode("holders")).withColumn("finding", finding)
         offset = F.coalesce(own_offset, usual["offset"]).alias("offset")
         source = F.when(F.col("finding") == "lost", usual["replica"]).alias("restore_from")
-        return judged.dropna(subset="finding").select("file", "replica", "finding", offset, "length", "record_id", "url", source)
+        faults = judged.dropna(subset="finding")
+        return faults.select("file", "replica", "finding", offset, "length", "record_id", "url", source)
 
 
 def build_forest(spark: SparkSession, replicas: Mapping[str, str]) -> MerkleForest:

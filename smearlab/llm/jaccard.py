@@ -49,7 +49,7 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, thre
 
 
 def similar_pairs(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """Every link between classes of equal sets (``low, high, jaccard``), and each row's ``doc_id, n_shingles, class_id``.
+    """All links between classes of equal sets, ``low, high, jaccard``, and each row's ``doc_id, n_shingles, class_id``.
 
     A crowd of near copies has quadratically many links; ``near_duplicate_components`` does without them.
     """
@@ -66,7 +66,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     name = unused_name(documents, "other")
 
     def among(ids: DataFrame, how: str) -> DataFrame:
-        return documents.join(broadcast_if_small(ids.select(F.col("doc_id").alias(name))), F.expr(f"doc_id = {name}"), how)
+        renamed = ids.select(F.col("doc_id").alias(name))
+        return documents.join(broadcast_if_small(renamed), F.col("doc_id") == F.col(name), how)
 
     repeated = special.where("stays")
     if repeated.count() == 0:
@@ -101,12 +102,13 @@ class _Join:
         return found.groupBy("low", "high").agg(F.max("jaccard").alias("jaccard"))
 
     def components(self) -> DataFrame:
-        """``doc_id, component_id`` of the classes. Blocks are first searched singly, then in pairs where that can matter."""
+        """``doc_id, component_id`` of the classes. Blocks are searched singly, then in pairs where that can matter."""
         groups = self._store(self.members.groupBy("anchor").agg(_blocks_needed().alias("blocks")), "groups")
         members = self.members.join(broadcast_if_small(groups), "anchor")
         edges = self._verify(_tiles_within(members), _spanning_edges, "low bigint, high bigint")
         # An id with several texts ties their classes together.
-        versions = self.membership.dropna().groupBy("doc_id").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last"))
+        extremes = (F.min("class_id").alias("first"), F.max("class_id").alias("last"))
+        versions = self.membership.dropna().groupBy("doc_id").agg(*extremes)
         versions = self._store(versions.where("first < last").select("doc_id"), "versions")
         ties = self.membership.where("class_id < doc_id").join(broadcast_if_small(versions), "doc_id", "semi")
         roots = connected_components(edges.union(ties.select("class_id", "doc_id")), f"{self.folder}/within")
@@ -139,13 +141,15 @@ class _Join:
         digests = texts.select("doc_id", self._of_sets(digest, "struct<size: bigint, first: bigint, second: bigint>"))
         digests = self._store(digests.select("doc_id", "set.*"), "digests")
         key = ["size", "first", "second"]
-        classes = digests.where("size > 0").groupBy(key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        extremes = (F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        classes = digests.where("size > 0").groupBy(key).agg(*extremes)
         classes = self._store(classes.where("low < high").drop("high"), "classes")
         class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("low", "doc_id")).alias("class_id")
-        return digests.join(broadcast_if_small(classes), key, "left").select("doc_id", F.col("size").alias("n_shingles"), class_id)
+        classed = digests.join(broadcast_if_small(classes), key, "left")
+        return classed.select("doc_id", F.col("size").alias("n_shingles"), class_id)
 
     def _groups(self, texts: DataFrame) -> DataFrame:
-        """``anchor, doc_id, n_shingles``. Signatures are computed twice, as they would take more room than the texts."""
+        """``anchor, doc_id, n_shingles``. Signatures are computed twice; stored, they could outweigh the texts."""
         threshold = self.threshold
 
         def sign(sets: ShingleSets) -> pa.Array:
@@ -159,7 +163,7 @@ class _Join:
         return join_on_hash(signed, shared, "signature").select("anchor", "doc_id", "n_shingles").distinct()
 
     def _loners(self, crowded: DataFrame) -> DataFrame:
-        """The ids that share too few shingles with all other members of large groups together to link with one of them."""
+        """The ids that share too few shingles with all other members of large groups together to link with any."""
 
         def listed(sets: ShingleSets) -> pa.Array:
             return to_struct(size=sets.sizes, shingles=to_lists(sets.hashes.view(np.int64), sets.sizes))
@@ -170,12 +174,13 @@ class _Join:
         private = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
         private = private.where("rows = 1").groupBy("doc_id").count()
         # The sizes of all texts of an id are added up, which can only keep it in the search.
-        sizes = self.membership.groupBy("doc_id").agg(F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("least"))
+        totals = (F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("least"))
+        sizes = self.membership.groupBy("doc_id").agg(*totals)
         over, under = self.threshold.as_integer_ratio()
         hopeless = under * (F.col("total") - F.col("count")) < over * F.col("least")
         return self._store(private.join(sizes, "doc_id").where(hopeless).select("doc_id"), "loners")
 
-    def _verify(self, placed: DataFrame, report: Callable[[np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    def _verify(self, placed: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
         """What ``report`` makes of the sorted ids and the similarity matrix of each tile."""
         width, threshold = self.width, self.threshold
 
@@ -197,20 +202,23 @@ def _blocks_needed(counted: Column | None = None) -> Column:
 def _tiles_within(members: DataFrame) -> DataFrame:
     """Each member in one block of its group, and the anchor in all of them."""
     own = F.pmod(F.xxhash64("doc_id", "anchor"), "blocks")
-    blocks = F.when(F.col("doc_id") == F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    blocks = F.when(F.col("doc_id") == F.col("anchor"), every).otherwise(F.array(own))
     return members.select("anchor", "doc_id", F.explode(blocks).alias("block")).withColumn("partner", F.col("block"))
 
 
 def _tiles_across(members: DataFrame) -> DataFrame:
     """Tiles in which any two members of a group meet, unless both are ``settled``."""
     settled = F.col("settled")
-    counts = members.groupBy("anchor").agg(_blocks_needed(~settled).alias("open"), _blocks_needed(settled).alias("closed"))
+    needed = (_blocks_needed(~settled).alias("open"), _blocks_needed(settled).alias("closed"))
+    counts = members.groupBy("anchor").agg(*needed)
     draw = F.xxhash64("doc_id")
     own = F.when(settled, F.col("open") + F.pmod(draw, "closed")).otherwise(F.pmod(draw, "open"))
     partners = F.sequence(F.lit(0), F.col("open") + F.when(settled, 0).otherwise(F.col("closed")) - 1)
     placed = members.join(counts.where("open > 0"), "anchor")
     placed = placed.select("anchor", "doc_id", own.alias("own"), F.explode(partners).alias("other"))
-    return placed.select("anchor", "doc_id", F.least("own", "other").alias("block"), F.greatest("own", "other").alias("partner"))
+    tile = (F.least("own", "other").alias("block"), F.greatest("own", "other").alias("partner"))
+    return placed.select("anchor", "doc_id", *tile)
 
 
 def _every_pair(ids: np.ndarray, similarities: np.ndarray) -> pa.Table:

@@ -39,8 +39,8 @@ GNU_HEADER = """This program is free software: you can redistribute it and/or mo
 published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
-MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
-was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -81,7 +81,8 @@ def standard_templates() -> Iterator[tuple[str, str]]:
     yield "MPL-2.0", MPL_HEADER
     yield "ISC", ISC_GRANT
     yield "MIT", MIT_GRANT
-    for license_id, conditions in (("BSD-2-Clause", BSD_CONDITIONS), ("BSD-3-Clause", f"{BSD_CONDITIONS} {BSD_THIRD_CONDITION}")):
+    bsd = {"BSD-2-Clause": BSD_CONDITIONS, "BSD-3-Clause": f"{BSD_CONDITIONS} {BSD_THIRD_CONDITION}"}
+    for license_id, conditions in bsd.items():
         yield license_id, conditions
         yield license_id, f"{conditions} {BSD_DISCLAIMER}"
     yield "Unlicense", "This is free and unencumbered software released into the public domain."

@@ -23,7 +23,8 @@ SLACK = 1e-9
 def template_table(spark: SparkSession) -> DataFrame:
     """The standard templates as ``license, text``, to which a caller can add others."""
     rows = json.dumps([{"license": license_id, "text": text} for license_id, text in standard_templates()])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(rows), "array<struct<license string, text string>>")))
+    templates = F.from_json(F.lit(rows), "array<struct<license string, text string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(templates))
 
 
 def word_bigrams(text: Column) -> Column:
@@ -52,11 +53,26 @@ def scan_licenses(documents: DataFrame, templates: DataFrame | None = None, thre
     sized = sets.select("*", F.xxhash64("bigrams").alias("template"), F.size("bigrams").alias("template_size"))
     index = materialize(sized.withColumn("bigram", F.explode("bigrams")).drop("bigrams"))
 
+    # Repeated rows have added their overlaps together, which is undone before the threshold decides.
+    copies = documents.groupBy(document_key().alias("key")).agg(F.count("*").alias("rows"))
+    candidates = copies.join(_closest_templates(documents, index, threshold), "key", "left")
+    dice = 2 * (F.col("overlap") / F.col("rows")) / F.col("sizes")
+    is_match = dice >= threshold - SLACK
+    ranked = F.struct((-F.col("overlap")).alias("by_size"), (-dice).alias("by_dice"), "license", dice.alias("dice"))
+    found = candidates.groupBy("key", "rows").agg(
+        F.min(F.when(is_match, ranked)).alias("best"),
+        F.sort_array(F.collect_set(F.when(is_match, F.col("license")))).alias("licenses"),
+    )
+    repeated = found.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    return repeated.select("key.doc_id", "best.license", "best.dice", "licenses")
+
+
+def _closest_templates(documents: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
+    """``key, license, overlap, sizes`` for each passage that may reach the threshold with its closest template."""
     passages = documents.select(document_key().alias("key"), _passages().alias("parts"))
-    passages = passages.select("key", F.explode_outer("parts").alias("part"))
-    # A number of its own keeps a passage apart from its twin in a repeated row. All its bigrams are in one task.
-    number = F.monotonically_increasing_id().alias("passage")
-    passages = passages.select("key.*", number, word_bigrams(F.col("part")).alias("bigrams"))
+    passages = passages.select("key", F.posexplode_outer("parts").alias("passage", "part"))
+    passages = passages.select("key.*", "passage", word_bigrams(F.col("part")).alias("bigrams"))
+
     ratio = (2 - threshold) / threshold + SLACK
     largest = index.agg(F.max("template_size")).first()[0] or 0
     unpruned = F.when(F.col("size") <= ratio * largest, F.col("bigrams"))
@@ -65,18 +81,12 @@ def scan_licenses(documents: DataFrame, templates: DataFrame | None = None, thre
     shared = join_on_hash(bigrams.drop("bigrams"), index, "bigram").where(within_bounds)
 
     passage = ["doc_id", "text_hash", "passage"]
-    overlaps = shared.groupBy(*passage, "size", "license", "template", "template_size").count()
-    matches = overlaps.withColumn("dice", 2 * F.col("count") / (F.col("size") + F.col("template_size")))
-    matches = matches.where(F.col("dice") >= threshold - SLACK)
-    match = F.struct("license", "dice", "count")
-    closest = matches.groupBy(passage).agg(F.min_by(match, F.struct(-F.col("dice"), "license", "count")).alias("match"))
-    per_document = closest.select(F.struct("doc_id", "text_hash").alias("key"), "match.*").groupBy("key")
-    found = per_document.agg(
-        F.min_by(match, F.struct(-F.col("count"), -F.col("dice"), "license")).alias("best"),
-        F.sort_array(F.collect_set("license")).alias("licenses"),
-    )
-    rows = documents.select(document_key().alias("key")).join(found, "key", "left")
-    return rows.select("key.doc_id", "best.license", "best.dice", F.coalesce("licenses", F.array()).alias("licenses"))
+    sizes = (F.col("size") + F.col("template_size")).alias("sizes")
+    overlaps = shared.groupBy(*passage, "license", "template", sizes).agg(F.count("*").alias("overlap"))
+    dice = 2 * F.col("overlap") / F.col("sizes")
+    closest = F.min(F.struct((-dice).alias("by_dice"), "license", "overlap", "sizes")).alias("closest")
+    matches = overlaps.where(dice >= threshold - SLACK).groupBy(passage).agg(closest)
+    return matches.select(F.struct("doc_id", "text_hash").alias("key"), "closest.*").drop("by_dice")
 
 
 def _passages() -> Column:

@@ -14,7 +14,9 @@ CHROME, WRAPPED, ARTICLE, MAIN, LINK, LINKS, TITLE = (1 << bit for bit in range(
 # Elements whose content is not page text, elements that end a block, and those that can hold several blocks.
 RAW_ELEMENTS = ("script", "style", "title", "textarea", "noscript", "iframe", "template", "svg")
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-CONTAINERS = frozenset("article aside body center details dialog div footer form header html main nav section td".split())
+CONTAINERS = frozenset(
+    "article aside body center details dialog div footer form header html main nav section td".split()
+)
 BLOCK_ELEMENTS = CONTAINERS | frozenset(
     "address blockquote br caption dd dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li menu ol p pre summary "
     "table th tr ul".split()
@@ -28,7 +30,9 @@ CHROME_WORDS = frozenset(
     "pagination popup promo recommended related replies reply share sharing signup social sponsor sponsored "
     "subscribe teaser".split()
 )
-WRAPPER_WORDS = frozenset("banner header masthead menu nav navbar navigation search sidebar toolbar topbar widget".split())
+WRAPPER_WORDS = frozenset(
+    "banner header masthead menu nav navbar navigation search sidebar toolbar topbar widget".split()
+)
 
 MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",

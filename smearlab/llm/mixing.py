@@ -36,23 +36,27 @@ class DomainClassifier:
         """``key, rows, n_tokens, posteriors`` for each distinct document; only one such row each is shuffled."""
         words = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _split("text").alias("words"))
         words = words.select("doc_id", "text_hash", F.posexplode_outer("words").alias("position", "word"))
-        weighed = words.withColumn("bucket", _bucket(len(self.domains))).join(F.broadcast(self.evidence), "bucket", "left")
+        words = words.withColumn("bucket", _bucket(len(self.domains)))
+        weighed = words.join(F.broadcast(self.evidence), "bucket", "left")
         rows = F.count_if(F.col("position") == 0)
         logits = (
             prior + F.coalesce(F.sum(F.col("log_likelihoods")[place]), F.lit(0.0)) / rows
             for place, prior in enumerate(self.log_priors)
         )
         summed = weighed.groupBy("doc_id", "text_hash").agg(
-            rows.alias("rows"), (F.count("bucket") / rows).cast("long").alias("n_tokens"), F.array(*logits).alias("logits")
+            rows.alias("rows"),
+            (F.count("bucket") / rows).cast("long").alias("n_tokens"),
+            F.array(*logits).alias("logits"),
         )
         odds = bind(F.array_max("logits"), lambda top: F.transform("logits", lambda logit: F.exp(logit - top)))
         posteriors = bind(odds, lambda each: bind(_total(each), lambda total: F.transform(each, lambda x: x / total)))
-        return summed.select(F.struct("doc_id", "text_hash").alias("key"), "rows", "n_tokens", posteriors.alias("posteriors"))
+        key = F.struct("doc_id", "text_hash").alias("key")
+        return summed.select(key, "rows", "n_tokens", posteriors.alias("posteriors"))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates (``key, rows, n_tokens, posteriors, rate``), and each domain's tokens: as found, wanted, expected."""
+    """Fitted rates (``key, rows, n_tokens, posteriors, rate``), and each domain's tokens found, wanted and expected."""
 
     domains: tuple[str, ...]
     rates: DataFrame
@@ -98,7 +102,8 @@ def fit_domain_classifier(labelled: DataFrame, label: str, max_examples_per_doma
     words = sample.select("domain", F.explode_outer(_split("text")).alias("word"))
     per_domain = F.array(*(F.count_if(F.col("domain") == domain) for domain in sizes)).alias("counts")
     counts = materialize(words.groupBy(_bucket(len(sizes)).alias("bucket")).agg(per_domain).dropna())
-    totals = [total or 0 for total in counts.agg(*(F.sum(F.col("counts")[place]) for place in range(len(sizes)))).first()]
+    sums = (F.sum(F.col("counts")[place]) for place in range(len(sizes)))
+    totals = [total or 0 for total in counts.agg(*sums).first()]
 
     # Each domain's word shares are blended with the mean of all, so that a domain with few words is not favoured.
     shares = F.zip_with("counts", F.lit([float(max(total, 1)) for total in totals]), lambda count, total: count / total)
@@ -130,12 +135,13 @@ def fit_mixture(
     ids are ids like any other, other columns are ignored, and an empty table gives an empty mixture.
     """
     domains = classifier.domains
-    if weights is not None and (weights.keys() - set(domains) or sum(weights.values()) <= 0 or min(weights.values()) < 0):
+    given = dict.fromkeys(domains, 1.0) if weights is None else weights
+    if given.keys() - set(domains) or sum(given.values()) <= 0 or min(given.values()) < 0:
         raise ValueError(f"weights must be non-negative, not all 0, and for domains among {domains}")
     members = materialize(classifier.posteriors(documents))
     steps: list[list[float]] = []
     natural = expected = _expected_tokens(members, _rate(steps, max_rate), len(domains))
-    shares = [math.sqrt(tokens) for tokens in natural] if weights is None else [weights.get(name, 0) for name in domains]
+    shares = list(map(math.sqrt, natural)) if weights is None else [weights.get(name, 0) for name in domains]
     total = sum(natural) if total_tokens is None else total_tokens
     targets = tuple(total * share / (sum(shares) or 1) for share in shares)
 

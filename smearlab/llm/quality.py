@@ -126,7 +126,8 @@ def cotrain_quality(
         model = _fit(taught, lessons, held, catalogue)
         for turn in range(rounds):
             offered = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn)
-            scored = offered.select("doc_id", document_key().alias("key"), model.probabilities(documents).alias("found"))
+            found = model.probabilities(documents).alias("found")
+            scored = offered.select("doc_id", document_key().alias("key"), found)
             unlabelled = materialize(scored.join(verdicts, "doc_id", "anti"), f"{folder}/{turn}")
             chosen = sample_per_class(_confident(unlabelled, confidence), "lesson", max_pseudo_labels_per_class)
             examples = rows.join(F.broadcast(chosen), document_key() == F.col("key")).dropDuplicates(["key", "lesson"])
@@ -199,7 +200,8 @@ def _layout(texts: pa.Array) -> np.ndarray:
     classes = data.translate(CLASS_OF_BYTE)
     codec = pa.Codec("snappy")
     counts = [
-        [codec.compress(data[start:end]).size, *(classes.count(kind, start, end) for kind in range(len(CHARACTER_CLASSES)))]
+        [codec.compress(data[start:end]).size]
+        + [classes.count(kind, start, end) for kind in range(len(CHARACTER_CLASSES))]
         for start, end in pairwise(offsets.tolist())
     ]
     sizes = np.diff(offsets)[:, None] + 1

@@ -7,12 +7,12 @@ BENCHMARK_OVERLAP = f"""
     WITH texts AS (SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words FROM documents),
     windows AS (
         SELECT item_id::VARCHAR AS item_id, least(len(words), 10) AS size,
-               unnest([array_to_string(words[i : i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS passage
+               unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS passage
         FROM (SELECT item_id, {_WORDS} AS words FROM benchmark) WHERE len(words) > 0
     ),
     stretches AS (
         SELECT row_no, size, unnest(range(1, len(words) - size + 2)) AS start,
-               unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
+               unnest([array_to_string(words[i + 1:i + size], ' ') FOR i IN range(len(words) - size + 1)]) AS passage
         FROM texts, (SELECT DISTINCT size FROM windows)
     ),
     hits AS (
@@ -30,10 +30,12 @@ BENCHMARK_OVERLAP = f"""
 """
 
 JACCARD_COMPONENTS = rf"""
-    WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+    WITH RECURSIVE texts AS (
+        SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
+    ),
     shingles AS (
         SELECT DISTINCT doc_id,
-               unnest([array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+               unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
         FROM texts WHERE len(words) > 0
     ),
     sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),

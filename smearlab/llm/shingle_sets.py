@@ -83,7 +83,8 @@ class ShingleSets:
         cells = partitions * CELLS_PER_PARTITION
 
         hashes = self.hashes[np.repeat((np.cumsum(self.sizes) - self.sizes)[visitor], size) + positions_within(size)]
-        cell = ((hashes >> 33).view(np.int64) * np.repeat(cells, size) >> 31) + np.repeat(np.cumsum(cells) - cells, size)
+        cell = (hashes >> 33).view(np.int64) * np.repeat(cells, size) >> 31
+        cell += np.repeat(np.cumsum(cells) - cells, size)
         contents = np.zeros(cells.sum(), np.uint64)
         np.add.at(contents, cell, hashes)
         place = positions_within(cells)

@@ -126,7 +126,7 @@ def scan_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_records(file: BinaryIO, size: int, compressed: bool) -> Iterator[tuple]:
-    """``offset, length, digest, sound, record_id, url`` of the records, and of the unreadable stretches between them."""
+    """``offset, length, digest, sound, record_id, url`` of the records and of unreadable stretches between them."""
     parse, marker = (_parse_member, GZIP_START) if compressed else (_parse_plain, RECORD_START)
     start = 0
     while True:
@@ -196,4 +196,4 @@ def _find_all(file: BinaryIO, marker: bytes, start: int, end: int) -> Iterator[i
 
 
 def _to_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch([list(column) for column in zip(*some)], schema=schema) for some in batched(rows, ROWS_PER_BATCH))
+    return (pa.record_batch(list(zip(*some)), schema=schema) for some in batched(rows, ROWS_PER_BATCH))

@@ -9,7 +9,7 @@ SYLLABLES = {
     "south": "la mi ño sa que ri có pe zu ia".split(),
 }
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "label", "weight", "score", "rank", "words", "window", "count", "set", "other", "drawn", "contaminated")
+CLASHING = "key label weight score rank words window count set other drawn contaminated".split()
 
 
 def words(seed, count, language="north"):

@@ -37,7 +37,8 @@ def test_peeling_recovers_exactly_the_changed_paragraphs(spark):
 def test_stored_fingerprints_of_long_texts_are_small_and_reveal_a_small_edit(spark):
     edits = [f"{VERY_LONG}\nadded"[1:], VERY_LONG, VERY_LONG[:5_000]]
     versions = table(spark, [(VERY_LONG, edit) for edit in edits], SCHEMA)
-    stored = spark.createDataFrame(versions.select(fingerprint(F.col("old")), fingerprint(F.col("new"))).collect(), SCHEMA)
+    fingerprints = versions.select(fingerprint(F.col("old")), fingerprint(F.col("new"))).collect()
+    stored = spark.createDataFrame(fingerprints, SCHEMA)
     slight, same, heavy = stored.withColumn("found", fingerprint_difference(F.col("old"), F.col("new"))).collect()
     assert same.old == same.new != slight.new and len(same.old) < 2_000
     assert (len(slight.found.removed), len(slight.found.added), slight.found.likeness) == (1, 2, 4_999 / 5_002)

@@ -41,7 +41,8 @@ def test_size_bounds_lose_no_match(spark, threshold):
     texts = [" ".join(draw.choices("abcd", k=draw.randint(0, 16))) for _ in range(220)]
     templates = [(f"L{index:02}", text) for index, text in enumerate(texts[:20])]
     unusable = [(None, "a b"), ("nothing", None)]
-    scanned = scan_licenses(table(spark, [*enumerate(texts)]), table(spark, templates * 2 + unusable, TEMPLATE_SCHEMA), threshold)
+    known_texts = table(spark, templates * 2 + unusable, TEMPLATE_SCHEMA)
+    scanned = scan_licenses(table(spark, [*enumerate(texts)]), known_texts, threshold)
 
     def dice(*pair):
         one, other = (set(pairwise(text.split())) for text in pair)
@@ -59,7 +60,13 @@ def test_empty_tables(spark):
 
 
 def test_every_notice_of_the_sample_tables_is_found(spark, data_dir):
-    marks = {"Apache": "Apache-2.0", "BY-NC": "CC-BY-NC-4.0", "GNU": "GPL-3.0", "rights": known.RESERVED, "MIT L": "MIT"}
+    marks = {
+        "Apache": "Apache-2.0",
+        "BY-NC": "CC-BY-NC-4.0",
+        "GNU": "GPL-3.0",
+        "rights": known.RESERVED,
+        "MIT Lic": "MIT",
+    }
     found = by_key(license_scan(spark, data_dir), "doc_id")
     for row in table_rows(data_dir, "documents"):
         assert found[row["doc_id"]]["licenses"] == [name for mark, name in marks.items() if mark in row["text"]]

@@ -7,7 +7,8 @@ from smearlab.llm.mixing import fit_domain_classifier, fit_mixture
 from tests.llm.corpus import ODD_ROWS, prose, table
 
 SCHEMA = "doc_id bigint, text string, lang string"
-ROWS = [(index, prose(index, 40, language), language) for index, language in enumerate(["north"] * 240 + ["south"] * 60)]
+LANGUAGES = ["north"] * 240 + ["south"] * 60
+ROWS = [(index, prose(index, 40, language), language) for index, language in enumerate(LANGUAGES)]
 UNKNOWN_WORDS = [(index, "qq " * 40, None) for index in range(400, 420)]
 ODD = [(*row, None) for row in ODD_ROWS if row[0] != 9004]
 
@@ -44,7 +45,8 @@ def test_expected_tokens_meet_the_targets_and_the_sample_follows_the_plan(docume
 
 def test_rates_stay_in_bounds_when_a_target_is_out_of_reach(spark, classifier):
     mixture = fit_mixture(table(spark, ROWS, SCHEMA), classifier, {"south": 1}, max_rate=2)
-    assert dict(mixture.plan().groupBy("domain").max("rate").collect()) == pytest.approx({"north": 0, "south": 2}, abs=1e-4)
+    highest = dict(mixture.plan().groupBy("domain").max("rate").collect())
+    assert highest == pytest.approx({"north": 0, "south": 2}, abs=1e-4)
     assert mixture.expected_tokens == pytest.approx((0, 4_800), abs=1)
 
 

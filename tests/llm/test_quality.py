@@ -1,6 +1,5 @@
 """Co-training on made-up documents, some of them spoilt on purpose."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from smearlab.llm.quality import cotrain_quality
@@ -45,5 +44,6 @@ def test_held_out_accuracy_and_calibration_on_the_sample_tables(spark, data_dir)
     documents, labels = (read_text_table(spark, data_dir, name) for name in ("documents", "labels"))
     scored = cotrain_quality(documents, labels.where("doc_id % 3 > 0")).score(documents)
     held_out = scored.join(labels.where("doc_id % 3 = 0"), "doc_id")
-    accuracy, squared_error = held_out.selectExpr("avg(int(int(keep) = quality))", "avg(pow(score - quality, 2))").first()
+    measures = held_out.selectExpr("avg(int(int(keep) = quality))", "avg(pow(score - quality, 2))")
+    accuracy, squared_error = measures.first()
     assert accuracy > 0.96 and squared_error < 0.03

@@ -39,7 +39,8 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     # All of it is made up: abusive documents, copies, a leaked test item and a foreign text among clean ones.
-    clean = [(index, prose(index, 80, language), language) for index, language in enumerate(["north"] * 150 + ["south"] * 30)]
+    languages = ["north"] * 150 + ["south"] * 30
+    clean = [(index, prose(index, 80, language), language) for index, language in enumerate(languages)]
     abusive = [(index, f"{prose(index)} stupid idiot", "north") for index in range(200, 260)]
     copies = [(300, clean[0][1], "north"), (301, f"{clean[1][1]} ulver", "north")]
     leaked = [(400, f"{prose(400)} {prose('item', 12)}", "north")]

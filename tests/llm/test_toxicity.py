@@ -40,7 +40,8 @@ def test_an_example_never_informs_its_own_probability():
     words = bag_of_tokens(pa.array([text for _, text in ROWS]), WORDS)
     target, folds = np.arange(630) % 9 == 0, np.arange(630) % 4
     honest, flipped = (
-        out_of_fold(words, np.zeros((630, 0)), labels, np.ones(630), folds) for labels in (target, target ^ (folds == 0))
+        out_of_fold(words, np.zeros((630, 0)), labels, np.ones(630), folds)
+        for labels in (target, target ^ (folds == 0))
     )
     assert np.array_equal(honest[folds == 0], flipped[folds == 0]) and not np.allclose(honest, flipped)
 
