@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 from smearlab.llm.tokens import hash_tokens, run_starts, to_lists, to_struct
 
 FEATURE_BITS = 30
-# A feature is used if a G-test ties it to the label with p < 0.001.
+# A feature is used if a G-test ties it to the label with p < 0.001 and one class has it at least twice as often.
 MIN_EVIDENCE = 10.83
+MIN_RATIO = 2
 # Latin-1, general and CJK punctuation, which byte-wise tokenising would take for letters.
 WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
@@ -150,6 +151,7 @@ def _telling_features(sparse: SparseRows, labels: np.ndarray) -> tuple[np.ndarra
     telling = 2 * (apart - log_likelihood(positives, total)) >= MIN_EVIDENCE
     prior = (positives + 1) / (total + 2)
     ratios = np.log((positive + prior) / prior) - np.log((rows - positive + 1 - prior) / (1 - prior))
+    telling &= np.abs(ratios) >= np.log(MIN_RATIO)
     return columns[telling], ratios[telling]
 
 

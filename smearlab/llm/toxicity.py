@@ -27,8 +27,8 @@ SEED_WORDS = {
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
     "threat": ("destroy", "die", "hurt", "kill", "murder", "shoot", "stab"),
 }
-# Word weights are about a twentieth in a unit vector; this lets a handful of words outweigh the prior.
-WORD_SCALE = 3.0
+# A word has about a twentieth of a unit vector. Scaled by this, a handful of words can outweigh the prior.
+WORD_SCALE = 10.0
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,9 @@ def fit_toxicity_chain(
     return ToxicityChain(tuple(targets), links)
 
 
-def fit_chain(words: SparseRows, targets: np.ndarray, weights: np.ndarray, folds: np.ndarray) -> tuple[LinearModel, ...]:
+def fit_chain(
+    words: SparseRows, targets: np.ndarray, weights: np.ndarray, folds: np.ndarray
+) -> tuple[LinearModel, ...]:
     """One model per column of ``targets``, each given the out-of-fold probabilities of the columns before it."""
     earlier = np.zeros((len(targets), 0))
     links = []
