@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -70,8 +71,9 @@ def map_batches(
     return rows.mapInArrow(run, StructType([*(rows.schema[name] for name in kept), *new_fields]))
 
 
-def distribute(spark: SparkSession, table: pa.Table, schema: str) -> DataFrame:
-    """A DataFrame of a local table whose size the model bounds. It is broadcast, since it may not fit in a task."""
+@contextmanager
+def distribute(spark: SparkSession, table: pa.Table, schema: str) -> Iterator[DataFrame]:
+    """A DataFrame of a local table whose size the model bounds. It is broadcast for the length of the block."""
     shared = spark.sparkContext.broadcast(table.cast(to_arrow_schema(StructType.fromDDL(schema))))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +81,10 @@ def distribute(spark: SparkSession, table: pa.Table, schema: str) -> DataFrame:
             for row in batch["id"].to_pylist():
                 yield from shared.value.take([row]).to_batches()
 
-    return spark.range(table.num_rows, numPartitions=1 + table.nbytes // BYTES_PER_PARTITION).mapInArrow(fetch, schema)
+    try:
+        yield spark.range(len(table), numPartitions=1 + table.nbytes // BYTES_PER_PARTITION).mapInArrow(fetch, schema)
+    finally:
+        shared.destroy()
 
 
 def to_pictures(images: pa.StructArray) -> list[np.ndarray | None]:

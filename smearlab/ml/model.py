@@ -50,7 +50,7 @@ class CellClassifierModel(Model, MLReadable, MLWritable):
         values = dict(zip(table["tensor"].to_pylist(), table["weights"]))
         return cls(architecture, np.concatenate([values[name].values.to_numpy() for name in architecture.shapes]))
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
+    def to_arrow(self) -> pa.Table:
         """One row per tensor, its values with the last index fastest."""
         tensors = self.architecture.tensors(self.weights)
         columns = {
@@ -58,7 +58,7 @@ class CellClassifierModel(Model, MLReadable, MLWritable):
             "shape": [tensor.shape for tensor in tensors.values()],
             "weights": [tensor.ravel() for tensor in tensors.values()],
         }
-        return distribute(spark, pa.table(columns), SCHEMAS["model_weights"])
+        return pa.table(columns)
 
     def score(self, images: DataFrame, warp: Warp | None = None, keep_image: bool = False) -> DataFrame:
         """Add ``score``, null where the image is not sound. A ``warp`` is applied after resizing."""
@@ -132,7 +132,8 @@ class ModelFolder:
 
     def save(self, model: CellClassifierModel) -> None:
         """Put a model in place of any earlier one."""
-        self.save_tensors(model.to_table(self.spark), model.architecture, model.uid)
+        with distribute(self.spark, model.to_arrow(), SCHEMAS["model_weights"]) as tensors:
+            self.save_tensors(tensors, model.architecture, model.uid)
 
     def save_tensors(self, tensors: DataFrame, architecture: Architecture, uid: str = "CellClassifierModel") -> None:
         """The same for a model that is a table already. Weights and architecture change in one step."""
