@@ -74,31 +74,16 @@ def extract_main_text(pages: DataFrame, min_repeat_words: int = 8) -> DataFrame:
 
 def main_texts(pages: list[Page], min_repeat_words: int) -> list[tuple[str, int]]:
     """Each page's main text, and how many of its words the repeats among these pages cover."""
-    blocks = pa.array([text for page in pages for text in page.texts], pa.large_string())
-    words, sizes = hash_tokens(blocks, BETWEEN_SPACES)
-    distinct: dict[tuple[str, ...], int] = {}
-    contents = (tuple(text for text, marks in zip(page.texts, page.marks) if not marks & CHROME) for page in pages)
-    identities = [distinct.setdefault(content, len(distinct)) for content in contents]
-    page_count = len(distinct.keys() - {()})
-    block_counts = [len(page.texts) for page in pages]
-
-    # A short block is padded to the length of a repeat, and a token of its own keeps repeats from leaving a block.
-    room = np.maximum(sizes, min_repeat_words) + 1
-    stream = np.zeros(room.sum(), np.uint64)
-    places = np.repeat(np.cumsum(room) - room, sizes) + positions_within(sizes)
-    stream[places] = words
-    stream[np.cumsum(room) - 1] = np.arange(1, len(room) + 1)
-    support = repeat_support(stream, np.repeat(np.repeat(identities, block_counts), room), min_repeat_words)[places]
-
+    support, sizes, page_count = _pages_sharing_each_word(pages, min_repeat_words)
     is_own = support < max(MIN_REPEAT_PAGES, MIN_REPEAT_SHARE * page_count)
     is_kept = support < max(MIN_REPEAT_PAGES, MIN_TEMPLATE_SHARE * page_count + page_count**0.5)
     edges = np.append(0, np.cumsum(sizes))
     own, kept = (np.diff(np.append(0, np.cumsum(flags))[edges]) for flags in (is_own, is_kept))
 
     results = []
-    for page, (first, end) in zip(pages, pairwise(np.cumsum([0, *block_counts]))):
+    for page, (first, end) in zip(pages, pairwise(np.cumsum([0, *(len(page.texts) for page in pages)]))):
         marks = np.array(page.marks, np.int64)
-        blocks = _article_blocks(marks, page.containers, own[first:end], kept[first:end])
+        blocks = _article_blocks(page, marks, own[first:end], kept[first:end])
         is_copy = _is_near_copy(marks[blocks], sizes[first + blocks], kept[first + blocks])
         lines = []
         for block, at in zip(blocks.tolist(), (first + blocks).tolist()):
@@ -110,50 +95,79 @@ def main_texts(pages: list[Page], min_repeat_words: int) -> list[tuple[str, int]
     return results
 
 
-def _article_blocks(
-    marks: np.ndarray, containers: list[tuple[int, int]], own: np.ndarray, kept: np.ndarray
-) -> np.ndarray:
+def _pages_sharing_each_word(pages: list[Page], length: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """On how many distinct pages a repeat around each word lies, the words of each block, and the distinct pages."""
+    blocks = pa.array([text for page in pages for text in page.texts], pa.large_string())
+    words, sizes = hash_tokens(blocks, BETWEEN_SPACES)
+    # An article is not template because other pages quote it in a teaser, so furniture only matches furniture.
+    words ^= np.repeat(np.array([marks & CHROME for page in pages for marks in page.marks], np.uint64), sizes)
+    distinct: dict[tuple[str, ...], int] = {}
+    contents = (tuple(text for text, marks in zip(page.texts, page.marks) if not marks & CHROME) for page in pages)
+    identities = [distinct.setdefault(content, len(distinct)) for content in contents]
+    owners = np.repeat(identities, [len(page.texts) for page in pages])
+
+    # A short block is padded to the length of a repeat, and a token of its own keeps repeats from leaving a block.
+    room = np.maximum(sizes, length) + 1
+    stream = np.zeros(room.sum(), np.uint64)
+    places = np.repeat(np.cumsum(room) - room, sizes) + positions_within(sizes)
+    stream[places] = words
+    stream[np.cumsum(room) - 1] = np.arange(1, len(room) + 1)
+    return repeat_support(stream, np.repeat(owners, room), length)[places], sizes, len(distinct.keys() - {()})
+
+
+def _article_blocks(page: Page, marks: np.ndarray, own: np.ndarray, kept: np.ndarray) -> np.ndarray:
     """The blocks of the article, given each block's words outside rare repeats and outside common ones."""
-    is_link = marks & LINK > 0
+    allowed = _outside_furniture(marks, kept)
+    is_prose = allowed & (marks & LINK == 0)
+    # A near copy of another page has hardly any words of its own, and is placed by all that is not template.
+    weights = is_prose * (own if 10 * own[is_prose].sum() >= kept[is_prose].sum() else kept)
+    declared = allowed & (marks & ARTICLE > 0)
+    is_title = allowed & (marks & TITLE > 0)
+    title = [*np.flatnonzero(is_title & declared), *np.flatnonzero(is_title & is_prose & (kept > 0))][:1]
+
+    if declared.any() and (declared[title].any() or 3 * weights[declared].sum() >= weights.sum()):
+        allowed = declared
+        titled = ((a, b) for a, b, name in page.containers if name == "article" and any(a <= at < b for at in title))
+        first, end = next(titled, (0, len(marks)))
+    elif weights.any():
+        first, end = _undeclared_article(page, weights, title)
+    else:
+        first = end = 0
+    blocks = first + np.flatnonzero(allowed[first:end])
+    return np.append(title, blocks) if title and len(blocks) and title[0] < blocks[0] else blocks
+
+
+def _outside_furniture(marks: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """The blocks that the markup does not rule out, as named furniture, as lying beside ``main`` or as link lists."""
     # A supposed menu or form that holds all the prose of a page is only a wrapper.
     allowed = marks & (CHROME | WRAPPED) == 0
-    if not (allowed & ~is_link & (kept > 0)).any():
+    if not (allowed & (marks & LINK == 0) & (kept > 0)).any():
         allowed = marks & CHROME == 0
     if (allowed & (marks & MAIN > 0)).any():
         allowed &= marks & MAIN > 0
-    entries = np.pad(allowed & is_link & (marks & TITLE == 0), 1)
-    allowed &= ~(entries[1:-1] & (entries[:-2] | entries[2:] | (marks & LINKS > 0)))
-    titles = np.flatnonzero(allowed & (marks & TITLE > 0) & (kept > 0))
-
-    inside = allowed & (marks & ARTICLE > 0)
-    if not inside.any():
-        # A near copy of another page has hardly any words of its own, and is placed by all that is not template.
-        prose = allowed & ~is_link
-        weights = prose * (own if 10 * own[prose].sum() >= kept[prose].sum() else kept)
-        if not weights.any():
-            return np.flatnonzero(weights)
-        first, end = _densest_container(containers, weights, titles[weights[titles] > 0][:1])
-        inside[first:end] = allowed[first:end]
-    if not inside[titles].any():
-        inside[titles[(titles < inside.argmax()) & ~is_link[titles]][-1:]] = True
-    return np.flatnonzero(inside)
-
-
-def _densest_container(containers: list[tuple[int, int]], weights: np.ndarray, titles: np.ndarray) -> tuple[int, int]:
-    """The innermost container with the title and a quarter of the other weight, or, untitled, with most of the weight.
-
-    If only the whole page will do, the article is taken to reach from its first to its last block with any weight.
+    links = np.pad(allowed & (marks & (LINK | TITLE) == LINK), 1)
+    return allowed & ~(links[1:-1] & (links[:-2] | links[2:] | (marks & LINKS > 0)))
+
+
+def _undeclared_article(page: Page, weights: np.ndarray, title: list[int]) -> tuple[int, int]:
+    """The range of blocks of an article that only its unique words, and perhaps a title, give away.
+
+    It lies in the innermost container with the title and a quarter of the other weight, or, untitled, with most of the
+    weight. It ends with the first home that holds a third of that container's weight; comments come after it.
     """
     body = weights.copy()
-    body[titles] = 0
+    body[title] = 0
     before = np.append(0, np.cumsum(body))
-    needed = before[-1] * (0.25 if len(titles) else 0.6)
-    for first, end in containers:
-        is_part = end - first < len(weights)
-        if is_part and before[end] - before[first] >= needed and all(first <= title < end for title in titles):
-            return first, end
+    needed = before[-1] * (0.25 if title else 0.6)
     weighty = np.flatnonzero(weights)
-    return weighty[0], weighty[-1] + 1
+    parts = ((a, b) for a, b, _ in page.containers if b - a < len(weights) and all(a <= at < b for at in title))
+    first, end = next(((a, b) for a, b in parts if before[b] - before[a] >= needed), (weighty[0], weighty[-1] + 1))
+
+    homes = np.array(page.homes[first:end])
+    is_major = (3 * np.bincount(homes, body[first:end]) > body[first:end].sum())[homes]
+    if is_major.any():
+        end = first + np.flatnonzero(homes == homes[is_major][0])[-1] + 1
+    return first, end
 
 
 def _is_near_copy(marks: np.ndarray, sizes: np.ndarray, kept: np.ndarray) -> bool:

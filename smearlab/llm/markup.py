@@ -26,12 +26,13 @@ CHROME_ELEMENTS = frozenset("aside button dialog footer label menu nav select".s
 # Words in class names, ids and roles that mark furniture. Those of the second set may also name a whole-page wrapper.
 CHROME_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disqus foot footer gdpr modal newsletter notice pager "
-    "pagination popup promo recommended related replies reply share sharing signup social sponsor sponsored "
-    "subscribe teaser".split()
+    "complementary consent contentinfo cookie cookies copyright discussion disqus foot footer gdpr modal newsletter "
+    "notice pager pagination popup promo recommended related replies reply responses share sharing signup social "
+    "sponsor sponsored subscribe teaser teasers trending".split()
 )
 WRAPPER_WORDS = frozenset(
-    "banner header masthead menu nav navbar navigation search sidebar toolbar topbar widget".split()
+    "aside banner header login masthead menu nav navbar navigation rail search side sidebar toolbar topbar "
+    "widget".split()
 )
 
 MARKUP = re.compile(
@@ -43,16 +44,21 @@ RAW_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name
 
 
 class Page(NamedTuple):
-    """The texts of the blocks, their bits, and the range of blocks in each container, inner ones first."""
+    """The blocks' texts, bits and homes, and each container's range of blocks and name, inner ones first.
+
+    Blocks have the same home if they lie directly in containers with the same tag and class inside the same home.
+    """
 
     texts: list[str]
     marks: list[int]
-    containers: list[tuple[int, int]]
+    homes: list[int]
+    containers: list[tuple[int, int, str]]
 
 
 class _Element(NamedTuple):
     name: str
     marks: int
+    home: int
     first_block: int
     nearest_block_element: int
 
@@ -82,8 +88,9 @@ def parse_page(html: str) -> Page:
 
 class _Reader:
     def __init__(self) -> None:
-        self.page = Page([], [], [])
-        self.stack = [_Element("html", 0, 0, 0)]
+        self.page = Page([], [], [], [])
+        self.stack = [_Element("html", 0, 0, 0, 0)]
+        self.homes: dict[tuple, int] = {}
         self.depths: dict[str, list[int]] = defaultdict(list, html=[0])
         self.pieces: list[tuple[str, int]] = []
 
@@ -100,12 +107,16 @@ class _Reader:
                 self.unwind(nearest)
         if name not in VOID_ELEMENTS:
             parent = self.stack[-1]
-            own = _marks(name, attributes, parent.marks)
+            values = {key: value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes.lower())}
+            own = _marks(name, values, parent.marks)
             # Whatever holds the article was a wrapper, and not the furniture that its name suggested.
             inherited = parent.marks & ~WRAPPED if own & MAIN else parent.marks
             nearest = len(self.stack) if is_block else parent.nearest_block_element
+            home = parent.home
+            if name in CONTAINERS:
+                home = self.homes.setdefault((home, name, values.get("class")), len(self.homes) + 1)
             self.depths[name].append(len(self.stack))
-            self.stack.append(_Element(name, own | inherited, len(self.page.texts), nearest))
+            self.stack.append(_Element(name, own | inherited, home, len(self.page.texts), nearest))
 
     def close(self, name: str) -> None:
         depth = self.depths[name][-1] if self.depths[name] else 0
@@ -116,12 +127,12 @@ class _Reader:
 
     def unwind(self, depth: int) -> None:
         while len(self.stack) > depth:
-            element = self.stack.pop()
-            self.depths[element.name].pop()
+            element = self.stack[-1]
             if element.name in CONTAINERS:
                 self.end_block()
                 if element.first_block < len(self.page.texts):
-                    self.page.containers.append((element.first_block, len(self.page.texts)))
+                    self.page.containers.append((element.first_block, len(self.page.texts), element.name))
+            self.depths[self.stack.pop().name].pop()
 
     def end_block(self) -> None:
         pieces, self.pieces = self.pieces, []
@@ -138,16 +149,16 @@ class _Reader:
                 marks |= LINK | LINKS if len(links) > 1 else LINK
             self.page.texts.append(text)
             self.page.marks.append(marks)
+            self.page.homes.append(self.stack[-1].home)
 
 
-def _marks(name: str, attributes: str, around: int) -> int:
-    """The bits that an element adds to those around it."""
-    values = {key: value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes.lower())} if attributes else {}
+def _marks(name: str, values: dict[str, str], around: int) -> int:
+    """The bits that an element with these attributes adds to those around it."""
+    if name in ("html", "body"):
+        return 0
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split() if values else []
     describing = ("has-", "with-", "no-", "tag-", "category-")
     words = {word for each in names if not each.startswith(describing) for word in re.findall("[a-z]+", each)}
-    if name in ("html", "body"):
-        return 0
     if name == "main" or values.get("role") == "main":
         return MAIN
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")

@@ -77,10 +77,12 @@ def test_a_host_of_nothing_but_near_copies_keeps_its_articles():
         ('<form><div class="layout-sidebar"><main><p>a<p hidden>b<p>see <a href=x>it</a> now</main>', "a\nsee it now"),
         ("<h1>t</h1><article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "t\na\nb\nc\nd"),
         ("<article><p>a<p><a href=x>b</a><p>c<li><a href=x>d</a><li><a href=x>e</a></article>", "a\nb\nc"),
+        ("<h1>site</h1><article><h1>t</h1><p>a</article><article><p>next up</article>", "t\na"),
+        ("<h1>t</h1><div class=x>a b</div><div class=x>c d</div><div><div>first!</div><div>no</div>", "t\na b\nc d"),
         ("<nav>only a menu</nav><p><a href=x>and a link</a>", ""),
         ("<div>" * 20_000 + "deep" + "</span><a " * 20_000, "deep"),
     ],
-    ids=["references", "raw", "furniture", "named", "wrappers", "lists", "links", "no article", "broken"],
+    ids="references raw furniture named wrappers lists links teasers comments empty broken".split(),
 )
 def test_markup_of_a_single_page(page, text):
     assert texts_of(page) == [text]
