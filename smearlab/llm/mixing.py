@@ -68,11 +68,12 @@ class Mixture:
         """For every input row: ``doc_id, n_tokens, domain`` (the likeliest), ``posteriors, rate, copies``."""
         names = F.lit(list(self.domains))
         likeliest = F.element_at(names, F.array_position("posteriors", F.array_max("posteriors")).cast("int"))
+        each = (F.col("posteriors")[place].alias(name) for place, name in enumerate(self.domains))
         return self.rates.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
             "key.doc_id",
             "n_tokens",
             likeliest.alias("domain"),
-            F.map_from_arrays(names, "posteriors").alias("posteriors"),
+            F.struct(*each).alias("posteriors"),
             "rate",
             _copies(seed).alias("copies"),
         )

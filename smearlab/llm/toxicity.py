@@ -52,10 +52,11 @@ class ToxicityChain:
         return text_function(predict, "array<double>")(text)
 
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """For every row: ``doc_id, toxic boolean, score``, and ``categories``, a map from category to probability."""
+        """For every row: ``doc_id, toxic boolean, score``, and ``categories``, a struct of all probabilities."""
         scored = documents.select("doc_id", self.probabilities(F.col("text")).alias("found"))
         score = F.element_at("found", -1)
-        categories = F.map_from_arrays(F.lit(list(self.categories)), "found").alias("categories")
+        each = (F.col("found")[place].alias(name) for place, name in enumerate(self.categories))
+        categories = F.struct(*each).alias("categories")
         return scored.select("doc_id", (score > threshold).alias("toxic"), score.alias("score"), categories)
 
     def drop_toxic(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:

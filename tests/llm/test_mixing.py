@@ -33,7 +33,7 @@ def test_expected_tokens_meet_the_targets_and_the_sample_follows_the_plan(docume
 
     planned = {row.doc_id: row for row in plan}
     assert all(planned[index].domain == language for index, _, language in ROWS)
-    assert planned[400].posteriors == planned[9001].posteriors == pytest.approx({"north": 0.8, "south": 0.2})
+    assert planned[400].posteriors == planned[9001].posteriors == pytest.approx((0.8, 0.2))
     assert planned[0].rate < planned[400].rate < planned[299].rate
     assert [planned[key].rate for key in (9001, 9002, 9003)] == [0, 0, 0] and planned[9005].n_tokens == 60
 

@@ -27,7 +27,7 @@ def chain(spark):
 def test_unseen_documents_get_their_verdict_and_category(spark, chain):
     for index, row in by_key(chain.score(table(spark, ROWS[450:])), "doc_id").items():
         expected = {0: {"insult", "toxic"}, 1: {"contempt", "toxic"}, 2: {"veiled", "toxic"}}.get(index % 9, set())
-        assert {name for name, probability in row["categories"] if probability > 0.5} == expected
+        assert {name for name, probability in row["categories"].items() if probability > 0.5} == expected
         assert row["toxic"] == bool(expected)
 
 
