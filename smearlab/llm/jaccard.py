@@ -97,8 +97,8 @@ class _Join:
         self.texts = self._store(candidates.distinct(), "texts")
 
     def pairs(self) -> DataFrame:
-        placed = _tiles_across(self.members.withColumn("settled", F.lit(False)))
-        found = self._verify(self._store(placed, "tiles"), _every_pair, "low bigint, high bigint, jaccard double")
+        placed = self._tiles_across(self.members.withColumn("settled", F.lit(False)))
+        found = self._verify(placed, _every_pair, "low bigint, high bigint, jaccard double")
         return found.groupBy("low", "high").agg(F.max("jaccard").alias("jaccard"))
 
     def components(self) -> DataFrame:
@@ -106,23 +106,10 @@ class _Join:
         groups = self._store(self.members.groupBy("anchor").agg(_blocks_needed().alias("blocks")), "groups")
         members = self.members.join(broadcast_if_small(groups), "anchor")
         edges = self._verify(_tiles_within(members), _spanning_edges, "low bigint, high bigint")
-        # An id with several texts ties their classes together.
-        extremes = (F.min("class_id").alias("first"), F.max("class_id").alias("last"))
-        versions = self.membership.dropna().groupBy("doc_id").agg(*extremes)
-        versions = self._store(versions.where("first < last").select("doc_id"), "versions")
-        ties = self.membership.where("class_id < doc_id").join(broadcast_if_small(versions), "doc_id", "semi")
-        roots = connected_components(edges.union(ties.select("class_id", "doc_id")), f"{self.folder}/within")
+        roots = connected_components(edges.union(self._ties()), f"{self.folder}/within")
         if groups.where("blocks > 1").count() == 0:
             return roots
-
-        crowded = members.where("blocks > 1")
-        crowded = crowded.join(broadcast_if_small(self._loners(crowded)), "doc_id", "anti")
-        crowded = crowded.join(broadcast_if_small(roots), "doc_id", "left")
-        crowded = crowded.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        sizes = crowded.groupBy("anchor", "component_id").count()
-        largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
-        crowded = crowded.join(largest, "anchor").withColumn("settled", F.col("component_id") == F.col("largest"))
-        placed = self._store(_tiles_across(crowded.select("anchor", "doc_id", "n_shingles", "settled")), "tiles")
+        placed = self._tiles_across(self._settle(members.where("blocks > 1"), roots))
         edges = self._verify(placed, _spanning_edges, "low bigint, high bigint")
         return connected_components(edges.union(roots.select("component_id", "doc_id")), f"{self.folder}/across")
 
@@ -162,6 +149,37 @@ class _Join:
         shared = self._store(buckets.where("rows > 1").drop("rows"), "shared")
         return join_on_hash(signed, shared, "signature").select("anchor", "doc_id", "n_shingles").distinct()
 
+    def _ties(self) -> DataFrame:
+        """Edges to the classes of an id that has several different texts."""
+        extremes = (F.min("class_id").alias("first"), F.max("class_id").alias("last"))
+        versions = self.membership.dropna().groupBy("doc_id").agg(*extremes)
+        versions = self._store(versions.where("first < last").select("doc_id"), "versions")
+        ties = self.membership.where("class_id < doc_id").join(broadcast_if_small(versions), "doc_id", "semi")
+        return ties.select("class_id", "doc_id")
+
+    def _settle(self, crowded: DataFrame, roots: DataFrame) -> DataFrame:
+        """The members of large groups that may still gain a link; those of the largest component are ``settled``."""
+        hopeful = crowded.join(broadcast_if_small(self._loners(crowded)), "doc_id", "anti")
+        hopeful = hopeful.join(broadcast_if_small(roots), "doc_id", "left")
+        hopeful = hopeful.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        sizes = hopeful.groupBy("anchor", "component_id").count()
+        largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
+        marked = hopeful.join(broadcast_if_small(self._store(largest, "largest")), "anchor")
+        return marked.selectExpr("anchor", "doc_id", "n_shingles", "component_id = largest AS settled")
+
+    def _tiles_across(self, members: DataFrame) -> DataFrame:
+        """Tiles in which any two members of a group meet, unless both are ``settled``."""
+        settled = F.col("settled")
+        needed = (_blocks_needed(~settled).alias("open"), _blocks_needed(settled).alias("closed"))
+        counts = self._store(members.groupBy("anchor").agg(*needed).where("open > 0"), "blocks")
+        draw = F.xxhash64("doc_id")
+        own = F.when(settled, F.col("open") + F.pmod(draw, "closed")).otherwise(F.pmod(draw, "open"))
+        partners = F.sequence(F.lit(0), F.col("open") + F.when(settled, 0).otherwise(F.col("closed")) - 1)
+        placed = members.join(broadcast_if_small(counts), "anchor")
+        placed = placed.select("anchor", "doc_id", own.alias("own"), F.explode(partners).alias("other"))
+        tile = (F.least("own", "other").alias("block"), F.greatest("own", "other").alias("partner"))
+        return self._store(placed.select("anchor", "doc_id", *tile), "tiles")
+
     def _loners(self, crowded: DataFrame) -> DataFrame:
         """The ids that share too few shingles with all other members of large groups together to link with any."""
 
@@ -207,20 +225,6 @@ def _tiles_within(members: DataFrame) -> DataFrame:
     return members.select("anchor", "doc_id", F.explode(blocks).alias("block")).withColumn("partner", F.col("block"))
 
 
-def _tiles_across(members: DataFrame) -> DataFrame:
-    """Tiles in which any two members of a group meet, unless both are ``settled``."""
-    settled = F.col("settled")
-    needed = (_blocks_needed(~settled).alias("open"), _blocks_needed(settled).alias("closed"))
-    counts = members.groupBy("anchor").agg(*needed)
-    draw = F.xxhash64("doc_id")
-    own = F.when(settled, F.col("open") + F.pmod(draw, "closed")).otherwise(F.pmod(draw, "open"))
-    partners = F.sequence(F.lit(0), F.col("open") + F.when(settled, 0).otherwise(F.col("closed")) - 1)
-    placed = members.join(counts.where("open > 0"), "anchor")
-    placed = placed.select("anchor", "doc_id", own.alias("own"), F.explode(partners).alias("other"))
-    tile = (F.least("own", "other").alias("block"), F.greatest("own", "other").alias("partner"))
-    return placed.select("anchor", "doc_id", *tile)
-
-
 def _every_pair(ids: np.ndarray, similarities: np.ndarray) -> pa.Table:
     low, high = np.nonzero((similarities > 0) & np.less.outer(ids, ids))
     return pa.table({"low": ids[low], "high": ids[high], "jaccard": similarities[low, high]})
