@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from smearlab.llm.components import connected_components
 from smearlab.llm.frames import document_key, join_on_hash, unused_name
 from smearlab.llm.shingle_sets import ShingleSets
-from smearlab.llm.tokens import text_function, to_lists, to_struct
+from smearlab.llm.tokens import small_batches, text_function, to_lists, to_struct
 from smearlab.operators.joins import broadcast_if_small
 from smearlab.sources.workspace import materialize, scratch_folder
 
@@ -40,7 +40,7 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, thre
     Two documents link if their similarity is at least the threshold, and links are followed to any length. Documents
     already known to be connected are not compared, so a crowd of near copies costs about as much as it has members.
     """
-    with scratch_folder(documents.sparkSession, "jaccard") as folder:
+    with scratch_folder(documents.sparkSession, "jaccard") as folder, small_batches(documents.sparkSession):
         join = _Join(documents, shingle_words, threshold, folder)
         roots = join.components().withColumnRenamed("doc_id", "class_id")
         component = F.coalesce("component_id", "class_id").alias("component_id")
@@ -53,7 +53,7 @@ def similar_pairs(documents: DataFrame, shingle_words: int = 5, threshold: float
 
     A crowd of near copies has quadratically many links; ``near_duplicate_components`` does without them.
     """
-    with scratch_folder(documents.sparkSession, "jaccard") as folder:
+    with scratch_folder(documents.sparkSession, "jaccard") as folder, small_batches(documents.sparkSession):
         join = _Join(documents, shingle_words, threshold, folder)
         return materialize(join.pairs()), materialize(join.membership)
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on in slices of about this size, which keeps the temporaries in the cache.
 SLICE_BYTES = 2**18
 ROW_OVERHEAD_BYTES = 64
+SMALL_BATCH_BYTES = 2**22
 
 # Tables from a byte to its kind. A token is a run of bytes of one kind, and kind 0 only separates.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -24,6 +26,18 @@ WORDS_AND_SIGNS = bytes(visible + word for visible, word in zip(BETWEEN_SPACES,
 LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send Python small Arrow batches for the length of the block; they lie outside the heap, in several copies."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``SLICE_BYTES``. A longer text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_OVERHEAD_BYTES
