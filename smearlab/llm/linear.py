@@ -69,10 +69,11 @@ class SparseRows:
         seen = np.zeros(2**16, bool)
         seen[vocabulary.astype(np.uint16)] = True
         entries = np.flatnonzero(seen[self.columns.astype(np.uint16)])
-        places = np.searchsorted(vocabulary, self.columns[entries])
+        places = np.searchsorted(vocabulary, self.columns[entries]).astype(np.int32)
         known = vocabulary.take(places, mode="clip") == self.columns[entries]
-        sizes = np.diff(np.searchsorted(entries[known], np.cumsum(self.sizes)), prepend=0)
-        return SparseRows(sizes, places[known], self.values[entries[known]])
+        entries = entries[known]
+        sizes = np.diff(np.searchsorted(entries, np.cumsum(self.sizes)), prepend=0)
+        return SparseRows(sizes, places[known].astype(np.intp), self.values[entries])
 
 
 SPARSE_ROW = "struct<columns: array<int>, values: array<float>>"

@@ -94,6 +94,8 @@ def fit_toxicity_chain(
         fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
         columns = [fold, "weight", F.array(*targets.values()).alias("targets"), words("text").alias("words")]
         examples = sample.select("doc_id", *columns).toArrow().sort_by("doc_id")
+    # Arrow would keep the memory of the unsorted copies all through the fit.
+    pa.default_memory_pool().release_unused()
     links = fit_chain(
         SparseRows.from_arrow(examples["words"].combine_chunks()),
         np.array(examples["targets"].to_pylist(), bool).reshape(-1, len(targets)),
