@@ -7,6 +7,7 @@ never deleted: those that a write replaces are kept below ``_superseded``, which
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Collection, Sequence
 
@@ -15,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smearlab.operators.joins import broadcast_if_small
+from smearlab.operators.joins import MAX_BROADCAST_ROWS
 from smearlab.sources.workspace import locate
 
 _PENDING = "_pending"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Parquet would otherwise buffer a hundred rows before it looks at their size, which is too many for tensors.
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "parquet.page.size.row.check.min": "1", "parquet.block.size": 2**25}
 
@@ -46,12 +48,15 @@ class OutputTable:
         self.partition_by = [partition_by] if partition_by else []
         self._filesystem, self._root = locate(spark, self.folder)
         self._own_files: set[str] = set()
+        # A stream writes from one thread while its owner reads from another.
+        self._moving = threading.RLock()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        if self._has(_PENDING):
-            self._publish()
-        return self._has("_SUCCESS")
+        with self._moving:
+            if self._has(_PENDING):
+                self._publish()
+            return self._has("_SUCCESS")
 
     def read(self) -> DataFrame:
         """The current rows. The result is valid until the next write."""
@@ -77,36 +82,32 @@ class OutputTable:
         staging = self._stage(rows)
         staged = self._load([f"{staging}/{name}" for name in self._data_files(staging)], staging)
         changed = staged if removed is None else staged.unionByName(removed, allowMissingColumns=True)
-        keys = self._keys_of(changed)
-        touched = self._files_holding(changed, keys)
+        path = F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_by))
+        keys, nearby = self._search(changed)
+        holders = self._join(nearby.withColumn("_file", path), keys, "semi").select("_file").distinct()
+        touched = [name for (name,) in holders.collect()]
         if touched:
-            self._stage(self._load(touched).join(keys, F.struct(*self.keys) == keys["_key"], "anti"), staging)
+            self._stage(self._join(self._load(touched), keys, "anti"), staging)
         self._commit(staging, touched)
         return self
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the keys of ``rows``. Other partitions than theirs are not opened."""
-        keys = self._keys_of(rows)
-        stored = self._load(self._files_near(rows) if self.exists() else [])
-        return stored.join(keys, F.struct(*self.keys) == keys["_key"], "semi")
+        keys, nearby = self._search(rows)
+        return self._join(nearby, keys, "semi")
 
-    def _keys_of(self, rows: DataFrame) -> DataFrame:
+    def _search(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The keys of the rows, to be broadcast if they are few, and all stored rows of their partitions."""
         if not self.keys:
             raise ValueError(f"the keys of {self.folder} must be given")
-        return broadcast_if_small(rows.select(F.struct(*self.keys).alias("_key")))
-
-    def _files_near(self, rows: DataFrame) -> list[str]:
-        if not self.partition_by:
-            return self._data_files(".")
-        (name,) = self.partition_by
-        values = rows.select(F.coalesce(F.col(name).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))).distinct()
-        return [file for (value,) in values.collect() for file in self._data_files(".", f"{name}={value}")]
+        names = (F.expr(f"'{name}=' || nvl(string({name}), '{_NULL_PARTITION}')") for name in self.partition_by)
+        counts = dict(rows.groupBy(F.concat_ws("/", *names)).count().collect())
+        files = [file for partition in counts for file in self._data_files(".", partition)] if self.exists() else []
+        keys = rows.select(F.struct(*self.keys).alias("_key"))
+        return F.broadcast(keys) if sum(counts.values()) <= MAX_BROADCAST_ROWS else keys, self._load(files)
 
-    def _files_holding(self, rows: DataFrame, keys: DataFrame) -> list[str]:
-        """The data files that have any of the keys, found by reading key columns alone."""
-        path = F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_by))
-        placed = self._load(self._files_near(rows)).select(F.struct(*self.keys).alias("_key"), path.alias("path"))
-        return [row.path for row in placed.join(keys, "_key", "semi").select("path").distinct().collect()]
+    def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return stored.join(keys, F.struct(*self.keys) == F.col("_key"), how)
 
     def _load(self, files: Sequence[str], base: str = ".") -> DataFrame:
         reader = self.spark.read.option("basePath", f"{self.folder}/{base}") if files else self.spark.read
@@ -125,8 +126,9 @@ class OutputTable:
         stream = self._filesystem.create(self._path(f"{staging}/_replaces"))
         stream.write("\n".join(replaced).encode())
         stream.close()
-        self._move(staging, _PENDING)
-        self._own_files.update(self._publish(is_own=True))
+        with self._moving:
+            self._move(staging, _PENDING)
+            self._own_files.update(self._publish(is_own=True))
 
     def _publish(self, is_own: bool = False) -> list[str]:
         """Carry out the pending write. Every step may be repeated."""

@@ -14,6 +14,8 @@ from tests import odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC and with summer time, so that no result can lean on the session's zone.

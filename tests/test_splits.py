@@ -77,7 +77,7 @@ def test_stored_subsets_partition_the_manifest(spark, data_dir, tmp_path):
     training = splits.select_subset(stored, "training")
     labelled = {row["image_id"] for row in table_rows(data_dir, "image_manifest") if row["label"] in (0, 1)}
     assert sorted([*by_key(validation, "image_id"), *by_key(training, "image_id")]) == sorted(labelled)
-    assert {path.name for path in tmp_path.glob("split/*/subset=*")} == {"subset=training", "subset=validation"}
+    assert {path.name for path in tmp_path.glob("split/subset=*")} == {"subset=training", "subset=validation"}
 
 
 def test_epoch_order_numbers_every_row_and_keeps_validation_fixed(spark, any_dir, small_ranges):
