@@ -37,8 +37,8 @@ BLOCK_SHINGLES = 2**19
 def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """For every row of ``doc_id, text``: ``doc_id, n_shingles`` and ``component_id``, the smallest id linked to it.
 
-    Two documents link if their similarity is at least the threshold, and links are followed to any length. Documents
-    already known to be connected are not compared, so a crowd of near copies costs about as much as it has members.
+    Two documents link if their similarity is at least the threshold, and links are followed to any length. In a large
+    group, documents known to be connected are not compared, nor are those that share little more than a passage.
     """
     with scratch_folder(documents.sparkSession, "jaccard") as folder, small_batches(documents.sparkSession):
         join = _Join(documents, shingle_words, threshold, folder)
@@ -159,9 +159,9 @@ class _Join:
 
     def _settle(self, crowded: DataFrame, roots: DataFrame) -> DataFrame:
         """The members of large groups that may still gain a link; those of the largest component are ``settled``."""
-        hopeful = crowded.join(broadcast_if_small(self._loners(crowded)), "doc_id", "anti")
-        hopeful = hopeful.join(broadcast_if_small(roots), "doc_id", "left")
-        hopeful = hopeful.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        labelled = crowded.join(broadcast_if_small(roots), "doc_id", "left")
+        labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        hopeful = labelled.join(broadcast_if_small(self._hopeful(labelled)), "doc_id", "semi")
         sizes = hopeful.groupBy("anchor", "component_id").count()
         largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
         marked = hopeful.join(broadcast_if_small(self._store(largest, "largest")), "anchor")
@@ -180,23 +180,24 @@ class _Join:
         tile = (F.least("own", "other").alias("block"), F.greatest("own", "other").alias("partner"))
         return self._store(placed.select("anchor", "doc_id", *tile), "tiles")
 
-    def _loners(self, crowded: DataFrame) -> DataFrame:
-        """The ids that share too few shingles with all other members of large groups together to link with any."""
+    def _hopeful(self, labelled: DataFrame) -> DataFrame:
+        """The ids that share enough shingles with all other components together to link with one of them.
+
+        This rules out the documents that are in a large group only because they quote a common passage.
+        """
 
         def listed(sets: ShingleSets) -> pa.Array:
             return to_struct(size=sets.sizes, shingles=to_lists(sets.hashes.view(np.int64), sets.sizes))
 
-        texts = self.texts.join(broadcast_if_small(crowded.select("doc_id")), "doc_id", "semi")
-        sets = texts.select("doc_id", self._of_sets(listed, "struct<size: bigint, shingles: array<bigint>>"))
-        shingles = sets.select("doc_id", F.explode_outer("set.shingles").alias("shingle"))
-        private = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
-        private = private.where("rows = 1").groupBy("doc_id").count()
-        # The sizes of all texts of an id are added up, which can only keep it in the search.
-        totals = (F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("least"))
-        sizes = self.membership.groupBy("doc_id").agg(*totals)
+        components = self._store(labelled.select("doc_id", "component_id").distinct(), "crowded")
+        sets = self.texts.join(broadcast_if_small(components), "doc_id")
+        sets = sets.select("*", self._of_sets(listed, "struct<size: bigint, shingles: array<bigint>>"))
+        shingles = sets.select("doc_id", "component_id", "set.size", F.explode_outer("set.shingles").alias("shingle"))
+        reach = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("crosses"))
+        crossing = self._store(reach.where("crosses").select("shingle"), "crossing")
+        shared = join_on_hash(shingles, crossing, "shingle", "semi").groupBy("doc_id", "size").count()
         over, under = self.threshold.as_integer_ratio()
-        hopeless = under * (F.col("total") - F.col("count")) < over * F.col("least")
-        return self._store(private.join(sizes, "doc_id").where(hopeless).select("doc_id"), "loners")
+        return self._store(shared.where(under * F.col("count") >= over * F.col("size")).select("doc_id"), "hopeful")
 
     def _verify(self, placed: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
         """What ``report`` makes of the sorted ids and the similarity matrix of each tile."""
