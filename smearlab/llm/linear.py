@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,11 +79,19 @@ class SparseRows:
 SPARSE_ROW = "struct<columns: array<int>, values: array<float>>"
 
 
-def bag_of_tokens(texts: pa.Array, kinds: bytes) -> SparseRows:
-    """Each whole text as a unit vector of damped counts of its hashed, lower-cased tokens."""
-    hashes, sizes = hash_tokens(pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " "), kinds)
+def bag_of_tokens(texts: pa.Array, kinds: bytes, stem_bytes: Sequence[int] = ()) -> SparseRows:
+    """Each whole text as a unit vector of damped counts of its hashed, lower-cased tokens.
+
+    A token also counts as its stem of each length in ``stem_bytes`` that it exceeds.
+    """
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " ")
+    hashes, sizes = hash_tokens(plain, kinds)
     rows = np.repeat(np.arange(len(texts), dtype=np.uint64) << FEATURE_BITS, sizes)
-    return SparseRows.from_keys(rows | hashes >> (64 - FEATURE_BITS), FEATURE_BITS, len(texts)).normalised()
+    keys = [rows | hashes >> (64 - FEATURE_BITS)]
+    for length in stem_bytes:
+        stems, _ = hash_tokens(plain, kinds, length)
+        keys.append((rows | stems >> (64 - FEATURE_BITS))[stems != hashes])
+    return SparseRows.from_keys(np.concatenate(keys), FEATURE_BITS, len(texts)).normalised()
 
 
 def no_features(count: int) -> SparseRows:
@@ -137,13 +145,11 @@ def fit_logistic(
     return LinearModel(vocabulary, best[:split] * scales, best[split:-1], 10.0 * best[-1])
 
 
-def _telling_features(sparse: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted columns whose presence depends on the label, and the log-ratio of their shares in both classes."""
-    columns, rows = np.unique(sparse.columns, return_counts=True)
-    in_positives, counts = np.unique(sparse.columns[np.repeat(labels, sparse.sizes)], return_counts=True)
-    positive = np.zeros(len(columns))
-    positive[np.searchsorted(columns, in_positives)] = counts
-    total, positives = len(labels), labels.sum()
+def weigh_evidence(rows: np.ndarray, positive: np.ndarray, total: int, positives: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each feature's presence depends on the label, and the log-ratio of its shares in both classes.
+
+    A feature occurs in ``rows`` of the ``total`` examples, and in ``positive`` of the ``positives`` among them.
+    """
 
     def log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
         return sum(n * np.log(np.maximum(n, 1) / np.maximum(trials, 1)) for n in (hits, trials - hits))
@@ -152,7 +158,16 @@ def _telling_features(sparse: SparseRows, labels: np.ndarray) -> tuple[np.ndarra
     telling = 2 * (apart - log_likelihood(positives, total)) >= MIN_EVIDENCE
     prior = (positives + 1) / (total + 2)
     ratios = np.log((positive + prior) / prior) - np.log((rows - positive + 1 - prior) / (1 - prior))
-    telling &= np.abs(ratios) >= np.log(MIN_RATIO)
+    return telling & (np.abs(ratios) >= np.log(MIN_RATIO)), ratios
+
+
+def _telling_features(sparse: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted columns whose presence depends on the label, and their log-ratios."""
+    columns, rows = np.unique(sparse.columns, return_counts=True)
+    in_positives, counts = np.unique(sparse.columns[np.repeat(labels, sparse.sizes)], return_counts=True)
+    positive = np.zeros(len(columns))
+    positive[np.searchsorted(columns, in_positives)] = counts
+    telling, ratios = weigh_evidence(rows, positive, len(labels), labels.sum())
     return columns[telling], ratios[telling]
 
 

@@ -94,8 +94,11 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return starts
 
 
-def hash_tokens(texts: pa.Array, kinds: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all tokens in order, with A-Z lower-cased, and the number of tokens in each text."""
+def hash_tokens(texts: pa.Array, kinds: bytes, limit: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of all tokens in order, with A-Z lower-cased, and the number of tokens in each text.
+
+    With a ``limit``, a token is hashed by its stem: at most so many of its first bytes.
+    """
     data, offsets = utf8_bytes(texts)
     kind = np.frombuffer(data.translate(kinds) + b"\0", np.uint8)
     is_edge = run_starts(kind)
@@ -103,7 +106,7 @@ def hash_tokens(texts: pa.Array, kinds: bytes) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(is_edge)
     tokens = np.flatnonzero(kind[edges])
     starts = edges[tokens]
-    lengths = edges[tokens + 1] - starts
+    lengths = (edges[tokens + 1] - starts).clip(0, limit)
 
     # Tokens are read eight bytes at a time. Later pieces are mixed with their place and added to the first.
     eights = np.ndarray(len(data) + 1, "<u8", data.lower() + bytes(8), strides=(1,))

@@ -1,7 +1,7 @@
 """Toxicity by a classifier chain (Read et al., 2011).
 
-One linear model per category reads the words of a document and the probabilities of all categories before it. In
-training those probabilities are out-of-fold predictions, so a later model learns how far the earlier ones can be
+One linear model per category reads a document's words, their stems, and the probabilities of all categories before it.
+In training those probabilities are out-of-fold predictions, so a later model learns how far the earlier ones can be
 trusted on documents that they have not seen. The last link of the chain gives the overall verdict.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smearlab.llm.labels import labelled_sample, settled_labels
-from smearlab.llm.linear import SPARSE_ROW, LinearModel, SparseRows, bag_of_tokens, fit_logistic, sigmoid
+from smearlab.llm.linear import (
+    SPARSE_ROW,
+    LinearModel,
+    SparseRows,
+    bag_of_tokens,
+    fit_logistic,
+    sigmoid,
+    weigh_evidence,
+)
 from smearlab.llm.tokens import WORDS, text_function, to_lists
-from smearlab.sources.workspace import scratch_folder
+from smearlab.sources.workspace import materialize, scratch_folder
 
 # Common English terms of abuse. They only sort documents already labelled toxic into categories for training.
 SEED_WORDS = {
@@ -29,6 +37,9 @@ SEED_WORDS = {
 }
 # A word has about a twentieth of a unit vector. Scaled by this, a handful of words can outweigh the prior.
 WORD_SCALE = 10.0
+# Stems pool the evidence of a word's inflections and compounds, each of which may be too rare to learn.
+STEM_BYTES = (4, 6)
+FEATURE_BUCKETS = 64
 
 
 @dataclass(frozen=True)
@@ -42,7 +53,7 @@ class ToxicityChain:
         """An array with the probability of each category. A null text or one without words has 0 for all."""
 
         def predict(texts: pa.Array) -> pa.Array:
-            words = bag_of_tokens(texts, WORDS)
+            words = word_features(texts)
             found = np.zeros((len(texts), 0))
             for link in self.links:
                 found = np.column_stack([found, sigmoid(link.margins(words, found))])
@@ -89,13 +100,10 @@ def fit_toxicity_chain(
         else:
             targets = _seeded_categories(seed_words)
         targets = {name: target for name, target in targets.items() if name != "toxic"} | {"toxic": F.col("label")}
-        words = text_function(lambda batch: bag_of_tokens(batch, WORDS).to_arrow(), SPARSE_ROW)
         # Copies of a text share a fold, or they would be predicted by a model that has seen them.
         fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
-        columns = [fold, "weight", F.array(*targets.values()).alias("targets"), words("text").alias("words")]
-        examples = sample.select("doc_id", *columns).toArrow().sort_by("doc_id")
-    # Arrow would keep the memory of the unsorted copies all through the fit.
-    pa.default_memory_pool().release_unused()
+        sample = sample.select("doc_id", "text", fold, "weight", F.array(*targets.values()).alias("targets"))
+        examples = _fetch_examples(materialize(sample, f"{folder}/examples"))
     links = fit_chain(
         SparseRows.from_arrow(examples["words"].combine_chunks()),
         np.array(examples["targets"].to_pylist(), bool).reshape(-1, len(targets)),
@@ -105,6 +113,45 @@ def fit_toxicity_chain(
     return ToxicityChain(tuple(targets), links)
 
 
+def word_features(texts: pa.Array) -> SparseRows:
+    """What the chain reads of each text."""
+    return bag_of_tokens(texts, WORDS, STEM_BYTES)
+
+
+def useful_features(examples: DataFrame) -> np.ndarray:
+    """The sorted features that some link would use, fitted on all of ``text, fold, targets`` or without one fold.
+
+    They are counted on the executors. As no model uses any other, leaving those out changes no weight.
+    """
+    kinds = sorted(examples.groupBy("fold", "targets").count().collect())
+    if not kinds:
+        return np.zeros(0, np.int32)
+    folds, targets, sizes = map(np.array, zip(*kinds))
+    training_sets = [np.ones(len(kinds), bool), *(folds != fold for fold in np.unique(folds))]
+
+    def list_features(texts: pa.Array) -> pa.Array:
+        words = word_features(texts)
+        return to_lists(words.columns, words.sizes)
+
+    def choose(counts: pa.Table) -> pa.Table:
+        features, places = np.unique(counts["feature"].to_numpy(), return_inverse=True)
+        kind, count = counts["kind"].to_numpy(), counts["count"].to_numpy()
+        useful = np.zeros(len(features), bool)
+        for seen in training_sets:
+            rows = np.bincount(places, count * seen[kind])
+            for marked in targets.T & seen:
+                positive = np.bincount(places, count * marked[kind])
+                useful |= weigh_evidence(rows, positive, sizes[seen].sum(), sizes[marked].sum())[0]
+        return pa.table({"feature": features[useful]})
+
+    known = F.array(*(F.struct(F.lit(row.fold).alias("fold"), F.lit(row.targets).alias("targets")) for row in kinds))
+    numbered = examples.select("text", (F.array_position(known, F.struct("fold", "targets")) - 1).alias("kind"))
+    feature = F.explode(text_function(list_features, "array<int>")("text")).alias("feature")
+    counts = numbered.select(feature, "kind").groupBy("feature", "kind").count()
+    chosen = counts.groupBy(F.col("feature") % FEATURE_BUCKETS).applyInArrow(choose, "feature int")
+    return np.sort(chosen.toArrow()["feature"].to_numpy())
+
+
 def fit_chain(
     words: SparseRows, targets: np.ndarray, weights: np.ndarray, folds: np.ndarray
 ) -> tuple[LinearModel, ...]:
@@ -130,6 +177,18 @@ def out_of_fold(
     return probabilities
 
 
+def _fetch_examples(examples: DataFrame) -> pa.Table:
+    """The examples by id, each text replaced by its useful ``words``, which are a small share of all."""
+    vocabulary = useful_features(examples)
+
+    def describe(texts: pa.Array) -> pa.Array:
+        known = word_features(texts).restricted(vocabulary)
+        return replace(known, columns=vocabulary[known.columns]).to_arrow()
+
+    described = examples.withColumn("words", text_function(describe, SPARSE_ROW)("text"))
+    return described.drop("text").toArrow().sort_by("doc_id")
+
+
 def _seeded_categories(seed_words: Mapping[str, Sequence[str]]) -> dict[str, Column]:
     def mentions(words: Sequence[str]) -> Column:
         return F.col("text").rlike(rf"(?iuU)\b(?:{'|'.join(map(re.escape, words))})\b") if words else F.lit(False)

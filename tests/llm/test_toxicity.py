@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from smearlab.llm import toxicity
 from smearlab.llm.linear import bag_of_tokens
 from smearlab.llm.queries import read_text_table
 from smearlab.llm.tokens import WORDS
-from smearlab.llm.toxicity import fit_toxicity_chain, out_of_fold
+from smearlab.llm.toxicity import fit_chain, fit_toxicity_chain, out_of_fold, useful_features, word_features
 from tests.llm.corpus import ODD_ROWS, ids_of, prose, table
 from tests.support import by_key
 
@@ -46,6 +47,28 @@ def test_an_example_never_informs_its_own_probability():
     assert np.array_equal(honest[folds == 0], flipped[folds == 0]) and not np.allclose(honest, flipped)
 
 
+@pytest.mark.parametrize(("stem_bytes", "caught"), [(toxicity.STEM_BYTES, [300, 305, 310, 315]), ((), [])])
+def test_a_word_that_never_has_the_same_ending_is_learned_by_its_stem(spark, monkeypatch, stem_bytes, caught):
+    monkeypatch.setattr(toxicity, "STEM_BYTES", stem_bytes)
+    rows = [(index, prose(index, 30) + ("" if index % 5 else f" zorpel{index}")) for index in range(320)]
+    labels = table(spark, [(index, int(index % 5 == 0), 0) for index in range(300)], LABEL_SCHEMA)
+    chain = fit_toxicity_chain(table(spark, rows), labels)
+    assert ids_of(chain.score(table(spark, rows[300:])).where("toxic")) == caught
+
+
+def test_choosing_features_on_the_executors_changes_no_weight(spark):
+    texts, numbers = [text for _, text in ROWS], np.arange(630)
+    targets, folds = np.column_stack([numbers % 9 == 0, numbers % 9 < 3]), numbers % 4
+    rows = list(zip(texts, folds.tolist(), targets.tolist()))
+    vocabulary = useful_features(table(spark, rows, "text string, fold bigint, targets array<boolean>"))
+    words = word_features(pa.array(texts))
+    assert len(vocabulary) < len(np.unique(words.columns)) / 10
+    chains = (fit_chain(inputs, targets, np.ones(630), folds) for inputs in (words, words.restricted(vocabulary)))
+    for from_all, from_chosen in zip(*chains):
+        assert np.array_equal(from_all.vocabulary, vocabulary[from_chosen.vocabulary])
+        assert np.array_equal(from_all.sparse_weights, from_chosen.sparse_weights)
+
+
 def test_labelled_categories_replace_the_seed_words(spark):
     chain = fit_toxicity_chain(table(spark, ROWS), table(spark, LABELS, LABEL_SCHEMA), categories=["veiled"])
     assert chain.categories == ("veiled", "toxic")
@@ -68,4 +91,4 @@ def test_held_out_accuracy_on_the_sample_tables(spark, large_dir):
     chain = fit_toxicity_chain(documents, labels.where("doc_id % 4 > 0"))
     scored = chain.score(documents.where("doc_id % 4 = 0")).selectExpr("doc_id", "int(toxic) AS called")
     rates = dict(scored.join(labels, "doc_id").groupBy("toxic").avg("called").collect())
-    assert rates[1] > 0.85 and rates[0] < 0.01
+    assert rates[1] > 0.92 and rates[0] < 0.01
