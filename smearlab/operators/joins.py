@@ -1,4 +1,4 @@
-"""Joins whose sides may be of any size: a checked broadcast, and a join that shares out the rows of hot keys."""
+"""Joins whose sides may be of any size: a checked broadcast, and joins that share out the rows of hot keys."""
 
 from __future__ import annotations
 
@@ -21,6 +21,21 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if is_small(narrow) else narrow
 
 
+def look_up(rows: DataFrame, narrow: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join with a table of narrow rows, in which no task gets more than its share of the rows of one key.
+
+    If the table is too large to broadcast, the rows of a key are dealt into as many parts as there are cores, by their
+    ``spread_by`` column, and the key's entry is copied once for each part that has rows.
+    """
+    if is_small(narrow):
+        return rows.join(F.broadcast(narrow), key, "left")
+    parts = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)))
+    copies = dealt.select(key, "_part").distinct().join(narrow, key)
+    # The copies already lie by key, and Spark would follow that layout unless it is given another.
+    return dealt.join(copies.repartition(key, "_part"), [key, "_part"], "left").drop("_part")
+
+
 def salted_join(requests: DataFrame, items: DataFrame, key: str, request_id: str) -> DataFrame:
     """Inner join of narrow requests with the wide items that they name, evenly spread over the tasks.
 

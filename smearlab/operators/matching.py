@@ -1,7 +1,7 @@
 """Matching scores with the manifest by ``image_id``.
 
 Scores are reduced to one row per image, or per run and image, before each join, so an image that is scored very often
-makes no hot key. One that very many runs have scored is left to the skew handling of adaptive execution.
+makes no hot key. One that very many runs have scored is spread over the tasks by run.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from smearlab.constants import POSITIVE, THRESHOLD
 from smearlab.functions.scores import is_scored
+from smearlab.operators.joins import look_up
 from smearlab.operators.metrics import CELLS, confusion_counts, ratios
 from smearlab.operators.ordering import SortRanges
 
@@ -36,7 +37,7 @@ def metrics_by_slide(scores: DataFrame, manifest: DataFrame, threshold: float =
     """Each run's errors per slide. Unknown images and images without a slide form one null slide."""
     keys = ["run_id", "slide_id"]
     per_image = confusion_counts(scores, ["run_id", "image_id"], threshold)
-    located = per_image.join(manifest.select("image_id", "slide_id"), "image_id", "left")
+    located = look_up(per_image, manifest.select("image_id", "slide_id"), "image_id", "run_id")
     counts = located.groupBy(*keys).agg(*(F.sum(cell).alias(cell) for cell in CELLS))
     images = sum(map(F.col, CELLS)).alias("images")
     return counts.select(*keys, images, *CELLS, *ratios("accuracy", "recall", "specificity"))
@@ -47,5 +48,5 @@ def missed_infections(scores: DataFrame, manifest: DataFrame, threshold: float =
     misses = scores.where((F.col("label") == POSITIVE) & F.col("score").between(0.0, threshold))
     worst = misses.groupBy("run_id", "image_id").agg(F.min("score").alias("score"))
     ranked = SortRanges(misses, ["run_id"], ["score", "image_id"]).number(worst, "miss_rank")
-    located = ranked.join(manifest.select("image_id", "image_path"), "image_id", "left")
+    located = look_up(ranked, manifest.select("image_id", "image_path"), "image_id", "run_id")
     return located.select("run_id", "image_id", "image_path", "score", "miss_rank")
