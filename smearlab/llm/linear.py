@@ -75,6 +75,11 @@ class SparseRows:
         sizes = np.diff(np.searchsorted(entries, np.cumsum(self.sizes)), prepend=0)
         return SparseRows(sizes, places[known].astype(np.intp), self.values[entries])
 
+    def only(self, vocabulary: np.ndarray) -> SparseRows:
+        """Only the columns of a sorted vocabulary, under their own numbers."""
+        known = self.restricted(vocabulary)
+        return SparseRows(known.sizes, vocabulary[known.columns], known.values)
+
 
 SPARSE_ROW = "struct<columns: array<int>, values: array<float>>"
 
@@ -126,7 +131,7 @@ def fit_logistic(
     Sparse features enter only on evidence, and scaled by their naive Bayes log-ratio (Wang and Manning, 2012) times
     ``sparse_scale``, so that a telling word needs few examples. Without rows every margin is 0.
     """
-    vocabulary, ratios = _telling_features(sparse, labels)
+    vocabulary, ratios = telling_features(sparse, labels)
     scales = sparse_scale * np.abs(ratios)
     known = sparse.restricted(vocabulary)
     values = known.values * scales[known.columns]
@@ -161,7 +166,7 @@ def weigh_evidence(rows: np.ndarray, positive: np.ndarray, total: int, positives
     return telling & (np.abs(ratios) >= np.log(MIN_RATIO)), ratios
 
 
-def _telling_features(sparse: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def telling_features(sparse: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted columns whose presence depends on the label, and their log-ratios."""
     columns, rows = np.unique(sparse.columns, return_counts=True)
     in_positives, counts = np.unique(sparse.columns[np.repeat(labels, sparse.sizes)], return_counts=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +24,25 @@ from smearlab.llm.linear import (
     bag_of_tokens,
     fit_logistic,
     sigmoid,
+    telling_features,
     weigh_evidence,
 )
 from smearlab.llm.tokens import WORDS, text_function, to_lists
 from smearlab.sources.workspace import materialize, scratch_folder
 
-# Common English terms of abuse. They only sort documents already labelled toxic into categories for training.
+# Common English terms of abuse, without any that is an everyday word elsewhere, as "die" is in German.
+# They only sort documents already labelled toxic into categories for training.
 SEED_WORDS = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("destroy", "die", "hurt", "kill", "murder", "shoot", "stab"),
+    "threat": ("destroy", "hurt", "kill", "murder", "shoot", "stab"),
 }
 # A word has about a twentieth of a unit vector. Scaled by this, a handful of words can outweigh the prior.
 WORD_SCALE = 10.0
 # Stems pool the evidence of a word's inflections and compounds, each of which may be too rare to learn.
 STEM_BYTES = (4, 6)
 FEATURE_BUCKETS = 64
+NO_FOLD = -1
 
 
 @dataclass(frozen=True)
@@ -102,7 +105,7 @@ def fit_toxicity_chain(
         targets = {name: target for name, target in targets.items() if name != "toxic"} | {"toxic": F.col("label")}
         # Copies of a text share a fold, or they would be predicted by a model that has seen them.
         fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
-        sample = sample.select("doc_id", "text", fold, "weight", F.array(*targets.values()).alias("targets"))
+        sample = sample.select("doc_id", "text", "label", fold, "weight", F.array(*targets.values()).alias("targets"))
         examples = _fetch_examples(materialize(sample, f"{folder}/examples"))
     links = fit_chain(
         SparseRows.from_arrow(examples["words"].combine_chunks()),
@@ -119,35 +122,31 @@ def word_features(texts: pa.Array) -> SparseRows:
 
 
 def useful_features(examples: DataFrame) -> np.ndarray:
-    """The sorted features that some link would use, fitted on all of ``text, fold, targets`` or without one fold.
+    """The sorted features that tell toxic from clean among all of ``text, label, fold``, or without one of the folds.
 
     They are counted on the executors. As no model uses any other, leaving those out changes no weight.
     """
-    kinds = sorted(examples.groupBy("fold", "targets").count().collect())
-    if not kinds:
-        return np.zeros(0, np.int32)
-    folds, targets, sizes = map(np.array, zip(*kinds))
-    training_sets = [np.ones(len(kinds), bool), *(folds != fold for fold in np.unique(folds))]
+    totals = examples.groupBy("fold", "label").count().toArrow()
 
     def list_features(texts: pa.Array) -> pa.Array:
         words = word_features(texts)
         return to_lists(words.columns, words.sizes)
 
+    def tallies(counts: pa.Table, left_out: int) -> tuple[np.ndarray, np.ndarray]:
+        seen = counts["count"].to_numpy() * (counts["fold"].to_numpy() != left_out)
+        return seen, seen * counts["label"].to_numpy()
+
     def choose(counts: pa.Table) -> pa.Table:
         features, places = np.unique(counts["feature"].to_numpy(), return_inverse=True)
-        kind, count = counts["kind"].to_numpy(), counts["count"].to_numpy()
         useful = np.zeros(len(features), bool)
-        for seen in training_sets:
-            rows = np.bincount(places, count * seen[kind])
-            for marked in targets.T & seen:
-                positive = np.bincount(places, count * marked[kind])
-                useful |= weigh_evidence(rows, positive, sizes[seen].sum(), sizes[marked].sum())[0]
+        for left_out in {NO_FOLD, *totals["fold"].to_pylist()}:
+            rows, positive = (np.bincount(places, tally) for tally in tallies(counts, left_out))
+            useful |= weigh_evidence(rows, positive, *map(np.sum, tallies(totals, left_out)))[0]
         return pa.table({"feature": features[useful]})
 
-    known = F.array(*(F.struct(F.lit(row.fold).alias("fold"), F.lit(row.targets).alias("targets")) for row in kinds))
-    numbered = examples.select("text", (F.array_position(known, F.struct("fold", "targets")) - 1).alias("kind"))
-    feature = F.explode(text_function(list_features, "array<int>")("text")).alias("feature")
-    counts = numbered.select(feature, "kind").groupBy("feature", "kind").count()
+    # An inner explode would make Spark list every text's features a second time, to filter out the empty ones first.
+    feature = F.explode_outer(text_function(list_features, "array<int>")("text")).alias("feature")
+    counts = examples.select(feature, "fold", "label").dropna().groupBy("feature", "fold", "label").count()
     chosen = counts.groupBy(F.col("feature") % FEATURE_BUCKETS).applyInArrow(choose, "feature int")
     return np.sort(chosen.toArrow()["feature"].to_numpy())
 
@@ -155,38 +154,50 @@ def useful_features(examples: DataFrame) -> np.ndarray:
 def fit_chain(
     words: SparseRows, targets: np.ndarray, weights: np.ndarray, folds: np.ndarray
 ) -> tuple[LinearModel, ...]:
-    """One model per column of ``targets``, each given the out-of-fold probabilities of the columns before it."""
+    """One model per column of ``targets``, each given the out-of-fold probabilities of the columns before it.
+
+    The last column says whether an example is toxic at all.
+    """
+    toxic = targets[:, -1]
     earlier = np.zeros((len(targets), 0))
     links = []
     for target in targets.T:
-        links.append(fit_logistic(words, earlier, target, weights, WORD_SCALE))
+        links.append(_fit_link(words, earlier, target, toxic, weights))
         if len(links) < targets.shape[1]:
-            earlier = np.column_stack([earlier, out_of_fold(words, earlier, target, weights, folds)])
+            earlier = np.column_stack([earlier, out_of_fold(words, earlier, target, toxic, weights, folds)])
     return tuple(links)
 
 
 def out_of_fold(
-    words: SparseRows, earlier: np.ndarray, target: np.ndarray, weights: np.ndarray, folds: np.ndarray
+    words: SparseRows,
+    earlier: np.ndarray,
+    target: np.ndarray,
+    toxic: np.ndarray,
+    weights: np.ndarray,
+    folds: np.ndarray,
 ) -> np.ndarray:
     """Each example's probability according to a model fitted on the other folds."""
     probabilities = np.zeros(len(target))
     for fold in np.unique(folds):
         seen = folds != fold
-        model = fit_logistic(words.take(seen), earlier[seen], target[seen], weights[seen], WORD_SCALE)
+        model = _fit_link(words.take(seen), earlier[seen], target[seen], toxic[seen], weights[seen])
         probabilities[~seen] = sigmoid(model.margins(words.take(~seen), earlier[~seen]))
     return probabilities
 
 
-def _fetch_examples(examples: DataFrame) -> pa.Table:
-    """The examples by id, each text replaced by its useful ``words``, which are a small share of all."""
-    vocabulary = useful_features(examples)
+def _fit_link(
+    words: SparseRows, earlier: np.ndarray, target: np.ndarray, toxic: np.ndarray, weights: np.ndarray
+) -> LinearModel:
+    """A link reads only words that bear on toxicity, or it would learn the language and topic of its examples."""
+    vocabulary, _ = telling_features(words, toxic)
+    return fit_logistic(words.only(vocabulary), earlier, target, weights, WORD_SCALE)
 
-    def describe(texts: pa.Array) -> pa.Array:
-        known = word_features(texts).restricted(vocabulary)
-        return replace(known, columns=vocabulary[known.columns]).to_arrow()
 
-    described = examples.withColumn("words", text_function(describe, SPARSE_ROW)("text"))
-    return described.drop("text").toArrow().sort_by("doc_id")
+def _fetch_examples(examples: DataFrame) -> pa.Table:
+    """The examples by id, each text replaced by its useful ``words``."""
+    vocabulary = useful_features(examples)
+    words = text_function(lambda texts: word_features(texts).only(vocabulary).to_arrow(), SPARSE_ROW)
+    return examples.withColumn("words", words("text")).drop("text").toArrow().sort_by("doc_id")
 
 
 def _seeded_categories(seed_words: Mapping[str, Sequence[str]]) -> dict[str, Column]:

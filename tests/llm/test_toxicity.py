@@ -9,7 +9,7 @@ from smearlab.llm.linear import bag_of_tokens
 from smearlab.llm.queries import read_text_table
 from smearlab.llm.tokens import WORDS
 from smearlab.llm.toxicity import fit_chain, fit_toxicity_chain, out_of_fold, useful_features, word_features
-from tests.llm.corpus import ODD_ROWS, ids_of, prose, table
+from tests.llm.corpus import ODD_ROWS, SYLLABLES, ids_of, prose, table
 from tests.support import by_key
 
 PLANTED = {0: "Idiot, you “moron”", 1: "worthless SCUM", 2: "zorp blarg"}
@@ -41,7 +41,7 @@ def test_an_example_never_informs_its_own_probability():
     words = bag_of_tokens(pa.array([text for _, text in ROWS]), WORDS)
     target, folds = np.arange(630) % 9 == 0, np.arange(630) % 4
     honest, flipped = (
-        out_of_fold(words, np.zeros((630, 0)), labels, np.ones(630), folds)
+        out_of_fold(words, np.zeros((630, 0)), labels, labels, np.ones(630), folds)
         for labels in (target, target ^ (folds == 0))
     )
     assert np.array_equal(honest[folds == 0], flipped[folds == 0]) and not np.allclose(honest, flipped)
@@ -59,8 +59,8 @@ def test_a_word_that_never_has_the_same_ending_is_learned_by_its_stem(spark, mon
 def test_choosing_features_on_the_executors_changes_no_weight(spark):
     texts, numbers = [text for _, text in ROWS], np.arange(630)
     targets, folds = np.column_stack([numbers % 9 == 0, numbers % 9 < 3]), numbers % 4
-    rows = list(zip(texts, folds.tolist(), targets.tolist()))
-    vocabulary = useful_features(table(spark, rows, "text string, fold bigint, targets array<boolean>"))
+    rows = list(zip(texts, folds.tolist(), targets[:, -1].tolist()))
+    vocabulary = useful_features(spark.createDataFrame(rows, "text string, fold bigint, label boolean"))
     words = word_features(pa.array(texts))
     assert len(vocabulary) < len(np.unique(words.columns)) / 10
     chains = (fit_chain(inputs, targets, np.ones(630), folds) for inputs in (words, words.restricted(vocabulary)))
@@ -69,6 +69,21 @@ def test_choosing_features_on_the_executors_changes_no_weight(spark):
         assert np.array_equal(from_all.sparse_weights, from_chosen.sparse_weights)
 
 
+def test_a_category_is_not_learned_from_the_language_of_its_examples(spark):
+    spoken = [("north", "", "idiot"), ("south", "die", "zorp")] * 200
+    rows = [
+        (index, f"{prose(index, 30, language)} {article} {'' if index % 5 else abuse}")
+        for index, (language, article, abuse) in enumerate(spoken)
+    ]
+    labels = table(spark, [(index, int(index % 5 == 0), 0) for index in range(400)], LABEL_SCHEMA)
+    chain = fit_toxicity_chain(table(spark, rows), labels)
+    everyday = word_features(pa.array([" ".join(["die", *SYLLABLES["north"], *SYLLABLES["south"]])])).columns
+    assert not any(np.isin(link.vocabulary, everyday).any() for link in chain.links)
+    scored = chain.score(table(spark, rows[:10]))
+    found = {name: ids_of(scored.where(f"categories.{name} > 0.5")) for name in ("insult", "threat", "veiled")}
+    assert found == {"insult": [0], "threat": [], "veiled": [5]}
+
+
 def test_labelled_categories_replace_the_seed_words(spark):
     chain = fit_toxicity_chain(table(spark, ROWS), table(spark, LABELS, LABEL_SCHEMA), categories=["veiled"])
     assert chain.categories == ("veiled", "toxic")
