@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smearlab.llm.frames import document_key, join_on_hash, unused_name
+from smearlab.llm.frames import count_on_hash, document_key, join_on_hash, unused_name
 from smearlab.operators.joins import broadcast_if_small
 from smearlab.sources.workspace import materialize, scratch_folder
 
@@ -86,7 +86,7 @@ def _find_occurrences(documents: DataFrame, item_windows: DataFrame, longest: in
         shingles = _document_shingles(documents, widths or [SHINGLE_WORDS])
 
         vocabulary = materialize(wanted.select("shingle").distinct(), f"{folder}/vocabulary")
-        counts = join_on_hash(shingles.select("shingle"), vocabulary, "shingle", "semi").groupBy("shingle").count()
+        counts = count_on_hash(shingles.select("shingle"), vocabulary, "shingle")
         rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")).alias("rarest")
         prefixes = wanted.join(counts, "shingle", "left").groupBy("window").agg(rarest)
         # A window with a shingle that no document has cannot occur.

@@ -43,11 +43,26 @@ def join_on_hash(rows: DataFrame, stored: DataFrame, column: str, how: str = "in
     """
     if is_small(stored):
         return rows.join(F.broadcast(stored), column, how)
+    return _sift(rows, stored, column).join(stored, column, how)
+
+
+def count_on_hash(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """The ``count`` of rows for each 64-bit hash of the stored table that occurs.
+
+    Rows are counted where they lie, so a task sends one row for a hash, however frequent it is.
+    """
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), column, "semi").groupBy(column).count()
+    return _sift(rows, stored, column).groupBy(column).count().join(stored, column, "semi")
+
+
+def _sift(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """All rows whose hash is in the stored table, and the few others that its Bloom filter lets through."""
     slot = F.pmod(column, F.lit(SIEVE_WORDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({column}, {shift}) & 63))" for shift in (40, 46, 52)))
     sieve = stored.groupBy(slot.alias("sieve_slot")).agg(F.bit_or(bits).alias("sieve_bits"))
     may_match = (slot == F.col("sieve_slot")) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(sieve), may_match, "semi").join(stored, column, how)
+    return rows.join(F.broadcast(sieve), may_match, "semi")
 
 
 def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
