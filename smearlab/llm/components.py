@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smearlab.operators.joins import look_up
 from smearlab.sources.workspace import materialize
 
 
@@ -14,28 +15,30 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """``doc_id, component_id`` for every node but the smallest of its component, from edges with ``low < high``.
 
     Each round is stored below the new ``folder``. A node's neighbours are only ever reduced to their minimum, by
-    partial aggregates, and never gathered.
+    partial aggregates, and never gathered: the edges of a hub are dealt out over the tasks to look that minimum up.
     """
     for step in count():
-        edges = materialize(edges.distinct(), f"{folder}/{step}")
+        edges = materialize(edges.distinct(), f"{folder}/{step}/edges")
         if _are_stars(edges):
             return edges.select(F.col("high").alias("doc_id"), F.col("low").alias("component_id"))
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges, f"{folder}/{step}/large"), f"{folder}/{step}/small")
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
+def _with_smallest_neighbour(edges: DataFrame, end: str, folder: str) -> DataFrame:
+    """Add the ``smallest`` neighbour of each edge's ``low`` or ``high`` end; null if none is smaller than that end."""
+    smallest = materialize(edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest"), folder)
+    return look_up(edges, smallest, end, spread_by="high" if end == "low" else "low")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, folder: str) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    joined = edges.join(_smallest_neighbours(edges), F.col("low") == F.col("node"), "left")
+    joined = _with_smallest_neighbour(edges, "low", folder)
     return joined.select(F.coalesce("smallest", "low").alias("low"), "high")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, folder: str) -> DataFrame:
     """Hand each node, and its other smaller neighbours, to its smallest one."""
-    joined = edges.join(_smallest_neighbours(edges), F.col("high") == F.col("node"))
+    joined = _with_smallest_neighbour(edges, "high", folder)
     other = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(F.col("smallest").alias("low"), other.alias("high"))
 

@@ -27,7 +27,7 @@ from smearlab.llm.components import connected_components
 from smearlab.llm.frames import document_key, join_on_hash, unused_name
 from smearlab.llm.shingle_sets import ShingleSets
 from smearlab.llm.tokens import small_batches, text_function, to_lists, to_struct
-from smearlab.operators.joins import broadcast_if_small
+from smearlab.operators.joins import broadcast_if_small, look_up
 from smearlab.sources.workspace import materialize, scratch_folder
 
 BLOCK_DOCUMENTS = 512
@@ -104,7 +104,7 @@ class _Join:
     def components(self) -> DataFrame:
         """``doc_id, component_id`` of the classes. Blocks are searched singly, then in pairs where that can matter."""
         groups = self._store(self.members.groupBy("anchor").agg(_blocks_needed().alias("blocks")), "groups")
-        members = self.members.join(broadcast_if_small(groups), "anchor")
+        members = look_up(self.members, groups, "anchor", spread_by="doc_id")
         edges = self._verify(_tiles_within(members), _spanning_edges, "low bigint, high bigint")
         roots = connected_components(edges.union(self._ties()), f"{self.folder}/within")
         if groups.where("blocks > 1").count() == 0:
@@ -132,7 +132,8 @@ class _Join:
         classes = digests.where("size > 0").groupBy(key).agg(*extremes)
         classes = self._store(classes.where("low < high").drop("high"), "classes")
         class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("low", "doc_id")).alias("class_id")
-        classed = digests.join(broadcast_if_small(classes), key, "left")
+        whole = F.struct(*key).alias("digest")
+        classed = look_up(digests.select("*", whole), classes.select(whole, "low"), "digest", spread_by="doc_id")
         return classed.select("doc_id", F.col("size").alias("n_shingles"), class_id)
 
     def _groups(self, texts: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ class _Join:
         hopeful = labelled.join(broadcast_if_small(self._hopeful(labelled)), "doc_id", "semi")
         sizes = hopeful.groupBy("anchor", "component_id").count()
         largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
-        marked = hopeful.join(broadcast_if_small(self._store(largest, "largest")), "anchor")
+        marked = look_up(hopeful, self._store(largest, "largest"), "anchor", spread_by="doc_id")
         return marked.selectExpr("anchor", "doc_id", "n_shingles", "component_id = largest AS settled")
 
     def _tiles_across(self, members: DataFrame) -> DataFrame:
@@ -175,7 +176,7 @@ class _Join:
         draw = F.xxhash64("doc_id")
         own = F.when(settled, F.col("open") + F.pmod(draw, "closed")).otherwise(F.pmod(draw, "open"))
         partners = F.sequence(F.lit(0), F.col("open") + F.when(settled, 0).otherwise(F.col("closed")) - 1)
-        placed = members.join(broadcast_if_small(counts), "anchor")
+        placed = look_up(members, counts, "anchor", spread_by="doc_id").dropna(subset="open")
         placed = placed.select("anchor", "doc_id", own.alias("own"), F.explode(partners).alias("other"))
         tile = (F.least("own", "other").alias("block"), F.greatest("own", "other").alias("partner"))
         return self._store(placed.select("anchor", "doc_id", *tile), "tiles")
