@@ -4,39 +4,57 @@ The word streams of a host's pages are concatenated, and a suffix array finds th
 share. What they cover is the site's template. The unique runs that remain show where the article is, and are its text.
 Adverts and reader comments differ from page to page, so no repeat can expose them; they go because they lie outside
 the article's element or because the markup names them.
+
+A host too large for one suffix array is dealt into shards. Their arrays only nominate repeats; each of these is then
+counted on all pages of the host, so the result does not depend on the shards.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
+from hashlib import blake2b
 from itertools import compress, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smearlab.llm.frames import join_on_hash
 from smearlab.llm.markup import ARTICLE, CHROME, LINK, LINKS, MAIN, TITLE, WRAPPED, Page, parse_page
-from smearlab.llm.suffix_array import repeat_support
-from smearlab.llm.tokens import BETWEEN_SPACES, hash_tokens, positions_within, text_function
-from smearlab.operators.joins import broadcast_if_small
+from smearlab.llm.suffix_array import covering_support, repeat_support, window_support
+from smearlab.llm.tokens import BETWEEN_SPACES, hash_tokens, mix, positions_within, text_function, to_lists, to_struct
+from smearlab.operators.joins import broadcast_if_small, is_small
 from smearlab.sources.workspace import materialize
 
-# A larger host is dealt at random into shards of about this size. Each is a fair sample of the host, so a template
-# has about the same share of the pages in every shard.
+# A larger host is dealt at random into shards of about this size, which bounds the memory of a suffix array.
 SHARD_PAGES = 200
 SHARD_BYTES = 2**24
 # A word is a page's own unless it lies in a repeat on this many pages and this share of them.
 MIN_REPEAT_PAGES, MIN_REPEAT_SHARE = 2, 0.1
-# Articles quote and copy each other. So a repeat is cut out of one only if its share of the pages exceeds this by two
-# standard errors, which among n pages come to at most the square root of n.
+# Articles quote and copy each other. So a repeat is cut out of one only if its share of the pages exceeds that share by
+# two standard errors, which among n pages come to at most the square root of n. If it is on too few pages to be the
+# template of a section, it has to exceed the larger share of a whole site's template.
+MIN_SECTION_PAGES = 10
 MIN_TEMPLATE_SHARE = 0.4
 # A block goes as a whole, with its changing dates and names, when less than this share of its words is unique.
 MIN_UNIQUE_SHARE = 0.3
 HOST = r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
 
+class _Stream(NamedTuple):
+    """The tokens of some pages end to end, where words and windows start among them, and sizes by block and page."""
+
+    tokens: np.ndarray
+    words: np.ndarray
+    windows: np.ndarray
+    block_words: np.ndarray
+    page_tokens: np.ndarray
+    page_windows: np.ndarray
+
+
 def extract_main_text(pages: DataFrame, min_repeat_words: int = 8) -> DataFrame:
     """For every row of ``page_id, url, html``: ``page_id, url, text, n_chars`` and ``n_template_words``.
 
@@ -48,35 +66,173 @@ def extract_main_text(pages: DataFrame, min_repeat_words: int = 8) -> DataFrame:
     rows = pages.select("page_id", "url", "html", host)
     load = F.greatest(F.lit(1 / SHARD_PAGES), F.octet_length("html") / SHARD_BYTES)
     large = materialize(rows.groupBy("host").agg(F.ceil(F.sum(load)).alias("shards")).where("shards > 1"))
+    sized = rows.join(broadcast_if_small(large), "host", "left")
+
+    # Only the visible text is shuffled or stored, compressed.
+    pack = text_function(_pack, "struct<content: bigint, page: binary>")
+    packed = sized.withColumn("packed", pack("html")).select("page_id", "url", "host", "shards", "packed.*")
+    of_small = _extract_small_hosts(packed.where("shards IS NULL"), min_repeat_words)
+    of_large = _extract_large_hosts(materialize(packed.where("shards IS NOT NULL")), min_repeat_words)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return of_small.unionByName(of_large).select("page_id", "url", "text", n_chars, "n_template_words")
+
+
+def main_texts(pages: list[Page], min_repeat_words: int) -> list[tuple[str, int]]:
+    """Each page's main text, and how many of its words the repeats among these pages cover."""
+    stream = _stream(pages, min_repeat_words)
+    contents = np.array([_content_hash(page) for page in pages])
+    support = repeat_support(stream.tokens, _owners(stream, contents), min_repeat_words)
+    page_counts = np.full(len(pages), np.count_nonzero(np.unique(contents)))
+    return _cut_templates(pages, stream, support, page_counts)
 
-    def pack(batch: pa.Array) -> pa.Array:
-        parsed = (json.dumps(parse_page(html), ensure_ascii=False) for html in batch.to_pylist())
-        return pa.array([zlib.compress(page.encode(), 1) for page in parsed], pa.binary())
 
-    def extract(shard: pa.Table) -> pa.Table:
-        parsed = [Page(*json.loads(zlib.decompress(page))) for page in shard["page"].to_pylist()]
-        texts, covered = zip(*main_texts(parsed, min_repeat_words))
-        carried = {name: shard[name] for name in ("page_id", "url", "count")}
+def _extract_small_hosts(packed: DataFrame, length: int) -> DataFrame:
+    """``page_id, url, text, n_template_words`` for hosts that fit one suffix array. A repeated row enters it once."""
+
+    def extract(host: pa.Table) -> pa.Table:
+        texts, covered = zip(*main_texts(_unpack(host["page"]), length))
+        carried = {name: host[name] for name in ("page_id", "url", "count")}
         return pa.table(carried | {"text": texts, "n_template_words": covered})
 
-    # Only the visible text is shuffled, compressed, and a repeated row enters its suffix array once.
-    page = text_function(pack, "binary")("html").alias("page")
-    packed = rows.select("page_id", "url", "host", page).join(broadcast_if_small(large), "host", "left")
-    shard = F.pmod(F.xxhash64("page_id", "url", "page"), F.coalesce("shards", F.lit(1)))
-    sharded = packed.withColumn("shard", shard).drop("shards").repartition("host", "shard")
-    distinct = sharded.groupBy(sharded.columns).count()
-    id_type = pages.select("page_id").dtypes[0][1]
+    distinct = packed.repartition("host").groupBy("page_id", "url", "host", "page").count()
+    id_type = packed.select("page_id").dtypes[0][1]
     schema = f"page_id {id_type}, url string, count bigint, text string, n_template_words bigint"
-    extracted = distinct.groupBy("host", "shard").applyInArrow(extract, schema)
-    repeated = extracted.withColumn("row", F.explode(F.sequence(F.lit(1), "count")))
-    return repeated.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_words")
+    extracted = distinct.groupBy("host").applyInArrow(extract, schema)
+    return extracted.withColumn("row", F.explode(F.sequence(F.lit(1), "count"))).drop("row", "count")
 
 
-def main_texts(pages: list[Page], min_repeat_words: int) -> list[tuple[str, int]]:
-    """Each page's main text, and how many of its words the repeats among these pages cover."""
-    support, sizes, page_count = _pages_sharing_each_word(pages, min_repeat_words)
-    is_own = support < max(MIN_REPEAT_PAGES, MIN_REPEAT_SHARE * page_count)
-    is_kept = support < max(MIN_REPEAT_PAGES, MIN_TEMPLATE_SHARE * page_count + page_count**0.5)
+def _extract_large_hosts(packed: DataFrame, length: int) -> DataFrame:
+    """The same for hosts of several shards, whose pages each look up their windows in the counts of the whole host."""
+
+    def extract(batch: pa.Array, page_counts: pa.Array, repeats: pa.Array) -> pa.Array:
+        pages = _unpack(batch)
+        stream = _stream(pages, length)
+        hashes = _window_hashes(stream, length)
+        by_start = np.ones(len(stream.tokens), np.int64)
+        for known, (first, end) in zip(repeats, pairwise(np.append(0, np.cumsum(stream.page_windows)))):
+            if known.is_valid:
+                windows, support = (field.to_numpy() for field in known.values.flatten())
+                places = np.searchsorted(windows, hashes[first:end]).clip(0, len(windows) - 1)
+                by_start[stream.windows[first:end]] = np.where(windows[places] == hashes[first:end], support[places], 1)
+        texts, covered = zip(*_cut_templates(pages, stream, covering_support(by_start, length), page_counts.to_numpy()))
+        return to_struct(text=texts, n_template_words=covered)
+
+    page_count = F.count_distinct(F.nullifzero("content")).alias("page_count")
+    hosts = materialize(packed.groupBy("host").agg(page_count))
+    shard = F.pmod(F.xxhash64("page_id", "url", "page"), "shards")
+    pages = packed.join(broadcast_if_small(hosts), "host").withColumn("shard", shard)
+    repeats = materialize(_count_repeats(pages, length))
+
+    # Only common repeats are left, so a host's list has at most the windows of 1 / MIN_REPEAT_SHARE average pages.
+    listed = F.sort_array(F.collect_list(F.struct("window", "support"))).alias("repeats")
+    lists = repeats.groupBy("host", "shards").agg(listed)
+    if is_small(repeats):
+        informed = pages.join(F.broadcast(lists.drop("shards")), "host", "left")
+    else:
+        copies = lists.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).drop("shards")
+        informed = pages.join(copies.hint("merge"), ["host", "shard"], "left")
+    found = text_function(extract, "struct<text: string, n_template_words: bigint>")("page", "page_count", "repeats")
+    return informed.select("page_id", "url", found.alias("found")).select("page_id", "url", "found.*")
+
+
+def _count_repeats(pages: DataFrame, length: int) -> DataFrame:
+    """``host, shards, window, support`` for every window on enough distinct pages of its host to be no page's own.
+
+    A window on s pages of a host with k shards is on at least s / k pages of one of them, so none is overlooked.
+    """
+
+    def nominate(shard: pa.Table) -> pa.Table:
+        host, shards, page_count = (shard[name][0].as_py() for name in ("host", "shards", "page_count"))
+        stream = _stream(_unpack(shard["page"]), length)
+        support = window_support(stream.tokens, _owners(stream, shard["content"].to_numpy()), length)
+        common = stream.windows[support[stream.windows] * shards >= _repeat_pages(page_count)]
+        windows = np.unique(_window_hashes(stream._replace(windows=common), length))
+        return pa.table({"host": pa.repeat(host, len(windows)), "window": windows})
+
+    def list_windows(batch: pa.Array) -> pa.Array:
+        stream = _stream(_unpack(batch), length)
+        return to_lists(_window_hashes(stream, length), stream.page_windows)
+
+    host = ["host", "shards", "page_count"]
+    key = F.xxhash64("host", "window").alias("key")
+    distinct = pages.select(*host, "shard", "content", "page").repartition("host", "shard").distinct()
+    nominated = distinct.groupBy("host", "shard").applyInArrow(nominate, "host string, window bigint")
+    candidates = materialize(nominated.select(key).distinct())
+
+    window = F.explode_outer(text_function(list_windows, "array<bigint>")("page")).alias("window")
+    sightings = join_on_hash(pages.select(*host, "content", window).select("*", key), candidates, "key", "semi")
+    counted = sightings.groupBy(*host, "window").agg(F.count_distinct("content").alias("support"))
+    needed = F.greatest(F.lit(MIN_REPEAT_PAGES), MIN_REPEAT_SHARE * F.col("page_count"))
+    return counted.where(F.col("support") >= needed).drop("page_count")
+
+
+def _pack(batch: pa.Array) -> pa.Array:
+    pages = [parse_page(html) for html in batch.to_pylist()]
+    packed = [zlib.compress(json.dumps(page, ensure_ascii=False, separators=(",", ":")).encode()) for page in pages]
+    return to_struct(content=pa.array(map(_content_hash, pages), pa.int64()), page=pa.array(packed, pa.binary()))
+
+
+def _unpack(packed: pa.Array | pa.ChunkedArray) -> list[Page]:
+    return [Page(*json.loads(zlib.decompress(page))) for page in packed.to_pylist()]
+
+
+def _content_hash(page: Page) -> int:
+    """The same for copies of a page, whatever furniture surrounds them, and 0 if there is nothing but furniture."""
+    content = "\n".join(text for text, marks in zip(page.texts, page.marks) if not marks & CHROME)
+    return int.from_bytes(blake2b(content.encode(), digest_size=8).digest(), signed=True) if content else 0
+
+
+def _stream(pages: list[Page], length: int) -> _Stream:
+    blocks = pa.array([text for page in pages for text in page.texts], pa.large_string())
+    hashes, sizes = hash_tokens(blocks, BETWEEN_SPACES)
+    # An article is not template because other pages quote it in a teaser, so furniture only matches furniture.
+    hashes ^= np.repeat(np.array([marks & CHROME for page in pages for marks in page.marks], np.uint64), sizes)
+
+    # A short block is padded to the length of a repeat, and a token of its own keeps repeats from leaving a block.
+    room = np.maximum(sizes, length) + 1
+    starts = np.append(0, np.cumsum(room))
+    words, windows = (np.repeat(starts[:-1], each) + positions_within(each) for each in (sizes, room - length))
+    tokens = np.zeros(room.sum(), np.uint64)
+    tokens[words] = hashes
+    tokens[starts[1:] - 1] = np.arange(1, len(room) + 1)
+    edges = starts[np.cumsum([0, *(len(page.texts) for page in pages)])]
+    return _Stream(tokens, words, windows, sizes, np.diff(edges), np.diff(np.searchsorted(windows, edges)))
+
+
+def _owners(stream: _Stream, contents: np.ndarray) -> np.ndarray:
+    """For each token, the number of its page among the distinct ones."""
+    return np.repeat(np.unique(contents, return_inverse=True)[1], stream.page_tokens)
+
+
+def _window_hashes(stream: _Stream, length: int) -> np.ndarray:
+    hashes = np.zeros(len(stream.windows), np.uint64)
+    for step, factor in enumerate(mix(np.arange(1, length + 1, dtype=np.uint64)) | 1):
+        hashes += stream.tokens[step:][stream.windows] * factor
+    return hashes.view(np.int64)
+
+
+def _repeat_pages(page_counts: np.ndarray | int) -> np.ndarray:
+    """On how many of a host's distinct pages a repeat must lie for its words to be no page's own."""
+    return np.maximum(MIN_REPEAT_PAGES, MIN_REPEAT_SHARE * page_counts)
+
+
+def _template_pages(page_counts: np.ndarray) -> np.ndarray:
+    """On how many of a host's distinct pages a repeat must lie to be cut out of an article."""
+    margin = np.sqrt(page_counts)
+    of_section = np.maximum(MIN_SECTION_PAGES, MIN_REPEAT_SHARE * page_counts + margin)
+    of_site = np.maximum(MIN_REPEAT_PAGES, MIN_TEMPLATE_SHARE * page_counts + margin)
+    return np.minimum(of_section, of_site)
+
+
+def _cut_templates(
+    pages: list[Page], stream: _Stream, support: np.ndarray, page_counts: np.ndarray
+) -> list[tuple[str, int]]:
+    """Main texts and words in repeats, given the pages that share each token and the pages of each page's host."""
+    is_own, is_kept = (
+        (support < np.repeat(needed(page_counts), stream.page_tokens))[stream.words]
+        for needed in (_repeat_pages, _template_pages)
+    )
+    sizes = stream.block_words
     edges = np.append(0, np.cumsum(sizes))
     own, kept = (np.diff(np.append(0, np.cumsum(flags))[edges]) for flags in (is_own, is_kept))
 
@@ -95,26 +251,6 @@ def main_texts(pages: list[Page], min_repeat_words: int) -> list[tuple[str, int]
     return results
 
 
-def _pages_sharing_each_word(pages: list[Page], length: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """On how many distinct pages a repeat around each word lies, the words of each block, and the distinct pages."""
-    blocks = pa.array([text for page in pages for text in page.texts], pa.large_string())
-    words, sizes = hash_tokens(blocks, BETWEEN_SPACES)
-    # An article is not template because other pages quote it in a teaser, so furniture only matches furniture.
-    words ^= np.repeat(np.array([marks & CHROME for page in pages for marks in page.marks], np.uint64), sizes)
-    distinct: dict[tuple[str, ...], int] = {}
-    contents = (tuple(text for text, marks in zip(page.texts, page.marks) if not marks & CHROME) for page in pages)
-    identities = [distinct.setdefault(content, len(distinct)) for content in contents]
-    owners = np.repeat(identities, [len(page.texts) for page in pages])
-
-    # A short block is padded to the length of a repeat, and a token of its own keeps repeats from leaving a block.
-    room = np.maximum(sizes, length) + 1
-    stream = np.zeros(room.sum(), np.uint64)
-    places = np.repeat(np.cumsum(room) - room, sizes) + positions_within(sizes)
-    stream[places] = words
-    stream[np.cumsum(room) - 1] = np.arange(1, len(room) + 1)
-    return repeat_support(stream, np.repeat(owners, room), length)[places], sizes, len(distinct.keys() - {()})
-
-
 def _article_blocks(page: Page, marks: np.ndarray, own: np.ndarray, kept: np.ndarray) -> np.ndarray:
     """The blocks of the article, given each block's words outside rare repeats and outside common ones."""
     allowed = _outside_furniture(marks, kept)

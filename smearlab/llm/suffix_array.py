@@ -32,6 +32,11 @@ def repeat_support(tokens: np.ndarray, owners: np.ndarray, length: int) -> np.nd
 
     A token in no repeat has 1. The stream must end in a token that occurs nowhere else.
     """
+    return covering_support(window_support(tokens, owners, length), length)
+
+
+def window_support(tokens: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """For each token, how many distinct owners have the window of ``length`` tokens that starts there."""
     order = suffix_array(tokens)
     # Suffixes that share a prefix of this length are neighbours, so each repeat is one interval of the array.
     continuing = np.arange(1, len(tokens))
@@ -45,7 +50,13 @@ def repeat_support(tokens: np.ndarray, owners: np.ndarray, length: int) -> np.nd
     owner_counts = np.bincount(sightings[run_starts(sightings)] >> 32)[intervals]
 
     support = np.ones(len(tokens), np.int64)
-    for step in range(length):
-        covered = order[slots] + step
-        support[covered] = np.maximum(support[covered], owner_counts)
+    support[order[slots]] = owner_counts
+    return support
+
+
+def covering_support(by_start: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the highest support among the windows that cover it."""
+    support = by_start.copy()
+    for step in range(1, length):
+        np.maximum(support[step:], by_start[:-step], out=support[step:])
     return support

@@ -12,6 +12,7 @@ from smearlab.llm import extraction
 from smearlab.llm.markup import parse_page
 from smearlab.llm.queries import main_text
 from smearlab.llm.suffix_array import repeat_support, suffix_array
+from smearlab.operators import joins
 from tests.llm.corpus import VERY_LONG, prose, table
 from tests.support import by_key, table_rows
 
@@ -106,6 +107,26 @@ def test_a_large_host_is_sharded_and_odd_rows_come_back(spark, monkeypatch):
     assert extraction.extract_main_text(table(spark, [], SCHEMA)).count() == 0
 
 
+@pytest.mark.parametrize(("shard_pages", "broadcast_rows"), [(25, joins.MAX_BROADCAST_ROWS), (2, 0)])
+def test_section_templates_are_cut_however_a_host_is_sharded(spark, monkeypatch, shard_pages, broadcast_rows):
+    def story(number):
+        return [*article(number), *[prose("quotation", 12)] * (number % 20 == 0)]
+
+    def page(number):
+        notices = [prose(f"notice {tenths}", 12) for tenths in (3, 4, 5) if number % 10 < tenths]
+        title, first, *rest = story(number)
+        return unmarked_page(number, [title, first, *notices, *rest])
+
+    # The copies of one page spread its quotation over all shards, and still count once.
+    numbers = [*range(120), *[0] * 60]
+    pages = table(spark, [(at, f"//hot.example/{at}", page(number)) for at, number in enumerate(numbers)], SCHEMA)
+    unsharded = sorted(extraction.extract_main_text(pages).collect())
+    monkeypatch.setattr(extraction, "SHARD_PAGES", shard_pages)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    assert sorted(extraction.extract_main_text(pages).collect()) == unsharded
+    assert [row.text for row in unsharded] == ["\n".join(story(number)) for number in numbers]
+
+
 def test_sample_pages_give_exactly_their_articles(spark, data_dir):
     found = by_key(main_text(spark, data_dir), "page_id")
     for page in table_rows(data_dir, "pages"):
