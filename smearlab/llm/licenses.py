@@ -1,8 +1,9 @@
 """Licence scanning by the Dice coefficient of word bigrams, without Python on the executors.
 
-A licence may be a whole file, a wrapped header, a line or one sentence, so a document is compared with the templates at
-each of these grains. Dice similarity t is only possible between sets whose sizes are within a factor of (2 - t) / t,
-and these bounds prune the templates of a passage before any overlap is counted.
+A licence may be a whole file, several paragraphs, a wrapped header or one sentence, so a passage is any run of
+consecutive sentences, which end at full stops and line breaks. Dice similarity t is only possible between sets whose
+sizes are within a factor of (2 - t) / t of each other and of their overlap. These bounds prune documents, passages and
+templates without losing a match.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smearlab.llm.frames import bind, document_key, join_on_hash
+from smearlab.llm.frames import bind, join_on_hash
 from smearlab.llm.license_templates import standard_templates
+from smearlab.operators.joins import look_up
 from smearlab.sources.workspace import materialize
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
@@ -29,13 +31,7 @@ def template_table(spark: SparkSession) -> DataFrame:
 
 def word_bigrams(text: Column) -> Column:
     """Distinct hashes of neighbouring words, whatever their case, the signs between them or the spelling of licence."""
-    normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-
-    def pairs(words: Column) -> Column:
-        hashes = F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda at: F.xxhash64(words[at - 1], words[at]))
-        return F.when(F.size(words) > 1, F.array_distinct(hashes)).otherwise(F.array())
-
-    return bind(F.regexp_extract_all(normalised, F.lit(r"\p{javaLetterOrDigit}+"), 0), pairs)
+    return F.array_distinct(bind(_words(text), _pairs))
 
 
 def scan_licenses(documents: DataFrame, templates: DataFrame | None = None, threshold: float = 0.8) -> DataFrame:
@@ -43,8 +39,11 @@ def scan_licenses(documents: DataFrame, templates: DataFrame | None = None, thre
 
     A passage counts for its closest template (``license, text``) if their Dice coefficient reaches the threshold.
     ``license`` is that of the passage that matched the most bigrams; ties go to the closer match and then to the first
-    name. A document without a match, as any null or empty one, has nulls and an empty array. Repeated rows and rows
-    that share an id, null included, each get the result of their own text. Other columns are ignored.
+    name. A passage of several sentences gives way to a better one that overlaps it, so that a part of one licence is
+    not reported as another.
+
+    A document without a match, as any null or empty one, has nulls and an empty array. Repeated rows and rows that
+    share an id, null included, each get the result of their own text. Other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
@@ -53,44 +52,119 @@ def scan_licenses(documents: DataFrame, templates: DataFrame | None = None, thre
     sized = sets.select("*", F.xxhash64("bigrams").alias("template"), F.size("bigrams").alias("template_size"))
     index = materialize(sized.withColumn("bigram", F.explode("bigrams")).drop("bigrams"))
 
-    # Repeated rows have added their overlaps together, which is undone before the threshold decides.
-    copies = documents.groupBy(document_key().alias("key")).agg(F.count("*").alias("rows"))
-    candidates = copies.join(_closest_templates(documents, index, threshold), "key", "left")
-    dice = 2 * (F.col("overlap") / F.col("rows")) / F.col("sizes")
-    is_match = dice >= threshold - SLACK
-    ranked = F.struct((-F.col("overlap")).alias("by_size"), (-dice).alias("by_dice"), "license", dice.alias("dice"))
-    found = candidates.groupBy("key", "rows").agg(
-        F.min(F.when(is_match, ranked)).alias("best"),
-        F.sort_array(F.collect_set(F.when(is_match, F.col("license")))).alias("licenses"),
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    ratio = (2 - threshold) / threshold + SLACK
+    passages = _passages(_candidates(texts.drop("doc_id"), index, ratio))
+    matches = _closest_templates(passages, index, threshold, ratio)
+    ranked = matches.groupBy("text_hash").agg(F.sort_array(F.collect_list("match")).alias("matches"))
+    found = ranked.withColumn("matches", _without_overlaps(F.col("matches"))).select(
+        "text_hash",
+        *(F.col("matches")[0][name].alias(name) for name in ("license", "dice")),
+        F.sort_array(F.array_distinct("matches.license")).alias("licenses"),
     )
-    repeated = found.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    return repeated.select("key.doc_id", "best.license", "best.dice", "licenses")
+    rows = look_up(texts.drop("text"), materialize(found), "text_hash", "doc_id")
+    return rows.select("doc_id", "license", "dice", F.coalesce("licenses", F.array()).alias("licenses"))
 
 
-def _closest_templates(documents: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
-    """``key, license, overlap, sizes`` for each passage that may reach the threshold with its closest template."""
-    passages = documents.select(document_key().alias("key"), _passages().alias("parts"))
-    passages = passages.select("key", F.posexplode_outer("parts").alias("passage", "part"))
-    passages = passages.select("key.*", "passage", word_bigrams(F.col("part")).alias("bigrams"))
+def _candidates(texts: DataFrame, index: DataFrame, ratio: float) -> DataFrame:
+    """Each distinct text that holds enough of some template's bigrams for a passage of it to match.
 
-    ratio = (2 - threshold) / threshold + SLACK
-    largest = index.agg(F.max("template_size")).first()[0] or 0
-    unpruned = F.when(F.col("size") <= ratio * largest, F.col("bigrams"))
-    bigrams = passages.withColumn("size", F.size("bigrams")).withColumn("bigram", F.explode_outer(unpruned))
+    ``shared`` are the bigrams that it has in common with such templates, and ``max_size`` bounds a matching passage.
+    """
+    bigrams = texts.select("text_hash", F.explode_outer(bind(_words(F.col("text")), _pairs)).alias("bigram"))
+    known = join_on_hash(bigrams, index, "bigram", "semi")
+    by_text = known.groupBy("text_hash").agg(F.collect_set("bigram").alias("bigrams"))
+    pairs = join_on_hash(by_text.select("text_hash", F.explode("bigrams").alias("bigram")), index, "bigram")
+    overlaps = pairs.groupBy("text_hash", "template", "template_size").agg(F.collect_set("bigram").alias("shared"))
+    within_reach = overlaps.where(F.size("shared") * ratio >= F.col("template_size")).groupBy("text_hash")
+    shared = F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared")
+    bounds = materialize(within_reach.agg(shared, (F.max("template_size") * ratio).cast("long").alias("max_size")))
+    wanted = join_on_hash(texts, bounds.select("text_hash"), "text_hash", "semi")
+    return wanted.dropDuplicates(["text_hash"]).join(bounds.hint("merge"), "text_hash")
+
+
+def _passages(candidates: DataFrame) -> DataFrame:
+    """``text_hash, first, last, bigrams`` for the runs of sentences that are small enough to match.
+
+    A first or last sentence that adds no shared bigram can only lower the similarity, so such runs are left out.
+    """
+    carried = ["text_hash", "shared", "max_size"]
+    text = F.replace(F.replace(F.col("text"), F.lit("\r"), F.lit("")), F.lit(". "), F.lit("\n"))
+    cut = candidates.select(*carried, F.transform(F.split(text, "\n"), _words).alias("sentences"))
+    numbers = F.flatten(F.transform("sentences", lambda words, number: F.array_repeat(number, F.size(words))))
+    streams = cut.select(*carried, bind(F.flatten("sentences"), _pairs).alias("stream"), numbers.alias("sentence_of"))
+
+    def is_shared(bigram: Column) -> Column:
+        return F.array_contains("shared", bigram)
+
+    firsts = F.transform("stream", lambda bigram, at: F.when(is_shared(bigram), F.col("sentence_of")[at]))
+    openings = F.transform(F.array_compact(F.array_distinct(firsts)), _opening)
+    opened = streams.select(*carried, F.inline_outer(openings))
+    lasts = F.array_distinct(F.filter("ahead", lambda each: is_shared(each["bigram"]))["sentence"])
+    runs = opened.withColumn("last", F.explode_outer(lasts))
+    bigrams = F.filter("ahead", lambda each: each["sentence"] <= F.col("last"))["bigram"]
+    small = runs.withColumn("bigrams", bigrams).where(F.size("bigrams") <= F.col("max_size"))
+    return small.select("text_hash", "first", "last", "bigrams")
+
+
+def _opening(first: Column) -> Column:
+    """A sentence's number and the distinct bigrams ``ahead`` of its start, each with the sentence that completes it.
+
+    They go one past ``max_size``, which tells the runs that are too large.
+    """
+
+    def ahead(start: Column) -> Column:
+        # Repeated bigrams do not count, so the stretch doubles until it has enough or reaches the end of the text.
+        def widen(length: Column, _: Column) -> Column:
+            is_full = F.size(F.array_distinct(F.slice("stream", start, length))) > F.col("max_size")
+            return F.when((start + length > F.size("stream")) | is_full, length).otherwise(2 * length)
+
+        def located(stretch: Column) -> Column:
+            def locate(bigram: Column) -> Column:
+                sentence = F.element_at("sentence_of", (start + F.array_position(stretch, bigram)).cast("int"))
+                return F.struct(bigram.alias("bigram"), sentence.alias("sentence"))
+
+            return F.transform(F.slice(F.array_distinct(stretch), 1, enough), locate)
+
+        enough = F.least(F.col("max_size") + 1, F.size("stream")).cast("int")
+        length = F.aggregate(F.sequence(F.lit(0), F.log2(F.size("stream")).cast("int")), enough, widen)
+        return bind(F.slice("stream", start, length), located)
+
+    start = F.array_position("sentence_of", first).cast("int")
+    return F.struct(first.alias("first"), bind(start, ahead).alias("ahead"))
+
+
+def _closest_templates(passages: DataFrame, index: DataFrame, threshold: float, ratio: float) -> DataFrame:
+    """``text_hash, match`` for each passage that reaches the threshold. Better matches sort first."""
+    passage = ["text_hash", "first", "last"]
+    bigrams = passages.withColumn("size", F.size("bigrams")).withColumn("bigram", F.explode_outer("bigrams"))
     within_bounds = F.col("size").between(F.col("template_size") / ratio, F.col("template_size") * ratio)
     shared = join_on_hash(bigrams.drop("bigrams"), index, "bigram").where(within_bounds)
 
-    passage = ["doc_id", "text_hash", "passage"]
     sizes = (F.col("size") + F.col("template_size")).alias("sizes")
     overlaps = shared.groupBy(*passage, "license", "template", sizes).agg(F.count("*").alias("overlap"))
-    dice = 2 * F.col("overlap") / F.col("sizes")
-    closest = F.min(F.struct((-dice).alias("by_dice"), "license", "overlap", "sizes")).alias("closest")
-    matches = overlaps.where(dice >= threshold - SLACK).groupBy(passage).agg(closest)
-    return matches.select(F.struct("doc_id", "text_hash").alias("key"), "closest.*").drop("by_dice")
+    close = overlaps.withColumn("dice", 2 * F.col("overlap") / F.col("sizes")).where(F.col("dice") >= threshold - SLACK)
+    ranked = close.withColumns({"by_size": -F.col("overlap"), "by_dice": -F.col("dice")})
+    match = F.struct("by_size", "by_dice", "license", "dice", "first", "last")
+    closest = F.min_by(match, F.struct("by_dice", "license", "overlap")).alias("match")
+    return ranked.groupBy(passage).agg(closest).select("text_hash", "match")
+
+
+def _without_overlaps(ranked: Column) -> Column:
+    """The matches in order, without those of several sentences that overlap one kept before."""
+
+    def add(kept: Column, match: Column) -> Column:
+        overlaps = F.exists(kept, lambda other: (other["first"] <= match["last"]) & (match["first"] <= other["last"]))
+        return F.when((match["first"] < match["last"]) & overlaps, kept).otherwise(F.array_append(kept, match))
+
+    return F.aggregate(ranked, F.slice(ranked, 1, 0), add)
+
+
+def _words(text: Column) -> Column:
+    normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(normalised, F.lit(r"\p{javaLetterOrDigit}+"), 0)
 
 
-def _passages() -> Column:
-    """The whole text, its blocks between blank lines, its lines and its sentences, each distinct one once."""
-    text = F.replace(F.col("text"), F.lit("\r"), F.lit(""))
-    sentences = F.split(F.replace(text, F.lit(". "), F.lit("\n")), "\n")
-    return F.array_distinct(F.concat(F.array(text), F.split(text, r"\n[ \t#*/]*\n"), F.split(text, "\n"), sentences))
+def _pairs(words: Column) -> Column:
+    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda at: F.xxhash64(words[at - 1], words[at]))
+    return F.when(F.size(words) > 1, hashes).otherwise(F.array())

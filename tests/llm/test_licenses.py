@@ -35,6 +35,24 @@ def test_licences_are_found_at_every_grain(spark):
         assert 0.8 <= row.dice <= 1 if expected else row.dice is None
 
 
+def test_a_licence_of_several_paragraphs_or_lines_is_found_inside_a_very_long_text(spark):
+    clauses = known.BSD_CONDITIONS.replace(" 1. ", "\n\n1. ").replace(" 2. ", "\n\n2. ")
+    bsd = f"{clauses}\n\n{known.BSD_THIRD_CONDITION}\n\n{known.BSD_DISCLAIMER}"
+    files = {
+        f"{bsd}\n\n{VERY_LONG}": ["BSD-3-Clause"],
+        f"{VERY_LONG}\nAll rights reserved.\n{bsd}\n{VERY_LONG}": ["BSD-3-Clause", known.RESERVED],
+        f"{VERY_LONG}\n{clauses}\n\n{known.BSD_DISCLAIMER}\n{known.MIT_GRANT}": ["BSD-2-Clause", "MIT"],
+        f"{prose(1)}. Released\nunder\nthe MIT\nlicence. {prose(2)}": ["MIT"],
+    }
+    found = sorted(scan_licenses(table(spark, [*enumerate(files)])).collect())
+    assert [row[1:] for row in found] == [(names[0], 1, names) for names in files.values()]
+
+
+def test_repeated_lines_do_not_make_a_passage_too_large(spark):
+    padded = known.MIT_GRANT.replace("\n", "\n" + "x\n" * 400, 1)
+    assert scan_licenses(table(spark, [(1, f"{prose(1, 200)}\n{padded}")])).first().licenses == ["MIT"]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_size_bounds_lose_no_match(spark, threshold):
     draw = random.Random(0)
