@@ -2,7 +2,7 @@
 
 A naive Bayes classifier, counted from a labelled table, gives every document a posterior over the domains. A document
 sampled at rate r then adds r x tokens x posterior to each domain's expected total. Projected gradient descent finds
-rates between 0 and a maximum that bring these totals to their targets in the least-squares sense.
+non-negative rates that bring these totals to their targets in the least-squares sense.
 """
 
 from __future__ import annotations
@@ -121,7 +121,7 @@ def fit_mixture(
     classifier: DomainClassifier,
     weights: Mapping[str, float] | None = None,
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-5,
     max_steps: int = 100,
 ) -> Mixture:
@@ -129,8 +129,9 @@ def fit_mixture(
 
     Tokens are runs between white space. By default the total is the corpus's own and the weights are the square roots
     of the natural shares, which lifts the small domains. A domain without a weight gets 0; a weight for a domain that
-    the classifier lacks is an error. Where ``max_rate`` puts targets out of reach, the totals come as close as they
-    can. The descent ends when no total moves by more than ``tolerance`` of the whole.
+    the classifier lacks is an error. Rates have no upper bound unless ``max_rate`` sets one; where that puts targets
+    out of reach, the totals come as close as they can. The descent ends when no total moves by more than ``tolerance``
+    of the whole.
 
     A null or empty text has the prior as its posterior and rate 0. Repeated rows all count and share their rate. Null
     ids are ids like any other, other columns are ignored, and an empty table gives an empty mixture.

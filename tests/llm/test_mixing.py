@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from corpus_pipeline import mix_to_targets
 from smearlab.llm.mixing import fit_domain_classifier, fit_mixture
+from smearlab.llm.queries import mixing_rates
 from tests.llm.corpus import ODD_ROWS, prose, table
 
 SCHEMA = "doc_id bigint, text string, lang string"
@@ -57,6 +59,17 @@ def test_default_weights_are_square_roots_and_a_long_text_counts_in_full(spark,
     assert mixture.expected_tokens == pytest.approx(72_000 * roots / roots.sum(), rel=1e-3)
 
 
+def test_a_rare_language_reaches_its_target_in_the_query_and_the_stage(spark, tmp_path):
+    skewed = table(spark, [*ROWS[:260], (*ODD_ROWS[3], None)], SCHEMA)
+    skewed.write.parquet(f"{tmp_path}/documents.parquet")
+    roots = np.sqrt([69_600, 800])
+    target = 70_400 * roots[1] / roots.sum()
+    plan = mixing_rates(spark, str(tmp_path)).collect()
+    assert sum(row.rate * row.n_tokens * row.posteriors.south for row in plan) == pytest.approx(target, rel=1e-3)
+    drawn = mix_to_targets(spark, skewed, str(tmp_path)).where("lang = 'south'")
+    assert 40 * drawn.count() == pytest.approx(target, rel=0.05)
+
+
 @pytest.mark.parametrize("weights", [{}, {"east": 1}, {"north": 2, "south": -1}])
 def test_impossible_weights_are_rejected(documents, classifier, weights):
     with pytest.raises(ValueError, match="weights"):
