@@ -104,9 +104,10 @@ def cotrain_quality(
     """Co-train on ``documents`` (``doc_id, text`` and the ``catalogue`` columns) and ``labels`` (``doc_id, quality``).
 
     Training starts from at most ``max_examples_per_class`` good and as many poor documents. Every unlabelled document
-    is on offer in one of the rounds. Of those that a view puts in a class with at least the given confidence, it hands
-    the other view at most ``max_pseudo_labels_per_class`` a round. Verdicts that are null, contradict each other or
-    lack a document are ignored, as are other columns. Without any verdict every text scores 0.5.
+    is on offer in every round. Of those that a view puts in a class with at least the given confidence and has not yet
+    handed over, it gives the other view at most ``max_pseudo_labels_per_class`` a round. Verdicts that are null,
+    contradict each other or lack a document are ignored, as are other columns. Without any verdict every text scores
+    0.5.
     """
     documents = documents.select("doc_id", "text", *catalogue)
     describe = text_function(_describe, f"struct<content: {VIEW_TYPE}, metadata: {VIEW_TYPE}>")
@@ -124,12 +125,16 @@ def cotrain_quality(
         taught = labelled.filter(pc.invert(labelled["held"])).drop_columns("held")
         lessons = dict.fromkeys(VIEWS, taught[:0])
         model = _fit(taught, lessons, held, catalogue)
+        handed: list[DataFrame] = []
         for turn in range(rounds):
-            offered = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn)
             found = model.probabilities(documents).alias("found")
-            scored = offered.select("doc_id", document_key().alias("key"), found)
-            unlabelled = materialize(scored.join(verdicts, "doc_id", "anti"), f"{folder}/{turn}")
-            chosen = sample_per_class(_confident(unlabelled, confidence), "lesson", max_pseudo_labels_per_class)
+            scored = documents.select("doc_id", document_key().alias("key"), found)
+            offered = _confident(materialize(scored.join(verdicts, "doc_id", "anti"), f"{folder}/{turn}"), confidence)
+            for earlier in handed:
+                offered = offered.join(F.broadcast(earlier), ["key", "teacher"], "anti")
+            chosen = sample_per_class(offered, "lesson", max_pseudo_labels_per_class)
+            chosen = materialize(chosen, f"{folder}/chosen-{turn}")
+            handed.append(chosen)
             examples = rows.join(F.broadcast(chosen), document_key() == F.col("key")).dropDuplicates(["key", "lesson"])
             new = fetch(examples.withColumn("weight", F.lit(PSEUDO_LABEL_WEIGHT)), "teacher")
             for view in VIEWS:

@@ -34,6 +34,17 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     assert ids_of(odd.where("score = 0 AND NOT keep")) == [9001, 9002, 9003]
 
 
+def test_a_document_stays_on_offer_until_it_is_handed_over_once(spark):
+    good = [document(index, prose(index, 1), "library") for index in range(200)]
+    spam = [document(index, "casino", "farm") for index in range(200, 520)]
+    # The unlabelled ids all hash alike, so dealing them out by hash would offer them all at the same time.
+    documents = table(spark, good + spam, SCHEMA).where("doc_id < 320 OR pmod(xxhash64(doc_id), 2) = 0")
+    labels = table(spark, [(index, int(index < 200)) for index in range(320)], LABEL_SCHEMA)
+    unlabelled = documents.count() - 320
+    model = cotrain_quality(documents, labels, rounds=2, max_pseudo_labels_per_class=unlabelled - 20)
+    assert [view.pseudo_labels for view in model.views] == [unlabelled, unlabelled]
+
+
 def test_empty_tables_give_an_undecided_model(spark):
     model = cotrain_quality(table(spark, [], SCHEMA), table(spark, [], LABEL_SCHEMA), rounds=1)
     assert model.score(table(spark, [], SCHEMA)).count() == 0
