@@ -5,6 +5,7 @@ import pytest
 
 from smearlab.kernels import network
 from smearlab.kernels.architecture import Architecture
+from smearlab.kernels.buffers import reused_buffers
 from smearlab.ml.replicas import adam_step
 from tests.pictures import plain_score
 
@@ -77,3 +78,22 @@ def test_adam_moves_by_the_learning_rate_under_a_steady_gradient():
     for step in range(1, 6):
         adam_step(state, gradient, step, 0.01)
     assert np.allclose(state[0], -0.05 * np.sign(gradient), atol=1e-5)
+
+
+@pytest.mark.parametrize("piece_values", [1, 10**6])
+def test_nothing_that_a_step_leaves_in_its_buffers_reaches_the_next(any_strips, monkeypatch, piece_values):
+    architecture = Architecture(conv_filters=(4, 6, 8), dense_units=8, image_height=27, image_width=32)
+    weights = scattered_weights(architecture).astype(np.float32)
+
+    def step(count):
+        random = np.random.default_rng(count)
+        images = random.random((count, *architecture.sides, 3))
+        return network.scores_and_gradient(architecture, weights, images, np.arange(count) % 2, np.ones(count), random)
+
+    counts = (3, 7, 2)
+    alone = [step(count) for count in counts]
+    monkeypatch.setattr(network, "_PIECE_VALUES", piece_values)
+    with reused_buffers():
+        in_a_row = [step(count) for count in counts]
+    for found, expected in zip(in_a_row, alone):
+        assert np.array_equal(np.concatenate(found), np.concatenate(expected))

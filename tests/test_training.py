@@ -1,6 +1,7 @@
 """Training: it learns, repeats under any partitioning, resumes exactly, and refuses unusable input."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -256,3 +257,24 @@ def test_searches_rank_every_candidate_on_one_split(spark, odd_dir, query, candi
 def test_input_sizes_are_compared_with_their_model_sizes(spark, tiny_dir):
     sizes = {row.image_size: row.total_parameters for row in training.tune_image_size(spark, tiny_dir).collect()}
     assert sizes == {64: 684_225, 128: 3_305_665, 224: 11_169_985}
+
+
+def test_later_steps_of_a_replica_work_in_the_memory_of_the_first(monkeypatch):
+    settings = TrainingSettings().changed(image_size=64, dense_units=8)
+    image = {"height": 1, "width": 1, "channels": 3, "data": b"abc"}
+    shard = pa.RecordBatch.from_pylist([{"image": image, "label": 1, "shard": 0, WARP: None}] * 96)
+    memory = []
+
+    def note_memory(*step):
+        memory.append(tracemalloc.get_traced_memory())
+        tracemalloc.reset_peak()
+
+    monkeypatch.setattr(replicas, "adam_step", note_memory)
+    work = Round(settings, [1.0, 1.0], 1, 0, 0.01)
+    tracemalloc.start()
+    try:
+        list(replicas._train_replica(iter([shard]), Progress.start(settings).state, work))
+    finally:
+        tracemalloc.stop()
+    (_, first_peak), (held, _), (_, last_peak) = memory
+    assert last_peak - held < first_peak / 4
