@@ -278,3 +278,16 @@ def test_later_steps_of_a_replica_work_in_the_memory_of_the_first(monkeypatch):
         tracemalloc.stop()
     (_, first_peak), (held, _), (_, last_peak) = memory
     assert last_peak - held < first_peak / 4
+
+
+def test_a_search_fetches_one_state_per_epoch_however_many_rounds_it_has(split, monkeypatch):
+    settings = SETTINGS.changed(local_steps=3, epochs=1)
+    fetched = []
+
+    def counting(averaged):
+        fetched.append(fetch_state(averaged))
+        return fetched[-1]
+
+    monkeypatch.setattr("smearlab.ml.training.fetch_state", counting)
+    grid_search(split, "image_id", {"dense_units": [8, 16]}, settings)
+    assert (Schedule.plan(240, settings).rounds, len(fetched)) == (3, 2)
