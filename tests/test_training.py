@@ -14,7 +14,7 @@ from smearlab.ml import replicas
 from smearlab.ml.estimator import CellClassifier
 from smearlab.ml.model import CellClassifierModel
 from smearlab.ml.progress import Progress
-from smearlab.ml.replicas import Round, average_replicas, fetch_state, train_replicas
+from smearlab.ml.replicas import Round, average_replicas, fetch_state, state_chunks, train_replicas
 from smearlab.ml.settings import TrainingSettings
 from smearlab.ml.staging import Schedule, stage_images
 from smearlab.ml.training import fit_classifier
@@ -24,6 +24,7 @@ from smearlab.operators.splits import select_subset, split_images
 from smearlab.plans import scoring, training
 from smearlab.sources.outputs import OutputTable
 from smearlab.sources.tables import read_table
+from smearlab.sources.workspace import materialize
 from tests.pictures import cell_table
 from tests.support import by_key, first_fifths, pair_share, rows_of, sound_pictures
 
@@ -291,3 +292,23 @@ def test_a_search_fetches_one_state_per_epoch_however_many_rounds_it_has(split,
     monkeypatch.setattr("smearlab.ml.training.fetch_state", counting)
     grid_search(split, "image_id", {"dense_units": [8, 16]}, settings)
     assert (Schedule.plan(240, settings).rounds, len(fetched)) == (3, 2)
+
+
+def test_a_stored_state_of_many_chunks_trains_like_a_broadcast_one(spark, split, capsys):
+    settings = SETTINGS.changed(dense_units=1024, dropout_rate=0.3)
+    work = Round(settings, [1.0, 1.0], 1, 0, 0.01)
+    share = spark.sparkContext.broadcast
+    with stage_images(split, "image_id", settings) as staged:
+        first = train_replicas(staged.shards([0, 1]), share(Progress.start(settings).state), work)
+        stored = materialize(average_replicas(first))
+        assert state_chunks(stored).count() == 4
+        from_broadcast = train_replicas(staged.shards([0, 1]), share(fetch_state(stored)), work)
+        from_storage = train_replicas(staged.shards([0, 1], beside=state_chunks(stored)), None, work)
+        from_storage.explain()
+        assert "Exchange" not in capsys.readouterr().out and from_storage.rdd.getNumPartitions() == 2
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+        try:
+            found, expected = (fetch_state(average_replicas(trained)) for trained in (from_storage, from_broadcast))
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found.tobytes() == expected.tobytes()
