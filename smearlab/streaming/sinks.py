@@ -62,7 +62,8 @@ def upsert_rollups(
 
 
 def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumn(BLOCK, F.floor(F.col(key) / KEYS_PER_BLOCK)).hint("rebalance", BLOCK)
+    """Bring each block's rows together, so that they make one file. A stateful stream ignores a rebalance hint."""
+    return rows.withColumn(BLOCK, F.floor(F.col(key) / KEYS_PER_BLOCK)).repartition(BLOCK)
 
 
 def _keyed_table(rows: DataFrame, keys: Sequence[str], folder: str) -> OutputTable:
