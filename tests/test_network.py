@@ -1,5 +1,7 @@
 """The network's arithmetic against a layer-by-layer version and against finite differences."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -97,3 +99,31 @@ def test_nothing_that_a_step_leaves_in_its_buffers_reaches_the_next(any_strips,
         in_a_row = [step(count) for count in counts]
     for found, expected in zip(in_a_row, alone):
         assert np.array_equal(np.concatenate(found), np.concatenate(expected))
+
+
+def test_a_step_stores_no_masks_or_input_gradients_as_floats_and_leaves_its_images_alone():
+    architecture = Architecture(64)
+    weights = architecture.initial_weights(1)
+
+    def peak_memory(count):
+        random = np.random.default_rng(count)
+        images = random.random((count, *architecture.sides, 3), np.float32)
+        given = images.copy()
+        tracemalloc.start()
+        try:
+            with reused_buffers():
+                network.scores_and_gradient(architecture, weights, given, np.arange(count) % 2, np.ones(count), random)
+            peak = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        assert np.array_equal(given, images)
+        return peak
+
+    assert (peak_memory(48) - peak_memory(16)) / 32 < 1_800_000
+
+
+@pytest.mark.parametrize("draws", [1, 7, 10**6])
+def test_dropout_does_not_depend_on_how_its_draws_are_cut(monkeypatch, draws):
+    monkeypatch.setattr(network, "_DRAWS", draws)
+    expected = np.random.default_rng(5).bit_generator.random_raw(27).view(np.uint16)[:105] >= 2**14
+    assert np.array_equal(network._survivors(np.random.default_rng(5), (3, 5, 7), 0.25, 1).ravel(), expected)
