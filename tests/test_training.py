@@ -1,7 +1,10 @@
 """Training: it learns, repeats under any partitioning, resumes exactly, and refuses unusable input."""
 
 import math
+import threading
 import tracemalloc
+from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from smearlab.batches import WARP
 from smearlab.ml import replicas
+from smearlab.ml import training as epoch_loop
 from smearlab.ml.estimator import CellClassifier
 from smearlab.ml.model import CellClassifierModel
 from smearlab.ml.progress import Progress
@@ -312,3 +316,44 @@ def test_a_stored_state_of_many_chunks_trains_like_a_broadcast_one(spark, split,
         finally:
             spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found.tobytes() == expected.tobytes()
+
+
+def test_the_next_epoch_trains_during_validation_with_the_results_of_taking_turns(split, monkeypatch):
+    settings = SETTINGS.changed(epochs=2)
+    second_has_begun = threading.Event()
+
+    def training_noted(shards, state, work):
+        if work.epoch == 2:
+            second_has_begun.set()
+        return train_replicas(shards, state, work)
+
+    def evaluating_late(*arguments, **options):
+        assert second_has_begun.wait(60)
+        return evaluate(*arguments, **options)
+
+    monkeypatch.setattr(epoch_loop, "train_replicas", training_noted)
+    monkeypatch.setattr(epoch_loop, "evaluate", evaluating_late)
+    overlapped = fit_classifier(split, "image_id", settings)
+    monkeypatch.setattr(Progress, "is_next_epoch_certain", lambda *_: False)
+    in_turns = fit_classifier(split, "image_id", settings)
+    assert overlapped.model.weights.tobytes() == in_turns.model.weights.tobytes()
+    assert metrics_of(overlapped.history) == [pytest.approx(row) for row in metrics_of(in_turns.history)]
+
+
+@pytest.mark.parametrize("settings", [SETTINGS.changed(epochs=7), training.IMPATIENT.changed(epochs=7)])
+def test_an_epoch_starts_early_only_if_no_validation_could_prevent_or_change_it(settings):
+    def after(progress, has_gained):
+        later = replace(progress)
+        later.finish_epoch({"val_loss": 8.0 - progress.epoch if has_gained else None, "val_accuracy": None}, settings)
+        return later
+
+    def goes_on(progress):
+        return progress.epoch < settings.epochs and not progress.has_stalled(settings)
+
+    for gains in product([False, True], repeat=settings.epochs):
+        progress = Progress.start(settings, np.zeros(1))
+        while goes_on(progress):
+            outcomes = [after(progress, has_gained) for has_gained in (False, True)]
+            certain = all(goes_on(each) and each.learning_rate == progress.learning_rate for each in outcomes)
+            assert progress.is_next_epoch_certain(settings) == certain
+            progress = outcomes[gains[progress.epoch]]
