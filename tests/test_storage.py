@@ -109,3 +109,20 @@ def test_profile_of_a_folder_with_one_class_and_of_none(spark, tmp_path):
     assert profile == [(0, "Uninfected", 2, 2, 0.5), (1, "Parasitized", 0, 2, None)]
     with pytest.raises(FileNotFoundError):
         profile_folder(spark, f"{root}/missing")
+
+
+def test_chained_writes_read_each_other_and_end_at_a_failure(spark, tmp_path):
+    rows = spark.range(5)
+    with workspace.chained_writes(spark) as store:
+        for step in range(3):
+            rows = store(rows.selectExpr("id + 10 AS id"), f"{tmp_path}/{step}")
+        with pytest.raises(FileExistsError):
+            store(rows, f"{tmp_path}/0")
+    assert sorted(row.id for row in rows.collect()) == [30, 31, 32, 33, 34]
+
+    broken = rows.where("assert_true(id < 0) IS NULL")
+    with pytest.raises(PySparkException), workspace.chained_writes(spark) as store:
+        store(broken, f"{tmp_path}/last")
+    with pytest.raises(PySparkException), workspace.chained_writes(spark) as store:
+        store(store(broken, f"{tmp_path}/first"), f"{tmp_path}/second")
+    assert not list((tmp_path / "second").iterdir())

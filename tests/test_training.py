@@ -3,6 +3,7 @@
 import math
 import threading
 import tracemalloc
+from contextlib import nullcontext
 from dataclasses import replace
 from itertools import product
 
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from smearlab.batches import WARP
@@ -357,3 +359,26 @@ def test_an_epoch_starts_early_only_if_no_validation_could_prevent_or_change_it(
             certain = all(goes_on(each) and each.learning_rate == progress.learning_rate for each in outcomes)
             assert progress.is_next_epoch_certain(settings) == certain
             progress = outcomes[gains[progress.epoch]]
+
+
+def test_a_round_is_planned_while_the_last_one_runs_and_starts_from_its_state(split, monkeypatch):
+    settings = SETTINGS.changed(local_steps=3, epochs=1)
+    second_is_planned = threading.Event()
+    write = DataFrameWriter.parquet
+
+    def training_noted(shards, state, work):
+        if work.steps_done:
+            second_is_planned.set()
+        return train_replicas(shards, state, work)
+
+    def writing_late(writer, folder, **options):
+        assert not folder.endswith("round=0") or second_is_planned.wait(60)
+        write(writer, folder, **options)
+
+    monkeypatch.setattr(epoch_loop, "train_replicas", training_noted)
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing_late)
+    with stage_images(split, "image_id", settings) as staged:
+        overlapped = epoch_loop.run_epochs(staged, settings)
+        monkeypatch.setattr(epoch_loop, "chained_writes", lambda spark: nullcontext(materialize))
+        in_turns = epoch_loop.run_epochs(staged, settings)
+    assert overlapped.state.tobytes() == in_turns.state.tobytes()
