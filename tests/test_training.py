@@ -382,3 +382,17 @@ def test_a_round_is_planned_while_the_last_one_runs_and_starts_from_its_state(sp
         monkeypatch.setattr(epoch_loop, "chained_writes", lambda spark: nullcontext(materialize))
         in_turns = epoch_loop.run_epochs(staged, settings)
     assert overlapped.state.tobytes() == in_turns.state.tobytes()
+
+
+def test_a_search_starts_the_candidates_with_the_most_rounds_first(split, monkeypatch):
+    started = []
+
+    def outcome(images, settings):
+        started.append(images.schedule.rounds)
+        return {"val_loss": settings.learning_rate * settings.batch_size}
+
+    monkeypatch.setattr("smearlab.ml.tuning._outcome", outcome)
+    grid = {"learning_rate": [0.25, 0.5], "batch_size": [8, 16]}
+    ranked = grid_search(split, "image_id", grid, SETTINGS.changed(local_steps=3), parallelism=1)
+    assert started == [5, 5, 3, 3]
+    assert ranked.orderBy("place").select(*grid).collect() == [(0.25, 8), (0.25, 16), (0.5, 8), (0.5, 16)]
