@@ -127,3 +127,20 @@ def test_dropout_does_not_depend_on_how_its_draws_are_cut(monkeypatch, draws):
     monkeypatch.setattr(network, "_DRAWS", draws)
     expected = np.random.default_rng(5).bit_generator.random_raw(27).view(np.uint16)[:105] >= 2**14
     assert np.array_equal(network._survivors(np.random.default_rng(5), (3, 5, 7), 0.25, 1).ravel(), expected)
+
+
+def test_a_scorer_works_in_the_memory_of_its_first_call():
+    architecture = Architecture(64)
+    scorer = network.Scorer(architecture, architecture.initial_weights(1))
+    images = np.random.default_rng(6).random((32, *architecture.sides, 3), np.float32)
+    tracemalloc.start()
+    try:
+        first = scorer(images)
+        held, first_peak = tracemalloc.get_traced_memory()
+        tracemalloc.reset_peak()
+        again = scorer(images[3:])
+        last_peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert last_peak - held < first_peak / 4
+    assert np.array_equal(again, first[3:])
