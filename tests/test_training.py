@@ -15,6 +15,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from smearlab.batches import WARP
+from smearlab.kernels.architecture import Architecture
 from smearlab.ml import replicas
 from smearlab.ml import training as epoch_loop
 from smearlab.ml.estimator import CellClassifier
@@ -396,3 +397,11 @@ def test_a_search_starts_the_candidates_with_the_most_rounds_first(split, monkey
     ranked = grid_search(split, "image_id", grid, SETTINGS.changed(local_steps=3), parallelism=1)
     assert started == [5, 5, 3, 3]
     assert ranked.orderBy("place").select(*grid).collect() == [(0.25, 8), (0.25, 16), (0.5, 8), (0.5, 16)]
+
+
+@pytest.mark.parametrize(("image_size", "together"), [(64, 32), (224, 16), (512, 4)])
+def test_large_inputs_share_a_reading_of_the_dense_kernel(spark, monkeypatch, image_size, together):
+    architecture = Architecture(image_size, (1,), 1)
+    monkeypatch.setattr("smearlab.ml.model.Scorer", lambda *_: lambda tensors: [len(tensors)] * len(tensors))
+    model = CellClassifierModel(architecture, architecture.initial_weights(1))
+    assert [row.score for row in model.score(cell_table(spark, 32).coalesce(1)).collect()] == [together] * 32
