@@ -405,3 +405,19 @@ def test_large_inputs_share_a_reading_of_the_dense_kernel(spark, monkeypatch, im
     monkeypatch.setattr("smearlab.ml.model.Scorer", lambda *_: lambda tensors: [len(tensors)] * len(tensors))
     model = CellClassifierModel(architecture, architecture.initial_weights(1))
     assert [row.score for row in model.score(cell_table(spark, 32).coalesce(1)).collect()] == [together] * 32
+
+
+def test_a_run_gives_its_replicas_the_spare_cores_and_learns_the_same(spark, split, monkeypatch):
+    shares = []
+
+    def training_noted(shards, state, work):
+        shares.append(work.cores)
+        return train_replicas(shards, state, work)
+
+    def weights_on(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return fit_classifier(split, "image_id", SETTINGS.changed(image_size=48, epochs=1)).model.weights.tobytes()
+
+    monkeypatch.setattr(epoch_loop, "train_replicas", training_noted)
+    assert weights_on(2) == weights_on(3)
+    assert shares == [1, 1.5]
